@@ -1,0 +1,61 @@
+"""Writing rows of bytes as files in a folder tree."""
+
+import errno
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarterbook.sources.archives import safe_name
+from quarterbook.storage.folders import Folder, OwnFolder
+from quarterbook.storage.workspace import materialize
+
+# A name that the file system cannot hold: too long, or a file where another path needs a folder.
+_UNUSABLE_NAME = (errno.ENAMETOOLONG, errno.EEXIST, errno.ENOTDIR, errno.EISDIR)
+
+
+def write_file_tree(files: DataFrame, root: str) -> DataFrame:
+    """Write each row's ``file_bytes`` to its ``file_path`` under ``root``, from the executors.
+
+    Returns the rows without their bytes and with ``written``, which is false for a null path or a name that
+    the file system cannot hold. No path can lead outside ``root``. A file appears whole or not at all, so
+    retried tasks and reruns end with the same tree.
+    """
+    spark = files.sparkSession
+    target = Folder(spark, root).path
+    incoming = OwnFolder(spark, target, "_incoming")
+    incoming_name = incoming.path.rpartition("/")[2]
+
+    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(quote(target.replace("s3a://", "s3://", 1), safe="/:@"))
+        for batch in batches:
+            written = [
+                path is not None
+                and _put(system, f"{base}/{incoming_name}", f"{base}/{safe_name(path)}", content.as_buffer())
+                for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"])
+            ]
+            yield batch.drop_columns(["file_bytes"]).append_column("written", pa.array(written, pa.bool_()))
+
+    schema = files.drop("file_bytes").withColumn("written", F.lit(None).cast("boolean")).schema
+    try:
+        return materialize(files.mapInArrow(write_batches, schema))
+    finally:
+        incoming.remove()
+
+
+def _put(system: fs.FileSystem, incoming: str, path: str, content: pa.Buffer) -> bool:
+    partial = f"{incoming}/{uuid.uuid4().hex}"
+    with system.open_output_stream(partial) as stream:
+        stream.write(content)
+    try:
+        system.create_dir(path.rpartition("/")[0])
+        system.move(partial, path)
+    except OSError as error:
+        if error.errno not in _UNUSABLE_NAME:
+            raise
+        return False
+    return True
