@@ -51,7 +51,7 @@ def date_mismatches(lines: DataFrame) -> DataFrame:
 
 def unregistered(totals: DataFrame, registry: DataFrame) -> DataFrame:
     """The filers that the registry lacks, with a registered id that differs only in padding, if any."""
-    ids = registry.selectExpr("registro_operadora AS reg_ans").distinct()
+    ids = identified(registry.selectExpr("registro_operadora AS reg_ans")).distinct()
     filers = totals.groupBy("reg_ans").agg(
         F.count("*").alias("period_count"),
         F.sum("line_count").alias("line_count"),
