@@ -34,4 +34,5 @@ def in_file_order(rows: DataFrame) -> DataFrame:
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(header=True, escape='"', multiLine=True)
+    # Left unset, the character that escapes the escape is NUL, which would vanish from quoted fields.
+    return spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True)

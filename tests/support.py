@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
+import gzip
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -34,6 +36,19 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return list(result.columns), result.fetchall()
 
 
+def delivered(version_path: str, output: str) -> tuple[str, list[str]]:
+    """The heading and the lines, in file order, of a delivered CSV folder whose files all start with a BOM."""
+    headings, lines = set(), []
+    for part in sorted(Path(version_path.removeprefix("file:"), output).glob("part-*")):
+        content = gzip.decompress(part.read_bytes()) if output.endswith("_gz") else part.read_bytes()
+        assert content.startswith(b"\xef\xbb\xbf")
+        heading, *rows = content.decode("utf-8-sig").splitlines()
+        headings.add(heading)
+        lines += rows
+    (heading,) = headings
+    return heading, lines
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,0 +1,28 @@
+"""Every query must cope with tables that have no rows."""
+
+import pyarrow.parquet as pq
+import pytest
+
+from quarterbook.queries.catalog import QUERIES
+from quarterbook.schemas import TABLES
+from tests.support import assert_same_rows
+
+STAGES = ("claims_lines", "totals", "consolidated", "invalid", "valid", "unmatched", "no_state", "aggregated")
+ROWS_OF_NOTHING = {
+    "above_average_count": [(0,)],
+    "statistics_summary": [(0.0, 0.0, [])],
+    "etl_reconciliation": [(stage, 0, 0) for stage in STAGES],
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_dir, name):
+    assert_same_rows(QUERIES[name](spark, empty_dir), ROWS_OF_NOTHING.get(name, []))
