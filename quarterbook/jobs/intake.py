@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from quarterbook import schemas
 from quarterbook.jobs import JobResult, write_outputs
 from quarterbook.plans import statements
-from quarterbook.sinks.file_tree import write_file_tree
+from quarterbook.sinks.members import write_members
 from quarterbook.sinks.tables import write_by_period, write_counted, write_table
 from quarterbook.sources import rows_read, skipped
-from quarterbook.sources.archives import unpack_archives
 from quarterbook.storage.versions import VersionedFolder, read_parquet
 
 log = logging.getLogger(__name__)
@@ -24,9 +23,7 @@ def extract(archives: DataFrame, output_dir: str) -> DataFrame:
     Archives whose names differ only in their suffix share a folder. Where they disagree on a file, that of
     the greatest ``archive_path`` is written last, so the tree does not depend on which task was faster.
     """
-    described = {"size_bytes": F.length("file_bytes").cast("bigint"), "sha256": F.sha2("file_bytes", 256)}
-    members = write_file_tree(unpack_archives(archives).withColumns(described), output_dir)
-
+    members = write_members(archives, output_dir)
     paths = members.where("status = 'extracted'").groupBy("file_path").agg(
         F.max("archive_path").alias("archive_path"),
         F.expr("min(sha256) != max(sha256) AS contested"),
@@ -34,9 +31,8 @@ def extract(archives: DataFrame, output_dir: str) -> DataFrame:
     )
     contested, unwritten = paths.agg(F.count_if("contested"), F.count_if("unwritten")).first()
     if contested:
-        winners = paths.where("contested")
-        again = unpack_archives(archives.join(winners, "archive_path", "left_semi"))
-        write_file_tree(again.join(winners, ["archive_path", "file_path"], "left_semi"), output_dir)
+        winners = paths.where("contested").groupBy("archive_path").agg(F.collect_list("file_path").alias("won"))
+        write_members(archives.join(winners, "archive_path"), output_dir, only="won")
     if unwritten:
         log.warning("%d members have names that %s cannot hold", unwritten, output_dir)
     return members
@@ -62,7 +58,7 @@ class LedgerTable:
 
     def ingest(self, files: DataFrame) -> None:
         """Add the statement files whose paths the table has not seen; a re-sent file needs a new name."""
-        fresh = statements.statement_files(files.select("file_path", "file_bytes"))
+        fresh = statements.statement_files(files)
         if self._folder.latest():
             fresh = fresh.join(self.files(), "file_path", "left_anti")
             if fresh.isEmpty():

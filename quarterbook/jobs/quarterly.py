@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import is_claim
-from quarterbook.functions.text import strip
+from quarterbook.functions.text import digits_only, strip
 from quarterbook.jobs import JobResult, Writer, write_outputs
 from quarterbook.operators.latest import DEFAULT_QUARTERS
 from quarterbook.plans import claims, discovery, expenses, statements
@@ -93,7 +93,7 @@ def consolidate_files(
     """Publish the consolidated claims expenses of the latest quarters of statement files."""
     spark = files.sparkSession
     with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
-        scan = _claims_scan(files.select("file_path", "file_bytes"), quarters)
+        scan = _claims_scan(files, quarters)
         rows = write_table(expenses.consolidate(claims.claims_totals(rows_read(scan)), registry), f"{path}/table")
         return write_outputs(path, rows, _csv(consolidated=rows) | {"skipped_statements": _skipped_statements(scan)})
 
@@ -108,7 +108,7 @@ def validate(consolidated: DataFrame, output_dir: str) -> JobResult:
 
 def enrich(valid: DataFrame, registry: DataFrame, output_dir: str) -> JobResult:
     """Publish validated rows with their registration, and those without one a second time on their own."""
-    latest = latest_registrations(registry)
+    valid, latest = valid.withColumn("cnpj", digits_only("cnpj")), latest_registrations(registry)
     with VersionedFolder(valid.sparkSession, output_dir).publish() as path:
         enriched = write_table(expenses.enrich(valid, latest), f"{path}/table")
         return write_outputs(path, enriched, _csv(enriched=enriched, unmatched=enriched.where("unmatched")))

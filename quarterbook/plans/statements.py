@@ -19,6 +19,7 @@ from quarterbook.sources.delimited import (
     with_dialect,
     with_text,
 )
+from quarterbook.sources.large_files import scan_large_delimited
 from quarterbook.sources.workbooks import WORKBOOK_SUFFIXES, scan_workbooks
 
 
@@ -47,20 +48,27 @@ def recent_statement_files(files: DataFrame, quarters: int = DEFAULT_QUARTERS) -
 def catalog(files: DataFrame, quarters: int = DEFAULT_QUARTERS) -> DataFrame:
     """Each statement file's format, period and size, and whether it is of the latest quarters."""
     statements = statement_files(files)
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.length("file_bytes")
     return statements.select(
         "file_path",
         F.when(is_workbook(), "workbook").otherwise("delimited").alias("file_format"),
         *PERIOD,
-        F.length("file_bytes").cast("bigint").alias("size_bytes"),
+        size.cast("bigint").alias("size_bytes"),
         in_periods(latest_periods(statements, quarters)).alias("is_latest"),
     )
 
 
 def scan_statements(files: DataFrame, required: Sequence[str] = ROLES, last_match: bool = True) -> DataFrame:
     """One scan of delimited files and workbooks together; see their readers for the arguments."""
-    from_text = scan_delimited(files.where(is_delimited()), required).drop("vl_saldo_final")
-    from_sheets = scan_workbooks(files.where(is_workbook()), required, last_match)
-    return from_text.unionByName(from_sheets, allowMissingColumns=True)
+    scans = []
+    if "location" in files.columns:
+        scans += scan_large_delimited(files.where("location IS NOT NULL").drop("file_bytes"), required)
+        files = files.where("location IS NULL").drop("location")
+    scans.append(scan_workbooks(files.where(is_workbook()), required, last_match))
+    scan = scan_delimited(files.where(is_delimited()), required)
+    for other in scans:
+        scan = scan.unionByName(other, allowMissingColumns=True)
+    return scan.drop("vl_saldo_final", "location")
 
 
 def file_yields(statements: DataFrame, lines: DataFrame) -> DataFrame:
@@ -75,7 +83,7 @@ def file_yields(statements: DataFrame, lines: DataFrame) -> DataFrame:
 
 def files_holding_claims(files: DataFrame) -> DataFrame:
     """The paths of files with a claims line. Only a description column is needed, and no period."""
-    scan = scan_statements(files.select("file_path", "file_bytes"), ["description"], last_match=False)
+    scan = scan_statements(files, ["description"], last_match=False)
     return rows_read(scan).where(is_claim()).select("file_path").distinct()
 
 

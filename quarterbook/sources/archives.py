@@ -4,28 +4,36 @@ import io
 import zipfile
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.sources.containers import BATCH_BYTES, ZIP_ERRORS, expand_files
+from quarterbook.sources.containers import ZIP_ERRORS, expand_files
+
+CHUNK_BYTES = 1024 * 1024
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """The files inside archives: ``archive_path``, ``file_path``, ``status`` and ``file_bytes``.
 
-    A member's path continues the archive's own, less its suffix, so it keeps the archive's quarter tag.
     Inner archives stay closed. An archive that cannot be unpacked completely gives one row of status
     ``unreadable`` and none of its members, since half a filing would pass for a whole one.
     """
-    members = expand_files(
-        archives.select("archive_path", "file_bytes"), _members, "member string, file_bytes binary"
-    )
-    folder = F.regexp_replace("archive_path", r"\.[^./]*+\z", "")
+    packed = archives.select("archive_path", "file_bytes")
+    return with_member_paths(expand_files(packed, _members, "member string, file_bytes binary"))
+
+
+def archive_folder() -> Column:
+    """Where an archive's members go: its own path less the suffix, so they keep its quarter tag."""
+    return F.regexp_replace("archive_path", r"\.[^./]*+\z", "")
+
+
+def with_member_paths(members: DataFrame) -> DataFrame:
+    """Replace the name in ``member``, null for an unreadable archive, by ``file_path`` and ``status``."""
     return members.select(
         "archive_path",
-        F.concat(folder, F.lit("/"), "member").alias("file_path"),
+        F.concat(archive_folder(), F.lit("/"), "member").alias("file_path"),
         F.when(F.col("member").isNull(), "unreadable").otherwise("extracted").alias("status"),
-        "file_bytes",
+        *(name for name in members.columns if name not in ("archive_path", "member")),
     )
 
 
@@ -34,18 +42,28 @@ def safe_name(name: str) -> str:
     return "/".join(segment for segment in name.split("/") if segment not in ("", ".", ".."))
 
 
-def _members(content: bytes) -> Iterator[tuple[int, dict]]:
-    """Check the whole archive first, so that members can then be handed over one at a time."""
+def open_intact(content: bytes) -> zipfile.ZipFile | None:
+    """The archive if all of it unpacks. Checking first lets its members be handled one at a time."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
-        for entry in entries:
+        for entry in archive.infolist():
             with archive.open(entry) as stream:
-                while stream.read(BATCH_BYTES):
+                while stream.read(CHUNK_BYTES):
                     pass
     except ZIP_ERRORS:
+        return None
+    return archive
+
+
+def file_entries(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
+    """An archive's files by ``safe_name``; of several with one name, the last."""
+    return {safe_name(entry.filename): entry for entry in archive.infolist() if not entry.filename.endswith("/")}
+
+
+def _members(content: bytes) -> Iterator[tuple[int, dict]]:
+    archive = open_intact(content)
+    if archive is None:
         yield 0, {}
         return
-    last_of_name = {safe_name(entry.filename): entry for entry in entries}
-    for name, entry in last_of_name.items():
+    for name, entry in file_entries(archive).items():
         yield entry.file_size, {"member": name, "file_bytes": archive.read(entry)}

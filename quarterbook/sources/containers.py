@@ -4,7 +4,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,15 +31,18 @@ BATCH_BYTES = 32 * 1024 * 1024
 
 
 def expand_files(
-    files: DataFrame, open_file: Callable[[bytes], Iterable[tuple[int, dict]]], added_columns: str
+    files: DataFrame,
+    open_file: Callable[..., Iterable[tuple[int, dict]]],
+    added_columns: str,
+    arguments: Sequence[str] = ("file_bytes",),
 ) -> DataFrame:
-    """Replace each file by the rows that ``open_file`` makes of its ``file_bytes``.
+    """Replace each file by the rows that ``open_file`` makes of the columns named in ``arguments``.
 
     ``open_file`` gives each row's rough size in bytes and its values for ``added_columns``, a DDL string.
     The file's other columns are repeated on its rows.
     """
     added = StructType.fromDDL(added_columns)
-    carried = files.drop("file_bytes").schema
+    carried = files.drop(*arguments).schema
     arrow_schema = to_arrow_schema(added)
 
     def assemble(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
@@ -50,8 +53,8 @@ def expand_files(
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             origins, rows, pending_bytes = [], [], 0
-            for origin, content in enumerate(batch["file_bytes"]):
-                for size, row in open_file(content.as_py()):
+            for origin, values in enumerate(zip(*batch.select(arguments).columns)):
+                for size, row in open_file(*(value.as_py() for value in values)):
                     origins.append(origin)
                     rows.append(row)
                     pending_bytes += size

@@ -13,6 +13,9 @@ from quarterbook.operators.sizing import spread
 
 DELIMITED_SUFFIXES = ("csv", "txt")
 
+# What the columns of the three roles are called once read.
+LINE_COLUMNS = ("reg_ans", "descricao", "vl_saldo_final")
+
 # A file is cut into blocks of this many records, so that a large one can be shared among tasks.
 BLOCK_RECORDS = 2_000
 
@@ -98,11 +101,14 @@ def scan_delimited(files: DataFrame, required: Sequence[str] = ROLES) -> DataFra
     ``valor`` (zero if it is no number) and ``problem``. Short records are padded and extra fields ignored.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
-    columns = dict(zip(("reg_ans", "descricao", "vl_saldo_final"), ROLES))
-    places = [(role_column(role) - 1).alias(name) for name, role in columns.items()]
+    places = [(role_column(role) - 1).alias(name) for name, role in zip(LINE_COLUMNS, ROLES)]
     dialects = with_dialect(with_text(files), required)
     records = explode_records(dialects.select(*carried, "text", "separator", "status", *places))
-    unquoted = records.withColumns({name: delimited.unquote(F.get("fields", name)) for name in columns})
-    lines = unquoted.withColumns({name: delimited.token_to_null(name) for name in columns})
-    valor = F.coalesce(parse_amount("vl_saldo_final"), F.lit(0))
-    return lines.select(*carried, "row_no", *columns, valor.alias("valor"), "problem")
+    unquoted = records.withColumns({name: delimited.unquote(F.get("fields", name)) for name in LINE_COLUMNS})
+    return as_ledger_lines(unquoted).select(*carried, "row_no", *LINE_COLUMNS, "valor", "problem")
+
+
+def as_ledger_lines(fields: DataFrame) -> DataFrame:
+    """Turn the null tokens in unquoted ``LINE_COLUMNS`` to null, and add the amount's value."""
+    lines = fields.withColumns({name: delimited.token_to_null(name) for name in LINE_COLUMNS})
+    return lines.withColumn("valor", F.coalesce(parse_amount("vl_saldo_final"), F.lit(0)))

@@ -3,26 +3,43 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.text import has_suffix
+from quarterbook.sources.delimited import DELIMITED_SUFFIXES
 from quarterbook.storage.folders import Folder, escape_glob
 
+# A delimited statement larger than this is not loaded as one value but scanned in splits where it lies.
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+
 
 def read_file_tree(spark: SparkSession, root: str, path_column: str = "file_path") -> DataFrame:
-    """Every file under ``root``: its relative path, ``landed_at`` and ``file_bytes``.
+    """Every file under ``root``: its relative path and ``file_bytes``, which may be up to 2 GB.
 
     Paths are relative so that a quarter tag in the root's own name cannot match. Filters on the path are
     applied to the listing, so files that they exclude are never opened. Like all Spark file sources, this
     leaves out files of zero bytes and names that start with ``_`` or ``.``.
     """
+    return _listing(spark, root).select(F.col("file_path").alias(path_column), "file_bytes")
+
+
+def read_statement_tree(spark: SparkSession, root: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """``read_file_tree`` for statements: a large delimited one has a ``location`` instead of its bytes."""
+    files = _listing(spark, root)
+    is_large = has_suffix("file_path", *DELIMITED_SUFFIXES) & (F.col("size_bytes") > large_bytes)
+    loaded = files.where(~is_large).drop("location")
+    return loaded.unionByName(files.where(is_large).drop("file_bytes"), allowMissingColumns=True)
+
+
+def source_location() -> Column:
+    """The full path, without percent-encoding, of the file that a row comes from."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def _listing(spark: SparkSession, root: str) -> DataFrame:
     root = Folder(spark, root).path
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(root))
     return files.select(
-        relative_path(root).alias(path_column),
-        F.col("modificationTime").alias("landed_at"),
+        F.substr(source_location(), F.lit(len(root) + 2)).alias("file_path"),
         F.col("content").alias("file_bytes"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        source_location().alias("location"),
     )
-
-
-def relative_path(root: str) -> Column:
-    """The path below the qualified ``root`` of the file that a row comes from."""
-    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root) + 2))

@@ -1,0 +1,59 @@
+"""Delimited statements too large to be one value, scanned in splits by Spark's own sources."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarterbook.functions import delimited
+from quarterbook.functions.claims import ROLES
+from quarterbook.schemas import text_schema
+from quarterbook.sources.delimited import LINE_COLUMNS, as_ledger_lines, role_column, with_dialect
+from quarterbook.sources.file_tree import source_location
+from quarterbook.storage.folders import escape_glob
+from quarterbook.storage.workspace import materialize
+
+
+def scan_large_delimited(files: DataFrame, required: Sequence[str] = ROLES) -> Iterator[DataFrame]:
+    """Scans like that of ``scan_delimited``, without ``row_no``, of the files at each row's ``location``.
+
+    A first pass over the lines finds each file's dialect; then the files of one dialect share a CSV scan.
+    Only a file with line breaks inside quotes cannot be split, and is streamed by one task. The paths pass
+    through this process, which holds their listing anyway. Here Spark's parser decides on broken quoting.
+    """
+    spark = files.sparkSession
+    locations = [row.location for row in files.select("location").collect()]
+    if not locations:
+        return
+    dialects = materialize(_dialects(spark, locations, required))
+    unusable = dialects.where("status != 'ok'").selectExpr("location", "0 AS valor", "status AS problem")
+    yield files.join(unusable, "location")
+
+    groups = dialects.where("status = 'ok'").groupBy("encoding", "separator", "multi_line", "places")
+    for encoding, separator, multi_line, places, paths in groups.agg(F.collect_list("location")).collect():
+        fields = [f"field_{place}" for place in range(1, max(places) + 1)]
+        records = spark.read.options(escape='"', charToEscapeQuoteEscaping='"', header=True).csv(
+            list(map(escape_glob, paths)), text_schema(*fields), separator, encoding, multiLine=multi_line
+        )
+        chosen = [F.col(f"field_{place}") if place else F.lit(None).cast("string") for place in places]
+        located = records.select(source_location(), *chosen).toDF("location", *LINE_COLUMNS)
+        # The list of paths was just collected, so its size is known to be harmless.
+        yield F.broadcast(files).join(as_ledger_lines(located), "location")
+
+
+def _dialects(spark: SparkSession, locations: list[str], required: Sequence[str]) -> DataFrame:
+    lines = spark.read.text(list(map(escape_glob, locations))).select(
+        source_location().alias("location"),
+        "value",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    in_first_split = F.when((F.col("split") == 0) & (F.col("value") != ""), F.col("line"))
+    found = lines.groupBy("location").agg(
+        F.expr("IF(bool_and(is_valid_utf8(value)), 'UTF-8', 'ISO-8859-1') AS encoding"),
+        F.expr("""bool_or(contains(value, '"') AND regexp_count(value, '"') % 2 = 1) AS multi_line"""),
+        F.min_by(F.col("value").cast("binary"), in_first_split).alias("first_line"),
+    )
+    headed = found.withColumn("header", delimited.header_record(delimited.decode_text("first_line", "encoding")))
+    places = F.array(*map(role_column, ROLES)).alias("places")
+    return with_dialect(headed, required).select("location", "status", "encoding", "separator", "multi_line", places)

@@ -1,13 +1,15 @@
 """The regulator's registry files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions import delimited
 from quarterbook.functions.text import normalize_key
-from quarterbook.schemas import REGISTRY_COLUMNS
+from quarterbook.schemas import REGISTRY_COLUMNS, MissingColumnsError
 from quarterbook.sources import rows_read
 from quarterbook.sources.delimited import explode_records, split_header, with_text
+from quarterbook.sources.file_tree import read_file_tree
+from quarterbook.storage.workspace import materialize
 
 REQUIRED_COLUMNS = ("registro_operadora", "cnpj", "razao_social", "modalidade", "uf")
 
@@ -46,6 +48,16 @@ def as_one_registry(scan: DataFrame) -> DataFrame:
     return rows_read(scan).select(F.struct("url", "row_no").alias("row_seq"), *REGISTRY_COLUMNS)
 
 
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The registry in a file or a folder of files. Raises if one is empty or lacks a required column."""
+    scan = materialize(scan_registry_files(read_file_tree(spark, path, "url")))
+    unusable = scan.where("problem IN ('empty', 'missing_columns')").first()
+    if unusable:
+        file = f"{path}/{unusable.url}".rstrip("/")
+        raise MissingColumnsError(f"{file} needs the columns {', '.join(REQUIRED_COLUMNS)}")
+    return as_one_registry(scan)
+
+
 def _keys_of(names: tuple[str, ...]) -> Column:
     return F.split(F.lit(" ".join(names).replace("_", "")), " ")
 

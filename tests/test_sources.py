@@ -17,13 +17,12 @@ from quarterbook.sinks.delivery import write_csv
 from quarterbook.sources import rows_read, skipped
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.delimited import BLOCK_RECORDS, scan_delimited
-from quarterbook.sources.file_tree import read_file_tree
+from quarterbook.sources.file_tree import read_file_tree, read_statement_tree
 from quarterbook.sources.registry import scan_registry_files
 from quarterbook.sources.staging import in_file_order, read_csv_by_heading, read_text_csv
 from quarterbook.sources.workbooks import BLOCK_ROWS, scan_workbooks
-from tests import brute_force as plain
 from tests.made_files import sheet_xml, workbook, zipped
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 
 HEADER = "REG_ANS;DESCRICAO;VL_SALDO_FINAL\n"
 
@@ -176,6 +175,26 @@ def test_a_folder_tree_gives_paths_below_its_root(spark, tmp_path):
     assert statements.catalog(tree).select("ano", "trimestre").collect() == [(2025, 1)]
 
 
+def test_large_files_are_split_among_tasks_and_read_like_small_ones(spark, tmp_path):
+    body = "".join(f'{number},5|x|"Despesa ""{number}"" | evento"|0{number}\r\n' for number in range(3_000))
+    contents = {
+        "split [1].csv": f"\r\nVl Saldo Final|x|Descrição|REG_ANS\r\n{body}N/A|x|é".encode("utf-8"),
+        "marked.csv": f"Vl Saldo Final|x|Descrição|REG_ANS\r\n{body}".encode("utf-8-sig"),
+        "latin.txt": f"vl_saldo_final|x|descricao|reg_ans\r\n{body}1|x|é|1|more".encode("latin-1"),
+        "breaks.csv": (HEADER + '1;"a\nb";2\n' * 3_000).encode(),
+        "other.csv": body.encode(),
+        "small.csv": f"{HEADER}1;x;2".encode(),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    loaded = statements.scan_statements(read_statement_tree(spark, str(tmp_path)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        in_place = statements.scan_statements(read_statement_tree(spark, str(tmp_path), large_bytes=1_000))
+        assert_same_rows(in_place.drop("row_no"), loaded.drop("row_no"))
+        tasks = in_place.where("file_path = 'latin.txt'").selectExpr("spark_partition_id()").distinct()
+        assert tasks.count() > 4
+
+
 def test_ingesting_again_adds_only_new_files(spark, tmp_path):
     first = {"1T2025/a.csv": f"{HEADER}1;x;2\n1;x;2\n", "1T2025/bad.xlsx": b"x", "no period.csv": f"{HEADER}1;x;2\n"}
     ledger = LedgerTable(spark, str(tmp_path))
