@@ -9,8 +9,9 @@ from quarterbook.functions import ColumnOrName, as_column
 EXPENSE_WORD = "despesa"
 CLAIM_WORDS = ("evento", "sinistro")
 
-# In the chart of accounts, the codes of claims accounts start with this.
-CLAIMS_ACCOUNT_PREFIX = "41"
+# The top accounts of claims and of revenue in the chart of accounts. Their sub-accounts' codes start with theirs.
+CLAIMS_ACCOUNT = "41"
+REVENUE_ACCOUNT = "3"
 
 # The normalised headings of the three columns a statement needs. The amount's may have text around it.
 ID_HEADINGS = ("regans", "registroans")

@@ -108,8 +108,7 @@ def unquote(field: ColumnOrName) -> Column:
 def token_to_null(value: ColumnOrName) -> Column:
     """Null for an unquoted field that is one of the ``NULL_TOKENS``."""
     value = as_column(value)
-    tokens = F.split(F.lit("\n".join(NULL_TOKENS)), "\n")
-    return F.when(~F.array_contains(tokens, value), value)
+    return F.when(~value.isin(*NULL_TOKENS), value)
 
 
 def _for_separator(pattern: str, separator: ColumnOrName) -> Column:

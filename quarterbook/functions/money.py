@@ -12,6 +12,7 @@ from quarterbook.functions import ColumnOrName, as_column
 from quarterbook.functions.text import matches
 from quarterbook.schemas import AMOUNT, PERCENT, TOTAL
 
+_PLAIN = "[0-9.,-]++"
 _PADDED_NUMBER = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
 
 
@@ -36,7 +37,7 @@ def parse_grouped_amount(text: ColumnOrName) -> Column:
 def parse_strict_amount(text: ColumnOrName) -> Column:
     """Read an amount for the warehouse, which takes nothing but digits, dots, commas and minus signs."""
     text = as_column(text)
-    return F.when(matches(text, "[0-9.,-]+"), _with_decimal_point(text).try_cast(AMOUNT))
+    return F.when(matches(text, _PLAIN), _with_decimal_point(text).try_cast(AMOUNT))
 
 
 def total_of(amount: ColumnOrName) -> Column:
@@ -75,7 +76,8 @@ def _with_decimal_point(text: Column) -> Column:
 
 
 def _to_amount(raw: Column, pointed: Column) -> Column:
+    """Plain text, which is nearly all of it, is safe to cast as it is; the rest must match a pattern first."""
     number = F.regexp_extract(pointed, _PADDED_NUMBER, 1)
     # A decimal cast would expand 1e-999999999 digit by digit, and takes 0e99 for an overflow.
-    vanishes = (raw.contains("e") | raw.contains("E")) & (F.abs(number.try_cast("double")) < 1e-6)
-    return F.when(vanishes, 0).otherwise(number.try_cast(AMOUNT))
+    vanishes = F.abs(number.try_cast("double")) < 1e-6
+    return F.when(matches(raw, _PLAIN), pointed).when(vanishes, "0").otherwise(number).try_cast(AMOUNT)

@@ -16,9 +16,11 @@ def first_tag(name: ColumnOrName) -> Column:
 def path_tag(path: ColumnOrName) -> Column:
     """The first tag of the last path segment that has one; empty if none has.
 
-    The innermost name is the most specific, so a late file keeps its quarter inside another's folder.
+    The innermost name is the most specific, so a late file keeps its quarter inside another's folder. Most
+    file names have a tag, so the whole path is searched only when that fails.
     """
-    return F.regexp_extract(path, f"(?s){TAG}(?![^/]*+/.*{TAG})", 0)
+    in_file_name = F.regexp_substr(F.substring_index(path, "/", -1), F.lit(TAG))
+    return F.coalesce(in_file_name, F.regexp_extract(F.concat(F.lit("/"), path), f"(?s)^.*/[^/]*?({TAG})", 1))
 
 
 def tag_period(tag: ColumnOrName) -> dict[str, Column]:

@@ -36,19 +36,18 @@ def tax_id_verdict(digits: str) -> Column:
     The first that applies of ``missing``, ``length``, ``all_equal`` and ``check_digit``, else ``valid``.
     """
     return (
-        F.when(F.col(digits) == "", "missing")
+        F.when(_check_digits_hold(digits) & is_full_length(digits) & ~is_filler(digits), "valid")
+        .when(F.col(digits) == "", "missing")
         .when(~is_full_length(digits), "length")
         .when(is_filler(digits), "all_equal")
-        .when(_check_digits_hold(digits), "valid")
         .otherwise("check_digit")
     )
 
 
 def _check_digits_hold(digits: str) -> Column:
-    """Unrolled arithmetic on character codes, which stays in generated code and cannot raise."""
-    digit = [f"(ascii(substr(`{digits}`, {place + 1}, 1)) - 48)" for place in range(TAX_ID_LENGTH)]
-    checks = []
-    for weights in CHECK_WEIGHTS:
-        weighted = " + ".join(f"{weight} * {value}" for weight, value in zip(weights, digit))
-        checks.append(f"pmod(-({weighted}), 11) % 10 = {digit[len(weights)]}")
-    return F.expr(" AND ".join(checks))
+    """Integer arithmetic on the id as one number, which is many times faster than taking substrings."""
+    number = f"try_cast(`{digits}` AS bigint)"
+    leading = [f"{number} DIV {10**power} % 10" for power in range(TAX_ID_LENGTH - 1, 0, -1)]
+    sums = [" + ".join(f"{digit} * {weight}" for digit, weight in zip(leading, row)) for row in CHECK_WEIGHTS]
+    first, second = (f"pmod(-({weighted}), 11) % 10" for weighted in sums)
+    return F.expr(f"{first} * 10 + {second} = {number} % 100")

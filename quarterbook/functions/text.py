@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterbook.functions import ColumnOrName
+from quarterbook.functions import ColumnOrName, as_column
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -15,7 +15,10 @@ WHITE_SPACE = (
 
 def strip(text: ColumnOrName) -> Column:
     """Remove outer white space of every kind, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a set of characters is slow, and most text starts and ends in visible ASCII.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:

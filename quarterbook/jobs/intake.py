@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarterbook import schemas
 from quarterbook.jobs import JobResult, write_outputs
+from quarterbook.operators.lookup import select_files
 from quarterbook.plans import statements
 from quarterbook.sinks.members import write_members
 from quarterbook.sinks.tables import write_by_period, write_counted, write_table
@@ -60,7 +61,7 @@ class LedgerTable:
         """Add the statement files whose paths the table has not seen; a re-sent file needs a new name."""
         fresh = statements.statement_files(files)
         if self._folder.latest():
-            fresh = fresh.join(self.files(), "file_path", "left_anti")
+            fresh = select_files(fresh, self.files(), "file_path", "left_anti")
             if fresh.isEmpty():
                 return
         lines = rows_read(statements.scan_statements(fresh)).select(*schemas.LEDGER.names)

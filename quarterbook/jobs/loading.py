@@ -94,16 +94,19 @@ def load_csv(
         "expenses": (expenses_csv, EXPENSE_COLUMNS, ","),
         "summaries": (summaries_csv, SUMMARY_COLUMNS, ","),
     }
-    staged = {
-        table: in_file_order(read_text_csv(warehouse.spark, path, columns, separator))
-        for table, (path, columns, separator) in layouts.items()
-        if path
-    }
+    spark = warehouse.spark
+    given = {table: read_text_csv(spark, *layout) for table, layout in layouts.items() if layout[0]}
+    staged = dict(zip(given, run_together(spark, *(partial(in_file_order, rows) for rows in given.values()))))
     if sum_repeated and expenses_csv:
         staged["expenses"] = loading.sum_repeated_keys(staged["expenses"])
     return load(warehouse, staged, strict)
 
 
+def load_run(warehouse: Warehouse, run_path: str) -> LoadResult:
+    """``load_csv`` of what a whole quarterly run published: its registry, consolidated rows and summary."""
+    return load_csv(warehouse, *(f"{run_path}/{output}" for output in ("registry", "consolidated", "aggregated")))
+
+
 def dry_run(operators: DataFrame, staged: Mapping[str, DataFrame], output_dir: str) -> LoadResult:
     """Publish the rows that a ``load`` into a warehouse with these ``operators`` would set aside."""
     spark = operators.sparkSession

@@ -14,6 +14,7 @@ from quarterbook.functions.claims import is_claim
 from quarterbook.functions.text import digits_only, strip
 from quarterbook.jobs import JobResult, Writer, write_outputs
 from quarterbook.operators.latest import DEFAULT_QUARTERS
+from quarterbook.operators.lookup import select_files
 from quarterbook.plans import claims, discovery, expenses, statements
 from quarterbook.plans.registry import latest_registrations
 from quarterbook.schemas import CSV_HEADINGS, EXPENSE_COLUMNS, FILING_KEY
@@ -44,12 +45,13 @@ def run_from_portals(
     def read_statements() -> tuple[DataFrame, DataFrame, DataFrame]:
         wanted = discovery.latest_archives(discovery.published_archives(pages), quarters)
         plan = materialize(discovery.download_plan(wanted, archives))
-        members = materialize(unpack_archives(archives.join(plan, "archive_path", "left_semi")))
-        return plan, members, _claims_scan(members.select("file_path", "file_bytes"), quarters)
+        unpacked = unpack_archives(select_files(archives, plan, "archive_path"))
+        members = materialize(statements.with_format(unpacked), "file_format")
+        return plan, members, _claims_scan(members.drop("archive_path", "status"), quarters)
 
     def read_registry() -> DataFrame:
         picked = discovery.registry_links(pages).selectExpr("registry_url AS url")
-        return materialize(scan_registry_files(registry_files.join(picked, "url", "left_semi")))
+        return materialize(scan_registry_files(select_files(registry_files, picked, "url")))
 
     with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
         (plan, members, scan), registry_scan = run_together(spark, read_statements, read_registry)

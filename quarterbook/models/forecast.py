@@ -61,11 +61,12 @@ def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, F.expr("exp(level + prediction) AS predicted_amount"))
 
 
-def predict_next_quarter(model: LinearRegressionModel | None, expenses: DataFrame) -> DataFrame:
-    """Forecast the quarter after the table's latest, for the operators that filed the latest."""
+def predict_next_quarter(expenses: DataFrame, saved: LinearRegressionModel | None = None) -> DataFrame:
+    """Forecast the coming quarter of those who filed the latest, by a ``saved`` model or one fitted on all rows."""
     series = with_quarter(expenses)
     upcoming = series.where(F.col("quarter") == latest_quarter(expenses)).selectExpr("cnpj", "quarter + 1 AS quarter")
-    described = examples(series.unionByName(upcoming, allowMissingColumns=True))
+    described = materialize(examples(series.unionByName(upcoming, allowMissingColumns=True)))
+    model = saved or fit(described.where("valor_despesas IS NOT NULL"))
     return predict(model, described.where("valor_despesas IS NULL")).select(
         "cnpj",
         index_year("quarter").alias("ano"),

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.claims import CLAIM_WORDS, CLAIMS_ACCOUNT_PREFIX, EXPENSE_WORD, is_claim
+from quarterbook.functions.claims import CLAIM_WORDS, CLAIMS_ACCOUNT, EXPENSE_WORD, is_claim
 from quarterbook.functions.text import normalize_key
 from quarterbook.jobs import JobResult
 from quarterbook.operators.latest import in_periods, latest_periods
@@ -34,8 +34,8 @@ def wording_counts(lines: DataFrame) -> DataFrame:
         .groupBy(*PERIOD, "descricao")
         .agg(
             F.count("*").alias("line_count"),
-            F.count_if(code.startswith(CLAIMS_ACCOUNT_PREFIX)).alias("claims"),
-            F.count_if(~code.startswith(CLAIMS_ACCOUNT_PREFIX) & (code != "")).alias("others"),
+            F.count_if(code.startswith(CLAIMS_ACCOUNT)).alias("claims"),
+            F.count_if(~code.startswith(CLAIMS_ACCOUNT) & (code != "")).alias("others"),
         )
     )
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from quarterbook.operators.lookup import lookup
 from quarterbook.storage.workspace import materialize
 
-# A bucket that would give more pairs than this is split again.
-BUCKET_PAIRS = 4096
+# A bucket is split again if it would give more pairs than this per text in it, or than this in all.
+PAIRS_PER_TEXT = 64
+BUCKET_PAIRS = 1_000_000
 
 
 def near_texts(
@@ -86,8 +87,9 @@ def _mark_crowded(entries: DataFrame, edits: int, bucket_pairs: int) -> DataFram
         F.expr("count_if(NOT is_probe) AS targets"),
         F.expr("max(length(rest)) FILTER (WHERE NOT is_probe) AS remaining"),
     )
+    allowed = f"least({PAIRS_PER_TEXT} * (probes + targets), {bucket_pairs})"
     shared = sides.where("probes > 0 AND targets > 0").selectExpr(
-        "bucket", f"double(probes) * targets > {bucket_pairs} AND remaining > {edits} AS crowded"
+        "bucket", f"double(probes) * targets > {allowed} AND remaining > {edits} AS crowded"
     )
     return lookup(entries, shared, ["bucket"], "inner").distinct()
 

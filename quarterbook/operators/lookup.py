@@ -1,4 +1,4 @@
-"""A join that survives a hot key."""
+"""Joins that survive a hot key or very heavy rows."""
 
 import math
 from collections.abc import Sequence
@@ -6,10 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.sizing import broadcast_limit, source_bytes
+from quarterbook.operators.sizing import broadcast_limit, source_sizes
+from quarterbook.storage.workspace import materialize
 
 # A key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 5_000
+
+# A list of paths up to this size is sent to every executor rather than shuffling the files it selects.
+PATH_LIST_BYTES = 256 * 1024 * 1024
+_BYTES_PER_ENTRY = 64
 
 
 def lookup(
@@ -29,9 +34,12 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``right``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    limit = broadcast_limit(rows.sparkSession)
-    if source_bytes(table) <= limit or source_bytes(rows) <= limit:
+    scans = source_sizes(rows)
+    if min(sum(scans), sum(source_sizes(table))) <= broadcast_limit(rows.sparkSession):
         return rows.join(table, keys, how)
+    if len(scans) > 1:
+        # Counting reads the rows a second time, which must not repeat the joins that made them.
+        rows = materialize(rows)
     hot = _salts_by_key_hash(rows, keys, hot_key_rows)
     if not hot:
         return rows.join(table, keys, how)
@@ -49,6 +57,20 @@ def lookup(
     return joined.drop("_salt", "_salts", "_found")
 
 
+def select_files(files: DataFrame, listed: DataFrame, path: str, how: str = "left_semi") -> DataFrame:
+    """The files whose ``path`` column is in ``listed`` or, with ``left_anti``, is not.
+
+    A file's bytes outweigh its path a million times, so the list is worth broadcasting well beyond the usual
+    limit. Its size is measured first; if it is too large, or broadcasts are off, the files are shuffled.
+    """
+    paths = listed.select(path)
+    if 0 <= broadcast_limit(files.sparkSession) < sum(source_sizes(paths)):
+        (size,) = paths.agg(F.sum(F.octet_length(path) + _BYTES_PER_ENTRY)).first()
+        if (size or 0) <= PATH_LIST_BYTES:
+            paths = F.broadcast(paths)
+    return files.join(paths, path, how)
+
+
 def _first_null_copy(keys: list[str]) -> Column:
     return F.expr(f"_salt = 0 AND ({' OR '.join(f'`{key}` IS NULL' for key in keys)})")
 

@@ -13,7 +13,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     filter mentions it; a check of fourteen digits would clean the text fourteen times. Filters on generated
     columns stay put, so the values are passed through a generator of exactly one row.
     """
-    computed = F.struct(*(column.alias(f"_new_{name}") for name, column in columns.items()))
+    computed = rows.select("*", *(column.alias(f"_in_{name}") for name, column in columns.items()))
+    passed = ", ".join(f"`_in_{name}` AS `_out_{name}`" for name in columns)
     names = dict.fromkeys([*rows.columns, *columns])
-    in_place = [f"`_new_{name}` AS `{name}`" if name in columns else f"`{name}`" for name in names]
-    return rows.select("*", F.inline(F.array(computed))).selectExpr(*in_place)
+    in_place = [f"`_out_{name}` AS `{name}`" if name in columns else f"`{name}`" for name in names]
+    return computed.selectExpr("*", f"inline(array(struct({passed})))").selectExpr(*in_place)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_BYTES_PER_TASK = 256 * 1024
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The total size of the tables that ``rows`` is computed from. No job is run."""
+def source_sizes(rows: DataFrame) -> list[int]:
+    """The size in bytes of each table scan that ``rows`` is computed from. No job is run."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -27,7 +27,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = source_bytes(rows)
+    size = sum(source_sizes(rows))
     tasks = min(cores, math.ceil(size / MIN_BYTES_PER_TASK))
     if tasks < 2 or size > cores * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
         return rows

@@ -8,14 +8,12 @@ from quarterbook.functions.claims import is_claim
 from quarterbook.functions.money import parse_amount, parse_grouped_amount, parse_strict_amount, total_of
 from quarterbook.functions.periods import date_index, parse_date, path_tag, period_index, tag_period
 from quarterbook.functions.text import null_to_empty, strip
+from quarterbook.plans.accounts import RESTATEMENT_ORDER
 from quarterbook.plans.claims import identified
 from quarterbook.schemas import FILING_KEY, PERIOD
 
 AMOUNT_READINGS = {"lenient": parse_amount, "workbook": parse_grouped_amount, "strict": parse_strict_amount}
 
-# Of several lines for one account, the one that sorts last by these stands.
-RESTATEMENT_ORDER = ("landed_at", "file_path", "valor")
-
 
 def amount_readings(lines: DataFrame) -> DataFrame:
     """Per file: how often each way of reading an amount fails, what each sums to, and how often they differ."""

@@ -114,18 +114,20 @@ def judge_operators(registry: DataFrame) -> DataFrame:
 
 def judge_expenses(staged: DataFrame, operators: DataFrame) -> DataFrame:
     """Accept the well-formed rows that are alone with their key and belong to one of ``operators``."""
-    return reject_orphans(_reject_repeated(clean_expenses(staged), EXPENSE_KEY), operators)
+    cleaned = clean_expenses(staged)
+    keys = _judge_keys(cleaned, EXPENSE_KEY).join(_known(operators), "cnpj", "left")
+    return _inherit_reason(cleaned, _reject(keys, F.isnull("known"), "orphan"), EXPENSE_KEY)
 
 
 def judge_summaries(staged: DataFrame) -> DataFrame:
     """Accept the well-formed rows that are alone with their key."""
-    return _reject_repeated(clean_summaries(staged), SUMMARY_KEY)
+    cleaned = clean_summaries(staged)
+    return _inherit_reason(cleaned, _judge_keys(cleaned, SUMMARY_KEY), SUMMARY_KEY)
 
 
 def reject_orphans(judged: DataFrame, operators: DataFrame) -> DataFrame:
     """Reject the still accepted rows whose tax id is not among ``operators``, which has each id once."""
-    paired = lookup(judged, operators.selectExpr("cnpj", "true AS known"), ["cnpj"])
-    return _reject(paired, F.col("known").isNull(), "orphan").drop("known")
+    return _reject(lookup(judged, _known(operators), ["cnpj"]), F.isnull("known"), "orphan").drop("known")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -184,10 +186,18 @@ def repeated_expense_keys(staged: DataFrame) -> DataFrame:
     return grouped.where("row_count > 1")
 
 
-def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored expenses that accepted rows would give another name or amount."""
+def restatements(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The stored expenses that loading ``staged`` would give another name or amount.
+
+    A row for a stored key is never an orphan, so the operators are not needed.
+    """
     old = stored.selectExpr(*EXPENSE_KEY, "razao_social AS old_name", "valor_despesas AS old_amount")
-    new = incoming.selectExpr(*EXPENSE_KEY, "razao_social AS new_name", "valor_despesas AS new_amount")
+    new = (
+        accepted(clean_expenses(staged))
+        .groupBy(*EXPENSE_KEY)
+        .agg(F.count("*").alias("copies"), F.min("razao_social").alias("new_name"), F.min("valor_despesas").alias("new_amount"))
+        .where("copies = 1")
+    )
     changed = old.join(new, list(EXPENSE_KEY)).where("old_name != new_name OR old_amount != new_amount")
     return changed.select(
         *EXPENSE_KEY,
@@ -200,6 +210,16 @@ def restatements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def overwritten_values(stored: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each value of a stored operator that loading ``registry`` would change or erase, as text."""
+    old = stored.selectExpr("cnpj", "struct(*) AS old")
+    new = accepted(judge_operators(registry)).selectExpr("cnpj", "struct(*) AS new")
+    updates = old.join(new, "cnpj").where(_is_not_older(F.col("old"), F.col("new")))
+    pairs = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in OPERATOR_COLUMNS)
+    values = updates.selectExpr("cnpj", f"stack({len(OPERATOR_COLUMNS)}, {pairs}) AS (column_name, old_value, new_value)")
+    return values.where("old_value IS DISTINCT FROM new_value")
+
+
 def _clean(staged: DataFrame, columns: Mapping[str, Column], table: str) -> DataFrame:
     require_columns(staged.columns, ("row_seq", *columns), f"the input for {table}")
     typed = [column.alias(name) for name, column in columns.items()]
@@ -216,10 +236,18 @@ def _reject(judged: DataFrame, condition: Column, reason: str) -> DataFrame:
     return judged.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
-def _reject_repeated(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counted by aggregation, not a window, so a key repeated millions of times shrinks before the shuffle."""
-    repeated = accepted(judged).groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
-    return _reject(lookup(judged, repeated, keys), F.col("copies").isNotNull(), "duplicate").drop("copies")
+def _known(operators: DataFrame) -> DataFrame:
+    return operators.selectExpr("cnpj", "true AS known")
+
+
+def _judge_keys(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys are judged apart from their rows, so one repeated millions of times shrinks before the shuffle."""
+    return accepted(cleaned).groupBy(*keys).agg(F.when(F.count("*") > 1, "duplicate").alias("reason"))
+
+
+def _inherit_reason(cleaned: DataFrame, judged_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    refused = judged_keys.where("reason IS NOT NULL").selectExpr(*keys, "reason AS inherited")
+    return lookup(cleaned, refused, keys).withColumn("reason", F.coalesce("reason", "inherited")).drop("inherited")
 
 
 def _is_not_older(stored: Column, incoming: Column) -> Column:

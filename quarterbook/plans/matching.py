@@ -55,7 +55,8 @@ def nearest_names(staged: DataFrame, operators: DataFrame, max_distance: int = M
     """For each unknown tax id and name in a delivery, the operator with the nearest name, ignoring case."""
     filed = staged.select(tax_id_digits("cnpj").alias("cnpj"), F.trim("razao_social").alias("razao_social"))
     counted = filed.where("razao_social != ''").groupBy("cnpj", "razao_social").agg(F.count("*").alias("row_count"))
-    orphans = materialize(counted.join(operators, "cnpj", "left_anti").withColumn("probe", F.lower("razao_social")))
+    unknown = lookup(counted, operators.select("cnpj"), ["cnpj"], "left_anti")
+    orphans = materialize(unknown.withColumn("probe", F.lower("razao_social")))
 
     names = operators.select(F.lower("razao_social").alias("target"), F.struct("cnpj", "razao_social").alias("bearer"))
     first_bearers = names.groupBy("target").agg(F.min("bearer").alias("bearer"))

@@ -36,16 +36,18 @@ def registrations(registry: DataFrame, *columns: str) -> DataFrame:
 
 
 def filer_identities(registry: DataFrame) -> DataFrame:
-    """Per registry row that has an id (``reg_ans``): its raw ``cnpj`` and the latest name of that text."""
+    """Per registry row that has an id (``reg_ans``): its raw ``cnpj`` and the latest name under that text.
+
+    A registry without a date column cannot tell which name is the latest, so there each row keeps its own.
+    """
     rows = registrations(registry, "registro_operadora", "cnpj", "razao_social")
-    named = rows.drop("registro_operadora").dropna(subset=["cnpj", "razao_social"])
-    names = greatest_per_key(named, ["cnpj"], recency(undated_wins=True))
-    renamed = lookup(
-        rows.dropna(subset=["registro_operadora"]), names.selectExpr("cnpj", "razao_social AS latest"), ["cnpj"]
-    )
-    return renamed.selectExpr(
-        "registro_operadora AS reg_ans", "cnpj", "coalesce(latest, razao_social) AS razao_social"
-    )
+    filers = rows.selectExpr("registro_operadora AS reg_ans", "cnpj", "razao_social").dropna(subset=["reg_ans"])
+    if DATE not in registry.columns:
+        return filers
+    latest = F.max_by("razao_social", F.struct(*recency(undated_wins=True))).alias("latest")
+    names = rows.dropna(subset=["cnpj", "razao_social"]).groupBy("cnpj").agg(latest)
+    renamed = lookup(filers, names, ["cnpj"])
+    return renamed.selectExpr("reg_ans", "cnpj", "coalesce(latest, razao_social) AS razao_social")
 
 
 def latest_registrations(registry: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ Each comes in two forms: for one request, as a filter that is pushed down to the
 of requests, as a join in which the most popular operator or page is spread over many tasks.
 """
 
+import math
 import re
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions import ColumnOrName, as_column
+from quarterbook.functions import ColumnOrName
 from quarterbook.functions.text import digits_only, empty_to_null
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.ranking import Ranking, rank_all
@@ -21,6 +22,9 @@ MAX_PAGE_SIZE = 100
 LIST_COLUMNS = ("cnpj", "razao_social", "modalidade", "uf")
 LIST_ORDER = ("razao_social", "cnpj")
 
+# A page that ends within this many rows is found by a top-k pass instead of a sort of the whole list.
+SHALLOW_ROWS = 10_000
+
 
 def operator_detail(operators: DataFrame, cnpj: str) -> DataFrame:
     """The operator with that tax id, in any punctuation; no row if there is none."""
@@ -32,17 +36,22 @@ def expense_history(expenses: DataFrame, cnpj: str) -> DataFrame:
     digits = re.sub("[^0-9]", "", cnpj)
     if not digits:
         raise ValueError(f"not a tax id: {cnpj!r}")
-    return expenses.where(F.col("cnpj") == digits).select(_history_entry().alias("it")).select("it.*").orderBy(*PERIOD)
+    filed = expenses.where(F.col("cnpj") == digits)
+    return filed.select(*PERIOD, F.col("valor_despesas").cast("double")).orderBy(*PERIOD)
 
 
 def operator_page(operators: DataFrame, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One row with a page of the operator list as ``data`` and its paging figures as ``meta``."""
     if page_no < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"pages count from 1 and hold 1 to {MAX_PAGE_SIZE} operators")
-    request = operators.sparkSession.range(1).selectExpr(
-        "id AS request_id", "'list' AS route", f"{page_no:d} AS page_no", f"{page_size:d} AS page_size"
-    )
-    return page_payloads(answer_pages(request, operators)).drop("request_id")
+    if page_no * page_size <= SHALLOW_ROWS:
+        rows = operators.orderBy(*LIST_ORDER).offset((page_no - 1) * page_size).limit(page_size)
+    else:
+        rows = directory(operators, page_size).where(F.col("page_no") == page_no)
+    total = operators.count()
+    figures = {"page": page_no, "limit": page_size, "total": total, "total_pages": math.ceil(total / page_size)}
+    meta = F.struct(*(F.lit(value).alias(name) for name, value in figures.items()))
+    return rows.agg(_entries().alias("data")).withColumn("meta", meta)
 
 
 def directory(operators: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -67,9 +76,7 @@ def answer_pages(requests: DataFrame, operators: DataFrame) -> DataFrame:
     skip = (F.col("page_no").cast("bigint") - 1) * F.col("page_size")
     pages = asked.where(valid & (skip < numbered.row_count)).select(*page).distinct()
     places = pages.withColumn("row_no", F.explode(F.sequence(skip + 1, skip + F.col("page_size"))))
-    entry = F.struct("row_no", F.struct(*LIST_COLUMNS).alias("operator"))
-    entries = F.sort_array(F.collect_list(entry))["operator"].alias("entries")
-    filled = places.join(numbered.rows, "row_no").groupBy(*page).agg(entries)
+    filled = places.join(numbered.rows, "row_no").groupBy(*page).agg(_entries().alias("entries"))
 
     total = F.lit(numbered.row_count).cast("bigint")
     return lookup(asked, filled, page).select(
@@ -103,7 +110,8 @@ def answer_histories(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """Answer the ``history`` requests. A history has at most one entry per quarter from 2000 to 2100."""
     asked = _on_route(requests, "history").select("request_id", empty_to_null(digits_only("cnpj")).alias("cnpj"))
     wanted = expenses.join(asked.select("cnpj").distinct(), "cnpj", "left_semi")
-    histories = wanted.groupBy("cnpj").agg(F.sort_array(F.collect_list(_history_entry())).alias("history"))
+    entry = F.struct(*PERIOD, F.col("valor_despesas").cast("double").alias("valor_despesas"))
+    histories = wanted.groupBy("cnpj").agg(F.sort_array(F.collect_list(entry)).alias("history"))
     has_digits = F.col("cnpj").isNotNull()
     return lookup(asked, histories, ["cnpj"]).select(
         "request_id",
@@ -125,9 +133,11 @@ def _numbered(operators: DataFrame) -> Ranking:
     return rank_all(operators.select(*LIST_COLUMNS), LIST_ORDER, "row_no")
 
 
-def _pages_for(rows: ColumnOrName, page_size: ColumnOrName) -> Column:
-    return F.ceil(F.try_divide(as_column(rows), as_column(page_size)))
+def _entries() -> Column:
+    """The operators of one page, in list order."""
+    entry = F.struct(*LIST_ORDER, F.struct(*LIST_COLUMNS).alias("operator"))
+    return F.sort_array(F.collect_list(entry))["operator"]
 
 
-def _history_entry() -> Column:
-    return F.struct(*PERIOD, F.col("valor_despesas").cast("double").alias("valor_despesas"))
+def _pages_for(rows: ColumnOrName, page_size: ColumnOrName) -> Column:
+    return F.ceil(F.try_divide(rows, page_size))

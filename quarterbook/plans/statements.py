@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import ROLES, is_claim
@@ -10,6 +10,7 @@ from quarterbook.functions.money import total_of
 from quarterbook.functions.periods import path_tag, tag_period
 from quarterbook.functions.text import has_suffix, normalize_key
 from quarterbook.operators.latest import DEFAULT_QUARTERS, in_periods, latest_periods
+from quarterbook.operators.lookup import lookup
 from quarterbook.schemas import PERIOD
 from quarterbook.sources import rows_read
 from quarterbook.sources.delimited import (
@@ -21,22 +22,26 @@ from quarterbook.sources.delimited import (
 )
 from quarterbook.sources.large_files import scan_large_delimited
 from quarterbook.sources.workbooks import WORKBOOK_SUFFIXES, scan_workbooks
+from quarterbook.storage.workspace import materialize
 
 
-def is_delimited() -> Column:
-    """Whether ``file_path`` names a CSV or TXT file."""
-    return has_suffix("file_path", *DELIMITED_SUFFIXES)
+def with_format(files: DataFrame) -> DataFrame:
+    """Add ``file_format`` by the suffix of ``file_path``, unless it is there: ``delimited``, ``workbook`` or null."""
+    if "file_format" in files.columns:
+        return files
+    delimited = F.when(has_suffix("file_path", *DELIMITED_SUFFIXES), "delimited")
+    return files.withColumn("file_format", delimited.when(has_suffix("file_path", *WORKBOOK_SUFFIXES), "workbook"))
 
 
-def is_workbook() -> Column:
-    """Whether ``file_path`` names a workbook."""
-    return has_suffix("file_path", *WORKBOOK_SUFFIXES)
+def of_format(files: DataFrame, file_format: str) -> DataFrame:
+    """The files of one format. In a table partitioned by ``file_format``, the others are not read."""
+    return with_format(files).where(F.col("file_format") == file_format).drop("file_format")
 
 
 def statement_files(files: DataFrame) -> DataFrame:
     """The files of a known format whose path has a quarter tag, with that ``ano`` and ``trimestre``."""
-    known = files.where(is_delimited() | is_workbook())
-    return known.withColumns(tag_period(path_tag("file_path"))).where(F.col("ano").isNotNull())
+    tagged = with_format(files).withColumns(tag_period(path_tag("file_path")))
+    return tagged.where("file_format IS NOT NULL AND ano IS NOT NULL")
 
 
 def recent_statement_files(files: DataFrame, quarters: int = DEFAULT_QUARTERS) -> DataFrame:
@@ -51,7 +56,7 @@ def catalog(files: DataFrame, quarters: int = DEFAULT_QUARTERS) -> DataFrame:
     size = F.col("size_bytes") if "size_bytes" in files.columns else F.length("file_bytes")
     return statements.select(
         "file_path",
-        F.when(is_workbook(), "workbook").otherwise("delimited").alias("file_format"),
+        "file_format",
         *PERIOD,
         size.cast("bigint").alias("size_bytes"),
         in_periods(latest_periods(statements, quarters)).alias("is_latest"),
@@ -62,10 +67,10 @@ def scan_statements(files: DataFrame, required: Sequence[str] = ROLES, last_matc
     """One scan of delimited files and workbooks together; see their readers for the arguments."""
     scans = []
     if "location" in files.columns:
-        scans += scan_large_delimited(files.where("location IS NOT NULL").drop("file_bytes"), required)
+        scans += scan_large_delimited(files.where("location IS NOT NULL").drop("file_bytes", "file_format"), required)
         files = files.where("location IS NULL").drop("location")
-    scans.append(scan_workbooks(files.where(is_workbook()), required, last_match))
-    scan = scan_delimited(files.where(is_delimited()), required)
+    scans.append(scan_workbooks(of_format(files, "workbook"), required, last_match))
+    scan = scan_delimited(of_format(files, "delimited"), required)
     for other in scans:
         scan = scan.unionByName(other, allowMissingColumns=True)
     return scan.drop("vl_saldo_final", "location")
@@ -87,6 +92,23 @@ def files_holding_claims(files: DataFrame) -> DataFrame:
     return rows_read(scan).where(is_claim()).select("file_path").distinct()
 
 
+def copies(files: DataFrame) -> DataFrame:
+    """The non-empty statement files whose bytes came before under another path, so their lines count twice."""
+    statements = statement_files(files).where(F.length("file_bytes") > 0)
+    hashed = materialize(statements.select("file_path", "landed_at", *PERIOD, F.sha2("file_bytes", 256).alias("sha256")))
+    contents = hashed.groupBy("sha256").agg(
+        F.min(F.struct("landed_at", "file_path", *PERIOD)).alias("original"), F.count("*").alias("paths")
+    )
+    repeated = lookup(hashed, contents.where("paths > 1"), ["sha256"], "inner")
+    return repeated.where("file_path != original.file_path").selectExpr(
+        "file_path",
+        *PERIOD,
+        "sha256",
+        "original.file_path AS original_path",
+        "ano = original.ano AND trimestre = original.trimestre AS same_period",
+    )
+
+
 def dialect_report(files: DataFrame) -> DataFrame:
     """Each delimited file's encoding, status, separator and the places of the three needed columns."""
     places = [role_column(role).alias(f"{role}_column") for role in ROLES]
@@ -110,4 +132,4 @@ def heading_report(files: DataFrame) -> DataFrame:
 
 
 def _dialects(files: DataFrame) -> DataFrame:
-    return with_dialect(with_text(files.where(is_delimited()).select("file_path", "file_bytes")))
+    return with_dialect(with_text(of_format(files, "delimited").select("file_path", "file_bytes")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.plans import audits, claims, profiling
+from quarterbook.plans import accounts, audits, claims, profiling
 from quarterbook.sources.tables import read_table
 
 
@@ -32,6 +32,21 @@ def leaf_account_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.leaf_totals(_claims(spark, data_dir))
 
 
+def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that do not open where they closed, which betrays a misread amount or an unfiled restatement."""
+    return accounts.continuity_breaks(read_table(spark, data_dir, "ledger_lines"))
+
+
+def account_rollup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent accounts that are not the sum of their sub-accounts, which betrays lost or misread lines."""
+    return accounts.rollup_differences(read_table(spark, data_dir, "ledger_lines"))
+
+
+def loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filer's claims as a share of its revenue, which makes operators of any size comparable."""
+    return accounts.claims_against_revenue(read_table(spark, data_dir, "ledger_lines"))
+
+
 def approx_claims_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and upper quantiles of claims amounts per quarter."""
     return profiling.amount_quantiles(_claims(spark, data_dir))

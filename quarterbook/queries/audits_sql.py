@@ -77,3 +77,44 @@ SELECT reg_ans, ano, trimestre, sum(valor) AS reported_total,
     coalesce(sum(valor) FILTER (NOT is_parent), 0) AS leaf_total, count(*) FILTER (is_parent) AS parent_lines
 FROM marked GROUP BY reg_ans, ano, trimestre
 """
+
+_STANDING = f"""{LEDGER_STEPS},
+standing AS (
+    SELECT reg_ans, ano, trimestre, cd_conta_contabil, file_path, valor, {lenient_amount("vl_saldo_inicial")} AS opening
+    FROM lines WHERE reg_ans <> '' AND cd_conta_contabil <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY reg_ans, ano, trimestre, cd_conta_contabil
+        ORDER BY landed_at DESC, file_path DESC, valor DESC, opening DESC NULLS LAST
+    ) = 1
+)"""
+
+BALANCE_BREAKS = f"""
+WITH {_STANDING}
+SELECT reg_ans, ano, now.trimestre, cd_conta_contabil, now.file_path, earlier.valor AS previous_closing, now.opening,
+    now.opening::DECIMAL(38, 5) - earlier.valor AS difference
+FROM standing now JOIN standing earlier USING (reg_ans, ano, cd_conta_contabil)
+WHERE earlier.trimestre = now.trimestre - 1 AND abs(difference) > 1
+"""
+
+ACCOUNT_ROLLUP_MISMATCHES = f"""
+WITH {_STANDING},
+children AS (
+    SELECT reg_ans, ano, trimestre, parent.cd_conta_contabil, parent.valor AS balance, child.valor
+    FROM standing parent JOIN standing child USING (reg_ans, ano, trimestre)
+    WHERE starts_with(child.cd_conta_contabil, parent.cd_conta_contabil)
+        AND child.cd_conta_contabil <> parent.cd_conta_contabil
+    QUALIFY rank() OVER (
+        PARTITION BY reg_ans, ano, trimestre, parent.cd_conta_contabil ORDER BY length(child.cd_conta_contabil)
+    ) = 1
+)
+SELECT * EXCLUDE (valor), sum(valor) AS children_total, balance - sum(valor) AS difference
+FROM children GROUP BY reg_ans, ano, trimestre, cd_conta_contabil, balance HAVING abs(difference) > 1
+"""
+
+LOSS_RATIOS = f"""
+WITH {_STANDING}
+SELECT reg_ans, ano, trimestre, spent.valor AS claims, earned.valor AS revenue,
+    CASE WHEN earned.valor > 0 THEN spent.valor::DOUBLE / earned.valor END AS loss_ratio
+FROM (SELECT * FROM standing WHERE cd_conta_contabil = '41') spent
+FULL JOIN (SELECT * FROM standing WHERE cd_conta_contabil = '3') earned USING (reg_ans, ano, trimestre)
+"""

@@ -39,15 +39,20 @@ def files_with_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.files_holding_claims(_files(spark, data_dir))
 
 
+def copied_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement files that repeat an earlier one byte for byte, whose lines consolidation counts again."""
+    return statements.copies(read_table(spark, data_dir, "ledger_files"))
+
+
 def read_delimited_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """CSV and TXT statements of every dialect as uniform ledger lines; skipped files are reported."""
-    scan = scan_delimited(statements.statement_files(_files(spark, data_dir)).where(statements.is_delimited()))
+    scan = scan_delimited(statements.of_format(statements.statement_files(_files(spark, data_dir)), "delimited"))
     return intake.keep_scan(scan, output_folder(spark, output_dir), "file_path", "row_no").rows.drop("row_no")
 
 
 def read_workbook_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every sheet of the XLSX statements as uniform ledger lines; skipped workbooks are reported."""
-    scan = scan_workbooks(statements.statement_files(_files(spark, data_dir)).where(statements.is_workbook()))
+    scan = scan_workbooks(statements.of_format(statements.statement_files(_files(spark, data_dir)), "workbook"))
     lines = intake.keep_scan(scan, output_folder(spark, output_dir), "file_path", "sheet_name").rows
     return lines.select("file_path", "sheet_name", "row_no", *PERIOD, "reg_ans", "descricao", "valor")
 

@@ -82,15 +82,15 @@ def _number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DECIMAL(18, 5)) END"
 
 
+# The quarter tag of ``file_path``; null if it has none.
+PATH_TAG = """list_filter(
+    list_transform(string_split(file_path, '/'), lambda part: regexp_extract(part, '[1-4][Tt][0-9]{4}')),
+    lambda found: found <> ''
+)[-1]"""
+
 # Common table expressions: every ledger line typed, those with a period, the claims, and their totals.
 LEDGER_STEPS = f"""
-tagged AS (
-    SELECT *, list_filter(
-        list_transform(string_split(file_path, '/'), lambda part: regexp_extract(part, '[1-4][Tt][0-9]{{4}}')),
-        lambda found: found <> ''
-    )[-1] AS tag
-    FROM ledger_lines
-),
+tagged AS (SELECT *, {PATH_TAG} AS tag FROM ledger_lines),
 all_lines AS (
     SELECT file_path, landed_at, data_contabil, cd_conta_contabil, descricao, vl_saldo_inicial,
         tag[3:6]::INT AS ano, tag[1]::INT AS trimestre, {stripped("reg_ans")} AS reg_ans,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import loading as jobs
+from quarterbook.jobs.quarterly import run_from_portals
 from quarterbook.operators.latest import DEFAULT_QUARTERS
-from quarterbook.plans import loading
+from quarterbook.plans import integrity, loading
 from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage.warehouse import Warehouse
 from quarterbook.storage.workspace import output_folder
@@ -49,10 +50,29 @@ def refresh_warehouse_from_ledger(
     return jobs.refresh(warehouse, lines, registry, quarters).merged["expenses"]
 
 
+def refresh_warehouse_from_portals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: int = DEFAULT_QUARTERS
+) -> DataFrame:
+    """The whole quarterly run followed by the import of the CSV files it delivers, counted by outcome."""
+    output_dir = output_folder(spark, output_dir)
+    inputs = read_tables(spark, data_dir, "listing_pages", "ledger_archives", "registry_files")
+    run = run_from_portals(*inputs, f"{output_dir}/runs", quarters)
+    return jobs.load_run(_warehouse(spark, data_dir, output_dir, *jobs.INPUT_NAMES), run.path).report()
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each key, each check and the link from expenses to operators."""
+    return integrity.violations(_stored(spark, data_dir, *jobs.INPUT_NAMES))
+
+
+def operator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored names, addresses and contacts that a load of the registry would change or erase."""
+    return loading.overwritten_values(*read_tables(spark, data_dir, "stored_operators", "registry_rows"))
+
+
 def restated_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored expenses that a load would give another amount or name, and by how much."""
-    staged, stored, operators = read_tables(spark, data_dir, "staged_expenses", "stored_expenses", "stored_operators")
-    return loading.restatements(stored, loading.accepted(loading.judge_expenses(staged, operators)))
+    return loading.restatements(*read_tables(spark, data_dir, "stored_expenses", "staged_expenses"))
 
 
 def duplicate_expense_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +81,11 @@ def duplicate_expense_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Warehouse:
-    initial = {table: read_table(spark, data_dir, f"stored_{table}") for table in tables}
-    return Warehouse(spark, output_folder(spark, output_dir), initial)
+    return Warehouse(spark, output_folder(spark, output_dir), _stored(spark, data_dir, *tables))
+
+
+def _stored(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
+    return {table: read_table(spark, data_dir, f"stored_{table}") for table in tables}
 
 
 def _staged(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:

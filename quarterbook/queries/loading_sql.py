@@ -173,3 +173,9 @@ SELECT cnpj, ano, trimestre, count(*) AS row_count, count(DISTINCT valor_despesa
     max(row_seq) AS last_row_seq
 FROM judged_expenses WHERE reason = 'duplicate' GROUP BY cnpj, ano, trimestre
 """
+
+OPERATOR_CHANGES = f"WITH {OPERATOR_STEPS}\n" + "\nUNION ALL ".join(
+    f"""SELECT cnpj, '{name}' AS column_name, s.{name}::VARCHAR AS old_value, n.{name}::VARCHAR AS new_value
+    FROM stored_operators s JOIN merged_operators n USING (cnpj) WHERE s.{name} IS DISTINCT FROM n.{name}"""
+    for name in OPERATOR_COLUMNS
+)

@@ -12,6 +12,11 @@ def forecast_quarter_expenses(spark: SparkSession, data_dir: str, output_dir: st
     return forecast.backtest(read_table(spark, data_dir, "stored_expenses"), output_folder(spark, output_dir)).rows
 
 
+def forecast_next_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each active operator is expected to file for the quarter that the warehouse does not have yet."""
+    return forecast.predict_next_quarter(read_table(spark, data_dir, "stored_expenses"))
+
+
 def operator_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four peer groups of operators by the size and volatility of their quarterly expenses."""
     return segments.peer_groups(read_table(spark, data_dir, "stored_expenses"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.jobs import quarterly
+from quarterbook.jobs import intake, quarterly
 from quarterbook.operators.latest import DEFAULT_QUARTERS
 from quarterbook.plans import claims, expenses
 from quarterbook.plans.registry import latest_registrations
+from quarterbook.sources.file_tree import read_statement_tree
 from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage.workspace import output_folder
 
@@ -52,6 +53,17 @@ def consolidate_ledger_files(
     return quarterly.consolidate_files(*inputs, output_folder(spark, output_dir), quarters).rows
 
 
+def consolidate_extracted_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: int = DEFAULT_QUARTERS
+) -> DataFrame:
+    """Unpack all landed archives into a folder tree and consolidate that, the way for members of any size."""
+    archives, registry = read_tables(spark, data_dir, "ledger_archives", "registry_rows")
+    output_dir = output_folder(spark, output_dir)
+    intake.extract(archives, f"{output_dir}/extracted")
+    files = read_statement_tree(spark, f"{output_dir}/extracted")
+    return quarterly.consolidate_files(files, registry, output_dir, quarters).rows
+
+
 def validate_expenses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check consolidated rows by tax id, name and amount, keeping every reject with all its reasons."""
     return quarterly.validate(read_table(spark, data_dir, "staged_expenses"), output_folder(spark, output_dir)).rows

@@ -9,6 +9,7 @@ from quarterbook.functions import ColumnOrName, delimited
 from quarterbook.functions.claims import ROLES, heading_role
 from quarterbook.functions.money import parse_amount
 from quarterbook.functions.text import normalize_key
+from quarterbook.operators.projection import with_columns_once
 from quarterbook.operators.sizing import spread
 
 DELIMITED_SUFFIXES = ("csv", "txt")
@@ -16,7 +17,8 @@ DELIMITED_SUFFIXES = ("csv", "txt")
 # What the columns of the three roles are called once read.
 LINE_COLUMNS = ("reg_ans", "descricao", "vl_saldo_final")
 
-# A file is cut into blocks of this many records, so that a large one can be shared among tasks.
+# A file of more than this many bytes is cut into blocks of so many records, which tasks can share.
+BLOCK_BYTES = 128 * 1024
 BLOCK_RECORDS = 2_000
 
 
@@ -75,7 +77,11 @@ def explode_records(files: DataFrame) -> DataFrame:
     Those three columns give way to ``row_no`` (from 1 after the header), ``fields`` and ``problem``.
     """
     carried = [name for name in files.columns if name != "text"]
-    pieces = F.when(F.col("status") == "ok", delimited.split_blocks("text", "separator", BLOCK_RECORDS))
+    pieces = (
+        F.when(F.col("status") != "ok", None)
+        .when(F.octet_length("text") <= BLOCK_BYTES, F.array("text"))
+        .otherwise(delimited.split_blocks("text", "separator", BLOCK_RECORDS))
+    )
     blocks = spread(files.select(*carried, F.posexplode_outer(pieces).alias("block_no", "block")))
     records = blocks.select(
         *carried,
@@ -104,8 +110,9 @@ def scan_delimited(files: DataFrame, required: Sequence[str] = ROLES) -> DataFra
     places = [(role_column(role) - 1).alias(name) for name, role in zip(LINE_COLUMNS, ROLES)]
     dialects = with_dialect(with_text(files), required)
     records = explode_records(dialects.select(*carried, "text", "separator", "status", *places))
-    unquoted = records.withColumns({name: delimited.unquote(F.get("fields", name)) for name in LINE_COLUMNS})
-    return as_ledger_lines(unquoted).select(*carried, "row_no", *LINE_COLUMNS, "valor", "problem")
+    unquoted = {name: delimited.unquote(F.get("fields", name)) for name in LINE_COLUMNS}
+    lines = as_ledger_lines(with_columns_once(records, unquoted))
+    return lines.select(*carried, "row_no", *LINE_COLUMNS, "valor", "problem")
 
 
 def as_ledger_lines(fields: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.html import anchor_hrefs, decode_entities
+from quarterbook.operators.sizing import spread
 
 
 def page_links(pages: DataFrame, keep_bare_pages: bool = False) -> DataFrame:
@@ -12,7 +13,7 @@ def page_links(pages: DataFrame, keep_bare_pages: bool = False) -> DataFrame:
     With ``keep_bare_pages``, a page without links gives one row in which the last two are null.
     """
     explode = F.posexplode_outer if keep_bare_pages else F.posexplode
-    links = pages.select("url", "portal", explode(anchor_hrefs("html")).alias("place", "escaped"))
+    links = spread(pages).select("url", "portal", explode(anchor_hrefs("html")).alias("place", "escaped"))
     return links.select(
         "url", "portal", (F.col("place") + 1).alias("link_no"), decode_entities("escaped").alias("href")
     )

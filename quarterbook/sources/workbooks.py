@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import string
 import zipfile
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
@@ -27,6 +28,7 @@ _BLOCK_COLUMNS = """
 """
 _WORKBOOK_ERRORS = (*ZIP_ERRORS, ElementTree.ParseError, LookupError, ArithmeticError)
 _NO_CELL = (None, False)
+_MAX_COLUMNS = 16_384
 
 
 def scan_workbooks(files: DataFrame, required: Sequence[str] = ROLES, last_match: bool = True) -> DataFrame:
@@ -103,10 +105,11 @@ def _read_sheet(book: zipfile.ZipFile, part: str, strings: list[str]) -> tuple[l
     headings, rows, row_no = [], [], 0
     for row in _elements(book, part, "row"):
         row_no = int(row.get("r", row_no + 1))
-        cells, column = {}, -1
-        for cell in row.iterfind("{*}c"):
-            column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-            cells[column] = _cell_value(cell, strings)
+        cells, column, space = {}, -1, _namespace(row)
+        for cell in row.findall(f"{space}c"):
+            letters = cell.get("r", "").rstrip(string.digits)
+            column = _column_index(letters) if letters else column + 1
+            cells[column] = _cell_value(cell, space, strings)
         if row_no == 1:
             headings = [cells.get(index, _NO_CELL)[0] for index in range(max(cells, default=-1) + 1)]
         elif headings:
@@ -123,25 +126,33 @@ def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTr
                 element.clear()
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789").upper()
-    if not 1 <= len(letters) <= 3:
-        raise ValueError(f"not a cell address: {address}")
-    return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters))) - 1
+def _namespace(element: ElementTree.Element) -> str:
+    """The prefix of an element's tag. Searching by it is several times faster than by a wildcard."""
+    return element.tag[: element.tag.find("}") + 1]
+
+
+def _column_index(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
+    if number > _MAX_COLUMNS:
+        raise ValueError(f"not a column: {letters}")
+    return number - 1
 
 
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain or rich text, without the phonetic hints that may sit beside it."""
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
+    space = _namespace(item)
+    return "".join([run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r"))])
 
 
-def _cell_value(cell: ElementTree.Element, strings: list[str]) -> tuple[str | None, bool]:
+def _cell_value(cell: ElementTree.Element, space: str, strings: list[str]) -> tuple[str | None, bool]:
     """A cell's text, and whether it is a number. A formula gives its stored result."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        item = cell.find("{*}is")
+        item = cell.find(f"{space}is")
         return _NO_CELL if item is None else (_joined_text(item), False)
-    stored = cell.findtext("{*}v")
+    stored = cell.findtext(f"{space}v")
     if not stored:
         return _NO_CELL
     if kind == "s":

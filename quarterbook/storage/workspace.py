@@ -51,7 +51,7 @@ def staging(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
     This is for plans that fork or loop. Unlike a checkpoint, the table lets later steps prune columns and
@@ -63,7 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
         folder = OwnFolder(spark, shared_folder(spark), "staging")
         folder.remove_at_exit()
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    writer = rows.write
+    if any(kind == "binary" for _, kind in rows.dtypes):
+        # By default a row group's size is checked every hundred rows, and a hundred whole files may not fit.
+        writer = writer.option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 8)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 from quarterbook.functions.claims import is_claim
 from quarterbook.functions.money import parse_amount, total_of
 from quarterbook.functions.periods import period_index, quarter_end, utc_day
-from quarterbook.operators.latest import greatest_per_key
-from quarterbook.plans import claims, statements
-from quarterbook.plans.audits import RESTATEMENT_ORDER
+from quarterbook.plans import accounts, claims, statements
 from quarterbook.schemas import FILING_KEY, PERIOD, TOTAL
 from quarterbook.sources import rows_read
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.streaming.tables import FoldedTable
 
-BALANCE_KEY = (*FILING_KEY, "cd_conta_contabil")
-
 
 def claims_totals(lines: DataFrame, root: str) -> FoldedTable:
     """Claims totals per filer and quarter, to which every line adds, however late."""
@@ -58,13 +54,7 @@ def archive_totals(archives: DataFrame, root: str) -> FoldedTable:
 
 def latest_balances(lines: DataFrame, root: str) -> FoldedTable:
     """The standing closing balance of every account. An older line never replaces a newer one."""
-
-    def balances(rows: DataFrame) -> DataFrame:
-        coded = claims.identified(rows).where("cd_conta_contabil != ''")
-        return coded.select(*BALANCE_KEY, F.coalesce("valor", F.lit(0)).alias("valor"), "file_path", "landed_at")
-
-    fold = partial(greatest_per_key, keys=BALANCE_KEY, order=RESTATEMENT_ORDER)
-    return FoldedTable(lines, root, claims.typed_lines, {"changes": balances}, fold)
+    return FoldedTable(lines, root, accounts.coded_lines, {"changes": accounts.balances}, accounts.standing)
 
 
 def daily_arrivals(lines: DataFrame, root: str) -> FoldedTable:

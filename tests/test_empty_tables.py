@@ -25,4 +25,8 @@ def empty_dir(sample_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), ROWS_OF_NOTHING.get(name, []))
+    rows = QUERIES[name](spark, empty_dir)
+    if name == "warehouse_integrity":
+        assert {(row.violations, row.row_count) for row in rows.collect()} == {(0, 0)}
+    else:
+        assert_same_rows(rows, ROWS_OF_NOTHING.get(name, []))

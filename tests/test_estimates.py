@@ -75,10 +75,11 @@ def test_the_forecast_beats_the_previous_amount_without_seeing_the_answer(spark,
     assert_same_rows(forecast.backtest(altered, str(tmp_path)).rows.drop("actual_amount"), result.rows.drop("actual_amount"))
 
     saved = LinearRegressionModel.load(f"{result.path}/model")
-    ahead = forecast.predict_next_quarter(saved, expenses.where(~is_latest)).join(result.rows, "cnpj", "left_semi")
+    ahead = forecast.predict_next_quarter(expenses.where(~is_latest), saved).join(result.rows, "cnpj", "left_semi")
     assert ahead.count() > 200
     tested = result.rows.join(ahead, "cnpj", "left_semi")
     assert_same_rows(ahead.select("cnpj", "predicted_amount"), tested.select("cnpj", "predicted_amount"))
+    assert_same_rows(forecast.predict_next_quarter(expenses.where(~is_latest)).join(tested, "cnpj", "left_semi"), ahead)
 
 
 @pytest.mark.parametrize("amounts", [[[5, 9]], [[5] * 6, [5] * 2], [[5, 5, 7]]])

@@ -53,8 +53,7 @@ def portal_run(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def warehouse_dir(spark, portal_run, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("warehouse"))
-    outputs = (f"{portal_run.path}/{name}" for name in ("registry", "consolidated_gz", "aggregated"))
-    loading.load_csv(Warehouse(spark, root), *outputs)
+    loading.load_run(Warehouse(spark, root), portal_run.path)
     return root
 
 
@@ -118,6 +117,7 @@ def test_single_requests(spark, warehouse_dir):
     operators, expenses = map(Warehouse(spark, warehouse_dir).read, ("operators", "expenses"))
     data, meta = serving.operator_page(operators, 2, 2).first()
     assert ([entry.razao_social for entry in data], meta) == (["DELTA DV ERRADO", "EPSILON SEM UF"], (2, 2, 5, 3))
+    assert serving.operator_page(operators, 2_000_000_000, 100).first() == ([], (2_000_000_000, 100, 5, 1))
     assert serving.operator_detail(operators, "00.000.003/0001-25").first().uf == "MG"
     assert serving.operator_detail(operators, "3000125").isEmpty()
     assert serving.expense_history(expenses, "00.000.002/0001-80").collect() == [(2025, 1, 100), (2025, 3, 300)]

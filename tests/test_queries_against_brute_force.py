@@ -4,11 +4,15 @@ import hashlib
 from collections import Counter, defaultdict
 from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from quarterbook.queries import discovery, files, quarterly, streams
+from quarterbook.queries import discovery, files, loading, quarterly, streams
+from quarterbook.queries.loading_sql import WAREHOUSE_LOAD
+from quarterbook.schemas import TABLES
 from tests import brute_force as plain
-from tests.support import assert_same_rows, stored_rows
+from tests.support import assert_same_rows, run_sql, stored_rows
 
 
 def contents(data_dir: str, name: str, path_column: str) -> dict[str, bytes]:
@@ -97,16 +101,6 @@ def test_extract_archives(spark, sample_dir, unpacked, tmp_path):
     assert {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()} == on_disk
 
 
-def test_file_catalog(spark, sample_dir, tree):
-    periods = {path: plain.period(path) for path in filter(plain.is_statement, tree)}
-    latest = sorted(set(periods.values()))[-3:]
-    expected = [
-        (path, "workbook" if plain.suffix(path) == "xlsx" else "delimited", *when, len(tree[path]), when in latest)
-        for path, when in periods.items()
-    ]
-    assert_same_rows(files.file_catalog(spark, sample_dir), expected)
-
-
 def test_detect_file_dialects(spark, sample_dir, delimited):
     def findings(content: bytes) -> tuple:
         if found := plain.dialect(content):
@@ -178,15 +172,45 @@ def test_consolidate_ledger_files(spark, sample_dir, tree):
     assert_same_rows(quarterly.consolidate_ledger_files(spark, sample_dir), expected)
 
 
-def test_quarterly_etl_run(spark, sample_dir, pages, unpacked):
+def test_consolidate_extracted_archives(spark, sample_dir, unpacked):
+    registry = sorted(stored_rows(sample_dir, "registry_rows"), key=itemgetter("row_seq"))
+    tree = {path: content for archive in sorted(unpacked) for path, content in (unpacked[archive] or {}).items()}
+    expected = plain.consolidated(list(tree.items()), registry)
+    assert_same_rows(quarterly.consolidate_extracted_archives(spark, sample_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def whole_run(sample_dir, pages, unpacked):
+    """The registry, the consolidated rows and the summary of a run from the portals."""
     wanted = {plain.landing_path(*archive[1:]) for archive in plain.latest_archives(pages)}
     statements = [member for path in wanted for member in (unpacked.get(path) or {}).items()]
     fetched = contents(sample_dir, "registry_files", "url")
     picked = {plain.registry_url(page) for page in pages if page["url"].endswith("/cadastro/")}
     registry = [row for url in sorted(picked & set(fetched)) for row in plain.registry_rows(fetched[url])]
-    expected = plain.ranked_summary(plain.consolidated(statements, registry), registry)
-    assert expected
-    assert_same_rows(quarterly.quarterly_etl_run(spark, sample_dir), expected)
+    consolidated = plain.consolidated(statements, registry)
+    return registry, consolidated, plain.ranked_summary(consolidated, registry)
+
+
+def test_quarterly_etl_run(spark, sample_dir, whole_run):
+    assert whole_run[2]
+    assert_same_rows(quarterly.quarterly_etl_run(spark, sample_dir), whole_run[2])
+
+
+def test_refresh_warehouse_from_portals(spark, sample_dir, whole_run, tmp_path):
+    registry, consolidated, summary = whole_run
+    staged = {
+        "registry_rows": [row.values() for row in registry],
+        "staged_expenses": consolidated,
+        "staged_summaries": [(*row[:2], *(f"{measure:.5f}" for measure in row[2:5])) for row in summary],
+    }
+    for name, schema in TABLES.items():
+        rows = pq.read_table(f"{sample_dir}/{name}.parquet")
+        if name in staged:
+            as_text = [(n, *(None if it is None else str(it) for it in row)) for n, row in enumerate(staged[name])]
+            rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in as_text], rows.schema)
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    expected = run_sql(str(tmp_path), WAREHOUSE_LOAD)[1]
+    assert_same_rows(loading.refresh_warehouse_from_portals(spark, sample_dir), expected)
 
 
 def test_stream_archive_ingest(spark, sample_dir, unpacked):

@@ -1,6 +1,7 @@
 """Loads, their rules, and what a stopped or repeated load leaves behind. All operators are made up."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quarterbook.jobs.loading import LoadRefusedError, load, refresh
-from quarterbook.plans import loading
+from quarterbook.plans import integrity, loading
 from quarterbook.storage.versions import VersionedFolder
 from quarterbook.storage.warehouse import SCHEMAS, Warehouse
 from quarterbook.storage.workspace import shared_folder
@@ -121,3 +122,25 @@ def test_a_refresh_fills_all_three_tables(spark, tmp_path):
     refresh(warehouse, table(spark, "ledger_lines", LEDGER), table(spark, "registry_rows", REGISTRY))
     assert (warehouse.read("operators").count(), warehouse.read("expenses").count()) == (5, 9)
     assert sorted(",".join(map(str, row)) for row in warehouse.read("summaries").collect()) == AGGREGATED_CSV
+    checks = integrity.violations({name: warehouse.read(name) for name in SCHEMAS})
+    assert {row.violations for row in checks.collect()} == {0}
+
+
+def test_the_integrity_check_counts_what_other_writers_broke(spark):
+    fact = dict(cnpj=ALFA, razao_social="A", ano=2025, trimestre=1, valor_despesas=Decimal(1))
+    rows = {
+        "operators": [dict(cnpj=ALFA, razao_social="A", uf="sp"), dict(cnpj=ALFA, razao_social="A", ddd="11\n")],
+        "expenses": [fact, fact, fact | dict(ano=1999), fact | dict(cnpj=None)],
+        "summaries": [],
+    }
+    checks = integrity.violations({name: table(spark, f"stored_{name}", rows[name]) for name in rows})
+    expected = [
+        ("operators", "state_has_2_letters", 1, 2),
+        ("operators", "area_code_has_2_digits", 1, 2),
+        ("operators", "key_is_unique", 2, 2),
+        ("expenses", "key_is_unique", 2, 4),
+        ("expenses", "year_is_2000_to_2100", 1, 4),
+        ("expenses", "cnpj_has_14_digits", 1, 4),
+        ("expenses", "operator_exists", 1, 4),
+    ]
+    assert_same_rows(checks.where("violations > 0"), expected)
