@@ -50,6 +50,14 @@ def mean_of(amount: ColumnOrName) -> Column:
     return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
 
 
+def deviation_of(amount: ColumnOrName) -> Column:
+    """The population standard deviation of a group's amounts.
+
+    It is exactly zero for equal amounts, where merging partial moments could leave a residue.
+    """
+    return F.when(F.min(amount) == F.max(amount), 0.0).otherwise(F.stddev_pop(amount))
+
+
 def format_amount(amount: ColumnOrName) -> Column:
     """Print with five decimals and no grouping."""
     return as_column(amount).cast(TOTAL).cast("string")
@@ -58,7 +66,7 @@ def format_amount(amount: ColumnOrName) -> Column:
 def percent_growth(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The change in percent, rounded to two places with halves away from zero.
 
-    Null unless ``earlier`` is positive. Decimal division rounds on its own, and rounding twice can cross a
+    Null unless ``earlier`` is positive. A decimal quotient is already rounded, and rounding twice can cross a
     half, so the quotient is first cut off exactly at three places.
     """
     earlier, later = as_column(earlier), as_column(later)

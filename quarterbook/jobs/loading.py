@@ -68,13 +68,13 @@ def load(warehouse: Warehouse, staged: Mapping[str, DataFrame], strict: bool = F
     """
     spark = warehouse.spark
     with staging(spark), warehouse.folder.publish() as path:
-        judged = _judge(warehouse.read("operators"), staged)
+        screened = _screen(warehouse.read("operators"), staged)
         if strict:
-            _refuse_violations(judged)
-        merges = [partial(_write_merged, warehouse, table, rows, path) for table, rows in judged.items()]
-        quarantines = [partial(_write_rejects, table, rows, path) for table, rows in judged.items()]
+            _refuse_violations(screened)
+        merges = [partial(_write_merged, warehouse, table, rows, path) for table, rows in screened.items()]
+        quarantines = [partial(_write_rejects, table, rows, path) for table, rows in screened.items()]
         written = run_together(spark, *merges, *quarantines)
-        return LoadResult(path, dict(zip(judged, written)), dict(zip(judged, written[len(judged) :])))
+        return LoadResult(path, dict(zip(screened, written)), dict(zip(screened, written[len(screened) :])))
 
 
 def load_csv(
@@ -111,9 +111,9 @@ def dry_run(operators: DataFrame, staged: Mapping[str, DataFrame], output_dir: s
     """Publish the rows that a ``load`` into a warehouse with these ``operators`` would set aside."""
     spark = operators.sparkSession
     with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
-        judged = _judge(operators, staged)
-        written = run_together(spark, *(partial(_write_rejects, *entry, path) for entry in judged.items()))
-        return LoadResult(path, {}, dict(zip(judged, written)))
+        screened = _screen(operators, staged)
+        written = run_together(spark, *(partial(_write_rejects, *entry, path) for entry in screened.items()))
+        return LoadResult(path, {}, dict(zip(screened, written)))
 
 
 def refresh(
@@ -137,37 +137,37 @@ def refresh(
         return load(warehouse, staged)
 
 
-def _judge(stored_operators: DataFrame, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Judge each input once into a staging table, from which both accepted and rejected rows are read."""
+def _screen(stored_operators: DataFrame, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Screen each input once into a staging table, from which both accepted and rejected rows are read."""
     if not staged or not staged.keys() <= INPUT_NAMES.keys():
         raise ValueError(f"a load takes one or more of {', '.join(INPUT_NAMES)}")
-    judged = {}
+    screened = {}
 
     def operators_then_expenses() -> None:
         known = stored_operators.select("cnpj")
         if "operators" in staged:
-            judged["operators"] = materialize(loading.judge_operators(staged["operators"]))
-            known = known.union(loading.accepted(judged["operators"]).select("cnpj")).distinct()
+            screened["operators"] = materialize(loading.screen_operators(staged["operators"]))
+            known = known.union(loading.accepted(screened["operators"]).select("cnpj")).distinct()
         if "expenses" in staged:
-            judged["expenses"] = materialize(loading.judge_expenses(staged["expenses"], known))
+            screened["expenses"] = materialize(loading.screen_expenses(staged["expenses"], known))
 
     def summaries() -> None:
         if "summaries" in staged:
-            judged["summaries"] = materialize(loading.judge_summaries(staged["summaries"]))
+            screened["summaries"] = materialize(loading.screen_summaries(staged["summaries"]))
 
     run_together(stored_operators.sparkSession, operators_then_expenses, summaries)
-    return {table: judged[table] for table in INPUT_NAMES if table in judged}
+    return {table: screened[table] for table in INPUT_NAMES if table in screened}
 
 
-def _refuse_violations(judged: Mapping[str, DataFrame]) -> None:
-    for table, rows in judged.items():
+def _refuse_violations(screened: Mapping[str, DataFrame]) -> None:
+    for table, rows in screened.items():
         found = rows.where(F.col("reason").isin(*VIOLATIONS)).select("row_seq", "reason").first()
         if found:
             raise LoadRefusedError(f"row {found.row_seq} for {table} is rejected: {found.reason}")
 
 
-def _write_merged(warehouse: Warehouse, table: str, judged: DataFrame, path: str) -> DataFrame:
-    stored, incoming = warehouse.read(table), loading.accepted(judged)
+def _write_merged(warehouse: Warehouse, table: str, screened: DataFrame, path: str) -> DataFrame:
+    stored, incoming = warehouse.read(table), loading.accepted(screened)
     if table != "expenses":
         return write_table(loading.merge(table, stored, incoming), f"{path}/{table}")
     touched = F.lit(True)
@@ -178,5 +178,5 @@ def _write_merged(warehouse: Warehouse, table: str, judged: DataFrame, path: str
     return written.unionByName(stored.where(~touched).withColumn("outcome", F.lit("kept")))
 
 
-def _write_rejects(table: str, judged: DataFrame, path: str) -> DataFrame:
-    return write_table(loading.rejected(judged), f"{path}/rejected_{table}")
+def _write_rejects(table: str, screened: DataFrame, path: str) -> DataFrame:
+    return write_table(loading.rejected(screened), f"{path}/rejected_{table}")

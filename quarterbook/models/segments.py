@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.money import mean_of
+from quarterbook.functions.money import deviation_of, mean_of
 from quarterbook.storage.workspace import materialize
 
 Point = tuple[float, float]
@@ -44,11 +44,11 @@ def peer_groups(expenses: DataFrame, segments: int = SEGMENTS, min_quarters: int
 
 def _profiles(expenses: DataFrame, min_quarters: int) -> DataFrame:
     amount = F.col("valor_despesas")
-    deviation = F.when(F.min(amount) == F.max(amount), 0.0).otherwise(F.stddev_pop(amount))
+    mean = F.when(F.min(amount) == F.max(amount), F.min(amount).cast("double")).otherwise(mean_of(amount))
     grouped = expenses.groupBy("cnpj").agg(
         F.count("*").alias("quarters"),
-        F.log(mean_of(amount)).alias("log_size"),
-        (deviation / mean_of(amount)).alias("volatility"),
+        F.log(mean).alias("log_size"),
+        (deviation_of(amount) / mean).alias("volatility"),
     )
     return grouped.where(F.col("quarters") >= min_quarters).drop("quarters")
 

@@ -1,12 +1,13 @@
 """Joins that survive a hot key or very heavy rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.sizing import broadcast_limit, source_sizes
+from quarterbook.operators.sizing import broadcast_limit, shuffle_partitions, source_sizes
 from quarterbook.storage.workspace import materialize
 
 # A key with more rows than this is split over several tasks.
@@ -40,12 +41,12 @@ def lookup(
     if len(scans) > 1:
         # Counting reads the rows a second time, which must not repeat the joins that made them.
         rows = materialize(rows)
-    hot = _salts_by_key_hash(rows, keys, hot_key_rows)
+    hot = _hot_keys(rows, keys, hot_key_rows)
     if not hot:
         return rows.join(table, keys, how)
 
-    by_hash = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
-    salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+    tiers = (f"WHEN {_key_hash(keys)} IN ({', '.join(hashes)}) THEN {count}" for count, hashes in hot.items())
+    salts = F.expr(f"CASE {' '.join(tiers)} ELSE 1 END")
     # A retried task must salt as before, so nothing random is used. The partition separates equal rows.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
     salted = rows.withColumns({"_salt": salt, "_found": F.lit(True)})
@@ -75,9 +76,20 @@ def _first_null_copy(keys: list[str]) -> Column:
     return F.expr(f"_salt = 0 AND ({' OR '.join(f'`{key}` IS NULL' for key in keys)})")
 
 
-def _salts_by_key_hash(rows: DataFrame, keys: list[str], hot_key_rows: int) -> dict[int, int]:
-    """At most one key per shuffle partition: any further key holds less than a partition's fair share."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > hot_key_rows)
-    hottest = counts.orderBy(F.desc("count")).limit(partitions).collect()
-    return {key: min(math.ceil(count / hot_key_rows), partitions) * 4 for key, count in hottest}
+def _key_hash(keys: list[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> dict[int, list[str]]:
+    """The hashes of the hot keys as SQL literals, by the number of salts they get.
+
+    No more keys are taken than there are shuffle partitions, since any further one holds less than a
+    partition's fair share. Salts come in powers of four, so a row finds its number in a few set lookups.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(F.expr(_key_hash(keys))).count().where(F.col("count") > hot_key_rows)
+    by_salts = defaultdict(list)
+    for key_hash, count in counts.orderBy(F.desc("count")).limit(partitions).collect():
+        tasks = min(count / hot_key_rows, partitions)
+        by_salts[4 ** (math.ceil(math.log(tasks, 4)) + 1)].append(f"{key_hash}L")
+    return by_salts

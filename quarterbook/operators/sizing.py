@@ -1,6 +1,7 @@
 """Decisions that depend on how much data a plan reads."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,14 @@ def source_sizes(rows: DataFrame) -> list[int]:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -29,6 +36,12 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     size = sum(source_sizes(rows))
     tasks = min(cores, math.ceil(size / MIN_BYTES_PER_TASK))
-    if tasks < 2 or size > cores * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+    if tasks < 2 or size > cores * _size_setting(spark, "spark.sql.files.maxPartitionBytes"):
         return rows
     return rows.repartition(tasks)
+
+
+def _size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10MB`` or ``134217728b`` in bytes."""
+    number, prefix = re.match(r"\s*(-?[0-9]+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(prefix)

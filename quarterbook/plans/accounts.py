@@ -15,7 +15,7 @@ BALANCE_KEY = (*FILING_KEY, ACCOUNT)
 # Of several lines for one account, the one that sorts last by these stands.
 RESTATEMENT_ORDER = ("landed_at", "file_path", "valor")
 
-# Filers round each account on its own, so smaller differences mean nothing.
+# Each account is rounded on its own, so smaller differences mean nothing.
 TOLERANCE = 1
 
 
@@ -53,9 +53,8 @@ def rollup_differences(lines: DataFrame) -> DataFrame:
     they come from. The shortest is the account's own, and the next are its children's.
     """
     reports = standing(coded_lines(lines)).selectExpr("*", f"explode(sequence(1, length({ACCOUNT}))) AS size")
-    levels = reports.groupBy(*FILING_KEY, F.left(ACCOUNT, "size").alias("parent"), F.length(ACCOUNT).alias("level")).agg(
-        total_of("valor").alias("total")
-    )
+    level = [F.left(ACCOUNT, "size").alias("parent"), F.length(ACCOUNT).alias("level")]
+    levels = reports.groupBy(*FILING_KEY, *level).agg(total_of("valor").alias("total"))
     parents = levels.groupBy(*FILING_KEY, F.col("parent").alias(ACCOUNT)).agg(
         F.expr("max(total) FILTER (WHERE level = length(parent)) AS balance"),
         F.expr("min_by(total, level) FILTER (WHERE level > length(parent)) AS children_total"),

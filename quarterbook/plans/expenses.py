@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quarterbook.functions.money import format_amount, mean_of, parse_amount, total_of
+from quarterbook.functions.money import deviation_of, format_amount, mean_of, parse_amount, total_of
 from quarterbook.functions.tax_id import tax_id_digits, tax_id_verdict
 from quarterbook.functions.text import null_to_empty, strip
 from quarterbook.operators.lookup import lookup
@@ -68,15 +68,13 @@ def enrich(valid: DataFrame, latest: DataFrame) -> DataFrame:
 def summarize(enriched: DataFrame) -> DataFrame:
     """Total, mean and population deviation per name and state. Rows lacking either are left out."""
     rows = enriched.select(*(strip(name).alias(name) for name in SUMMARY_KEY), _amount(enriched).alias("amount"))
-    # Merging partial moments can leave a residue where all amounts are equal.
-    deviation = F.when(F.min("amount") == F.max("amount"), 0.0).otherwise(F.stddev_pop("amount"))
     return (
         rows.where("razao_social != '' AND uf != ''")
         .groupBy(*SUMMARY_KEY)
         .agg(
             total_of("amount").alias("total_despesas"),
             mean_of("amount").alias("media_despesas"),
-            deviation.alias("desvio_padrao_despesas"),
+            deviation_of("amount").alias("desvio_padrao_despesas"),
         )
     )
 

@@ -1,6 +1,6 @@
 """The rules of the warehouse import.
 
-A ``clean_`` function types the staged text and judges each row on its own. A ``judge_`` function adds the
+A ``clean_`` function types the staged text and screens each row on its own. A ``screen_`` function adds the
 rules that involve other rows. Both keep every input row, as ``row_seq``, the table's columns, the ``raw``
 values and a ``reason`` that is null for an accepted row and otherwise one of:
 
@@ -101,7 +101,7 @@ def clean_summaries(staged: DataFrame) -> DataFrame:
     return _clean(staged, keys | {name: parse_strict_amount(name) for name in SUMMARY_MEASURES}, "summaries")
 
 
-def judge_operators(registry: DataFrame) -> DataFrame:
+def screen_operators(registry: DataFrame) -> DataFrame:
     """Accept each company's latest row. If that breaks a constraint, no older row takes its place."""
     cleaned = clean_operators(registry)
     well_formed = F.expr("reason IS DISTINCT FROM 'format'")
@@ -112,32 +112,32 @@ def judge_operators(registry: DataFrame) -> DataFrame:
     return paired.withColumn("reason", F.when(lost, "superseded").otherwise(F.col("reason"))).drop("winner")
 
 
-def judge_expenses(staged: DataFrame, operators: DataFrame) -> DataFrame:
+def screen_expenses(staged: DataFrame, operators: DataFrame) -> DataFrame:
     """Accept the well-formed rows that are alone with their key and belong to one of ``operators``."""
     cleaned = clean_expenses(staged)
-    keys = _judge_keys(cleaned, EXPENSE_KEY).join(_known(operators), "cnpj", "left")
+    keys = _screen_keys(cleaned, EXPENSE_KEY).join(_known(operators), "cnpj", "left")
     return _inherit_reason(cleaned, _reject(keys, F.isnull("known"), "orphan"), EXPENSE_KEY)
 
 
-def judge_summaries(staged: DataFrame) -> DataFrame:
+def screen_summaries(staged: DataFrame) -> DataFrame:
     """Accept the well-formed rows that are alone with their key."""
     cleaned = clean_summaries(staged)
-    return _inherit_reason(cleaned, _judge_keys(cleaned, SUMMARY_KEY), SUMMARY_KEY)
+    return _inherit_reason(cleaned, _screen_keys(cleaned, SUMMARY_KEY), SUMMARY_KEY)
 
 
-def reject_orphans(judged: DataFrame, operators: DataFrame) -> DataFrame:
+def reject_orphans(screened: DataFrame, operators: DataFrame) -> DataFrame:
     """Reject the still accepted rows whose tax id is not among ``operators``, which has each id once."""
-    return _reject(lookup(judged, _known(operators), ["cnpj"]), F.isnull("known"), "orphan").drop("known")
+    return _reject(lookup(screened, _known(operators), ["cnpj"]), F.isnull("known"), "orphan").drop("known")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(screened: DataFrame) -> DataFrame:
     """The accepted rows: ``row_seq`` and the table's columns."""
-    return judged.where("reason IS NULL").drop("raw", "reason")
+    return screened.where("reason IS NULL").drop("raw", "reason")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(screened: DataFrame) -> DataFrame:
     """The rejected rows as they came in, with their ``reason``."""
-    return judged.where("reason IS NOT NULL").select("row_seq", "raw.*", "reason")
+    return screened.where("reason IS NOT NULL").select("row_seq", "raw.*", "reason")
 
 
 def merge(table: str, stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -195,7 +195,11 @@ def restatements(stored: DataFrame, staged: DataFrame) -> DataFrame:
     new = (
         accepted(clean_expenses(staged))
         .groupBy(*EXPENSE_KEY)
-        .agg(F.count("*").alias("copies"), F.min("razao_social").alias("new_name"), F.min("valor_despesas").alias("new_amount"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("razao_social").alias("new_name"),
+            F.min("valor_despesas").alias("new_amount"),
+        )
         .where("copies = 1")
     )
     changed = old.join(new, list(EXPENSE_KEY)).where("old_name != new_name OR old_amount != new_amount")
@@ -213,10 +217,12 @@ def restatements(stored: DataFrame, staged: DataFrame) -> DataFrame:
 def overwritten_values(stored: DataFrame, registry: DataFrame) -> DataFrame:
     """Each value of a stored operator that loading ``registry`` would change or erase, as text."""
     old = stored.selectExpr("cnpj", "struct(*) AS old")
-    new = accepted(judge_operators(registry)).selectExpr("cnpj", "struct(*) AS new")
+    new = accepted(screen_operators(registry)).selectExpr("cnpj", "struct(*) AS new")
     updates = old.join(new, "cnpj").where(_is_not_older(F.col("old"), F.col("new")))
     pairs = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in OPERATOR_COLUMNS)
-    values = updates.selectExpr("cnpj", f"stack({len(OPERATOR_COLUMNS)}, {pairs}) AS (column_name, old_value, new_value)")
+    values = updates.selectExpr(
+        "cnpj", f"stack({len(OPERATOR_COLUMNS)}, {pairs}) AS (column_name, old_value, new_value)"
+    )
     return values.where("old_value IS DISTINCT FROM new_value")
 
 
@@ -232,21 +238,21 @@ def _all_of(rules: Mapping[str, str]) -> Column:
     return F.expr(" AND ".join(f"({rule})" for rule in rules.values()))
 
 
-def _reject(judged: DataFrame, condition: Column, reason: str) -> DataFrame:
-    return judged.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
+def _reject(screened: DataFrame, condition: Column, reason: str) -> DataFrame:
+    return screened.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
 def _known(operators: DataFrame) -> DataFrame:
     return operators.selectExpr("cnpj", "true AS known")
 
 
-def _judge_keys(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys are judged apart from their rows, so one repeated millions of times shrinks before the shuffle."""
+def _screen_keys(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys are screened apart from their rows, so one repeated millions of times shrinks before the shuffle."""
     return accepted(cleaned).groupBy(*keys).agg(F.when(F.count("*") > 1, "duplicate").alias("reason"))
 
 
-def _inherit_reason(cleaned: DataFrame, judged_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    refused = judged_keys.where("reason IS NOT NULL").selectExpr(*keys, "reason AS inherited")
+def _inherit_reason(cleaned: DataFrame, screened_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    refused = screened_keys.where("reason IS NOT NULL").selectExpr(*keys, "reason AS inherited")
     return lookup(cleaned, refused, keys).withColumn("reason", F.coalesce("reason", "inherited")).drop("inherited")
 
 

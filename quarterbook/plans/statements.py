@@ -95,7 +95,8 @@ def files_holding_claims(files: DataFrame) -> DataFrame:
 def copies(files: DataFrame) -> DataFrame:
     """The non-empty statement files whose bytes came before under another path, so their lines count twice."""
     statements = statement_files(files).where(F.length("file_bytes") > 0)
-    hashed = materialize(statements.select("file_path", "landed_at", *PERIOD, F.sha2("file_bytes", 256).alias("sha256")))
+    digest = F.sha2("file_bytes", 256).alias("sha256")
+    hashed = materialize(statements.select("file_path", "landed_at", *PERIOD, digest))
     contents = hashed.groupBy("sha256").agg(
         F.min(F.struct("landed_at", "file_path", *PERIOD)).alias("original"), F.count("*").alias("paths")
     )

@@ -25,7 +25,7 @@ clean_operators AS (
     END AS reason
     FROM typed_operators
 ),
-judged_operators AS (
+screened_operators AS (
     SELECT * REPLACE (CASE
         WHEN reason = 'format' THEN reason
         WHEN row_number() OVER (
@@ -38,7 +38,7 @@ judged_operators AS (
 ),
 taken_operators AS (
     SELECT n.* EXCLUDE (row_seq, reason), if(s.cnpj IS NULL, 'inserted', 'updated') AS outcome
-    FROM judged_operators n LEFT JOIN stored_operators s ON s.cnpj = n.cnpj
+    FROM screened_operators n LEFT JOIN stored_operators s ON s.cnpj = n.cnpj
     WHERE reason IS NULL
         AND (s.cnpj IS NULL OR n.data_registro_ans >= coalesce(s.data_registro_ans, n.data_registro_ans))
 ),
@@ -49,7 +49,7 @@ merged_operators AS (
 
 
 def expense_steps(staged: str, operators: str) -> str:
-    """The steps that load the table ``staged`` into the expenses, judging orphans against ``operators``."""
+    """The steps that load the table ``staged`` into the expenses, screening orphans against ``operators``."""
     return f"""
 typed_expenses AS (
     SELECT row_seq, {digits("cnpj")} AS cnpj,
@@ -66,7 +66,7 @@ clean_expenses AS (
     END AS reason
     FROM typed_expenses
 ),
-judged_expenses AS (
+screened_expenses AS (
     SELECT * REPLACE (CASE
         WHEN reason IS NOT NULL THEN reason
         WHEN count(*) OVER (PARTITION BY cnpj, ano, trimestre, reason) > 1 THEN 'duplicate'
@@ -76,7 +76,7 @@ judged_expenses AS (
 ),
 taken_expenses AS (
     SELECT n.* EXCLUDE (row_seq, reason), if(s.cnpj IS NULL, 'inserted', 'updated') AS outcome
-    FROM judged_expenses n LEFT JOIN stored_expenses s USING (cnpj, ano, trimestre)
+    FROM screened_expenses n LEFT JOIN stored_expenses s USING (cnpj, ano, trimestre)
     WHERE reason IS NULL
 ),
 merged_expenses AS (
@@ -100,7 +100,7 @@ clean_summaries AS (
     END AS reason
     FROM typed_summaries
 ),
-judged_summaries AS (
+screened_summaries AS (
     SELECT * REPLACE (
         coalesce(reason, if(count(*) OVER (PARTITION BY razao_social, uf, reason) > 1, 'duplicate', NULL))
         AS reason
@@ -109,7 +109,7 @@ judged_summaries AS (
 ),
 taken_summaries AS (
     SELECT n.* EXCLUDE (row_seq, reason), if(s.uf IS NULL, 'inserted', 'updated') AS outcome
-    FROM judged_summaries n LEFT JOIN stored_summaries s USING (razao_social, uf)
+    FROM screened_summaries n LEFT JOIN stored_summaries s USING (razao_social, uf)
     WHERE reason IS NULL
 ),
 merged_summaries AS (
@@ -122,9 +122,9 @@ EXPENSE_STEPS = expense_steps("staged_expenses", "stored_operators")
 _ALL_STEPS = f"""{OPERATOR_STEPS}, {expense_steps("staged_expenses", "merged_operators")}, {_SUMMARY_STEPS},
 rejects AS (
     SELECT * FROM (
-        SELECT 'operators' AS table_name, 'registry_rows' AS source_table, row_seq, reason FROM judged_operators
-        UNION ALL SELECT 'expenses', 'staged_expenses', row_seq, reason FROM judged_expenses
-        UNION ALL SELECT 'summaries', 'staged_summaries', row_seq, reason FROM judged_summaries
+        SELECT 'operators' AS table_name, 'registry_rows' AS source_table, row_seq, reason FROM screened_operators
+        UNION ALL SELECT 'expenses', 'staged_expenses', row_seq, reason FROM screened_expenses
+        UNION ALL SELECT 'summaries', 'staged_summaries', row_seq, reason FROM screened_summaries
     ) WHERE reason IS NOT NULL
 )"""
 
@@ -171,7 +171,7 @@ WITH {EXPENSE_STEPS}
 SELECT cnpj, ano, trimestre, count(*) AS row_count, count(DISTINCT valor_despesas) AS amount_count,
     min(valor_despesas) AS min_amount, max(valor_despesas) AS max_amount, sum(valor_despesas) AS sum_amount,
     max(row_seq) AS last_row_seq
-FROM judged_expenses WHERE reason = 'duplicate' GROUP BY cnpj, ano, trimestre
+FROM screened_expenses WHERE reason = 'duplicate' GROUP BY cnpj, ano, trimestre
 """
 
 OPERATOR_CHANGES = f"WITH {OPERATOR_STEPS}\n" + "\nUNION ALL ".join(

@@ -46,8 +46,8 @@ def scan_workbooks(files: DataFrame, required: Sequence[str] = ROLES, last_match
         .when(F.size("headings") == 0, "empty")
         .when(F.size(F.array_except(F.lit(list(required)), "roles")) > 0, "missing_columns")
     )
-    judged = blocks.withColumns({"problem": problem, **{role: _place(role, last_match) for role in ROLES}})
-    rows = judged.where("problem IS NULL OR block_no = 0").selectExpr(
+    screened = blocks.withColumns({"problem": problem, **{role: _place(role, last_match) for role in ROLES}})
+    rows = screened.where("problem IS NULL OR block_no = 0").selectExpr(
         "*", "inline_outer(IF(problem IS NULL, rows, NULL))"
     )
     amount = F.get("cells", "amount")

@@ -16,12 +16,12 @@ from quarterbook.streaming.tables import AppendedTables, FoldedTable
 def expense_upserts(staged: DataFrame, stored: DataFrame, operators: DataFrame, root: str) -> FoldedTable:
     """The expense table, in which the highest ``row_seq`` of a key stands; rejects go to ``quarantine``."""
 
-    def judge(batch: DataFrame) -> DataFrame:
+    def screen(batch: DataFrame) -> DataFrame:
         return loading.reject_orphans(loading.clean_expenses(batch), operators)
 
     fold = partial(greatest_per_key, keys=EXPENSE_KEY, order=["source_row_seq"])
     initial = _untouched(stored.select(*EXPENSE_KEY, "razao_social", "valor_despesas"))
-    return FoldedTable(staged, root, judge, {"changes": _accepted, "quarantine": loading.rejected}, fold, initial)
+    return FoldedTable(staged, root, screen, {"changes": _accepted, "quarantine": loading.rejected}, fold, initial)
 
 
 def operator_upserts(registry: DataFrame, stored: DataFrame, root: str) -> FoldedTable:
@@ -58,8 +58,8 @@ def routing_outcomes(routed: AppendedTables) -> DataFrame:
     )
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return loading.accepted(judged).withColumn("source_row_seq", F.col("row_seq")).drop("row_seq")
+def _accepted(screened: DataFrame) -> DataFrame:
+    return loading.accepted(screened).withColumn("source_row_seq", F.col("row_seq")).drop("row_seq")
 
 
 def _untouched(stored: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def test_frequent_values_include_all_above_one_percent_and_none_below_half(spark
         f"SELECT '{name}', {stripped(name)} AS found, count(*) FROM ledger_lines WHERE found <> '' GROUP BY ALL"
         for name in ("reg_ans", "descricao")
     )
-    counts, total = {row[:2]: row[2] for row in exact(rough_dir, sql)}, read_table(spark, rough_dir, "ledger_lines").count()
+    counts = {row[:2]: row[2] for row in exact(rough_dir, sql)}
+    total = read_table(spark, rough_dir, "ledger_lines").count()
     rows = audits.approx_frequent_values(spark, rough_dir).collect()
     assert {row[:2] for row in rows} >= {value for value, count in counts.items() if count >= total / 100}
     for row in rows:
@@ -72,7 +73,8 @@ def test_the_forecast_beats_the_previous_amount_without_seeing_the_answer(spark,
 
     is_latest = in_periods(latest_periods(expenses, 1))
     altered = expenses.withColumn("valor_despesas", F.when(is_latest, 1).otherwise(F.col("valor_despesas")))
-    assert_same_rows(forecast.backtest(altered, str(tmp_path)).rows.drop("actual_amount"), result.rows.drop("actual_amount"))
+    blind = forecast.backtest(altered, str(tmp_path))
+    assert_same_rows(blind.rows.drop("actual_amount"), result.rows.drop("actual_amount"))
 
     saved = LinearRegressionModel.load(f"{result.path}/model")
     ahead = forecast.predict_next_quarter(expenses.where(~is_latest), saved).join(result.rows, "cnpj", "left_semi")
@@ -123,11 +125,13 @@ def test_the_wording_model_beats_the_keywords_without_seeing_the_answer(spark, s
 
     dated = claims.with_period(lines)
     relabelled = F.when(in_periods(latest_periods(dated, 1)), "9").otherwise(F.col("cd_conta_contabil"))
-    assert_same_rows(wording.backtest(dated.withColumn("cd_conta_contabil", relabelled), str(tmp_path)).rows, result.rows)
+    blind = wording.backtest(dated.withColumn("cd_conta_contabil", relabelled), str(tmp_path))
+    assert_same_rows(blind.rows, result.rows)
 
     # Made-up wordings with deliberate typos.
     unseen = {"Desp. c/ evntos de consultas": True, "Despesas com eventos promocionas": False}
-    scored = wording.score(PipelineModel.load(f"{result.path}/model"), spark.createDataFrame(zip(unseen), ["descricao"]))
+    saved = PipelineModel.load(f"{result.path}/model")
+    scored = wording.score(saved, spark.createDataFrame(zip(unseen), ["descricao"]))
     assert dict(scored.select("descricao", "predicted").collect()) == unseen
 
 
@@ -146,8 +150,10 @@ def test_renamed_rows_find_their_operator_when_tax_id_and_id_are_held_out(spark,
 
 def test_links_need_more_than_one_clue_and_a_clear_winner(spark):
     # Made-up companies and contacts.
-    first = dict(cnpj="00000001000136", razao_social="Ágil Saúde Ltda", telefone="111", endereco_eletronico="a@a.example")
-    second = dict(cnpj="00000002000180", razao_social="Beta", representante="Bo", logradouro="Rua B", numero="2", cep="2")
+    first = dict(cnpj="00000001000136", razao_social="Ágil Saúde Ltda")
+    first |= dict(telefone="111", endereco_eletronico="a@a.example")
+    second = dict(cnpj="00000002000180", razao_social="Beta")
+    second |= dict(representante="Bo", logradouro="Rua B", numero="2", cep="2")
     rows = [
         dict(razao_social="AGIL SAUDE S/A", telefone="1-11"),
         dict(razao_social="Beta", cnpj="99999999999999"),

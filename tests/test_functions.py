@@ -46,7 +46,8 @@ def test_the_three_readings_of_an_amount(spark):
         "0e99": ("0", "0", None),
         "1e999999999999": (None, None, None),
     }
-    cases |= dict.fromkeys([None, "", "-", ",", "NaN", "inf", "1,,5", "1 0", "5d", "\N{FULLWIDTH DIGIT ONE}"], [None] * 3)
+    no_numbers = [None, "", "-", ",", "NaN", "inf", "1,,5", "1 0", "5d", "\x015", "\N{FULLWIDTH DIGIT ONE}"]
+    cases |= dict.fromkeys(no_numbers, (None, None, None))
     for place, parse in enumerate((money.parse_amount, money.parse_grouped_amount, money.parse_strict_amount)):
         assert_maps(spark, parse, {raw: values[place] and Decimal(values[place]) for raw, values in cases.items()})
 
@@ -93,8 +94,8 @@ def test_tax_id_verdicts(spark):
     }
     cases |= {plain.with_check_digits(f"{number * 7919:012d}"): "valid" for number in range(1, 200)}
     rows = spark.createDataFrame([(value,) for value in cases], "raw string")
-    judged = rows.withColumn("digits", tax_id.tax_id_digits("raw")).select("raw", tax_id.tax_id_verdict("digits"))
-    assert dict(judged.collect()) == cases
+    screened = rows.withColumn("digits", tax_id.tax_id_digits("raw")).select("raw", tax_id.tax_id_verdict("digits"))
+    assert dict(screened.collect()) == cases
 
 
 def test_the_innermost_segment_gives_the_period(spark):
@@ -126,7 +127,8 @@ def test_the_day_of_arrival_ignores_the_session_time_zone(spark):
 
 
 def test_strip_takes_all_white_space_and_trim_only_spaces(spark):
-    assert set(text.WHITE_SPACE) == {chr(code) for code in range(0x3001) if chr(code).isspace()} - set("\x1c\x1d\x1e\x1f")
+    spaces = {chr(code) for code in range(0x3001) if chr(code).isspace()}
+    assert set(text.WHITE_SPACE) == spaces - set("\x1c\x1d\x1e\x1f")
     assert_maps(spark, text.strip, {f"{text.WHITE_SPACE}à b{text.WHITE_SPACE}": "à b", "à": "à", " ": "", None: None})
     assert_maps(spark, text.trim_to_null, {" \ta ": "\ta", "  ": None})
 

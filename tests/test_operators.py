@@ -62,7 +62,8 @@ def test_top_breaks_ties_by_key(spark):
 
 
 def test_greatest_per_key_keeps_whole_rows_and_null_keys(spark):
-    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, None), ("a", None, "y"), (None, None, "z")], "k string, n int, v string")
+    values = [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), (None, None, "z")]
+    rows = spark.createDataFrame(values, "k string, n int, v string")
     assert_same_rows(greatest_per_key(rows, ["k"], ["n"]), [("a", 2, None), (None, None, "z")])
 
 
@@ -109,7 +110,9 @@ def test_depths_take_shortcuts_and_survive_cycles(spark):
 
 def test_a_deep_chain_of_neighbours_is_walked_whole(spark):
     chain = spark.range(3_000).selectExpr(
-        "format_string('%05d', id) AS node", "array(format_string('%05d', id + 1)) AS targets", "IF(id = 0, 0, NULL) AS depth"
+        "format_string('%05d', id) AS node",
+        "array(format_string('%05d', id + 1)) AS targets",
+        "IF(id = 0, 0, NULL) AS depth",
     )
     assert shortest_depths(chain).where("depth = int(node)").count() == 3_000
 

@@ -95,7 +95,8 @@ def test_a_quarter_without_claims_takes_a_place_and_leaves_a_header(spark, tmp_p
 
 def test_enrichment_reports_missing_and_idless_registrations(spark, tmp_path):
     valid = table(spark, "staged_expenses", [{"cnpj": cnpj} for cnpj in ("00000001000136", "00000002000180", "7")])
-    registry = table(spark, "registry_rows", [REGISTRY[1], REGISTRY[0] | {"row_seq": 9}, REGISTRY[2] | {"registro_operadora": ""}])
+    reduced = [REGISTRY[1], REGISTRY[0] | {"row_seq": 9}, REGISTRY[2] | {"registro_operadora": ""}]
+    registry = table(spark, "registry_rows", reduced)
     rows = quarterly.enrich(valid, registry.drop("data_registro_ans"), str(tmp_path)).rows
     assert_same_rows(rows.select("uf", "unmatched"), [("RJ", False), ("SP", True), (None, True)])
     with pytest.raises(MissingColumnsError, match="modalidade, uf"):
@@ -130,8 +131,10 @@ def test_single_requests(spark, warehouse_dir):
 def test_pages_are_written_as_json(spark, warehouse_dir, tmp_path):
     asked = [(4, 1), (2_000_000_000, 100), (0, 10)]
     requests = [dict(request_id=n, route="list", page_no=page, page_size=size) for n, (page, size) in enumerate(asked)]
-    publish_pages(table(spark, "api_requests", requests), Warehouse(spark, warehouse_dir).read("operators"), str(tmp_path))
-    written = [json.loads(line) for part in tmp_path.glob("*/responses/part-*") for line in part.read_text().splitlines()]
+    operators = Warehouse(spark, warehouse_dir).read("operators")
+    publish_pages(table(spark, "api_requests", requests), operators, str(tmp_path))
+    parts = tmp_path.glob("*/responses/part-*")
+    written = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     entry = {"cnpj": "00000005000114", "razao_social": "EPSILON SEM UF", "modalidade": "Autogestão", "uf": None}
     assert sorted(written, key=str) == [
         {"request_id": 0, "data": [entry], "meta": {"page": 4, "limit": 1, "total": 5, "total_pages": 5}},

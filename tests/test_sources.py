@@ -37,21 +37,29 @@ def test_every_dialect_gives_the_same_lines(spark):
     pieces = ["ação", '"', '""', "\n", "\r\n", "\n\n", "\\", " ", "x", *SEPARATORS]
     lines = [(f"0{number}", "".join(chance.choices(pieces, k=5)), "1.000,50") for number in range(40)]
     contents = {}
-    for form in product(SEPARATORS, ("utf-8", "utf-8-sig", "latin-1"), ("\n", "\r\n"), (csv.QUOTE_ALL, csv.QUOTE_MINIMAL)):
+    encodings, quoting = ("utf-8", "utf-8-sig", "latin-1"), (csv.QUOTE_ALL, csv.QUOTE_MINIMAL)
+    for form in product(SEPARATORS, encodings, ("\n", "\r\n"), quoting):
         text, order = io.StringIO(), chance.sample(range(4), 4)
         writer = csv.writer(text, delimiter=form[0], lineterminator=form[2], quoting=form[3])
         for line in [("Registro ANS", "Descrição", "Vl. Saldo\nFinal (R$)"), *lines]:
             writer.writerow([(*line, "extra")[place] for place in order])
         contents[repr(form)] = text.getvalue().encode(form[1])
     scan = scan_delimited(files(spark, contents))
-    expected = [(path, number, *line, Decimal("1000.5"), None) for path in contents for number, line in enumerate(lines, 1)]
+    expected = [(path, n, *line, Decimal("1000.5"), None) for path in contents for n, line in enumerate(lines, 1)]
     assert_same_rows(scan, expected)
 
 
 def test_ragged_empty_and_broken_lines(spark):
     body = '1;short\n\r\n2;long;5;more\n3;"never closed;6\n4;5" pipe;N/A\n"5";"a"b;7\n"";"NULL";abc\n \n6;a\rb;8'
     scan = scan_delimited(files(spark, {"a.csv": f"\n\r\n{HEADER}{body}"}))
-    expected = [("1", "short", 0), ("2", "long", 5), ("4", '5" pipe', 0), (None, None, 0), (" ", None, 0), ("6", "a\rb", 8)]
+    expected = [
+        ("1", "short", 0),
+        ("2", "long", 5),
+        ("4", '5" pipe', 0),
+        (None, None, 0),
+        (" ", None, 0),
+        ("6", "a\rb", 8),
+    ]
     assert_same_rows(rows_read(scan).select("reg_ans", "descricao", "valor"), expected)
     assert_same_rows(skipped(scan, "row_no"), [(3, "broken_quoting"), (5, "broken_quoting")])
 
@@ -76,7 +84,9 @@ def test_a_long_file_is_read_once_though_only_its_last_byte_is_latin(spark):
     body = "".join(f'{number};"two\nlines";1\n' for number in range(1, count - 1))
     content = f'{HEADER}{body}{count - 1};"{note}";1\n{count};é;1'.encode("latin-1")
     lines = scan_delimited(files(spark, {"a.csv": content}))
-    figures = lines.selectExpr("count_if(row_no = int(reg_ans))", "sum(valor)", "max(descricao)", "max(length(descricao))")
+    figures = lines.selectExpr(
+        "count_if(row_no = int(reg_ans))", "sum(valor)", "max(descricao)", "max(length(descricao))"
+    )
     assert figures.first() == (count, count, "é", 150_000)
 
 
@@ -91,11 +101,13 @@ def test_workbook_cells_of_every_kind(spark):
         <row r="7"><c r="B7"><v>3</v></c><c r="C7" t="e"><v>#N/A</v></c><c r="AB7"><v>1E13</v></c></row>
         <row r="8"><c r="B8" s="2"/><c r="C8" t="s"><v>1</v></c></row><row r="9"/>
     """
-    sheets = {"main": rows, "empty": "", "notes": sheet_xml([["Descrição"], ["x"]]), "late": '<row r="2"><c><v>1</v></c></row>'}
+    late_start = '<row r="2"><c><v>1</v></c></row>'
+    sheets = {"main": rows, "empty": "", "notes": sheet_xml([["Descrição"], ["x"]]), "late": late_start}
     scan = scan_workbooks(files(spark, {"a.xlsx": workbook(sheets, strings)}))
     expected = [(3, "101", " NA ", Decimal("1234.56001")), (4, "2.5", "True", 123456), (7, "3", "#N/A", 0)]
     assert_same_rows(rows_read(scan).drop("file_path", "sheet_name"), expected)
-    assert dict(skipped(scan, "sheet_name").collect()) == {"empty": "empty", "notes": "missing_columns", "late": "empty"}
+    problems = {"empty": "empty", "notes": "missing_columns", "late": "empty"}
+    assert dict(skipped(scan, "sheet_name").collect()) == problems
 
 
 def test_a_workbook_is_read_whole_or_not_at_all(spark):
@@ -138,7 +150,8 @@ def test_archives_unpack_whole_or_not_at_all(spark):
     inner = zipped([("deep.csv", "x")])
     members = [("d/", ""), ("./a.csv", "first"), ("../a.csv", "last"), ("d//empty", ""), ("inner.zip", inner)]
     stored = zipped([("good", "intact"), ("bad", "payload")], zipfile.ZIP_STORED)
-    contents = {"p/v1.2.zip": zipped(members), "none.zip": zipped([]), "crc.zip": stored.replace(b"payload", b"PAYLOAD")}
+    corrupt = stored.replace(b"payload", b"PAYLOAD")
+    contents = {"p/v1.2.zip": zipped(members), "none.zip": zipped([]), "crc.zip": corrupt}
     expected = [
         ("p/v1.2.zip", "p/v1.2/a.csv", "extracted", b"last"),
         ("p/v1.2.zip", "p/v1.2/d/empty", "extracted", b""),
@@ -209,7 +222,7 @@ def test_ingesting_again_adds_only_new_files(spark, tmp_path):
 @pytest.mark.parametrize("compressed", [False, True])
 def test_delivered_csv_reads_back_character_for_character(spark, tmp_path, compressed):
     chance = random.Random(9)
-    pieces = [*'",\\\n\r\t #\x00é', "\r\n", "e\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH NO-BREAK SPACE}", "null", "00"]
+    pieces = [*'",\\\n\r\t #\x00é\N{ZERO WIDTH NO-BREAK SPACE}', "\r\n", "e\N{COMBINING ACUTE ACCENT}", "null", "00"]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(5)) for _ in range(3_000)]
     rows += [(None,) * 5, ("CNPJ", "RazaoSocial", "Trimestre", "Ano", "ValorDespesas")]
     path = str(tmp_path / "out")
@@ -232,7 +245,7 @@ def test_discovery_prefers_newer_folders_and_skips_empty_ones(spark):
     root = "https://portal.example/demonstracoes/"
     links = {
         "": ["../", "2024/", "2025/", "2025/", "docs/"],
-        "2025/": ["1T2025.zip", "1T2025.zip", "2t2025/", "2T2025/", "3T2025/", "4T2024_v2.zip", "2T2025/a.zip", "x.zip"],
+        "2025/": "1T2025.zip 1T2025.zip 2t2025/ 2T2025/ 3T2025/ 4T2024_v2.zip 2T2025/a.zip x.zip".split(),
         "2025/2t2025/": ["superseded.zip"],
         "2025/2T2025/": ["../", "a.zip", "1T2020.ZIP"],
         "2025/3T2025/": ["../"],

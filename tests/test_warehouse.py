@@ -43,13 +43,16 @@ def test_missing_tables_are_empty_and_typed(spark, tmp_path):
 
 def test_an_operator_is_replaced_only_by_a_dated_row_that_is_not_older(spark):
     day = date(2020, 1, 1)
-    cases = [(None, "2020-01-01"), (day, "01/01/2020"), (day, "2021-01-01"), (day, "2019-12-31"), (day, None), (None, None)]
-    stored = [dict(cnpj=f"{n:014d}", razao_social="OLD", uf="SP", data_registro_ans=case[0]) for n, case in enumerate(cases)]
+    cases = [(None, "2020-01-01"), (day, "01/01/2020"), (day, "2021-01-01")]
+    cases += [(day, "2019-12-31"), (day, None), (None, None)]
+    stored = [
+        dict(cnpj=f"{n:014d}", razao_social="OLD", uf="SP", data_registro_ans=case[0]) for n, case in enumerate(cases)
+    ]
     incoming = [
         dict(row_seq=n, cnpj=f"{n:014d}", razao_social="NEW", data_registro_ans=case[1])
         for n, case in enumerate([*cases, (None, None)])
     ]
-    accepted = loading.accepted(loading.judge_operators(table(spark, "registry_rows", incoming)))
+    accepted = loading.accepted(loading.screen_operators(table(spark, "registry_rows", incoming)))
     merged = loading.merge("operators", table(spark, "stored_operators", stored), accepted).orderBy("cnpj")
     expected = [("NEW", None, "updated")] * 3 + [("OLD", "SP", "kept")] * 3 + [("NEW", None, "inserted")]
     assert merged.select("razao_social", "uf", "outcome").collect() == expected
@@ -63,7 +66,7 @@ def test_no_older_row_replaces_a_latest_one_that_breaks_a_constraint(spark):
         dict(razao_social="A", uf="S1"),
     ]
     registry = table(spark, "registry_rows", (row | {"cnpj": ALFA, "row_seq": n} for n, row in enumerate(rows)))
-    reasons = loading.judge_operators(registry).select("row_seq", "reason")
+    reasons = loading.screen_operators(registry).select("row_seq", "reason")
     assert_same_rows(reasons, enumerate(["superseded", "constraint", "format", "superseded"]))
 
 
@@ -85,8 +88,9 @@ def test_a_load_rewrites_only_its_periods_and_keeps_raw_rejects(spark, warehouse
 def test_a_failed_or_refused_load_changes_nothing_and_leaves_nothing(spark, warehouse):
     first = load(warehouse, {"expenses": staged(spark, ("2025", "1", "2"))})
     shared = set(Path(shared_folder(spark)).iterdir())
-    with pytest.raises(PySparkException):
-        load(warehouse, {"expenses": staged(spark, ("2025", "1", "9")).withColumn("ano", F.raise_error("lost").cast("string"))})
+    failing = staged(spark, ("2025", "1", "9")).withColumn("ano", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(PySparkException, match="USER_RAISED_EXCEPTION"):
+        load(warehouse, {"expenses": failing})
     with pytest.raises(LoadRefusedError, match="orphan"):
         load(warehouse, {"expenses": staged(spark, ("2025", "1", "9"), ("2025", "1", "9", "9" * 14))}, strict=True)
     assert amounts(warehouse) == [(2025, 1, 2)]
