@@ -92,7 +92,11 @@ def consolidate_lines(
 def consolidate_files(
     files: DataFrame, registry: DataFrame, output_dir: str, quarters: int = DEFAULT_QUARTERS
 ) -> JobResult:
-    """Publish the consolidated claims expenses of the latest quarters of statement files."""
+    """Publish the consolidated claims expenses of the latest quarters of statement files.
+
+    ``files`` is a table of files or a folder tree from ``read_statement_tree``. Those that are unreadable or
+    lack a column are listed in ``skipped_statements``.
+    """
     spark = files.sparkSession
     with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
         scan = _claims_scan(files, quarters)
@@ -101,7 +105,7 @@ def consolidate_files(
 
 
 def validate(consolidated: DataFrame, output_dir: str) -> JobResult:
-    """Publish the valid rows, and the invalid ones with their reasons."""
+    """Publish the valid rows of a table or of ``read_csv_by_heading``, and the invalid ones with their reasons."""
     with VersionedFolder(consolidated.sparkSession, output_dir).publish() as path:
         checked = write_table(expenses.validate(consolidated), f"{path}/table")
         outputs = _csv(validated=expenses.valid_rows(checked), invalid=expenses.invalid_rows(checked))

@@ -18,13 +18,7 @@ PATH_LIST_BYTES = 256 * 1024 * 1024
 _BYTES_PER_ENTRY = 64
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot_key_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key (or null) may be very frequent, to a ``table`` with few rows per key.
 
     If either side is read from less than the broadcast limit, this is a plain join and Spark picks the
@@ -41,7 +35,7 @@ def lookup(
     if len(scans) > 1:
         # Counting reads the rows a second time, which must not repeat the joins that made them.
         rows = materialize(rows)
-    hot = _hot_keys(rows, keys, hot_key_rows)
+    hot = _hot_keys(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
 
@@ -80,16 +74,16 @@ def _key_hash(keys: list[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> dict[int, list[str]]:
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, list[str]]:
     """The hashes of the hot keys as SQL literals, by the number of salts they get.
 
     No more keys are taken than there are shuffle partitions, since any further one holds less than a
     partition's fair share. Salts come in powers of four, so a row finds its number in a few set lookups.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(F.expr(_key_hash(keys))).count().where(F.col("count") > hot_key_rows)
+    counts = rows.groupBy(F.expr(_key_hash(keys))).count().where(F.col("count") > HOT_KEY_ROWS)
     by_salts = defaultdict(list)
     for key_hash, count in counts.orderBy(F.desc("count")).limit(partitions).collect():
-        tasks = min(count / hot_key_rows, partitions)
+        tasks = min(count / HOT_KEY_ROWS, partitions)
         by_salts[4 ** (math.ceil(math.log(tasks, 4)) + 1)].append(f"{key_hash}L")
     return by_salts

@@ -16,6 +16,7 @@ DISTINCT_PRECISION = 14
 
 # Tracking this many values keeps every count within 0.2 percent of the number of rows.
 TRACKED_VALUES = 3_000
+MERGE_GROUPS = 1_000
 
 
 def amount_quantiles(claims: DataFrame) -> DataFrame:
@@ -49,9 +50,16 @@ def frequent_values(lines: DataFrame, share: float = 0.01) -> DataFrame:
         raise ValueError("the sketch is only accurate enough for shares from 0.005 to 1")
     columns, cutoff = ("reg_ans", "descricao"), share * 0.75
     stripped = lines.select(*(strip(name).alias(name) for name in columns))
-    sketches = [f"'{name}', approx_top_k({name}, {int(2 / cutoff)}, {TRACKED_VALUES})" for name in columns]
-    sketched = stripped.selectExpr("count(*) AS total_lines", f"map({', '.join(sketches)}) AS sketches")
-    values = sketched.selectExpr("total_lines", "explode(sketches) AS (column_name, items)").selectExpr(
-        "column_name", "inline(items) AS (frequent_value, estimated_lines)", "total_lines"
+    # Tasks' sketches are merged in groups first, so that no single task has to take in all of them.
+    grouped = stripped.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("*").alias("lines"),
+        *(F.expr(f"approx_top_k_accumulate({name}, {TRACKED_VALUES}) AS {name}") for name in columns),
     )
+    merged = (
+        grouped.unpivot("lines", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("lines").alias("total_lines"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"))
+    )
+    items = f"inline(approx_top_k_estimate(sketch, {int(2 / cutoff)})) AS (frequent_value, estimated_lines)"
+    values = merged.selectExpr("column_name", items, "total_lines")
     return values.where(f"frequent_value != '' AND estimated_lines >= total_lines * {cutoff}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.schemas import TABLES
-from quarterbook.storage.folders import escape_glob
+from quarterbook.storage.folders import Folder, escape_glob
 from quarterbook.storage.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
@@ -19,8 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     if name.startswith(_WAREHOUSE_PREFIX):
         warehouse, table = Warehouse(spark, data_dir), name.removeprefix(_WAREHOUSE_PREFIX)
-        if warehouse.holds(table):
-            return warehouse.read(table)
+        if warehouse.folder.latest():
+            if warehouse.holds(table) or not Folder(spark, data_dir).glob(f"{name}.parquet"):
+                return warehouse.read(table)
     return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
 
 

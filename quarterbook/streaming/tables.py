@@ -2,39 +2,42 @@
 
 Filings can be years late, so no watermark could ever release streaming state. The written table is the
 state instead. Each micro-batch is reduced on its own and published as one version, which costs as much as
-the batch and not as the table. Reading folds the versions together; every few batches the folded table is
-written out as a snapshot, so that a read never has more than a few to fold.
+the batch and not as the table. Reading folds the versions together. Once the changes outweigh the last
+snapshot, the folded table is written out as a new one, so neither reads nor rewrites get out of hand.
 
-A version's number follows the batch id. A batch that is replayed after a crash finds its version complete
-and is skipped, and one that was cut short has left no visible trace.
+Each version is stamped with its stream and batch. A batch that is replayed after a crash finds its version
+complete and is skipped, and one that was cut short has left no visible trace.
 """
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterbook.storage.folders import escape_glob
-from quarterbook.storage.versions import VersionedFolder, read_parquet
-from quarterbook.storage.workspace import materialize, run_together, staging
+from quarterbook.operators.sizing import source_sizes
+from quarterbook.storage.folders import Folder, escape_glob
+from quarterbook.storage.versions import Version, VersionedFolder, read_parquet
+from quarterbook.storage.workspace import run_together, staging
 
 Step = Callable[[DataFrame], DataFrame]
 
-SNAPSHOT_EVERY = 10
+# However small the changes are, a read never has more versions than this to fold.
+MAX_UNFOLDED = 100
 
 
 class AppendedTables:
     """Outputs under ``root`` that grow by each batch of ``source``.
 
-    ``prepare`` is run once per batch, and each of ``outputs`` takes its rows from the result.
+    ``prepare`` is applied to each batch, and each of ``outputs`` takes its rows from the result. Where there
+    are several, ``prepare`` should end in ``materialize``; that table is removed after the batch.
     """
 
     def __init__(self, source: DataFrame, root: str, prepare: Step, outputs: Mapping[str, Step]):
         self._spark = source.sparkSession
         self._source = source
-        self._checkpoint = f"{root}/_checkpoint"
+        self._root = root
         self._folder = VersionedFolder(self._spark, root)
         self._prepare = prepare
         self._outputs = outputs
@@ -42,7 +45,7 @@ class AppendedTables:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume the stream: for good at an interval such as ``5 minutes``, or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._source.writeStream.option("checkpointLocation", self._checkpoint)
+        writer = self._source.writeStream.option("checkpointLocation", f"{self._root}/_checkpoint")
         return writer.trigger(**trigger).foreachBatch(self.apply_batch).start()
 
     def catch_up(self) -> Self:
@@ -52,26 +55,30 @@ class AppendedTables:
 
     def appended(self, output: str) -> DataFrame:
         """All rows of one output so far."""
-        return self._read(output, [version.path for version in self._folder.versions(output)])
+        return self._read(output, self._folder.versions(output))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish all outputs of a micro-batch together, unless that has been done before."""
+        stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stamp, stamp_before = (f"_batch-{stream_id}-{number}" for number in (batch_id, batch_id - 1))
         latest = self._folder.latest()
-        if latest and latest.number > batch_id:
+        found = Folder(self._spark, latest.path).glob("_batch-*") if latest else None
+        if found == [stamp]:
             return
+        if found != ([stamp_before] if batch_id else None):
+            raise RuntimeError(f"the versions in {self._root} are not those of this stream's checkpoint")
+
         with staging(self._spark), self._folder.publish() as path:
-            prepared = self._prepare(batch)
-            if len(self._outputs) > 1:
-                prepared = materialize(prepared)
-            parts = self._parts(prepared, batch_id)
-            run_together(self._spark, *(partial(rows.write.parquet, f"{path}/{name}") for name, rows in parts.items()))
+            parts = self._parts(self._prepare(batch)).items()
+            run_together(self._spark, *(partial(rows.write.parquet, f"{path}/{name}") for name, rows in parts))
+            Folder(self._spark, path).write_text(stamp, "")
 
-    def _parts(self, prepared: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def _parts(self, prepared: DataFrame) -> dict[str, DataFrame]:
         return {name: select(prepared) for name, select in self._outputs.items()}
 
-    def _read(self, output: str, versions: list[str]) -> DataFrame:
+    def _read(self, output: str, versions: list[Version]) -> DataFrame:
         if versions:
-            return self._spark.read.parquet(*(escape_glob(f"{path}/{output}") for path in versions))
+            return self._spark.read.parquet(*(escape_glob(f"{version.path}/{output}") for version in versions))
         return self._outputs[output](self._prepare(read_parquet(self._spark, self._source.schema)))
 
 
@@ -93,26 +100,29 @@ class FoldedTable(AppendedTables):
     ):
         super().__init__(source, root, prepare, outputs)
         self._fold = fold
-        self._initial = initial
+        self._initial = [] if initial is None else [initial]
 
     def current(self) -> DataFrame:
         """The table as of the last complete batch."""
-        pieces = self._pieces() or [self._read("changes", [])]
-        return pieces[0] if len(pieces) == 1 else self._fold(pieces[0].unionByName(pieces[1]))
+        pieces = self._pieces(*self._live_versions()) or [self._read("changes", [])]
+        return pieces[0] if len(pieces) == 1 else self._fold(reduce(DataFrame.unionByName, pieces))
 
-    def _parts(self, prepared: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        parts = super()._parts(prepared, batch_id)
+    def _parts(self, prepared: DataFrame) -> dict[str, DataFrame]:
+        parts = super()._parts(prepared)
         changes = parts.pop("changes")
-        if batch_id % SNAPSHOT_EVERY:
+        snapshot, unfolded = self._live_versions()
+        pieces = self._pieces(snapshot, unfolded)
+        sizes = [sum(source_sizes(piece)) for piece in pieces]
+        if snapshot and len(unfolded) < MAX_UNFOLDED and sum(sizes[1:]) < sizes[0]:
             return {"changes": self._fold(changes), **parts}
-        for piece in self._pieces():
-            changes = changes.unionByName(piece)
-        return {"snapshot": self._fold(changes), **parts}
+        return {"snapshot": self._fold(reduce(DataFrame.unionByName, pieces, changes)), **parts}
 
-    def _pieces(self) -> list[DataFrame]:
-        """The last snapshot, and the changes since then if there are any."""
+    def _live_versions(self) -> tuple[Version | None, list[Version]]:
+        """The last snapshot and the changes since."""
         snapshot = self._folder.latest("snapshot")
+        return snapshot, [version for version in self._folder.versions("changes") if snapshot and version > snapshot]
+
+    def _pieces(self, snapshot: Version | None, unfolded: list[Version]) -> list[DataFrame]:
         if snapshot is None:
-            return [] if self._initial is None else [self._initial]
-        since = [version.path for version in self._folder.versions("changes") if version > snapshot]
-        return [self._read("snapshot", [snapshot.path]), *([self._read("changes", since)] if since else [])]
+            return self._initial
+        return [self._read("snapshot", [snapshot]), *([self._read("changes", unfolded)] if unfolded else [])]

@@ -17,7 +17,7 @@ def expense_upserts(staged: DataFrame, stored: DataFrame, operators: DataFrame,
     """The expense table, in which the highest ``row_seq`` of a key stands; rejects go to ``quarantine``."""
 
     def screen(batch: DataFrame) -> DataFrame:
-        return loading.reject_orphans(loading.clean_expenses(batch), operators)
+        return materialize(loading.reject_orphans(loading.clean_expenses(batch), operators))
 
     fold = partial(greatest_per_key, keys=EXPENSE_KEY, order=["source_row_seq"])
     initial = _untouched(stored.select(*EXPENSE_KEY, "razao_social", "valor_despesas"))
@@ -31,22 +31,30 @@ def operator_upserts(registry: DataFrame, stored: DataFrame, root: str) -> Folde
     be folded in any sequence: the latest date wins, and on it the last row; where no row has a date, the
     stored one stays, or else the first.
     """
+
+    def screen(batch: DataFrame) -> DataFrame:
+        return materialize(loading.clean_operators(batch))
+
     sequence = F.col("source_row_seq")
     order = [DATE, F.when(F.col(DATE).isNotNull(), sequence), sequence.isNull(), F.bitwise_not(sequence)]
     fold = partial(greatest_per_key, keys=OPERATOR_KEY, order=order)
     outputs = {"changes": _accepted, "quarantine": loading.rejected}
-    return FoldedTable(registry, root, loading.clean_operators, outputs, fold, _untouched(stored))
+    return FoldedTable(registry, root, screen, outputs, fold, _untouched(stored))
 
 
 def validated_and_enriched(staged: DataFrame, registry: DataFrame, root: str) -> AppendedTables:
     """Route rows to ``invalid`` or ``enriched``; those without a registration also go to ``unmatched``."""
     latest = materialize(latest_registrations(registry))
+
+    def tag(batch: DataFrame) -> DataFrame:
+        return materialize(expenses.enrich(expenses.validate(batch), latest))
+
     outputs = {
         "enriched": expenses.valid_rows,
         "unmatched": lambda rows: expenses.valid_rows(rows).where("unmatched"),
         "invalid": lambda rows: expenses.invalid_rows(rows).select("row_seq", *EXPENSE_COLUMNS, "motivo"),
     }
-    return AppendedTables(staged, root, lambda batch: expenses.enrich(expenses.validate(batch), latest), outputs)
+    return AppendedTables(staged, root, tag, outputs)
 
 
 def routing_outcomes(routed: AppendedTables) -> DataFrame:

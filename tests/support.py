@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from typing import Any
 
@@ -13,6 +15,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.queries.catalog import QUERIES
 from quarterbook.schemas import TABLES
 
 
@@ -27,6 +30,12 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def sql_of(name: str) -> str | None:
+    """The SQL that stands beside a query, if any."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in ``data_dir``."""
     connection = duckdb.connect()
@@ -49,6 +58,12 @@ def delivered(version_path: str, output: str) -> tuple[str, list[str]]:
     return heading, lines
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    jvm = rows.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -22,24 +22,25 @@ TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_the_plain_join(spark, how):
+def test_a_salted_lookup_equals_the_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr("quarterbook.operators.lookup.HOT_KEY_ROWS", 3)
     keys = ["hot"] * 300 + [None] * 100 + ["warm"] * 4 + ["cold", "lonely"]
     rows = spark.createDataFrame([(key, place % 50) for place, key in enumerate(keys)], "key string, n int")
     table = spark.createDataFrame(
         [(key, place) for place, key in enumerate(["hot", "hot", "warm", "cold", "unused", None])], "key string, m int"
     )
     with settings(spark, NO_BROADCAST):
-        assert_same_rows(lookup(rows, table, ["key"], how, hot_key_rows=3), rows.join(table, "key", how))
+        assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
 def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark):
-    rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
     table = rows.groupBy("key").count()
     with settings(spark, NO_BROADCAST):
-        joined = lookup(rows, table, ["key"], hot_key_rows=500)
+        joined = lookup(rows, table, ["key"])
         sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")).collect()
-    assert sum(size.rows for size in sizes) == 30_000
-    assert max(size.rows for size in sizes) < 6_000
+    assert sum(size.rows for size in sizes) == 300_000
+    assert max(size.rows for size in sizes) < 60_000
 
 
 def test_rank_all_numbers_and_sums_across_partitions(spark):

@@ -1,17 +1,9 @@
 """Every query that has SQL beside it must return what that SQL returns."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from quarterbook.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+from tests.support import assert_same_rows, run_sql, sql_of
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])

@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quarterbook.jobs.reports import publish_table
 from quarterbook.queries import streams, streams_sql
+from quarterbook.queries.loading_sql import EXPENSE_STEPS
 from quarterbook.schemas import TABLES
 from quarterbook.sources.tables import read_table, stream_table
 from quarterbook.streaming import ledger, tables, warehouse
-from tests.support import assert_same_rows, run_sql
+from tests import brute_force as plain
+from tests.support import assert_same_rows, run_sql, stored_rows
 
 
 class Arrivals:
@@ -50,7 +53,7 @@ def test_a_restarted_stream_of_reversed_pieces_gives_the_same_table(spark, rough
 
 
 def test_a_batch_replayed_after_a_crash_counts_once(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(tables, "MAX_UNFOLDED", 2)
     arrivals = Arrivals(sample_dir, tmp_path / "data", "ledger_lines", pieces=5)
     arrivals.deliver(5)
 
@@ -67,7 +70,13 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, sample_dir, tmp_path,
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         crashing.catch_up()
     assert_same_rows(totals().catch_up().current(), run_sql(sample_dir, streams_sql.STREAM_CLAIMS_TOTALS)[1])
-    assert len(list(tmp_path.glob("out/*/snapshot"))) == 2
+    assert len(list(tmp_path.glob("out/*/snapshot"))) >= 2 and len(list(tmp_path.glob("out/*/changes"))) >= 2
+
+
+def test_a_stream_refuses_a_folder_that_something_else_has_published_to(spark, sample_dir, tmp_path):
+    publish_table(spark.range(1), str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="not those of this stream"):
+        streams.stream_claims_totals(spark, sample_dir, str(tmp_path))
 
 
 def test_archives_count_once_across_restarts_and_bad_ones_are_quarantined(spark, sample_dir, tmp_path):
@@ -77,9 +86,10 @@ def test_archives_count_once_across_restarts_and_bad_ones_are_quarantined(spark,
         archives = stream_table(spark, arrivals.data_dir, "ledger_archives")
         totals = ledger.archive_totals(archives, str(tmp_path / "out")).catch_up()
     assert_same_rows(totals.current(), streams.stream_archive_ingest(spark, sample_dir))
-    cut_off = "SELECT archive_path, 'unreadable' FROM ledger_archives WHERE NOT contains(hex(file_bytes), '504B0506')"
-    assert set(run_sql(sample_dir, cut_off)[1]) <= set(totals.appended("quarantine").collect())
-    assert totals.appended("quarantine").count() > 0
+    landed = stored_rows(sample_dir, "ledger_archives")
+    cut_off = [(row["archive_path"], "unreadable") for row in landed if plain.members("", row["file_bytes"]) is None]
+    assert cut_off
+    assert_same_rows(totals.appended("quarantine"), cut_off)
 
 
 def test_every_streamed_expense_is_either_applied_or_quarantined(spark, sample_dir, tmp_path):
@@ -87,7 +97,7 @@ def test_every_streamed_expense_is_either_applied_or_quarantined(spark, sample_d
     staged = stream_table(spark, sample_dir, "staged_expenses")
     quarantine = warehouse.expense_upserts(staged, stored, operators, str(tmp_path)).catch_up().appended("quarantine")
     expected = f"""
-        WITH {streams_sql.EXPENSE_STEPS}
+        WITH {EXPENSE_STEPS}
         SELECT s.*, coalesce(reason, 'orphan') FROM staged_expenses s JOIN clean_expenses c USING (row_seq)
         WHERE reason IS NOT NULL OR c.cnpj NOT IN (SELECT cnpj FROM stored_operators)
     """
