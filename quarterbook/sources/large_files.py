@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions import delimited
 from quarterbook.functions.claims import ROLES
+from quarterbook.operators.lookup import lookup
 from quarterbook.schemas import text_schema
 from quarterbook.sources.delimited import LINE_COLUMNS, as_ledger_lines, role_column, with_dialect
 from quarterbook.sources.file_tree import source_location
@@ -25,7 +26,7 @@ def scan_large_delimited(files: DataFrame, required: Sequence[str] = ROLES) -> I
     locations = [row.location for row in files.select("location").collect()]
     if not locations:
         return
-    dialects = materialize(_dialects(spark, locations, required))
+    files, dialects = materialize(files), materialize(_dialects(spark, locations, required))
     unusable = dialects.where("status != 'ok'").selectExpr("location", "0 AS valor", "status AS problem")
     yield files.join(unusable, "location")
 
@@ -37,8 +38,7 @@ def scan_large_delimited(files: DataFrame, required: Sequence[str] = ROLES) -> I
         )
         chosen = [F.col(f"field_{place}") if place else F.lit(None).cast("string") for place in places]
         located = records.select(source_location(), *chosen).toDF("location", *LINE_COLUMNS)
-        # The list of paths was just collected, so its size is known to be harmless.
-        yield F.broadcast(files).join(as_ledger_lines(located), "location")
+        yield lookup(as_ledger_lines(located), files, ["location"], "inner")
 
 
 def _dialects(spark: SparkSession, locations: list[str], required: Sequence[str]) -> DataFrame:

@@ -17,6 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.storage.folders import OwnFolder, escape_glob
 
+# Parquet checks a row group's size every hundred rows by default, and a hundred whole files may not fit in memory.
+_FOR_WHOLE_FILES = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+    "parquet.enable.dictionary": "false",
+}
+
 _staging: ContextVar[OwnFolder | None] = ContextVar("staging", default=None)
 
 
@@ -63,11 +70,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
         folder = OwnFolder(spark, shared_folder(spark), "staging")
         folder.remove_at_exit()
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    writer = rows.write
-    if any(kind == "binary" for _, kind in rows.dtypes):
-        # By default a row group's size is checked every hundred rows, and a hundred whole files may not fit.
-        writer = writer.option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 8)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    options = _FOR_WHOLE_FILES if any(kind == "binary" for _, kind in rows.dtypes) else {}
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -2,7 +2,8 @@
 
 import gzip
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -13,6 +14,7 @@ from typing import Any
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.queries.catalog import QUERIES
@@ -36,6 +38,17 @@ def sql_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@contextmanager
+def started_together(request: pytest.FixtureRequest, run: Callable[[str], Any]) -> Iterator[dict[str, Future]]:
+    """Start ``run`` for the ``name`` of each selected test of a module; small queries leave most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables in ``data_dir``."""
     connection = duckdb.connect()

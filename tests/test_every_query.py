@@ -7,7 +7,7 @@ import pytest
 
 from quarterbook.queries.catalog import QUERIES
 from quarterbook.schemas import TABLES
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, started_together
 
 STAGES = ("claims_lines", "totals", "consolidated", "invalid", "valid", "unmatched", "no_state", "aggregated")
 ROWS_OF_NOTHING = {
@@ -29,27 +29,28 @@ def empty_dir(sample_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of all that is written or checkpointed during a test."""
-    plans, frame = [], type(spark.range(0))
-    write, checkpoint = frame.write.fget, frame.checkpoint
+def checked(rows):
+    assert not UNSCALABLE.search(physical_plan(rows))
+    return rows
 
-    def recorded(rows):
-        plans.append(physical_plan(rows))
-        return rows
 
-    monkeypatch.setattr(frame, "write", property(lambda rows: write(recorded(rows))))
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(recorded(rows)))
-    return plans
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    """Each query's rows. Its final plan is checked, and so is that of all it writes or checkpoints on the way."""
+    frame = type(spark.range(0))
+    write, checkpoint = frame.write.fget, frame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda rows: write(checked(rows))))
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(checked(rows)))
+        with started_together(request, lambda name: checked(QUERIES[name](spark, empty_dir)).collect()) as started:
+            yield started
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_and_plan_shapes(spark, empty_dir, written_plans, name):
-    rows = QUERIES[name](spark, empty_dir)
-    assert not UNSCALABLE.search("".join([*written_plans, physical_plan(rows)]))
+def test_empty_tables_and_plan_shapes(results, name):
+    rows = results[name].result()
     if name == "warehouse_integrity":
-        assert {(row.violations, row.row_count) for row in rows.collect()} == {(0, 0)}
+        assert {(row.violations, row.row_count) for row in rows} == {(0, 0)}
     else:
         assert_same_rows(rows, ROWS_OF_NOTHING.get(name, []))
 

@@ -3,13 +3,23 @@
 import pytest
 
 from quarterbook.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql, sql_of
+from tests.support import assert_same_rows, run_sql, sql_of, started_together
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir):
+    def run(name):
+        rows = QUERIES[name](spark, rough_dir)
+        return rows.columns, rows.collect()
+
+    with started_together(request, run) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_agrees_with_its_sql(spark, rough_dir, name):
-    columns, expected = run_sql(rough_dir, sql_of(name))
-    result = QUERIES[name](spark, rough_dir)
-    assert expected
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+def test_query_agrees_with_its_sql(results, rough_dir, name):
+    expected_columns, expected_rows = run_sql(rough_dir, sql_of(name))
+    columns, rows = results[name].result()
+    assert expected_rows
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
