@@ -1,13 +1,14 @@
 """Batch jobs: they run plans on DataFrames and publish the outputs as one new version of a folder."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.storage.versions import write_report
-from quarterbook.storage.workspace import run_together
+from quarterbook.storage.versions import VersionedFolder, write_report
+from quarterbook.storage.workspace import run_together, staging
 
 # Writes one output to the path it is given and returns the number of rows.
 Writer = Callable[[str], int]
@@ -21,6 +22,13 @@ class JobResult(NamedTuple):
     report: dict[str, Any]
 
 
+@contextmanager
+def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
+    """The frame of a job: a new version of ``output_dir`` to write to, and no staging tables afterwards."""
+    with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
+        yield path
+
+
 def write_outputs(path: str, rows: DataFrame, writers: Mapping[str, Writer]) -> JobResult:
     """Write the named outputs of a job side by side into its version folder and report their row counts."""
     spark = rows.sparkSession

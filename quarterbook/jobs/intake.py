@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import schemas
-from quarterbook.jobs import JobResult, write_outputs
+from quarterbook.jobs import JobResult, publishing, write_outputs
 from quarterbook.operators.lookup import select_files
 from quarterbook.plans import statements
 from quarterbook.sinks.members import write_members
@@ -41,7 +41,7 @@ def extract(archives: DataFrame, output_dir: str) -> DataFrame:
 
 def keep_scan(scan: DataFrame, output_dir: str, *place: str) -> JobResult:
     """Parse files once into a table, and list what was ``skipped`` by its ``place`` columns."""
-    with VersionedFolder(scan.sparkSession, output_dir).publish() as path:
+    with publishing(scan.sparkSession, output_dir) as path:
         kept = write_table(scan, f"{path}/scan")
         return write_outputs(path, rows_read(kept), {"skipped": partial(write_counted, skipped(kept, *place))})
 

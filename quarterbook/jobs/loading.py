@@ -7,13 +7,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.jobs import publishing
 from quarterbook.operators.latest import DEFAULT_QUARTERS, Period, in_periods
 from quarterbook.plans import claims, expenses, loading
 from quarterbook.plans.registry import latest_registrations
 from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD, REGISTRY_COLUMNS, SUMMARY_COLUMNS, TOTAL
 from quarterbook.sinks.tables import write_by_period, write_table
 from quarterbook.sources.staging import in_file_order, read_text_csv
-from quarterbook.storage.versions import VersionedFolder
 from quarterbook.storage.warehouse import Warehouse
 from quarterbook.storage.workspace import materialize, run_together, staging
 
@@ -110,7 +110,7 @@ def load_run(warehouse: Warehouse, run_path: str) -> LoadResult:
 def dry_run(operators: DataFrame, staged: Mapping[str, DataFrame], output_dir: str) -> LoadResult:
     """Publish the rows that a ``load`` into a warehouse with these ``operators`` would set aside."""
     spark = operators.sparkSession
-    with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
+    with publishing(spark, output_dir) as path:
         screened = _screen(operators, staged)
         written = run_together(spark, *(partial(_write_rejects, *entry, path) for entry in screened.items()))
         return LoadResult(path, {}, dict(zip(screened, written)))

@@ -11,21 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import is_claim
+from quarterbook.functions.money import total_of
 from quarterbook.functions.text import digits_only, strip
-from quarterbook.jobs import JobResult, Writer, write_outputs
+from quarterbook.jobs import JobResult, Writer, publishing, write_outputs
 from quarterbook.operators.latest import DEFAULT_QUARTERS
 from quarterbook.operators.lookup import select_files
 from quarterbook.plans import claims, discovery, expenses, statements
 from quarterbook.plans.registry import latest_registrations
-from quarterbook.schemas import CSV_HEADINGS, EXPENSE_COLUMNS, FILING_KEY
+from quarterbook.schemas import CSV_HEADINGS, EXPENSE_COLUMNS, PERIOD
 from quarterbook.sinks.delivery import write_csv, write_registry_csv
 from quarterbook.sinks.tables import write_counted, write_table
 from quarterbook.sources import rows_read, skipped
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.registry import as_one_registry, scan_registry_files
 from quarterbook.sources.staging import read_text_csv
-from quarterbook.storage.versions import VersionedFolder
-from quarterbook.storage.workspace import materialize, run_together, staging
+from quarterbook.storage.workspace import materialize, run_together
 
 
 def run_from_portals(
@@ -42,39 +42,33 @@ def run_from_portals(
     """
     spark = pages.sparkSession
 
-    def read_statements() -> tuple[DataFrame, DataFrame, DataFrame]:
+    def read_statements() -> tuple[DataFrame, dict[str, Writer]]:
         wanted = discovery.latest_archives(discovery.published_archives(pages), quarters)
         plan = materialize(discovery.download_plan(wanted, archives))
         unpacked = unpack_archives(select_files(archives, plan, "archive_path"))
         members = materialize(statements.with_format(unpacked), "file_format")
-        return plan, members, _claims_scan(members.drop("archive_path", "status"), quarters)
+        totals, unread = _total_statements(members.drop("archive_path", "status"), quarters)
+        absent = plan.where("pending").selectExpr("archive_path", "'not_landed' AS problem")
+        broken = members.where("status = 'unreadable'").select("archive_path", "status")
+        return totals, _parquet(wanted_archives=plan, skipped_archives=absent.union(broken), skipped_statements=unread)
 
-    def read_registry() -> DataFrame:
+    def read_registry() -> tuple[DataFrame, dict[str, Writer]]:
         picked = discovery.registry_links(pages).selectExpr("registry_url AS url")
-        return materialize(scan_registry_files(select_files(registry_files, picked, "url")))
+        scan = materialize(scan_registry_files(select_files(registry_files, picked, "url")))
+        rows, unread = as_one_registry(scan), skipped(scan, "url", "row_no")
+        return rows, {"registry": partial(write_registry_csv, rows)} | _parquet(skipped_registry=unread)
 
-    with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
-        (plan, members, scan), registry_scan = run_together(spark, read_statements, read_registry)
-        registry = as_one_registry(registry_scan)
-        summary, writers = _all_stages(claims.claims_totals(rows_read(scan)), registry)
-        absent = plan.where("pending").selectExpr("archive_path", "'not_landed' AS problem")
-        unreadable = members.where("status = 'unreadable'").select("archive_path", "status")
-        writers |= {
-            "registry": partial(write_registry_csv, registry),
-            "wanted_archives": partial(write_counted, plan),
-            "skipped_archives": partial(write_counted, absent.union(unreadable)),
-            "skipped_statements": _skipped_statements(scan),
-            "skipped_registry": partial(write_counted, skipped(registry_scan, "url", "row_no")),
-        }
-        return write_outputs(path, summary, writers)
+    with publishing(spark, output_dir) as path:
+        (totals, on_statements), (registry, on_registry) = run_together(spark, read_statements, read_registry)
+        summary, on_expenses = _all_stages(totals, registry)
+        return write_outputs(path, summary, on_registry | on_statements | on_expenses)
 
 
 def run_from_ledger(
     lines: DataFrame, registry: DataFrame, output_dir: str, quarters: int = DEFAULT_QUARTERS
 ) -> JobResult:
     """The run from ledger lines that are already in a table to the six outputs and the ranked summary."""
-    spark = lines.sparkSession
-    with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
+    with publishing(lines.sparkSession, output_dir) as path:
         totals = claims.claims_totals(claims.recent_claims_lines(lines, quarters))
         return write_outputs(path, *_all_stages(totals, registry))
 
@@ -84,7 +78,7 @@ def consolidate_lines(
 ) -> JobResult:
     """Publish the consolidated claims expenses of the latest quarters of a table of ledger lines."""
     totals = claims.claims_totals(claims.recent_claims_lines(lines, quarters))
-    with VersionedFolder(lines.sparkSession, output_dir).publish() as path:
+    with publishing(lines.sparkSession, output_dir) as path:
         rows = write_table(expenses.consolidate(totals, registry), f"{path}/table")
         return write_outputs(path, rows, _csv(consolidated=rows))
 
@@ -97,16 +91,15 @@ def consolidate_files(
     ``files`` is a table of files or a folder tree from ``read_statement_tree``. Those that are unreadable or
     lack a column are listed in ``skipped_statements``.
     """
-    spark = files.sparkSession
-    with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
-        scan = _claims_scan(files, quarters)
-        rows = write_table(expenses.consolidate(claims.claims_totals(rows_read(scan)), registry), f"{path}/table")
-        return write_outputs(path, rows, _csv(consolidated=rows) | {"skipped_statements": _skipped_statements(scan)})
+    with publishing(files.sparkSession, output_dir) as path:
+        totals, unread = _total_statements(files, quarters)
+        rows = write_table(expenses.consolidate(totals, registry), f"{path}/table")
+        return write_outputs(path, rows, _csv(consolidated=rows) | _parquet(skipped_statements=unread))
 
 
 def validate(consolidated: DataFrame, output_dir: str) -> JobResult:
     """Publish the valid rows of a table or of ``read_csv_by_heading``, and the invalid ones with their reasons."""
-    with VersionedFolder(consolidated.sparkSession, output_dir).publish() as path:
+    with publishing(consolidated.sparkSession, output_dir) as path:
         checked = write_table(expenses.validate(consolidated), f"{path}/table")
         outputs = _csv(validated=expenses.valid_rows(checked), invalid=expenses.invalid_rows(checked))
         return write_outputs(path, checked, outputs)
@@ -115,14 +108,14 @@ def validate(consolidated: DataFrame, output_dir: str) -> JobResult:
 def enrich(valid: DataFrame, registry: DataFrame, output_dir: str) -> JobResult:
     """Publish validated rows with their registration, and those without one a second time on their own."""
     valid, latest = valid.withColumn("cnpj", digits_only("cnpj")), latest_registrations(registry)
-    with VersionedFolder(valid.sparkSession, output_dir).publish() as path:
+    with publishing(valid.sparkSession, output_dir) as path:
         enriched = write_table(expenses.enrich(valid, latest), f"{path}/table")
         return write_outputs(path, enriched, _csv(enriched=enriched, unmatched=enriched.where("unmatched")))
 
 
 def aggregate(enriched: DataFrame, output_dir: str) -> JobResult:
     """Publish the summary of enriched rows in rank order, plain and compressed."""
-    with VersionedFolder(enriched.sparkSession, output_dir).publish() as path:
+    with publishing(enriched.sparkSession, output_dir) as path:
         summary = expenses.ranked_summary(enriched)
         return write_outputs(path, summary, _summary_csv(summary))
 
@@ -130,22 +123,22 @@ def aggregate(enriched: DataFrame, output_dir: str) -> JobResult:
 def export(consolidated: DataFrame, output_dir: str) -> JobResult:
     """Publish consolidated rows as compressed CSV; the result's rows are those files read back as text."""
     spark = consolidated.sparkSession
-    with VersionedFolder(spark, output_dir).publish() as path:
+    with publishing(spark, output_dir) as path:
         result = write_outputs(path, consolidated, _csv(consolidated_gz=consolidated.select(*EXPENSE_COLUMNS)))
     return result._replace(rows=read_text_csv(spark, f"{path}/consolidated_gz", EXPENSE_COLUMNS))
 
 
-def _claims_scan(files: DataFrame, quarters: int) -> DataFrame:
-    """Parse the latest quarters' files once, keeping only claims amounts and what was skipped."""
+def _total_statements(files: DataFrame, quarters: int) -> tuple[DataFrame, DataFrame]:
+    """The claims totals of the latest quarters' files and what was skipped, from parsing them once."""
     scan = statements.scan_statements(statements.recent_statement_files(files, quarters))
     has_problem = F.col("problem").isNotNull()
     place = F.when(has_problem, F.struct("file_path", "sheet_name", "row_no")).alias("place")
-    relevant = scan.where(is_claim() | has_problem).withColumn("reg_ans", strip("reg_ans"))
-    return materialize(relevant.select(*FILING_KEY, "valor", place, "problem"))
-
-
-def _skipped_statements(scan: DataFrame) -> Writer:
-    return partial(write_counted, skipped(scan, "place.*"))
+    summed = materialize(
+        scan.where(is_claim() | has_problem)
+        .groupBy(strip("reg_ans").alias("reg_ans"), *PERIOD, place, "problem")
+        .agg(total_of("valor").alias("valor_despesas"))
+    )
+    return rows_read(summed), skipped(summed, "place.*")
 
 
 def _all_stages(totals: DataFrame, registry: DataFrame) -> tuple[DataFrame, dict[str, Writer]]:
@@ -171,6 +164,10 @@ def _summary_csv(summary: DataFrame) -> dict[str, Writer]:
     return _csv(aggregated=printed, aggregated_gz=printed)
 
 
+def _parquet(**outputs: DataFrame) -> dict[str, Writer]:
+    return {name: partial(write_counted, rows) for name, rows in outputs.items()}
+
+
 def _csv(**outputs: DataFrame) -> dict[str, Writer]:
     """Writers of the outputs' delivered columns; bookkeeping columns such as ``row_seq`` stay behind."""
     return {

@@ -2,21 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from quarterbook.jobs import JobResult
+from quarterbook.jobs import JobResult, publishing
 from quarterbook.plans import serving
 from quarterbook.sinks.tables import write_table
-from quarterbook.storage.versions import VersionedFolder
 
 
 def publish_table(rows: DataFrame, output_dir: str) -> JobResult:
     """Publish any report as the Parquet folder ``table``."""
-    with VersionedFolder(rows.sparkSession, output_dir).publish() as path:
+    with publishing(rows.sparkSession, output_dir) as path:
         return JobResult(path, write_table(rows, f"{path}/table"), {})
 
 
 def publish_pages(requests: DataFrame, operators: DataFrame, output_dir: str) -> JobResult:
     """Answer the list requests, and publish each valid answer as a line of JSON in ``responses``."""
-    with VersionedFolder(requests.sparkSession, output_dir).publish() as path:
+    with publishing(requests.sparkSession, output_dir) as path:
         answers = write_table(serving.answer_pages(requests, operators), f"{path}/table")
         serving.page_payloads(answers).write.json(f"{path}/responses", ignoreNullFields=False)
         return JobResult(path, answers, {})

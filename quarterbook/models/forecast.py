@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import index_quarter, index_year
-from quarterbook.jobs import JobResult
+from quarterbook.jobs import JobResult, publishing
 from quarterbook.plans.series import latest_quarter, with_quarter
 from quarterbook.sinks.tables import write_table
-from quarterbook.storage.versions import VersionedFolder, write_report
-from quarterbook.storage.workspace import materialize, run_together, staging
+from quarterbook.storage.versions import write_report
+from quarterbook.storage.workspace import materialize, run_together
 
 # Distances from the level count up to this, in logarithms, so that spikes cannot steer the fit.
 MAX_DEVIATION = 0.4
@@ -83,7 +83,7 @@ def backtest(expenses: DataFrame, output_dir: str) -> JobResult:
     repeating the previous amount.
     """
     spark = expenses.sparkSession
-    with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
+    with publishing(spark, output_dir) as path:
         held_out = F.col("quarter") == latest_quarter(expenses)
         rows = materialize(examples(with_quarter(expenses)).withColumn("held_out", held_out))
         model = fit(rows.where("NOT held_out"))

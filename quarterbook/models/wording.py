@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import CLAIM_WORDS, CLAIMS_ACCOUNT, EXPENSE_WORD, is_claim
 from quarterbook.functions.text import normalize_key
-from quarterbook.jobs import JobResult
+from quarterbook.jobs import JobResult, publishing
 from quarterbook.operators.latest import in_periods, latest_periods
 from quarterbook.plans.claims import with_period
 from quarterbook.schemas import PERIOD
 from quarterbook.sinks.tables import write_table
-from quarterbook.storage.versions import VersionedFolder, write_report
-from quarterbook.storage.workspace import materialize, run_together, staging
+from quarterbook.storage.versions import write_report
+from quarterbook.storage.workspace import materialize, run_together
 
 SEQUENCE_LENGTH = 5
 HASHED_FEATURES = 2**17
@@ -66,7 +66,7 @@ def backtest(lines: DataFrame, output_dir: str) -> JobResult:
     and the keyword rule get right.
     """
     spark = lines.sparkSession
-    with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
+    with publishing(spark, output_dir) as path:
         counts = materialize(wording_counts(lines))
         held_out = in_periods(latest_periods(counts, 1))
         model = fit(counts.where(~held_out))

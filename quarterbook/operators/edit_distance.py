@@ -30,7 +30,9 @@ def near_texts(
     entries = _entries(probes, is_probe=True).unionByName(_entries(targets, is_probe=False)).distinct()
     found = []
     while True:
-        entries = materialize(_mark_crowded(_cut_segments(entries, max_distance), max_distance, bucket_pairs))
+        # Spark's size estimate overlooks how cutting multiplies the entries; a written table has a true size.
+        entries = materialize(_cut_segments(entries, max_distance))
+        entries = materialize(_mark_crowded(entries, max_distance, bucket_pairs))
         found.append(_compare(entries.where("NOT crowded"), max_distance))
         entries = entries.where("crowded")
         if entries.isEmpty():

@@ -76,12 +76,11 @@ def crawl_depths(pages: DataFrame) -> DataFrame:
     address = F.expr("IF(href RLIKE '^https?://', href, url || href) AS address")
     links = page_links(pages).select("url", address, F.expr("href = '../' AS to_parent"))
     checked = lookup(links, pages.selectExpr("url AS address", "true AS stored"), ["address"])
+    is_missing_folder = F.expr("stored IS NULL AND endswith(address, '/') AND NOT to_parent")
     # A page's targets all come from its own html, so the list is no larger than the page was.
     per_page = checked.groupBy("url").agg(
-        F.expr("collect_set(address) FILTER (WHERE stored) AS targets"),
-        F.expr(
-            "size(collect_set(address) FILTER (WHERE stored IS NULL AND endswith(address, '/') AND NOT to_parent))"
-        ).alias("missing_folders"),
+        F.collect_set(F.when(F.col("stored"), F.col("address"))).alias("targets"),
+        F.size(F.collect_set(F.when(is_missing_folder, F.col("address")))).alias("missing_folders"),
     )
     is_entry = F.col("url").endswith(STATEMENTS_FOLDER) | F.col("url").endswith(REGISTRY_FOLDER)
     nodes = pages.select("url", "portal", F.when(is_entry, 0).alias("depth")).join(per_page, "url", "left")

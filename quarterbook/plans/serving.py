@@ -66,26 +66,31 @@ def directory(operators: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataF
 
 
 def answer_pages(requests: DataFrame, operators: DataFrame) -> DataFrame:
-    """Answer the ``list`` requests. Each distinct page is put together once, by its row numbers."""
-    page = ["page_no", "page_size"]
-    asked = _on_route(requests, "list").select("request_id", *page)
-    asked = asked.fillna({"page_no": 1, "page_size": DEFAULT_PAGE_SIZE})
-    valid = F.expr(f"page_no >= 1 AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}")
+    """Answer the ``list`` requests.
+
+    The numbered list is cut into overlapping stretches, twice as long as the largest page. Every page lies
+    within the stretch that it starts in, so a request needs one lookup and a slice, however deep it goes.
+    """
+    asked = _on_route(requests, "list").select("request_id", "page_no", "page_size")
+    asked = asked.fillna({"page_no": 1, "page_size": DEFAULT_PAGE_SIZE}).selectExpr(
+        "*", "(page_no - 1L) * page_size AS skip", f"skip DIV {MAX_PAGE_SIZE} AS stretch"
+    )
     numbered = _numbered(operators)
+    own = F.expr(f"(row_no - 1) DIV {MAX_PAGE_SIZE}")
+    placed = numbered.rows.withColumn("stretch", F.explode(F.array(own, own - 1)))
+    stretches = placed.groupBy("stretch").agg(_entries().alias("listed"))
 
-    skip = (F.col("page_no").cast("bigint") - 1) * F.col("page_size")
-    pages = asked.where(valid & (skip < numbered.row_count)).select(*page).distinct()
-    places = pages.withColumn("row_no", F.explode(F.sequence(skip + 1, skip + F.col("page_size"))))
-    filled = places.join(numbered.rows, "row_no").groupBy(*page).agg(_entries().alias("entries"))
-
+    valid = F.expr(f"page_no >= 1 AND page_size BETWEEN 1 AND {MAX_PAGE_SIZE}")
+    page = F.expr(f"coalesce(slice(listed, int(skip % {MAX_PAGE_SIZE}) + 1, page_size), array())")
     total = F.lit(numbered.row_count).cast("bigint")
-    return lookup(asked, filled, page).select(
+    return lookup(asked, stretches, ["stretch"]).select(
         "request_id",
         _status(valid, HTTPStatus.UNPROCESSABLE_ENTITY),
-        *page,
+        "page_no",
+        "page_size",
         F.when(valid, total).alias("total"),
         F.when(valid, _pages_for(total, "page_size")).alias("total_pages"),
-        F.when(valid, F.coalesce("entries", F.array())).alias("entries"),
+        F.when(valid, page).alias("entries"),
     )
 
 
@@ -134,7 +139,7 @@ def _numbered(operators: DataFrame) -> Ranking:
 
 
 def _entries() -> Column:
-    """The operators of one page, in list order."""
+    """The operators of one page or stretch, in list order."""
     entry = F.struct(*LIST_ORDER, F.struct(*LIST_COLUMNS).alias("operator"))
     return F.sort_array(F.collect_list(entry))["operator"]
 

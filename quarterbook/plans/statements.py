@@ -119,13 +119,13 @@ def dialect_report(files: DataFrame) -> DataFrame:
 def heading_report(files: DataFrame) -> DataFrame:
     """Every heading of the readable delimited files: its role, and in how many files it is found and read."""
     readable = _dialects(files).where(F.col("status") == "ok")
-    headings = readable.selectExpr("headings", "roles", "posexplode(headings) AS (place, heading)")
-    once_per_file = headings.where("heading != '' AND array_position(headings, heading) = place + 1")
-    counted = once_per_file.groupBy("heading", F.expr("roles[place] AS column_role")).agg(
-        F.count("*").alias("file_count"),
-        F.expr("count_if(roles[place] != 'ignored' AND array_position(roles, roles[place]) = place + 1)").alias(
-            "chosen_count"
-        ),
+    headings = readable.selectExpr("headings", "roles", "explode(array_distinct(headings)) AS heading")
+    placed = headings.where("heading != ''").withColumn("place", F.expr("int(array_position(headings, heading))"))
+    is_read = F.expr("column_role != 'ignored' AND array_position(roles, column_role) = place")
+    counted = (
+        placed.withColumn("column_role", F.element_at("roles", F.col("place")))
+        .groupBy("heading", "column_role")
+        .agg(F.count("*").alias("file_count"), F.count_if(is_read).alias("chosen_count"))
     )
     return counted.select(
         "heading", normalize_key("heading").alias("normalized"), "column_role", "file_count", "chosen_count"
