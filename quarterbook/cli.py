@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.jobs import JobResult, intake, loading, quarterly
 from quarterbook.jobs.reports import publish_table
 from quarterbook.operators.latest import DEFAULT_QUARTERS
-from quarterbook.plans import serving
+from quarterbook.plans import market, serving
 from quarterbook.queries.catalog import QUERIES
 from quarterbook.schemas import EXPENSE_COLUMNS, SUMMARY_KEY
 from quarterbook.session import build_session
@@ -82,10 +82,14 @@ def load(
 
 
 def operators(
-    spark: SparkSession, warehouse: str, page: int = 1, limit: int = serving.DEFAULT_PAGE_SIZE
+    spark: SparkSession,
+    warehouse: str,
+    page: int = 1,
+    limit: int = serving.DEFAULT_PAGE_SIZE,
+    collation: str = serving.DEFAULT_COLLATION,
 ) -> dict:
     """One page of the operator list."""
-    return _records(serving.operator_page(Warehouse(spark, warehouse).read("operators"), page, limit))[0]
+    return _records(serving.operator_page(Warehouse(spark, warehouse).read("operators"), page, limit, collation))[0]
 
 
 def operator(spark: SparkSession, warehouse: str, cnpj: str) -> dict:
@@ -101,6 +105,12 @@ def history(spark: SparkSession, warehouse: str, cnpj: str) -> list[dict]:
     return _records(serving.expense_history(Warehouse(spark, warehouse).read("expenses"), cnpj))
 
 
+def statistics(spark: SparkSession, warehouse: str) -> dict:
+    """The total and mean of all expenses, with the operators that spent most."""
+    tables = Warehouse(spark, warehouse)
+    return _records(market.statistics(tables.read("expenses"), tables.read("operators")))[0]
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None, quarters: int = 0) -> DataFrame:
     """Run the query NAME on a folder of tables or a warehouse; what it writes, or else its rows, go to OUTPUT."""
     if name not in QUERIES:
@@ -115,7 +125,8 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None,
     return publish_table(rows, output).rows if output else rows
 
 
-COMMANDS = (run, extract, ingest, consolidate, validate, enrich, aggregate, load, operators, operator, history, query)
+JOBS = (run, extract, ingest, consolidate, validate, enrich, aggregate, load)
+REQUESTS = (operators, operator, history, statistics, query)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -139,7 +150,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in JOBS + REQUESTS:
         _declare(commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__), command)
     commands.add_parser("list", help="Name and describe the queries.").set_defaults(command=None)
     return parser

@@ -30,12 +30,15 @@ def extract(archives: DataFrame, output_dir: str) -> DataFrame:
         F.expr("min(sha256) != max(sha256) AS contested"),
         F.expr("NOT bool_and(written) AS unwritten"),
     )
-    contested, unwritten = paths.agg(F.count_if("contested"), F.count_if("unwritten")).first()
+    is_hidden = F.col("file_path").rlike("(?:^|/)[_.]")
+    contested, unwritten, hidden = paths.agg(*map(F.count_if, ("contested", "unwritten", is_hidden))).first()
     if contested:
         winners = paths.where("contested").groupBy("archive_path").agg(F.collect_list("file_path").alias("won"))
         write_members(archives.join(winners, "archive_path"), output_dir, only="won")
     if unwritten:
         log.warning("%d members have names that %s cannot hold", unwritten, output_dir)
+    if hidden:
+        log.warning("%d members have names starting with _ or ., which readers of a folder tree pass over", hidden)
     return members
 
 

@@ -58,7 +58,8 @@ def fit(training: DataFrame) -> LinearRegressionModel | None:
 def predict(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
     """Add ``predicted_amount`` to ``examples``. Without a model it is the level itself."""
     scored = model.transform(_with_features(rows)) if model else rows.withColumn("prediction", F.lit(0.0))
-    return scored.select(*rows.columns, F.expr("exp(level + prediction) AS predicted_amount"))
+    # The last bits of a fit depend on the order of its sums, and must not make two runs differ.
+    return scored.selectExpr(*rows.columns, "exp(level + CAST(prediction AS decimal(12,6))) AS predicted_amount")
 
 
 def predict_next_quarter(expenses: DataFrame, saved: LinearRegressionModel | None = None) -> DataFrame:

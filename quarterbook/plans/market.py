@@ -1,13 +1,17 @@
 """Reports that compare operators, over the warehouse's expenses and summaries."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from decimal import Decimal
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.money import mean_of, percent_growth, total_of
 from quarterbook.functions.periods import period_index, period_label
-from quarterbook.operators.latest import DEFAULT_QUARTERS, Period, in_periods, latest_periods
+from quarterbook.operators.latest import DEFAULT_QUARTERS, Period, in_periods
 from quarterbook.operators.ranking import rank_all, top
-from quarterbook.schemas import PERCENT, PERIOD
+from quarterbook.schemas import AMOUNT, PERCENT, PERIOD
 
 TOP_COUNT = 5
 
@@ -46,38 +50,29 @@ def largest_states(summaries: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     return top(states, count, "total_despesas_uf", ["uf"])
 
 
-def quarters_above_mean(expenses: DataFrame, quarters: int = DEFAULT_QUARTERS) -> DataFrame:
-    """Per operator, in how many of the latest quarters it lay above the pooled mean and the quarter's own.
+def often_above_mean(expenses: DataFrame, quarters: int = DEFAULT_QUARTERS, at_least: int = 2) -> DataFrame:
+    """The operators above the pooled mean, or above the quarter's own, in ``at_least`` of the latest quarters.
 
-    An amount is compared as ``amount * count > total``, which is exact where a mean would be rounded.
+    One row of sums per chosen quarter is collected, so the means and the quarters enter the plan as literals.
     """
-    by_period = expenses.groupBy(*PERIOD).agg(F.count("*").alias("filers"), F.sum("valor_despesas").alias("total"))
-    latest = by_period.orderBy(*PERIOD, ascending=False).limit(quarters)
-    pooled = latest.agg(
-        F.collect_list(F.struct("*")).alias("periods"),
-        F.sum("filers").alias("pooled_filers"),
-        F.sum("total").alias("pooled_total"),
-    )
-    # One row per chosen quarter, so the broadcast is bounded by the argument.
-    means = F.broadcast(pooled.select(F.inline("periods"), "pooled_filers", "pooled_total"))
+    sums = expenses.groupBy(*PERIOD).agg(F.count("*").alias("filers"), F.sum("valor_despesas").alias("total"))
+    chosen = sums.orderBy(*PERIOD, ascending=False).limit(quarters).collect()
+    latest = {Period(row.ano, row.trimestre): row for row in chosen}
+    own_mean = F.coalesce(*(F.when(in_periods([period]), _mean([row])) for period, row in latest.items()), F.lit(None))
+    amount = F.col("valor_despesas")
     return (
-        expenses.join(means, list(PERIOD))
+        expenses.where(in_periods(list(latest)))
         .groupBy("cnpj")
         .agg(
             F.max_by("razao_social", period_index()).alias("razao_social"),
-            F.expr("int(count(*)) AS quarters_filed"),
-            F.expr("int(count_if(valor_despesas * pooled_filers > pooled_total)) AS above_pooled"),
-            F.expr("int(count_if(valor_despesas * filers > total)) AS above_own_quarter"),
+            F.count("*").cast("int").alias("quarters_filed"),
+            F.count_if(amount > _mean(chosen)).cast("int").alias("above_pooled"),
+            F.count_if(amount > own_mean).cast("int").alias("above_own_quarter"),
         )
+        .where(F.greatest("above_pooled", "above_own_quarter") >= at_least)
     )
 
 
-def often_above_mean(expenses: DataFrame, quarters: int = DEFAULT_QUARTERS, at_least: int = 2) -> DataFrame:
-    """The operators above either mean in ``at_least`` of the latest quarters."""
-    recent = expenses.where(in_periods(latest_periods(expenses, quarters)))
-    return quarters_above_mean(recent, quarters).where(F.greatest("above_pooled", "above_own_quarter") >= at_least)
-
-
 def count_above_mean(expenses: DataFrame) -> DataFrame:
     """One row: how many operators lay above the pooled mean in two of the three latest quarters."""
     qualifying = often_above_mean(expenses).where("above_pooled >= 2")
@@ -194,3 +189,11 @@ def market_leaders(expenses: DataFrame, operators: DataFrame, count: int = TOP_C
         F.expr("least(squares / (total * total), 1) AS concentration"),
         "operator_count",
     )
+
+
+def _mean(sums: list[Row]) -> Column:
+    """The mean over some quarters, cut off at five places. An amount is above that just if it is above the mean."""
+    if not sums:
+        return F.lit(None)
+    exact = sum(Fraction(row.total) for row in sums) / sum(row.filers for row in sums)
+    return F.lit(Decimal(math.floor(exact * 10**AMOUNT.scale)).scaleb(-AMOUNT.scale))

@@ -20,7 +20,9 @@ from quarterbook.schemas import OPERATOR_COLUMNS, PERIOD
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 LIST_COLUMNS = ("cnpj", "razao_social", "modalidade", "uf")
-LIST_ORDER = ("razao_social", "cnpj")
+
+# Names sort by code point unless one of Spark's other collations, such as UNICODE, is asked for.
+DEFAULT_COLLATION = "UTF8_BINARY"
 
 # A page that ends within this many rows is found by a top-k pass instead of a sort of the whole list.
 SHALLOW_ROWS = 10_000
@@ -40,23 +42,27 @@ def expense_history(expenses: DataFrame, cnpj: str) -> DataFrame:
     return filed.select(*PERIOD, F.col("valor_despesas").cast("double")).orderBy(*PERIOD)
 
 
-def operator_page(operators: DataFrame, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def operator_page(
+    operators: DataFrame, page_no: int = 1, page_size: int = DEFAULT_PAGE_SIZE, collation: str = DEFAULT_COLLATION
+) -> DataFrame:
     """One row with a page of the operator list as ``data`` and its paging figures as ``meta``."""
     if page_no < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"pages count from 1 and hold 1 to {MAX_PAGE_SIZE} operators")
     if page_no * page_size <= SHALLOW_ROWS:
-        rows = operators.orderBy(*LIST_ORDER).offset((page_no - 1) * page_size).limit(page_size)
+        rows = operators.orderBy(*_list_order(collation)).offset((page_no - 1) * page_size).limit(page_size)
     else:
-        rows = directory(operators, page_size).where(F.col("page_no") == page_no)
+        rows = directory(operators, page_size, collation).where(F.col("page_no") == page_no)
     total = operators.count()
     figures = {"page": page_no, "limit": page_size, "total": total, "total_pages": math.ceil(total / page_size)}
     meta = F.struct(*(F.lit(value).alias(name) for name, value in figures.items()))
-    return rows.agg(_entries().alias("data")).withColumn("meta", meta)
+    return rows.agg(_entries(collation).alias("data")).withColumn("meta", meta)
 
 
-def directory(operators: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+def directory(
+    operators: DataFrame, page_size: int = DEFAULT_PAGE_SIZE, collation: str = DEFAULT_COLLATION
+) -> DataFrame:
     """The whole list, numbered by name and cut into pages, so that a deep page is a filter, not a sort."""
-    numbered = _numbered(operators)
+    numbered = _numbered(operators, collation)
     return numbered.rows.withColumns(
         {
             "page_no": _pages_for("row_no", F.lit(page_size)),
@@ -134,13 +140,17 @@ def _status(succeeds: Column, failure: HTTPStatus) -> Column:
     return F.when(succeeds, HTTPStatus.OK.value).otherwise(failure.value).alias("status")
 
 
-def _numbered(operators: DataFrame) -> Ranking:
-    return rank_all(operators.select(*LIST_COLUMNS), LIST_ORDER, "row_no")
+def _list_order(collation: str) -> list[Column]:
+    return [F.collate("razao_social", collation), F.col("cnpj")]
+
+
+def _numbered(operators: DataFrame, collation: str = DEFAULT_COLLATION) -> Ranking:
+    return rank_all(operators.select(*LIST_COLUMNS), _list_order(collation), "row_no")
 
 
-def _entries() -> Column:
+def _entries(collation: str = DEFAULT_COLLATION) -> Column:
     """The operators of one page or stretch, in list order."""
-    entry = F.struct(*LIST_ORDER, F.struct(*LIST_COLUMNS).alias("operator"))
+    entry = F.struct(*_list_order(collation), F.struct(*LIST_COLUMNS).alias("operator"))
     return F.sort_array(F.collect_list(entry))["operator"]
 
 

@@ -41,6 +41,7 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, tmp_path, capsys):
     assert json.loads(call("operators", warehouse, "--limit", 2))["meta"]["total_pages"] == 3
     assert json.loads(call("operator", warehouse, "00.000.001/0001-36"))["data_registro_ans"] == "2015-06-01"
     assert len(json.loads(call("history", warehouse, "00000001000136"))) == 3
+    assert json.loads(call("statistics", warehouse))["total_despesas"] == 5200
     assert "BETA ODONTO" in call("query", "top_growth", warehouse, "--output", tmp_path / "growth")
 
 

@@ -128,6 +128,16 @@ def test_single_requests(spark, warehouse_dir):
         serving.operator_page(operators, 1, 101)
 
 
+@pytest.mark.parametrize("shallow_rows", [0, serving.SHALLOW_ROWS])
+def test_names_sort_by_code_point_unless_a_collation_is_chosen(spark, monkeypatch, shallow_rows):
+    monkeypatch.setattr(serving, "SHALLOW_ROWS", shallow_rows)
+    names = ["Zeta", "beta", "Ágil", "Gama"]
+    operators = table(spark, "stored_operators", [{"cnpj": name, "razao_social": name} for name in names])
+    for collation, expected in (("UTF8_BINARY", ["beta", "Ágil"]), ("UNICODE", ["Gama", "Zeta"])):
+        page = serving.operator_page(operators, 2, 2, collation).first()
+        assert [entry.razao_social for entry in page.data] == expected
+
+
 def test_pages_are_written_as_json(spark, warehouse_dir, tmp_path):
     asked = [(4, 1), (2_000_000_000, 100), (0, 10)]
     requests = [dict(request_id=n, route="list", page_no=page, page_size=size) for n, (page, size) in enumerate(asked)]
