@@ -22,6 +22,7 @@ _FOR_WHOLE_FILES = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "8",
     "parquet.enable.dictionary": "false",
+    "compression": "zstd",
 }
 
 _staging: ContextVar[OwnFolder | None] = ContextVar("staging", default=None)
