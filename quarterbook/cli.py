@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import JobResult, intake, loading, quarterly
@@ -141,7 +142,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("quarterbook").setLevel(logging.INFO)
     try:
         _show(command(spark or build_session(), **options))
-    except (ValueError, loading.LoadRefusedError) as error:
+    except (ValueError, AnalysisException, loading.LoadRefusedError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.operators.sizing import broadcast_limit, shuffle_partitions, source_sizes
+from quarterbook.operators.sizing import broadcast_limit, is_small, shuffle_partitions, source_sizes
 from quarterbook.storage.workspace import materialize
 
 # A key with more rows than this is split over several tasks.
@@ -21,18 +21,17 @@ _BYTES_PER_ENTRY = 64
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key (or null) may be very frequent, to a ``table`` with few rows per key.
 
-    If either side is read from less than the broadcast limit, this is a plain join and Spark picks the
-    strategy from the sizes it finds. Otherwise the hot keys are counted first, their rows are salted over
-    several tasks, and only their rows of ``table`` are copied to each. Adaptive execution cannot do this
-    alone: it does not split a join whose other side comes straight from an aggregation.
+    If either side is small, this is a plain join and Spark picks the strategy from the sizes it finds.
+    Otherwise the hot keys are counted first, their rows are salted over several tasks, and only their rows of
+    ``table`` are copied to each. Adaptive execution cannot do this alone: it does not split a join whose
+    other side comes straight from an aggregation.
 
     ``how`` is ``inner``, ``left``, ``right``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    scans = source_sizes(rows)
-    if min(sum(scans), sum(source_sizes(table))) <= broadcast_limit(rows.sparkSession):
+    if is_small(table) or is_small(rows):
         return rows.join(table, keys, how)
-    if len(scans) > 1:
+    if len(source_sizes(rows)) > 1:
         # Counting reads the rows a second time, which must not repeat the joins that made them.
         rows = materialize(rows)
     hot = _hot_keys(rows, keys)
@@ -59,7 +58,7 @@ def select_files(files: DataFrame, listed: DataFrame, path: str, how: str = "lef
     limit. Its size is measured first; if it is too large, or broadcasts are off, the files are shuffled.
     """
     paths = listed.select(path)
-    if 0 <= broadcast_limit(files.sparkSession) < sum(source_sizes(paths)):
+    if broadcast_limit(files.sparkSession) >= 0 and not is_small(paths):
         (size,) = paths.agg(F.sum(F.octet_length(path) + _BYTES_PER_ENTRY)).first()
         if (size or 0) <= PATH_LIST_BYTES:
             paths = F.broadcast(paths)

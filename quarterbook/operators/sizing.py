@@ -3,6 +3,7 @@
 import math
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # Less compressed input than this is not worth a task of its own.
@@ -12,7 +13,13 @@ MIN_BYTES_PER_TASK = 256 * 1024
 def source_sizes(rows: DataFrame) -> list[int]:
     """The size in bytes of each table scan that ``rows`` is computed from. No job is run."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())]
+    return [_size_of(leaves.apply(index)) for index in range(leaves.size())]
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the scans of ``rows``, or else the optimizer's estimate of it, lie within the broadcast limit."""
+    limit = broadcast_limit(rows.sparkSession)
+    return sum(source_sizes(rows)) <= limit or _size_of(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -41,6 +48,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def _size_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _size_setting(spark: SparkSession, key: str) -> int:
     """A setting such as ``10MB`` or ``134217728b`` in bytes."""
     number, prefix = re.match(r"\s*(-?[0-9]+)([kmgtp]?)", spark.conf.get(key).lower()).groups()

@@ -16,6 +16,7 @@ KEYS = {"operators": schemas.OPERATOR_KEY, "expenses": schemas.EXPENSE_KEY, "sum
 class Warehouse:
     """The three tables under ``root``. Each load adds one version holding what it changed.
 
+    The files also record each row's ``outcome`` in the load that wrote them, which ``read`` leaves out.
     A table that no load has written yet starts from its DataFrame in ``initial``, or else is empty.
     """
 
