@@ -32,6 +32,14 @@ def run(spark: SparkSession, data: str, output: str, quarters: int = DEFAULT_QUA
     return quarterly.run_from_portals(*inputs, output, quarters)
 
 
+def run_files(
+    spark: SparkSession, statements: str, registry: str, output: str, quarters: int = DEFAULT_QUARTERS
+) -> JobResult:
+    """The quarterly run from the folder tree of STATEMENTS and the REGISTRY file."""
+    files = read_statement_tree(spark, statements)
+    return quarterly.run_from_files(files, read_registry(spark, registry), output, quarters)
+
+
 def extract(spark: SparkSession, archives: str, output: str) -> DataFrame:
     """Unpack the folder tree of ARCHIVES into OUTPUT."""
     return intake.extract(read_file_tree(spark, archives, "archive_path"), output).groupBy("status").count()
@@ -112,6 +120,11 @@ def statistics(spark: SparkSession, warehouse: str) -> dict:
     return _records(market.statistics(tables.read("expenses"), tables.read("operators")))[0]
 
 
+def superseded(spark: SparkSession, warehouse: str) -> list[str]:
+    """The folders in the WAREHOUSE that later loads have replaced, for the storage's retention rules."""
+    return Warehouse(spark, warehouse).superseded()
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None, quarters: int = 0) -> DataFrame:
     """Run the query NAME on a folder of tables or a warehouse; what it writes, or else its rows, go to OUTPUT."""
     if name not in QUERIES:
@@ -126,8 +139,8 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None,
     return publish_table(rows, output).rows if output else rows
 
 
-JOBS = (run, extract, ingest, consolidate, validate, enrich, aggregate, load)
-REQUESTS = (operators, operator, history, statistics, query)
+JOBS = (run, run_files, extract, ingest, consolidate, validate, enrich, aggregate, load)
+REQUESTS = (operators, operator, history, statistics, query, superseded)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -152,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in JOBS + REQUESTS:
-        _declare(commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__), command)
+        name = command.__name__.replace("_", "-")
+        _declare(commands.add_parser(name, help=command.__doc__, description=command.__doc__), command)
     commands.add_parser("list", help="Name and describe the queries.").set_defaults(command=None)
     return parser
 

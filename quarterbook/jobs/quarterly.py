@@ -64,6 +64,17 @@ def run_from_portals(
         return write_outputs(path, summary, on_registry | on_statements | on_expenses)
 
 
+def run_from_files(
+    files: DataFrame, registry: DataFrame, output_dir: str, quarters: int = DEFAULT_QUARTERS
+) -> JobResult:
+    """The run from unpacked statement files to the six outputs, the ``registry`` and the ranked summary."""
+    with publishing(files.sparkSession, output_dir) as path:
+        totals, unread = _total_statements(files, quarters)
+        summary, on_expenses = _all_stages(totals, registry)
+        on_inputs = {"registry": partial(write_registry_csv, registry)} | _parquet(skipped_statements=unread)
+        return write_outputs(path, summary, on_inputs | on_expenses)
+
+
 def run_from_ledger(
     lines: DataFrame, registry: DataFrame, output_dir: str, quarters: int = DEFAULT_QUARTERS
 ) -> JobResult:

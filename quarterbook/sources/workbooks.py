@@ -105,11 +105,9 @@ def _read_sheet(book: zipfile.ZipFile, part: str, strings: list[str]) -> tuple[l
     headings, rows, row_no = [], [], 0
     for row in _elements(book, part, "row"):
         row_no = int(row.get("r", row_no + 1))
-        cells, column, space = {}, -1, _namespace(row)
-        for cell in row.findall(f"{space}c"):
-            letters = cell.get("r", "").rstrip(string.digits)
-            column = _column_index(letters) if letters else column + 1
-            cells[column] = _cell_value(cell, space, strings)
+        if not 0 < row_no < 2**31:
+            raise ValueError(f"not a row: {row_no}")
+        cells = _filled_cells(row, strings)
         if row_no == 1:
             headings = [cells.get(index, _NO_CELL)[0] for index in range(max(cells, default=-1) + 1)]
         elif headings:
@@ -117,6 +115,16 @@ def _read_sheet(book: zipfile.ZipFile, part: str, strings: list[str]) -> tuple[l
     return headings, rows
 
 
+def _filled_cells(row: ElementTree.Element, strings: list[str]) -> dict[int, tuple[str, bool]]:
+    cells, column, space = {}, -1, _namespace(row)
+    for cell in row.findall(f"{space}c"):
+        letters = cell.get("r", "").rstrip(string.digits)
+        column = _column_index(letters) if letters else column + 1
+        if (value := _cell_value(cell, space, strings)) != _NO_CELL:
+            cells[column] = value
+    return cells
+
+
 def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     """Stream a part's elements of one name, freeing each after use."""
     with book.open(part) as stream:

@@ -1,7 +1,9 @@
 """The warehouse: operators, their quarterly expenses and their summaries, as versioned Parquet."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,11 @@ SCHEMAS = {"operators": schemas.OPERATORS, "expenses": schemas.EXPENSES, "summar
 KEYS = {"operators": schemas.OPERATOR_KEY, "expenses": schemas.EXPENSE_KEY, "summaries": schemas.SUMMARY_KEY}
 
 
+class _Copy(NamedTuple):
+    table_path: str
+    path: str
+
+
 class Warehouse:
     """The three tables under ``root``. Each load adds one version holding what it changed.
 
@@ -32,20 +39,26 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The current rows of ``operators``, ``expenses`` or ``summaries``."""
         schema = SCHEMAS[table]
-        paths = [f"{version.path}/{table}" for version in self.folder.versions(table)]
-        if not paths and table in self._initial:
+        current = defaultdict(list)
+        for copies in self._copies(table):
+            current[copies[-1].table_path].append(escape_glob(copies[-1].path))
+        if not current and table in self._initial:
             return self._initial[table].select(*schema.names)
-        if paths and table == "expenses":
-            return self._newest_of_each_period(paths)
-        return read_parquet(self.spark, schema, *paths[-1:])
-
-    def _newest_of_each_period(self, paths: list[str]) -> DataFrame:
-        """A load rewrites only the periods it touches, so each is read from the last load that wrote it."""
-        source_of = {period: path for path in paths for period in Folder(self.spark, path).glob("ano=*/*=*")}
-        parts = [
-            self.spark.read.schema(schemas.EXPENSES)
-            .option("basePath", path)
-            .parquet(*(escape_glob(f"{path}/{period}") for period in source_of if source_of[period] == path))
-            for path in sorted(set(source_of.values()))
-        ]
-        return reduce(DataFrame.unionByName, parts, read_parquet(self.spark, schemas.EXPENSES))
+        scans = [self.spark.read.schema(schema).option("basePath", base).parquet(*current[base]) for base in current]
+        return reduce(DataFrame.unionByName, scans, read_parquet(self.spark, schema))
+
+    def superseded(self) -> list[str]:
+        """The folders that later loads have replaced. Once running reports have ended, nothing reads them."""
+        return sorted(copy.path for table in SCHEMAS for copies in self._copies(table) for copy in copies[:-1])
+
+    def _copies(self, table: str) -> list[list[_Copy]]:
+        """For each part of a table that a load writes as a whole, its copies from the oldest to the current.
+
+        A part of the expenses is one period, since a load rewrites only those it touches.
+        """
+        by_part = defaultdict(list)
+        for version in self.folder.versions(table):
+            table_path = f"{version.path}/{table}"
+            for part in Folder(self.spark, table_path).glob("ano=*/trimestre=*") if table == "expenses" else [""]:
+                by_part[part].append(_Copy(table_path, f"{table_path}/{part}".rstrip("/")))
+        return list(by_part.values())

@@ -107,6 +107,12 @@ class FoldedTable(AppendedTables):
         pieces = self._pieces(*self._live_versions()) or [self._read("changes", [])]
         return pieces[0] if len(pieces) == 1 else self._fold(reduce(DataFrame.unionByName, pieces))
 
+    def superseded(self) -> list[str]:
+        """The snapshots and changes that the last snapshot has taken in, and that no new read needs."""
+        last = self._folder.latest("snapshot")
+        written = ((version, part) for part in ("snapshot", "changes") for version in self._folder.versions(part))
+        return sorted(f"{version.path}/{part}" for version, part in written if version < last)
+
     def _parts(self, prepared: DataFrame) -> dict[str, DataFrame]:
         parts = super()._parts(prepared)
         changes = parts.pop("changes")

@@ -5,9 +5,8 @@ from itertools import groupby
 from operator import itemgetter
 
 from quarterbook.cli import main
-from quarterbook.schemas import REGISTRY_COLUMNS
 from tests.made_files import zipped
-from tests.small_market import AGGREGATED_CSV, LEDGER, REGISTRY, REGISTRY_CSV
+from tests.small_market import AGGREGATED_CSV, LEDGER, REGISTRY_CSV
 from tests.support import delivered
 
 
@@ -24,10 +23,8 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, tmp_path, capsys):
         text = "".join("{reg_ans};{descricao};{vl_saldo_final}\n".format(**line) for line in lines)
         archive = zipped([("a.csv", f"REG_ANS;DESCRICAO;VL_SALDO_FINAL\n{text}")])
         (tmp_path / "raw" / name).with_suffix(".zip").write_bytes(archive)
-    registry, full_registry = tmp_path / "registry.csv", tmp_path / "full.csv"
+    registry = tmp_path / "registry.csv"
     registry.write_bytes(REGISTRY_CSV.encode("latin-1"))
-    rows = [REGISTRY_COLUMNS, *([row.get(name, "") for name in REGISTRY_COLUMNS] for row in REGISTRY)]
-    full_registry.write_text("\n".join(map(";".join, rows)))
 
     call("extract", tmp_path / "raw", tmp_path / "tree")
     assert "3T2025/a.csv" in call("ingest", tmp_path / "tree", tmp_path / "ledger")
@@ -35,9 +32,11 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, tmp_path, capsys):
     validated = stage("validate", consolidated) + "/validated"
     aggregated = stage("aggregate", stage("enrich", validated, registry) + "/enriched")
     assert delivered(aggregated, "aggregated")[1] == AGGREGATED_CSV
+    in_one_go = stage("run-files", tmp_path / "tree", registry)
+    assert delivered(in_one_go, "aggregated")[1] == AGGREGATED_CSV
 
     warehouse = tmp_path / "warehouse"
-    call("load", warehouse, "--registry", full_registry, "--expenses", consolidated, "--strict")
+    call("load", warehouse, "--registry", f"{in_one_go}/registry", "--expenses", consolidated, "--strict")
     assert json.loads(call("operators", warehouse, "--limit", 2))["meta"]["total_pages"] == 3
     assert json.loads(call("operator", warehouse, "00.000.001/0001-36"))["data_registro_ans"] == "2015-06-01"
     assert len(json.loads(call("history", warehouse, "00000001000136"))) == 3

@@ -161,6 +161,27 @@ def test_archives_unpack_whole_or_not_at_all(spark):
     assert_same_rows(unpack_archives(files(spark, contents, "archive_path")), expected)
 
 
+def test_no_corruption_stops_a_reader(spark):
+    chance = random.Random(11)
+
+    def corrupted(content: bytes) -> bytes:
+        damaged = bytearray(content)
+        for _ in range(chance.randint(1, 3)):
+            damaged[chance.randrange(len(damaged))] = chance.choice([*b'"\n;<9-', 0, 255, chance.randrange(256)])
+        return bytes(damaged)
+
+    rows = sheet_xml([HEADER.strip().split(";"), [1, "x", 2.5]])
+    contents = {"far.xlsx": workbook({"a": rows + '<row r="99999999999"/>'})}
+    for number in range(400):
+        contents[f"{number}.csv"] = corrupted(f'{HEADER}1;"é";2\n'.encode())
+        contents[f"{number}.xlsx"] = corrupted(workbook({"a": rows}))
+        contents[f"{number} inside.xlsx"] = workbook({"a": corrupted(rows.encode()).decode("latin-1")})
+    problems = {row.problem for row in statements.scan_statements(files(spark, contents)).collect()}
+    assert problems >= {None, "unreadable", "missing_columns", "broken_quoting"}
+    statuses = {row.status for row in unpack_archives(files(spark, contents, "archive_path")).collect()}
+    assert statuses == {"extracted", "unreadable"}
+
+
 def test_extraction_stays_inside_its_folder_and_can_be_repeated(spark, tmp_path):
     contents = {
         "../up.zip": zipped([("/../../x.csv.gz", "x")]),

@@ -70,7 +70,9 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, sample_dir, tmp_path,
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         crashing.catch_up()
     assert_same_rows(totals().catch_up().current(), run_sql(sample_dir, streams_sql.STREAM_CLAIMS_TOTALS)[1])
-    assert len(list(tmp_path.glob("out/*/snapshot"))) >= 2 and len(list(tmp_path.glob("out/*/changes"))) >= 2
+    snapshots, changes = (sorted(tmp_path.glob(f"out/*/{part}")) for part in ("snapshot", "changes"))
+    assert len(snapshots) >= 2 and len(changes) >= 2
+    assert totals().superseded() == sorted(f"file:{path}" for path in snapshots + changes if path < snapshots[-1])
 
 
 def test_a_stream_refuses_a_folder_that_something_else_has_published_to(spark, sample_dir, tmp_path):

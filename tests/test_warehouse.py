@@ -71,11 +71,12 @@ def test_no_older_row_replaces_a_latest_one_that_breaks_a_constraint(spark):
 
 
 def test_a_load_rewrites_only_its_periods_and_keeps_raw_rejects(spark, warehouse):
-    load(warehouse, {"expenses": staged(spark, ("2024", "4", "1"), ("2025", "1", "2"))})
+    first = load(warehouse, {"expenses": staged(spark, ("2024", "4", "1"), ("2025", "1", "2"))})
     second = staged(spark, ("2025", "1", "3,0"), ("2025", "2", "4"), ("1999", "1", "5"), ("2025", "3", "1.2.3"))
     result = load(warehouse, {"expenses": second})
     assert amounts(warehouse) == [(2024, 4, 1), (2025, 1, 3), (2025, 2, 4)]
     assert [path.name for path in Path(result.path.removeprefix("file:")).glob("expenses/ano=*")] == ["ano=2025"]
+    assert warehouse.superseded() == [f"{first.path}/expenses/ano=2025/trimestre=1"]
     assert_same_rows(result.merged["expenses"].select("outcome"), [("kept",), ("updated",), ("inserted",)])
     rejects = result.rejects["expenses"].select("razao_social", "valor_despesas", "reason")
     assert_same_rows(rejects, [(" ALFA ", "5", "constraint"), (" ALFA ", "1.2.3", "format")])
