@@ -1,12 +1,13 @@
-"""The ledger by account code: standing balances, whether they add up, and claims against revenue."""
+"""The ledger by account code: what is counted twice, what does not add up, and claims against revenue."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.claims import CLAIMS_ACCOUNT, REVENUE_ACCOUNT
 from quarterbook.functions.money import parse_amount, total_of
+from quarterbook.functions.text import null_to_empty
 from quarterbook.operators.latest import greatest_per_key
-from quarterbook.plans.claims import identified, typed_lines
+from quarterbook.plans.claims import claims_lines, identified, typed_lines
 from quarterbook.schemas import FILING_KEY, TOTAL
 
 ACCOUNT = "cd_conta_contabil"
@@ -35,6 +36,49 @@ def standing(coded: DataFrame, *more: str) -> DataFrame:
     return greatest_per_key(balances(coded, *more), BALANCE_KEY, (*RESTATEMENT_ORDER, *more))
 
 
+def resubmissions(lines: DataFrame) -> DataFrame:
+    """Per filer and quarter with repeated claims accounts: the total as reported and with each account once."""
+    accounts = (
+        _claims_by_code(lines)
+        .groupBy(*BALANCE_KEY)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("valor").alias("reported"),
+            F.max(F.struct(*RESTATEMENT_ORDER))["valor"].alias("latest"),
+        )
+    )
+    uncoded = F.col(ACCOUNT) == ""
+    filings = accounts.groupBy(*FILING_KEY).agg(
+        F.sum(F.when(uncoded, 0).otherwise(F.col("lines") - 1)).alias("surplus_lines"),
+        total_of("reported").alias("reported_total"),
+        total_of(F.when(uncoded, F.col("reported")).otherwise(F.col("latest"))).alias("standing_total"),
+    )
+    return filings.where("surplus_lines > 0")
+
+
+def leaf_totals(lines: DataFrame) -> DataFrame:
+    """Per filer and quarter: the claims total as reported and without accounts that have sub-accounts.
+
+    Each line reports to its own code and to the prefixes of it. A code that hears from a longer one is a
+    parent. That takes no self-join, and spreads a filer with very many accounts over its codes.
+    """
+    own = F.col("ancestor") == F.col(ACCOUNT)
+    accounts = (
+        _with_ancestors(_claims_by_code(lines), lines)
+        .groupBy(*FILING_KEY, "ancestor")
+        .agg(
+            F.count_if(own).alias("lines"),
+            F.sum(F.when(own, F.col("valor"))).alias("reported"),
+            F.bool_or(~own).alias("is_parent"),
+        )
+    )
+    return accounts.groupBy(*FILING_KEY).agg(
+        total_of("reported").alias("reported_total"),
+        total_of(F.when(~F.col("is_parent"), F.col("reported"))).alias("leaf_total"),
+        F.expr("sum(IF(is_parent, lines, 0)) AS parent_lines"),
+    )
+
+
 def continuity_breaks(lines: DataFrame) -> DataFrame:
     """The accounts that open a quarter with another balance than they closed the one before in that year."""
     accounts = standing(coded_lines(lines).withColumn("opening", parse_amount("vl_saldo_inicial")), "opening")
@@ -52,12 +96,14 @@ def rollup_differences(lines: DataFrame) -> DataFrame:
     Every account reports to each prefix of its code, and the reports are summed by the length of the code
     they come from. The shortest is the account's own, and the next are its children's.
     """
-    reports = standing(coded_lines(lines)).selectExpr("*", f"explode(sequence(1, length({ACCOUNT}))) AS size")
-    level = [F.left(ACCOUNT, "size").alias("parent"), F.length(ACCOUNT).alias("level")]
-    levels = reports.groupBy(*FILING_KEY, *level).agg(total_of("valor").alias("total"))
-    parents = levels.groupBy(*FILING_KEY, F.col("parent").alias(ACCOUNT)).agg(
-        F.expr("max(total) FILTER (WHERE level = length(parent)) AS balance"),
-        F.expr("min_by(total, level) FILTER (WHERE level > length(parent)) AS children_total"),
+    levels = (
+        _with_ancestors(standing(coded_lines(lines)), lines)
+        .groupBy(*FILING_KEY, "ancestor", F.length(ACCOUNT).alias("level"))
+        .agg(total_of("valor").alias("total"))
+    )
+    parents = levels.groupBy(*FILING_KEY, F.col("ancestor").alias(ACCOUNT)).agg(
+        F.expr("max(total) FILTER (WHERE level = length(ancestor)) AS balance"),
+        F.expr("min_by(total, level) FILTER (WHERE level > length(ancestor)) AS children_total"),
     )
     compared = parents.withColumn("difference", F.col("balance") - F.col("children_total"))
     return compared.where(F.abs("difference") > TOLERANCE)
@@ -74,3 +120,20 @@ def claims_against_revenue(lines: DataFrame) -> DataFrame:
         F.max(F.when(F.col(ACCOUNT) == REVENUE_ACCOUNT, F.col("valor"))).alias("revenue"),
     )
     return side_by_side.selectExpr("*", "IF(revenue > 0, double(claims) / double(revenue), NULL) AS loss_ratio")
+
+
+def _claims_by_code(lines: DataFrame) -> DataFrame:
+    filled = {ACCOUNT: null_to_empty(ACCOUNT), "valor": F.coalesce("valor", F.lit(0))}
+    return identified(claims_lines(lines)).withColumns(filled)
+
+
+def _with_ancestors(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Repeat each row for every ``ancestor`` that its account code can have, the code itself included.
+
+    Only a prefix as long as some code in ``lines`` can be one. There are few such lengths, so a note that has
+    slipped into the code column does not give a row for each of its characters.
+    """
+    (in_use,) = lines.agg(F.collect_set(F.length(ACCOUNT))).first()
+    length = F.length(ACCOUNT)
+    sized = rows.withColumn("size", F.explode(F.sequence(F.least(length, F.lit(1)), length)))
+    return sized.where(F.col("size").isin(0, *in_use)).withColumn("ancestor", F.left(ACCOUNT, "size"))

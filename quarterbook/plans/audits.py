@@ -1,4 +1,4 @@
-"""Audits of the raw ledger: where the claims totals are misread, misfiled, unmatched or counted twice."""
+"""Audits of the raw ledger: where the claims totals are misread, misfiled or unmatched."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,9 @@ from quarterbook.functions import ColumnOrName
 from quarterbook.functions.claims import is_claim
 from quarterbook.functions.money import parse_amount, parse_grouped_amount, parse_strict_amount, total_of
 from quarterbook.functions.periods import date_index, parse_date, path_tag, period_index, tag_period
-from quarterbook.functions.text import null_to_empty, strip
-from quarterbook.plans.accounts import RESTATEMENT_ORDER
+from quarterbook.functions.text import strip
 from quarterbook.plans.claims import identified
-from quarterbook.schemas import FILING_KEY, PERIOD
+from quarterbook.schemas import PERIOD
 
 AMOUNT_READINGS = {"lenient": parse_amount, "workbook": parse_grouped_amount, "strict": parse_strict_amount}
 
@@ -60,47 +59,5 @@ def unregistered(totals: DataFrame, registry: DataFrame) -> DataFrame:
     return unknown.join(suggestions.where("bare != ''"), "bare", "left").drop("bare")
 
 
-def resubmissions(claims: DataFrame) -> DataFrame:
-    """Per filer and quarter with repeated accounts: the total as reported and with each account once."""
-    accounts = _by_account(claims).groupBy(*FILING_KEY, "code").agg(
-        F.count("*").alias("lines"),
-        F.sum("valor").alias("reported"),
-        F.max(F.struct(*RESTATEMENT_ORDER))["valor"].alias("latest"),
-    )
-    filings = accounts.groupBy(*FILING_KEY).agg(
-        F.expr("sum(IF(code = '', 0, lines - 1)) AS surplus_lines"),
-        total_of("reported").alias("reported_total"),
-        total_of(F.expr("IF(code = '', reported, latest)")).alias("standing_total"),
-    )
-    return filings.where("surplus_lines > 0")
-
-
-def leaf_totals(claims: DataFrame) -> DataFrame:
-    """Per filer and quarter: the total as reported and without accounts that have sub-accounts.
-
-    Each line reports to its own code and to every prefix of it. A code that hears from a longer one is a
-    parent. That takes no self-join, and spreads a filer with very many accounts over its codes.
-    """
-    lengths = F.expr("explode(sequence(least(length(code), 1), length(code)))")
-    reports = _by_account(claims).withColumn("size", lengths).selectExpr(
-        *FILING_KEY, "left(code, size) AS account", "size = length(code) AS own", "valor"
-    )
-    accounts = reports.groupBy(*FILING_KEY, "account").agg(
-        F.expr("count_if(own) AS lines"),
-        F.expr("sum(valor) FILTER (WHERE own) AS reported"),
-        F.expr("bool_or(NOT own) AS is_parent"),
-    )
-    return accounts.groupBy(*FILING_KEY).agg(
-        total_of("reported").alias("reported_total"),
-        total_of(F.when(~F.col("is_parent"), F.col("reported"))).alias("leaf_total"),
-        F.expr("sum(IF(is_parent, lines, 0)) AS parent_lines"),
-    )
-
-
-def _by_account(claims: DataFrame) -> DataFrame:
-    filled = {"code": null_to_empty("cd_conta_contabil"), "valor": F.coalesce("valor", F.lit(0))}
-    return identified(claims).withColumns(filled)
-
-
 def _without_padding(filer_id: ColumnOrName) -> Column:
     return F.ltrim(strip(filer_id), F.lit("0"))

@@ -8,59 +8,59 @@ from quarterbook.sources.tables import read_table
 
 def amount_parser_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, how the delimited, workbook and warehouse readings of amounts fail and disagree."""
-    return audits.amount_readings(read_table(spark, data_dir, "ledger_lines"))
+    return audits.amount_readings(_lines(spark, data_dir))
 
 
 def period_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, the quarter in its path against the dates on its lines, to find misfiled ones."""
-    return audits.date_mismatches(read_table(spark, data_dir, "ledger_lines"))
+    return audits.date_mismatches(_lines(spark, data_dir))
 
 
 def unregistered_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filer ids that the registry lacks, the money at stake, and a likely id where only padding differs."""
-    totals = claims.claims_totals(_claims(spark, data_dir))
+    totals = claims.claims_totals(claims.claims_lines(_lines(spark, data_dir)))
     return audits.unregistered(totals, read_table(spark, data_dir, "registry_rows"))
 
 
 def resubmission_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repeated lines and re-sent files inflate each filer's quarterly claims."""
-    return audits.resubmissions(_claims(spark, data_dir))
+    return accounts.resubmissions(_lines(spark, data_dir))
 
 
 def leaf_account_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims totals that do not count both a parent account and its children, beside the plain totals."""
-    return audits.leaf_totals(_claims(spark, data_dir))
+    return accounts.leaf_totals(_lines(spark, data_dir))
 
 
 def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that do not open where they closed, which betrays a misread amount or an unfiled restatement."""
-    return accounts.continuity_breaks(read_table(spark, data_dir, "ledger_lines"))
+    return accounts.continuity_breaks(_lines(spark, data_dir))
 
 
 def account_rollup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parent accounts that are not the sum of their sub-accounts, which betrays lost or misread lines."""
-    return accounts.rollup_differences(read_table(spark, data_dir, "ledger_lines"))
+    return accounts.rollup_differences(_lines(spark, data_dir))
 
 
 def loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each filer's claims as a share of its revenue, which makes operators of any size comparable."""
-    return accounts.claims_against_revenue(read_table(spark, data_dir, "ledger_lines"))
+    return accounts.claims_against_revenue(_lines(spark, data_dir))
 
 
 def approx_claims_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median and upper quantiles of claims amounts per quarter."""
-    return profiling.amount_quantiles(_claims(spark, data_dir))
+    return profiling.amount_quantiles(claims.claims_lines(_lines(spark, data_dir)))
 
 
 def approx_ledger_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct filers, accounts and wordings per quarter, year and overall."""
-    return profiling.cardinalities(claims.typed_lines(read_table(spark, data_dir, "ledger_lines")))
+    return profiling.cardinalities(claims.typed_lines(_lines(spark, data_dir)))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filers and wordings that dominate the ledger, to spot skew and check the claims keywords."""
-    return profiling.frequent_values(read_table(spark, data_dir, "ledger_lines"))
+    return profiling.frequent_values(_lines(spark, data_dir))
 
 
-def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return claims.claims_lines(read_table(spark, data_dir, "ledger_lines"))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ledger_lines")
