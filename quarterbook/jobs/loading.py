@@ -73,7 +73,9 @@ def load(warehouse: Warehouse, staged: Mapping[str, DataFrame], strict: bool = F
             _refuse_violations(screened)
         merges = [partial(_write_merged, warehouse, table, rows, path) for table, rows in screened.items()]
         quarantines = [partial(_write_rejects, table, rows, path) for table, rows in screened.items()]
-        written = run_together(spark, *merges, *quarantines)
+        taken_over = [table for table in warehouse.unwritten() if table not in screened]
+        copies = [partial(_write, table, warehouse.read(table), path) for table in taken_over]
+        written = run_together(spark, *merges, *quarantines, *copies)
         return LoadResult(path, dict(zip(screened, written)), dict(zip(screened, written[len(screened) :])))
 
 
@@ -146,14 +148,14 @@ def _screen(stored_operators: DataFrame, staged: Mapping[str, DataFrame]) -> dic
     def operators_then_expenses() -> None:
         known = stored_operators.select("cnpj")
         if "operators" in staged:
-            screened["operators"] = materialize(loading.screen_operators(staged["operators"]))
+            screened["operators"] = loading.settle(loading.screen_operators(staged["operators"]))
             known = known.union(loading.accepted(screened["operators"]).select("cnpj")).distinct()
         if "expenses" in staged:
-            screened["expenses"] = materialize(loading.screen_expenses(staged["expenses"], known))
+            screened["expenses"] = loading.settle(loading.screen_expenses(staged["expenses"], known))
 
     def summaries() -> None:
         if "summaries" in staged:
-            screened["summaries"] = materialize(loading.screen_summaries(staged["summaries"]))
+            screened["summaries"] = loading.settle(loading.screen_summaries(staged["summaries"]))
 
     run_together(stored_operators.sparkSession, operators_then_expenses, summaries)
     return {table: screened[table] for table in INPUT_NAMES if table in screened}
@@ -168,15 +170,19 @@ def _refuse_violations(screened: Mapping[str, DataFrame]) -> None:
 
 def _write_merged(warehouse: Warehouse, table: str, screened: DataFrame, path: str) -> DataFrame:
     stored, incoming = warehouse.read(table), loading.accepted(screened)
-    if table != "expenses":
-        return write_table(loading.merge(table, stored, incoming), f"{path}/{table}")
     touched = F.lit(True)
-    if warehouse.holds(table):
+    if table == "expenses" and warehouse.holds(table):
         # Accepted rows lie in 404 quarters at most. The others are neither read nor rewritten.
         touched = in_periods([Period(*row) for row in incoming.select(*PERIOD).distinct().collect()])
-    written = write_by_period(loading.merge(table, stored.where(touched), incoming), f"{path}/{table}", "cnpj")
+    written = _write(table, loading.merge(table, stored.where(touched), incoming), path)
     return written.unionByName(stored.where(~touched).withColumn("outcome", F.lit("kept")))
 
 
+def _write(table: str, rows: DataFrame, path: str) -> DataFrame:
+    if table == "expenses":
+        return write_by_period(rows, f"{path}/{table}", cluster_by="cnpj")
+    return write_table(rows, f"{path}/{table}")
+
+
 def _write_rejects(table: str, screened: DataFrame, path: str) -> DataFrame:
     return write_table(loading.rejected(screened), f"{path}/rejected_{table}")

@@ -1,6 +1,6 @@
 """The rules of the warehouse import.
 
-A ``clean_`` function types the staged text and screens each row on its own. A ``screen_`` function adds the
+A ``clean_`` function types the staged text and checks each row on its own. A ``screen_`` function adds the
 rules that involve other rows. Both keep every input row, as ``row_seq``, the table's columns, the ``raw``
 values and a ``reason`` that is null for an accepted row and otherwise one of:
 
@@ -34,6 +34,7 @@ from quarterbook.schemas import (
     require_columns,
 )
 from quarterbook.storage.warehouse import KEYS
+from quarterbook.storage.workspace import materialize
 
 # What a cleaned row needs to be loaded at all.
 FORMAT_RULES = {
@@ -130,6 +131,11 @@ def reject_orphans(screened: DataFrame, operators: DataFrame) -> DataFrame:
     return _reject(lookup(screened, _known(operators), ["cnpj"]), F.isnull("known"), "orphan").drop("known")
 
 
+def settle(screened: DataFrame) -> DataFrame:
+    """Compute screened rows once, for reading both the accepted and the rejected. Only the latter keep ``raw``."""
+    return materialize(screened.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)")))
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The accepted rows: ``row_seq`` and the table's columns."""
     return screened.where("reason IS NULL").drop("raw", "reason")
@@ -186,10 +192,10 @@ def repeated_expense_keys(staged: DataFrame) -> DataFrame:
     return grouped.where("row_count > 1")
 
 
-def restatements(stored: DataFrame, staged: DataFrame) -> DataFrame:
+def restatements(stored: DataFrame, staged: DataFrame, operators: DataFrame) -> DataFrame:
     """The stored expenses that loading ``staged`` would give another name or amount.
 
-    A row for a stored key is never an orphan, so the operators are not needed.
+    Rejects are not needed here, so the rows that are alone with their key come straight from an aggregation.
     """
     old = stored.selectExpr(*EXPENSE_KEY, "razao_social AS old_name", "valor_despesas AS old_amount")
     new = (
@@ -203,7 +209,7 @@ def restatements(stored: DataFrame, staged: DataFrame) -> DataFrame:
         .where("copies = 1")
     )
     changed = old.join(new, list(EXPENSE_KEY)).where("old_name != new_name OR old_amount != new_amount")
-    return changed.select(
+    return changed.join(operators, "cnpj", "left_semi").select(
         *EXPENSE_KEY,
         "old_name",
         "new_name",

@@ -72,7 +72,8 @@ def operator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored expenses that a load would give another amount or name, and by how much."""
-    return loading.restatements(*read_tables(spark, data_dir, "stored_expenses", "staged_expenses"))
+    inputs = read_tables(spark, data_dir, "stored_expenses", "staged_expenses", "stored_operators")
+    return loading.restatements(*inputs)
 
 
 def duplicate_expense_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Most statement files are tiny, so many more than the default thirty-two should share a task.
+    "spark.sql.files.openCostInBytes": "512k",
     # The jobs share much generated code, which is then compiled once instead of once per job and class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

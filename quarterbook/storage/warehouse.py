@@ -36,6 +36,10 @@ class Warehouse:
         """Whether a completed load has written the table."""
         return self.folder.latest(table) is not None
 
+    def unwritten(self) -> list[str]:
+        """The tables that so far exist only in ``initial``."""
+        return [table for table in self._initial if not self.holds(table)]
+
     def read(self, table: str) -> DataFrame:
         """The current rows of ``operators``, ``expenses`` or ``summaries``."""
         schema = SCHEMAS[table]

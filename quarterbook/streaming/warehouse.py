@@ -17,7 +17,7 @@ def expense_upserts(staged: DataFrame, stored: DataFrame, operators: DataFrame,
     """The expense table, in which the highest ``row_seq`` of a key stands; rejects go to ``quarantine``."""
 
     def screen(batch: DataFrame) -> DataFrame:
-        return materialize(loading.reject_orphans(loading.clean_expenses(batch), operators))
+        return loading.settle(loading.reject_orphans(loading.clean_expenses(batch), operators))
 
     fold = partial(greatest_per_key, keys=EXPENSE_KEY, order=["source_row_seq"])
     initial = _untouched(stored.select(*EXPENSE_KEY, "razao_social", "valor_despesas"))
@@ -33,7 +33,7 @@ def operator_upserts(registry: DataFrame, stored: DataFrame, root: str) -> Folde
     """
 
     def screen(batch: DataFrame) -> DataFrame:
-        return materialize(loading.clean_operators(batch))
+        return loading.settle(loading.clean_operators(batch))
 
     sequence = F.col("source_row_seq")
     order = [DATE, F.when(F.col(DATE).isNotNull(), sequence), sequence.isNull(), F.bitwise_not(sequence)]

@@ -10,6 +10,7 @@ from quarterbook.schemas import TABLES
 
 # Made-up faults, to be put into any text column that may be null.
 ODD_TEXT = (None, "", " ", "\t", "\N{NO-BREAK SPACE}", "0", "1\n", "\N{ARABIC-INDIC DIGIT THREE}", '"', "5.", "-,5")
+ODD_TEXT += ("0001-01-01", "31/12/9999", "10/10/1582")
 
 # Per table: the columns that are never null, and those that make up its hot key.
 ROUGHENED = {

@@ -76,6 +76,7 @@ def test_a_load_rewrites_only_its_periods_and_keeps_raw_rejects(spark, warehouse
     result = load(warehouse, {"expenses": second})
     assert amounts(warehouse) == [(2024, 4, 1), (2025, 1, 3), (2025, 2, 4)]
     assert [path.name for path in Path(result.path.removeprefix("file:")).glob("expenses/ano=*")] == ["ano=2025"]
+    assert Warehouse(spark, first.path.rpartition("/")[0]).read("operators").count() == 1
     assert warehouse.superseded() == [f"{first.path}/expenses/ano=2025/trimestre=1"]
     assert_same_rows(result.merged["expenses"].select("outcome"), [("kept",), ("updated",), ("inserted",)])
     rejects = result.rejects["expenses"].select("razao_social", "valor_despesas", "reason")
