@@ -71,4 +71,4 @@ def ingest_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ledger_files").select("file_path", "file_bytes")
+    return read_table(spark, data_dir, "ledger_files").drop("landed_at")

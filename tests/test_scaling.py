@@ -48,6 +48,15 @@ def test_files_of_older_quarters_are_never_opened(spark, tmp_path):
     assert statements.scan_statements(recent).select("ano", "valor").collect() == [(2025, 2)]
 
 
+def test_a_table_partitioned_by_format_gives_each_reader_only_its_own_files(spark, sample_dir, tmp_path):
+    files = statements.with_format(read_table(spark, sample_dir, "ledger_files"))
+    files.write.partitionBy("file_format").parquet(str(tmp_path / "ledger_files.parquet"))
+    found = QUERIES["files_with_claims"](spark, str(tmp_path))
+    for_text, for_sheets = scan_details(found, "PartitionFilters")
+    assert "= delimited" in for_text and "= workbook" in for_sheets
+    assert_same_rows(found, QUERIES["files_with_claims"](spark, sample_dir))
+
+
 def test_a_list_of_paths_is_broadcast_only_after_measuring_it(spark, sample_dir, monkeypatch):
     files = read_table(spark, sample_dir, "ledger_files")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
