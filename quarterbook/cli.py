@@ -21,6 +21,7 @@ from quarterbook.sources.file_tree import read_file_tree, read_statement_tree
 from quarterbook.sources.registry import read_registry
 from quarterbook.sources.staging import read_csv_by_heading
 from quarterbook.sources.tables import read_tables
+from quarterbook.storage.versions import VersionedFolder
 from quarterbook.storage.warehouse import Warehouse
 
 SHOWN_ROWS = 20
@@ -90,6 +91,14 @@ def load(
     return loading.load_csv(target, registry, expenses, summaries, strict, sum_repeated).report()
 
 
+def load_run(spark: SparkSession, warehouse: str, delivery: str) -> DataFrame:
+    """Upsert the latest whole run in the DELIVERY folder into the WAREHOUSE."""
+    latest = VersionedFolder(spark, delivery).latest("registry")
+    if latest is None:
+        raise ValueError(f"no whole run has been published to {delivery}")
+    return loading.load_run(Warehouse(spark, warehouse), latest.path).report()
+
+
 def operators(
     spark: SparkSession,
     warehouse: str,
@@ -139,7 +148,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None,
     return publish_table(rows, output).rows if output else rows
 
 
-JOBS = (run, run_files, extract, ingest, consolidate, validate, enrich, aggregate, load)
+JOBS = (run, run_files, extract, ingest, consolidate, validate, enrich, aggregate, load, load_run)
 REQUESTS = (operators, operator, history, statistics, query, superseded)
 
 

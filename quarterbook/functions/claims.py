@@ -24,7 +24,7 @@ ROLES = ("id", "description", "amount")
 def is_claim(description: ColumnOrName = "descricao") -> Column:
     """Whether a wording denotes a claims expense. Case does not matter, accents do, and null fails.
 
-    Matching without regard to case is several times faster than lower-casing accented text first.
+    Matching without regard to case is faster than lower-casing accented text first.
     """
     description = as_column(description)
     return description.rlike(f"(?i){EXPENSE_WORD}") & description.rlike(f"(?i){'|'.join(CLAIM_WORDS)}")

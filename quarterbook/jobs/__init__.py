@@ -1,5 +1,6 @@
 """Batch jobs: they run plans on DataFrames and publish the outputs as one new version of a folder."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.storage.versions import VersionedFolder, write_report
 from quarterbook.storage.workspace import run_together, staging
 
+log = logging.getLogger(__name__)
+
 # Writes one output to the path it is given and returns the number of rows.
 Writer = Callable[[str], int]
 
@@ -35,4 +38,7 @@ def write_outputs(path: str, rows: DataFrame, writers: Mapping[str, Writer]) ->
     counts = run_together(spark, *(partial(write, f"{path}/{name}") for name, write in writers.items()))
     report = dict(zip(writers, counts))
     write_report(spark, path, report)
+    for name, count in report.items():
+        if count and name.startswith("skipped"):
+            log.warning("%d inputs could not be read; see %s/%s", count, path, name)
     return JobResult(path, rows, report)

@@ -1,4 +1,4 @@
-"""Loading the warehouse. It lives in ``output_dir`` and starts from the ``stored_`` tables."""
+"""Loading the warehouse. It lives in ``output_dir`` and starts from the ``stored_`` tables, or else empty."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from quarterbook.jobs import loading as jobs
 from quarterbook.jobs.quarterly import run_from_portals
 from quarterbook.operators.latest import DEFAULT_QUARTERS
 from quarterbook.plans import integrity, loading
-from quarterbook.sources.tables import read_table, read_tables
+from quarterbook.sources.tables import existing_stored_tables, read_table, read_tables
 from quarterbook.storage.warehouse import Warehouse
 from quarterbook.storage.workspace import output_folder
 
@@ -62,7 +62,7 @@ def refresh_warehouse_from_portals(
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each key, each check and the link from expenses to operators."""
-    return integrity.violations(_stored(spark, data_dir, *jobs.INPUT_NAMES))
+    return integrity.violations({table: read_table(spark, data_dir, f"stored_{table}") for table in jobs.INPUT_NAMES})
 
 
 def operator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +82,7 @@ def duplicate_expense_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Warehouse:
-    return Warehouse(spark, output_folder(spark, output_dir), _stored(spark, data_dir, *tables))
-
-
-def _stored(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    return {table: read_table(spark, data_dir, f"stored_{table}") for table in tables}
+    return Warehouse(spark, output_folder(spark, output_dir), existing_stored_tables(spark, data_dir, *tables))
 
 
 def _staged(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:

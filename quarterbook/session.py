@@ -18,7 +18,7 @@ SETTINGS = {
     # The jobs share much generated code, which is then compiled once instead of once per job and class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # The JVM changes the case of accented text several times faster than ICU does.
+    # ICU's case tables take seconds to load, and the JVM's own are faster as well.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

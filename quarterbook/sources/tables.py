@@ -19,9 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     if name.startswith(_WAREHOUSE_PREFIX):
         warehouse, table = Warehouse(spark, data_dir), name.removeprefix(_WAREHOUSE_PREFIX)
-        if warehouse.folder.latest():
-            if warehouse.holds(table) or not Folder(spark, data_dir).glob(f"{name}.parquet"):
-                return warehouse.read(table)
+        if warehouse.folder.latest() and (warehouse.holds(table) or not _has_file(spark, data_dir, name)):
+            return warehouse.read(table)
     return spark.read.schema(TABLES[name]).parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
 
 
@@ -30,6 +29,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def existing_stored_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
+    """Those of the warehouse's ``tables`` that ``data_dir`` has, as ``stored_`` files or from earlier loads."""
+    return {
+        table: read_table(spark, data_dir, _WAREHOUSE_PREFIX + table)
+        for table in tables
+        if _has_file(spark, data_dir, _WAREHOUSE_PREFIX + table) or Warehouse(spark, data_dir).holds(table)
+    }
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -37,3 +45,7 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file but takes a pattern that matches it.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+
+
+def _has_file(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return bool(Folder(spark, data_dir).glob(f"{name}.parquet"))

@@ -135,7 +135,7 @@ def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTr
 
 
 def _namespace(element: ElementTree.Element) -> str:
-    """The prefix of an element's tag. Searching by it is several times faster than by a wildcard."""
+    """The prefix of an element's tag. Searching by it is much faster than by a wildcard."""
     return element.tag[: element.tag.find("}") + 1]
 
 

@@ -19,7 +19,7 @@ class Folder:
         location = self._as_path(str(path))
         self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(location)
-        self.path: str = self._location.toString()
+        self.path: str = self._location.toString().rstrip("/")
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match ``pattern``."""

@@ -42,12 +42,16 @@ def test_each_stage_reads_what_the_one_before_wrote(spark, tmp_path, capsys):
     assert len(json.loads(call("history", warehouse, "00000001000136"))) == 3
     assert json.loads(call("statistics", warehouse))["total_despesas"] == 5200
     assert "BETA ODONTO" in call("query", "top_growth", warehouse, "--output", tmp_path / "growth")
+    assert "SP" not in call("query", "state_distribution", warehouse)
+    call("load-run", warehouse, tmp_path / "run-files")
+    assert "SP" in call("query", "state_distribution", warehouse)
 
 
 def test_mistakes_are_explained(spark, tmp_path, capsys):
     (tmp_path / "registry.csv").write_text("cnpj;uf\n1;SP\n")
     mistakes = {
         ("consolidate", str(tmp_path), str(tmp_path / "registry.csv"), str(tmp_path / "out")): "needs the columns",
+        ("load-run", str(tmp_path), str(tmp_path)): "no whole run",
         ("operator", str(tmp_path), "123"): "no operator has",
         ("query", "nothing", str(tmp_path)): "there is no query",
         ("query", "top_growth", str(tmp_path), "--quarters", "2"): "takes no number",

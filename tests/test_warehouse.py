@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from quarterbook.jobs.loading import LoadRefusedError, load, refresh
+from quarterbook.jobs.loading import INPUT_NAMES, LoadRefusedError, load, refresh
 from quarterbook.plans import integrity, loading
+from quarterbook.queries.loading import warehouse_load
 from quarterbook.storage.versions import VersionedFolder
 from quarterbook.storage.warehouse import SCHEMAS, Warehouse
 from quarterbook.storage.workspace import shared_folder
@@ -41,6 +42,16 @@ def test_missing_tables_are_empty_and_typed(spark, tmp_path):
         assert (rows.schema, rows.count()) == (schema, 0)
 
 
+def test_a_first_load_creates_the_tables_and_a_second_changes_no_values(spark, sample_dir, tmp_path):
+    for name in INPUT_NAMES.values():
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    root, contents = str(tmp_path / "warehouse"), []
+    for absent in ({"updated", "kept"}, {"inserted"}):
+        assert not absent & {row.outcome for row in warehouse_load(spark, str(tmp_path), root).collect()}
+        contents.append([sorted(Warehouse(spark, root).read(name).collect()) for name in SCHEMAS])
+    assert all(contents[0]) and contents[0] == contents[1]
+
+
 def test_an_operator_is_replaced_only_by_a_dated_row_that_is_not_older(spark):
     day = date(2020, 1, 1)
     cases = [(None, "2020-01-01"), (day, "01/01/2020"), (day, "2021-01-01")]
