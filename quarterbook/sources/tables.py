@@ -48,4 +48,4 @@ def stream_table(
 
 
 def _has_file(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return bool(Folder(spark, data_dir).glob(f"{name}.parquet"))
+    return Folder(spark, data_dir).has(f"{name}.parquet")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +22,14 @@ class Folder:
         self._location = self._system.makeQualified(location)
         self.path: str = self._location.toString().rstrip("/")
 
-    def glob(self, pattern: str) -> list[str]:
-        """The sorted paths, relative to this folder, that match ``pattern``."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The paths, relative to this folder, that match ``pattern``, from the last name to the first."""
         found = self._system.globStatus(self._as_path(f"{escape_glob(self.path)}/{pattern}")) or []
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
+        return (status.getPath().toString()[len(self.path) + 1 :] for status in reversed(found))
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder at that relative path."""
+        return self._system.exists(self._as_path(f"{self.path}/{name}"))
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file; it must not exist yet."""

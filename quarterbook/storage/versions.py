@@ -41,14 +41,19 @@ class VersionedFolder:
         self.spark = spark
         self._root = Folder(spark, root)
 
+    def newest_first(self, holding: str = _MARKER) -> Iterator[Version]:
+        """The complete versions that have an output called ``holding``. Each is looked into only when reached."""
+        for name in self._root.glob("v[0-9]*-*"):
+            if all(self._root.has(f"{name}/{entry}") for entry in {_MARKER, holding}):
+                yield Version(int(name[1:].partition("-")[0]), f"{self._root.path}/{name}")
+
     def versions(self, holding: str = _MARKER) -> list[Version]:
-        """The complete versions that have an output called ``holding``, oldest first."""
-        names = set.intersection(*(self._names_holding(entry) for entry in {_MARKER, holding}))
-        return sorted(Version(int(name[1:].partition("-")[0]), f"{self._root.path}/{name}") for name in names)
+        """All of ``newest_first``, but oldest first."""
+        return sorted(self.newest_first(holding))
 
     def latest(self, holding: str = _MARKER) -> Version | None:
-        """The newest of ``versions``, if any."""
-        return max(self.versions(holding), default=None)
+        """The first of ``newest_first``, if any."""
+        return next(self.newest_first(holding), None)
 
     @contextmanager
     def publish(self) -> Iterator[str]:
@@ -65,9 +70,6 @@ class VersionedFolder:
         folder.write_text(_MARKER, "")
         log.info("published %s", folder.path)
 
-    def _names_holding(self, entry: str) -> set[str]:
-        return {found.partition("/")[0] for found in self._root.glob(f"v[0-9]*-*/{entry}")}
-
 
 def write_report(spark: SparkSession, version_path: str, figures: Mapping[str, Any]) -> None:
     """Log a run's figures and keep them as ``report.json`` beside its outputs."""

@@ -11,6 +11,7 @@ complete and is skipped, and one that was cut short has left no visible trace.
 
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
+from itertools import takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -62,10 +63,10 @@ class AppendedTables:
         stream_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         stamp, stamp_before = (f"_batch-{stream_id}-{number}" for number in (batch_id, batch_id - 1))
         latest = self._folder.latest()
-        found = Folder(self._spark, latest.path).glob("_batch-*") if latest else None
-        if found == [stamp]:
+        if latest and Folder(self._spark, latest.path).has(stamp):
             return
-        if found != ([stamp_before] if batch_id else None):
+        is_next = Folder(self._spark, latest.path).has(stamp_before) if latest else batch_id == 0
+        if not is_next:
             raise RuntimeError(f"the versions in {self._root} are not those of this stream's checkpoint")
 
         with staging(self._spark), self._folder.publish() as path:
@@ -126,7 +127,9 @@ class FoldedTable(AppendedTables):
     def _live_versions(self) -> tuple[Version | None, list[Version]]:
         """The last snapshot and the changes since."""
         snapshot = self._folder.latest("snapshot")
-        return snapshot, [version for version in self._folder.versions("changes") if snapshot and version > snapshot]
+        if snapshot is None:
+            return None, []
+        return snapshot, list(takewhile(lambda version: version > snapshot, self._folder.newest_first("changes")))
 
     def _pieces(self, snapshot: Version | None, unfolded: list[Version]) -> list[DataFrame]:
         if snapshot is None:

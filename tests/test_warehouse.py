@@ -120,6 +120,15 @@ def test_readers_ignore_the_folder_of_a_killed_run(spark, tmp_path):
     assert folder.versions() == [(1, path)]
 
 
+def test_the_latest_of_many_versions_is_found(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for _ in range(25):
+        with folder.publish() as path:
+            pass
+    assert folder.latest() == (25, path)
+    assert [version.number for version in folder.versions()] == list(range(1, 26))
+
+
 def test_of_two_overlapping_runs_only_one_publishes(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="another run"), folder.publish(), folder.publish() as faster:
