@@ -60,7 +60,10 @@ def nearest_names(staged: DataFrame, operators: DataFrame, max_distance: int = M
 
     names = operators.select(F.lower("razao_social").alias("target"), F.struct("cnpj", "razao_social").alias("bearer"))
     first_bearers = names.groupBy("target").agg(F.min("bearer").alias("bearer"))
-    near = near_texts(orphans.select("probe"), names.select("target"), max_distance)
+    # Nothing is nearer than the same name, so only names that no operator bears are searched for.
+    as_filed = orphans.selectExpr("probe", "probe AS target", "0 AS distance").distinct()
+    unborne = as_filed.join(first_bearers, "target", "left_anti").select("probe")
+    near = near_texts(unborne, names.select("target"), max_distance).unionByName(as_filed)
     nearest = (
         lookup(near, first_bearers, ["target"], "inner")
         .groupBy("probe")

@@ -26,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ["TEST_DATA_DIR"]).resolve()
 
 
 @pytest.fixture(scope="session")
