@@ -6,7 +6,7 @@ never loses a result that later steps depend on.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -59,11 +59,12 @@ def staging(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
     This is for plans that fork or loop. Unlike a checkpoint, the table lets later steps prune columns and
     gives the optimizer a true size. It lasts until the enclosing ``staging`` block or the application ends.
+    ``options`` go to the writer; without them, binary columns are taken to hold whole files.
     """
     spark = rows.sparkSession
     folder = _staging.get()
@@ -71,7 +72,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
         folder = OwnFolder(spark, shared_folder(spark), "staging")
         folder.remove_at_exit()
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    options = _FOR_WHOLE_FILES if any(kind == "binary" for _, kind in rows.dtypes) else {}
+    if options is None:
+        options = _FOR_WHOLE_FILES if any(kind == "binary" for _, kind in rows.dtypes) else {}
     rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
