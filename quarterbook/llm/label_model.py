@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 NO, ABSTAIN, YES = -1, 0, 1
 
-# Before any data a labeler is believed to be right this often. The belief weighs as much as a share of the items
-# and a few more, so that each class keeps its meaning in a corpus of any size that holds only the other one.
-PRIOR_ACCURACY = 0.9
+# How often a labeler votes no, abstains and votes yes: first on false items, then on true ones.
+Belief = tuple[tuple[float, float, float], tuple[float, float, float]]
+
+# The belief that a fit starts from weighs as much as a share of the items and a few more, so that each class keeps
+# its meaning in a corpus of any size that holds only the other one.
 PRIOR_SHARE = 0.005
 PRIOR_ITEMS = 4.0
 
@@ -45,34 +47,34 @@ class LabelModel(NamedTuple):
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that each item is true, given a row of votes per item."""
         labelers = np.arange(votes.shape[1])
-        return sigmoid(self._prior_log_odds() + self.evidence()[labelers, votes + 1].sum(axis=1))
+        return sigmoid(self.prior_log_odds() + self.evidence()[labelers, votes + 1].sum(axis=1))
 
     def posterior_column(self, votes: Column) -> Column:
         """``posterior`` for an array column of votes."""
         terms = (F.lit(weights)[votes[index] + 1] for index, weights in enumerate(self.evidence().tolist()))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self._prior_log_odds()))))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.prior_log_odds()))))
 
-    def _prior_log_odds(self) -> float:
+    def prior_log_odds(self) -> float:
+        """The log odds of an item on which all labelers abstain."""
         return float(np.log(self.prior / (1 - self.prior)))
 
 
-def fit_label_model(patterns: Sequence[tuple[Sequence[int], int]], labelers: int) -> LabelModel:
-    """Fit to pairs of votes and the number of items that got them. Without any, the prior belief is returned."""
+def fit_label_model(patterns: Sequence[tuple[Sequence[int], int]], beliefs: Sequence[Belief]) -> LabelModel:
+    """Fit to pairs of votes and the number of items that got them. Without any, each labeler's belief stands."""
     patterns = sorted(patterns)
-    votes = np.array([pattern for pattern, _ in patterns], np.int64).reshape(-1, labelers)
+    votes = np.array([pattern for pattern, _ in patterns], np.int64).reshape(-1, len(beliefs))
     counts = np.array([count for _, count in patterns], np.float64)
     cast = np.eye(3)[votes + 1]
 
-    if_true = np.array([1 - PRIOR_ACCURACY, 1, PRIOR_ACCURACY]) / 2
-    believed = np.tile(np.stack([if_true[::-1], if_true])[:, None], (1, labelers, 1))
-    belief = PRIOR_ITEMS + PRIOR_SHARE * counts.sum()
+    believed = np.stack(beliefs, axis=1)
+    weight = PRIOR_ITEMS + PRIOR_SHARE * counts.sum()
 
     model = LabelModel(0.5, believed)
     for _ in range(_MAX_STEPS):
         true = model.posterior(votes)
         items = counts * np.stack([1 - true, true])
-        totals = items.sum(axis=1) + belief
-        rates = (np.einsum("tp,plv->tlv", items, cast) + belief * believed) / totals[:, None, None]
+        totals = items.sum(axis=1) + weight
+        rates = (np.einsum("tp,plv->tlv", items, cast) + weight * believed) / totals[:, None, None]
         before, model = model, LabelModel(float(totals[1] / totals.sum()), rates)
         if np.abs(rates - before.rates).max() < _TOLERANCE:
             break

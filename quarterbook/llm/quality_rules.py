@@ -24,6 +24,9 @@ MAX_REPEAT_PERCENT = 50
 
 MIN_PROBABILITY = 0.5
 
+# Where the estimation starts: a bad document is bad in some ways only, and a good one is seldom voted against.
+BELIEF = ((0.3, 0.2, 0.5), (0.01, 0.14, 0.85))
+
 # Characters of markup, menus and spam.
 SYMBOLS = b"#*$%&|<>"
 
@@ -94,9 +97,12 @@ def with_signals(docs: DataFrame) -> DataFrame:
 
 
 def fit_rules(signals: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
-    """Estimate the rules' accuracies from their votes on all rows of ``with_signals``; repeated rows all count."""
-    patterns = signals.groupBy(_votes(rules)).count().collect()
-    return fit_label_model([tuple(row) for row in patterns], len(rules))
+    """Estimate the rules' accuracies from all rows of ``with_signals`` that they decide on, those above the floor.
+
+    Repeated rows all count.
+    """
+    patterns = signals.where(~_below_floor()).groupBy(_votes(rules)).count().collect()
+    return fit_label_model([tuple(row) for row in patterns], [BELIEF] * len(rules))
 
 
 def with_verdicts(
@@ -107,9 +113,7 @@ def with_verdicts(
     A document is kept if it is not below the floor and its probability is ``min_probability`` or more. A text
     without words is below the floor, and all rules abstain on it. Equal texts get equal verdicts.
     """
-    words = F.col("n_words")
-    below_floor = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    voted = signals.withColumns({"votes": _votes(rules), "base_failed": below_floor})
+    voted = signals.withColumns({"votes": _votes(rules), "base_failed": _below_floor()})
     weighed = voted.withColumn("probability", model.posterior_column(F.col("votes")))
     return weighed.withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= min_probability))
 
@@ -120,6 +124,10 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: f
     return with_verdicts(signals, fit_rules(signals, rules), rules, min_probability).where("kept").select("row.*")
 
 
+def _below_floor() -> Column:
+    return F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+
+
 def _votes(rules: Sequence[Rule]) -> Column:
     return F.array(*(rule.vote() for rule in rules))
 

@@ -6,11 +6,23 @@ text, a list of ids or a list of spans, the query gives its digest.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash
-from quarterbook.llm.corpus import store
+from quarterbook.llm import (
+    byte_bpe,
+    class_model,
+    exact_dedup,
+    licenses,
+    mixing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    suffix_dedup,
+)
+from quarterbook.llm.corpus import store, whole_text
+from quarterbook.llm.span_kinds import CERTAIN
 from quarterbook.storage.folders import escape_glob
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -19,6 +31,9 @@ MIX_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MIX_MAX_PASSES = 2
 
+# A document is predicted to be good from this score on.
+MIN_QUALITY_SCORE = 0.3
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``name.parquet``, a file or a folder, from ``data_dir``."""
@@ -47,21 +62,76 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).withColumns(figures).drop("decoded")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the number and a digest of those that are certain."""
+    docs = read_corpus_table(spark, data_dir)
+    found = personal_data.find_spans(docs, personal_data.train(docs))
+    return found.withColumn("base", F.expr("filter(spans, span -> span.certain)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in CERTAIN),
+        F.sha2(_span_list("base"), 256).alias("base_sha256"),
+        _span_list("spans").alias("spans"),
+    )
+
+
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether the weighed votes of the rules keep it."""
-    signals = store(quality_rules.with_signals(read_corpus_table(spark, data_dir)).select("doc_id", *quality_rules.SIGNALS))
+    measured = quality_rules.with_signals(read_corpus_table(spark, data_dir))
+    signals = store(measured.select("doc_id", *quality_rules.SIGNALS))
     return quality_rules.with_verdicts(signals, quality_rules.fit_rules(signals)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "probability"),
     )
 
 
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a class bigram model that six sevenths of them have trained."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text", _in_fold(7, 2).alias("held_out"))
+    model = class_model.train(docs.where("NOT held_out"))
+    scored = class_model.score(docs, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     return round_trip(docs, tokenizer_dir).drop("ids")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 or more earlier bytes, with a digest of what is left without that."""
+    return suffix_dedup.remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        F.expr("aggregate(removed, 0L, (total, run) -> total + run.end - run.start) AS n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels, by exact phrases and by templates, with the best template's containment."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(places)) AS n_base",
+        "bigint(array_min(places.word)) AS first_word",
+        "bigint(array_max(places.word)) AS last_word",
+        "array_join(sort_array(array_distinct(places.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, learnt from the labels of four fifths of the ids."""
+    docs, held_out = read_corpus_table(spark, data_dir), _in_fold(5, 0)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, labels))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.find_near_copies(read_corpus_table(spark, data_dir)).selectExpr(
@@ -79,3 +149,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read_corpus_table(spark, data_dir)).selectExpr(
         "doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256"
     )
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether the CRC-32 of the id as text leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _span_list(spans: str) -> Column:
+    return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
