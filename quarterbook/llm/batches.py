@@ -62,10 +62,14 @@ def flags(values: pa.Array) -> np.ndarray:
 
 def byte_ranges(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of values that hold at most ``limit`` bytes; a longer value stands alone."""
-    _, bounds = raw_bytes(values)
+    return ranges_within(raw_bytes(values)[1], limit)
+
+
+def ranges_within(bounds: np.ndarray, limit: int) -> Iterator[slice]:
+    """``byte_ranges`` for values of any kind that lie between the given bounds."""
     start = 0
-    while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+    while start < len(bounds) - 1:
+        stop = max(start + 1, int(np.searchsorted(bounds, int(bounds[start]) + limit, "right")) - 1)
         yield slice(start, stop)
         start = stop
 

@@ -6,16 +6,18 @@ shuffled, each distinct one is encoded once, the ids are joined back, and each b
 A word leaves a block once however often it stands in it, so the commonest word is no hot key, and the positions
 travel only once, compressed.
 
-Decoding explodes the ids and joins them to the table of each token's bytes. It shuffles nothing.
+Decoding joins the ids to the broadcast table of each token's bytes. It shuffles nothing.
 """
 
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
-from quarterbook.llm.batches import byte_ranges, flags, raw_bytes
+from quarterbook.llm.batches import byte_ranges, flags, ranges_within, raw_bytes
 from quarterbook.llm.corpus import scratch, store, unpacked, whole_text
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other marks and white space.
@@ -33,8 +35,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A task holds one block at a time. Larger blocks repeat fewer words in the shuffle.
 BLOCK_BYTES = 16 * 1024 * 1024
 
-_MATCH_BYTES = 256 * 1024
+_WORD_LISTS = pa.list_(pa.string())
+_MATCH_BYTES = 16 * 1024
 _ROW_BYTES = 64
+_JOINED_IDS = 256 * 1024
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 class _Block(NamedTuple):
@@ -80,8 +85,7 @@ def encode(
 ) -> DataFrame:
     """Replace the ``text`` of every row by its ``ids``. There are no special tokens.
 
-    Null and empty texts give no ids, and repeated rows stay repeated. ``ranks`` must have every single byte. No
-    match of ``pattern`` may run from a visible character into a space, which holds for the usual patterns.
+    Null and empty texts give no ids, and repeated rows stay repeated. ``ranks`` must have every single byte.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
@@ -113,7 +117,7 @@ def encode(
     with scratch(docs.sparkSession) as keep:
         words = store(rows.mapInArrow(explode_words, "block long, slot int, word binary"))
         vocabulary = words.select("word").distinct().withColumn("ids", F.arrow_udf(merge_words, "binary")("word"))
-        answers = keep(words.join(vocabulary.hint("merge"), "word").drop("word"))
+        answers = keep(words.join(store(vocabulary), "word").drop("word"))
 
     layout_schema = StructType().add("block", LongType()).add("rows", ArrayType(row_type))
     layouts = rows.mapInArrow(pack_layouts, layout_schema.add("layout", BinaryType()).add("bounds", BinaryType()))
@@ -126,17 +130,22 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add to every row the bytes that its ``ids`` stand for, as ``decoded``.
 
     Null or no ids give no bytes, and an id that is null or not in the vocabulary gives U+FFFD. The token table is
-    broadcast: its size is that of the vocabulary, whatever the corpus.
+    broadcast: its size is that of the vocabulary, whatever the corpus. Tasks join whole columns of ids to it, since
+    a Spark row for every token costs more than all the rest of a round trip.
     """
-    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
-    # Only a document's first id carries its row. A broadcast join leaves rows where and in the order they are.
-    ids = F.coalesce("ids", F.array())
-    zipped = F.arrays_zip(ids.alias("id"), F.array(F.struct("*")).alias("row"))
-    joined = encoded.select(F.inline(zipped)).join(F.broadcast(encoded.sparkSession.createDataFrame(tokens)), "id", "left")
-    no_ids = F.col("row").isNotNull() & (F.coalesce(F.array_size("row.ids"), F.lit(0)) == 0)
-    missing = F.when(no_ids, F.lit(b"")).otherwise(F.lit("�".encode()))
-    pieces = joined.select("row", F.coalesce("token", missing).alias("decoded"))
-    return unpacked(pieces.mapInArrow(_concatenate, pieces.schema), {"decoded": F.col("decoded")})
+    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
+    shared = encoded.sparkSession.sparkContext.broadcast(table)
+
+    def join_tokens(ids: pa.Array) -> pa.Array:
+        tokens, decoded = shared.value, []
+        for part in (ids[rows] for rows in ranges_within(ids.offsets.to_numpy(), _JOINED_IDS)):
+            matched = tokens["token"].take(pc.index_in(part.flatten(), tokens["id"])).fill_null(_REPLACEMENT)
+            bounds = part.offsets.to_numpy()
+            decoded.append(pc.binary_join(_lists(bounds - bounds[0], matched.combine_chunks()), b""))
+        return pa.concat_arrays(decoded)
+
+    ids = F.coalesce("ids", F.array()).cast("array<int>")
+    return encoded.withColumn("decoded", F.arrow_udf(join_tokens, "binary")(ids))
 
 
 def _replayable(rows: DataFrame) -> DataFrame:
@@ -146,7 +155,8 @@ def _replayable(rows: DataFrame) -> DataFrame:
     """
     frame, spark = rows._jdf, rows.sparkSession
     planned = frame.rdd()
-    if not frame.queryExecution().analyzed().deterministic() or str(planned.outputDeterministicLevel()) != "DETERMINATE":
+    in_order = str(planned.outputDeterministicLevel()) == "DETERMINATE"
+    if not (in_order and frame.queryExecution().analyzed().deterministic()):
         planned = store(rows)._jdf.rdd()
     return DataFrame(spark._jsparkSession.createDataFrame(planned, frame.schema().asNullable()), spark)
 
@@ -182,24 +192,39 @@ def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as a list of their slots.
 
-    The texts are first cut wherever a space follows visible ASCII, so the pattern runs only on the distinct pieces.
+    Under the usual pattern, texts are first cut where a word is sure to end. Only distinct pieces are then
+    matched, and of those only the few that are more than a run of letters.
     """
+    if pattern != SPLIT_PATTERN:
+        return _number_words(_match(texts, pattern))
     data, bounds = raw_bytes(texts)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    is_cut[1:-1] = is_visible[:-1] & (data[1:] == ord(" ")) | is_letter[:-1] & (data[1:] < ord("A"))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
 
-    find_words, distinct, word_lists = regex.compile(pattern).findall, pieces.dictionary, pa.list_(pa.binary())
-    found = [
-        pa.array([find_words(piece) for piece in distinct[rows].to_pylist()], word_lists)
-        for rows in byte_ranges(distinct, _MATCH_BYTES)
+    is_word = flags(pc.match_substring_regex(pieces.dictionary, r"^ ?\pL+$"))
+    whole = _lists(np.arange(is_word.sum() + 1), pieces.dictionary.filter(is_word))
+    words, by_piece = _number_words(pa.concat_arrays([whole, _match(pieces.dictionary.filter(~is_word), pattern)]))
+    places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
+    return words, _substitute(by_piece.take(places), pieces.indices, np.searchsorted(cuts, bounds.astype(np.int32)))
+
+
+def _match(texts: pa.Array, pattern: str) -> pa.ListArray:
+    find_words = regex.compile(pattern).findall
+    matches = [
+        pa.array([find_words(text, concurrent=False) for text in texts[rows].to_pylist()], _WORD_LISTS)
+        for rows in byte_ranges(texts, _MATCH_BYTES)
     ]
-    matches = pa.chunked_array(found, word_lists).combine_chunks()
-    words = matches.flatten().dictionary_encode()
-    by_piece = _lists(matches.offsets.to_numpy(), words.indices)
-    return words.dictionary, _substitute(by_piece, pieces.indices, np.searchsorted(cuts, bounds))
+    return pa.chunked_array(matches, _WORD_LISTS).combine_chunks()
+
+
+def _number_words(matches: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
+    words = matches.flatten().cast(pa.binary()).dictionary_encode()
+    return words.dictionary, _lists(matches.offsets.to_numpy(), words.indices)
 
 
 def _substitute(lists: pa.ListArray, indexes: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
@@ -219,20 +244,3 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.tobytes(), "<i4")
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each token that carries a row up to the next one that does."""
-    open_rows, open_parts = [], []
-    for batch in batches:
-        data, bounds = raw_bytes(batch["decoded"])
-        firsts = np.flatnonzero(flags(batch["row"].is_valid()))
-        continued, *begun = (part.tobytes() for part in np.split(data, bounds[firsts]))
-        open_parts.append(continued)
-        if begun:
-            rows = pa.concat_arrays([*open_rows, batch["row"].take(firsts)])
-            finished = [b"".join(open_parts)] * len(open_rows) + begun[:-1]
-            yield pa.record_batch({"row": rows[:-1], "decoded": pa.array(finished, pa.binary())})
-            open_rows, open_parts = [rows[-1:]], begun[-1:]
-    for row in open_rows:
-        yield pa.record_batch({"row": row, "decoded": [b"".join(open_parts)]})

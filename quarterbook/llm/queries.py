@@ -56,7 +56,7 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     ranks = byte_bpe.read_ranks(os.path.join(folder, RANK_FILE))
     figures = {
         "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        "ids_sha256": F.sha2(F.substring_index(F.substring_index(F.to_json("ids"), "[", -1), "]", 1), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
     return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).withColumns(figures).drop("decoded")
