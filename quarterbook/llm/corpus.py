@@ -44,9 +44,9 @@ def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Da
     """The columns in ``row``, followed by ``results``, which replace columns of the same name."""
     results = results or {}
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in own), *(column.alias(name) for name, column in results.items())
-    )
+    # Results come first, while no column of the row can stand in for one that they read.
+    computed = rows.select("row", *(column.alias(name) for name, column in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in own), *results)
 
 
 def store(rows: DataFrame) -> DataFrame:

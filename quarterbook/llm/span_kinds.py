@@ -155,12 +155,12 @@ KINDS = {
     ),
     "ip": Kind(
         (
-            CERTAIN["ip"]._replace(valid=lambda value: len(value) <= 20),
+            CERTAIN["ip"],
             _finder("(?i):[0-9a-f]{0,4}:", r"(?i)(?<![\w:])[0-9a-f]{1,4}(?::[0-9a-f]{0,4}){2,6}:[0-9a-f]{1,4}\b"),
         ),
         {
-            "pattern": _by_test(lambda value: is_ip_address(value) if "." in value else re.search("::|(:.*){7}", value)),
-            "public range": _by_pattern(r"(?:[1-9][0-9]?|1[0-9]{2}|2[01][0-9]|22[0-3])(?:\.[0-9]{1,3}){3}|[23]\w{3}:.*"),
+            "pattern": _by_pattern("[0-9.]+|.*::.*|[^:]+(?::[^:]+){7}"),
+            "host range": _by_pattern(r"(?:[1-9][0-9]?|1[0-9]{2}|2[01][0-9]|22[0-3])\..*|[23]\w{3}:.*"),
             "context": _by_context("ip|ipv[46]|address|host|client|server|login", "version|release|section|time"),
         },
     ),
@@ -177,7 +177,7 @@ KINDS = {
         (
             _finder(
                 "[0-9]{2}",
-                r"(?<![\w.+-])(?<![0-9] )[+(]?[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?![ .-]?[0-9]|\w)",
+                r"(?<![\w.+-])(?<![0-9] )[+(]?[0-9](?:[ ().-]{0,2}[0-9]){9,14}(?![ .-]?[0-9]|\w)",
                 lambda value: value.count(".") != 3,
             ),
         ),
