@@ -15,22 +15,33 @@ from quarterbook.jobs.reports import publish_table
 from quarterbook.operators.latest import DEFAULT_QUARTERS
 from quarterbook.plans import market, serving
 from quarterbook.queries.catalog import QUERIES
+from quarterbook.queries.quarterly import run_source_audit
 from quarterbook.schemas import EXPENSE_COLUMNS, SUMMARY_KEY
 from quarterbook.session import build_session
-from quarterbook.sources.file_tree import read_file_tree, read_statement_tree
-from quarterbook.sources.registry import read_registry
+from quarterbook.sources.file_tree import read_archive_tree, read_statement_tree
+from quarterbook.sources.registry import CONSOLIDATION_COLUMNS, ENRICHMENT_COLUMNS, read_registry
 from quarterbook.sources.staging import read_csv_by_heading
-from quarterbook.sources.tables import read_tables
+from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage.versions import VersionedFolder
 from quarterbook.storage.warehouse import Warehouse
 
 SHOWN_ROWS = 20
 
 
-def run(spark: SparkSession, data: str, output: str, quarters: int = DEFAULT_QUARTERS) -> JobResult:
-    """The whole quarterly run, from the listing, archive and registry tables in DATA."""
-    inputs = read_tables(spark, data, "listing_pages", "ledger_archives", "registry_files")
-    return quarterly.run_from_portals(*inputs, output, quarters)
+def run(
+    spark: SparkSession, data: str, output: str, quarters: int = DEFAULT_QUARTERS, archives: str | None = None
+) -> JobResult:
+    """The whole quarterly run, from the listing, archive and registry tables in DATA; ARCHIVES may be a folder tree."""
+    pages, registry_files = read_tables(spark, data, "listing_pages", "registry_files")
+    landed = read_archive_tree(spark, archives) if archives else read_table(spark, data, "ledger_archives")
+    return quarterly.run_from_portals(pages, landed, registry_files, output, quarters, require_registry=True)
+
+
+def audit_sources(
+    spark: SparkSession, data: str, output: str, quarters: int = DEFAULT_QUARTERS, archives: str | None = None
+) -> JobResult:
+    """Account for every archive and file that the run would read from DATA, or from the folder tree of ARCHIVES."""
+    return publish_table(run_source_audit(spark, data, quarters, archives), output)
 
 
 def run_files(
@@ -43,7 +54,7 @@ def run_files(
 
 def extract(spark: SparkSession, archives: str, output: str) -> DataFrame:
     """Unpack the folder tree of ARCHIVES into OUTPUT."""
-    return intake.extract(read_file_tree(spark, archives, "archive_path"), output).groupBy("status").count()
+    return intake.extract(read_archive_tree(spark, archives), output).groupBy("status").count()
 
 
 def ingest(spark: SparkSession, statements: str, ledger: str) -> DataFrame:
@@ -58,7 +69,7 @@ def consolidate(
 ) -> JobResult:
     """Total the claims in the folder tree of STATEMENTS per operator of the REGISTRY file."""
     files = read_statement_tree(spark, statements)
-    return quarterly.consolidate_files(files, read_registry(spark, registry), output, quarters)
+    return quarterly.consolidate_files(files, read_registry(spark, registry, CONSOLIDATION_COLUMNS), output, quarters)
 
 
 def validate(spark: SparkSession, consolidated: str, output: str) -> JobResult:
@@ -69,7 +80,7 @@ def validate(spark: SparkSession, consolidated: str, output: str) -> JobResult:
 def enrich(spark: SparkSession, validated: str, registry: str, output: str) -> JobResult:
     """Add id, category and state from the REGISTRY file to the VALIDATED CSV."""
     rows = read_csv_by_heading(spark, validated, EXPENSE_COLUMNS)
-    return quarterly.enrich(rows, read_registry(spark, registry), output)
+    return quarterly.enrich(rows, read_registry(spark, registry, ENRICHMENT_COLUMNS), output)
 
 
 def aggregate(spark: SparkSession, enriched: str, output: str) -> JobResult:
@@ -148,7 +159,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None,
     return publish_table(rows, output).rows if output else rows
 
 
-JOBS = (run, run_files, extract, ingest, consolidate, validate, enrich, aggregate, load, load_run)
+JOBS = (run, audit_sources, run_files, extract, ingest, consolidate, validate, enrich, aggregate, load, load_run)
 REQUESTS = (operators, operator, history, statistics, query, superseded)
 
 

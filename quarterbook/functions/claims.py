@@ -1,5 +1,7 @@
 """Recognising the parts of a statement that concern claims."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,11 @@ def heading_role(normalized: ColumnOrName) -> Column:
         .when(normalized.contains(AMOUNT_HEADING), "amount")
         .otherwise("ignored")
     )
+
+
+def role_of(heading: str) -> str:
+    """``heading_role`` of one raw heading, for a task that must know it before Spark has seen the file."""
+    decomposed = unicodedata.normalize("NFKD", heading.lower())
+    key = "".join(character for character in decomposed if unicodedata.category(character)[0] in "LN")
+    roles = dict.fromkeys(ID_HEADINGS, "id") | {DESCRIPTION_HEADING: "description"}
+    return roles.get(key, "amount" if AMOUNT_HEADING in key else "ignored")

@@ -42,12 +42,18 @@ NULL_TOKENS = (
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-# SEP stands for the separator, always inside a character class.
+# SEP stands for the separator, always inside a character class. The patterns mean the same in Java and in Python.
 _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?>{_QUOTED}|(?!")(?:[^SEP\r\n]++|\r(?!\n))*+)'
-_RECORD = rf"{_FIELD}(?:[SEP]{_FIELD})*+"
-_BROKEN_LINE = r"[^\n]*+\n"
-_EMPTY_LINES = r"(?:\r?\n)*+"
+RECORD = rf"{_FIELD}(?:[SEP]{_FIELD})*+"
+BROKEN_LINE = r"[^\n]*+\n"
+EMPTY_LINES = r"(?:\r?\n)*+"
+RECORD_OR_LINE = rf"(?>{RECORD}\r?\n|{BROKEN_LINE})"
+HEADER = rf"\A{EMPTY_LINES}({RECORD}|[^\n]*?)\r?\n"
+SEPARATED_FIELD = rf"({_QUOTED}(?=[SEP])|[^SEP]*+)[SEP]"
+
+# The start of a record that is still inside quotes where the text ends.
+UNFINISHED = rf'(?:{_FIELD}[SEP])*+(?:"[^"]*+")*+"[^"]*+(?!")'
 
 
 def detect_encoding(content: ColumnOrName) -> Column:
@@ -66,13 +72,12 @@ def decode_text(content: ColumnOrName, encoding: ColumnOrName) -> Column:
 
 def header_record(text: ColumnOrName) -> Column:
     """The first record of ``decode_text``, whichever separator it uses; empty if there is none."""
-    pattern = rf"\A{_EMPTY_LINES}({_RECORD}|[^\n]*?)\r?\n"
-    return F.regexp_extract(text, pattern.replace("SEP", "".join(SEPARATORS)), 1)
+    return F.regexp_extract(text, HEADER.replace("SEP", "".join(SEPARATORS)), 1)
 
 
 def split_blocks(text: ColumnOrName, separator: ColumnOrName, records: int) -> Column:
     """Cut ``decode_text`` into pieces that hold exactly ``records`` records each, bar the last."""
-    pattern = rf"\G(?:{_EMPTY_LINES}(?>{_RECORD}\r?\n|{_BROKEN_LINE})){{1,{records}}}+"
+    pattern = rf"\G(?:{EMPTY_LINES}{RECORD_OR_LINE}){{1,{records}}}+"
     return F.regexp_extract_all(text, _for_separator(pattern, separator), 0)
 
 
@@ -82,7 +87,7 @@ def split_records(text: ColumnOrName, separator: ColumnOrName) -> Column:
     A line whose quoting is broken stands alone, so it cannot swallow the records after it. It keeps its
     line break, which is how ``is_broken`` knows it.
     """
-    pattern = rf"\G{_EMPTY_LINES}({_RECORD}(?=\r?\n)|{_BROKEN_LINE})"
+    pattern = rf"\G{EMPTY_LINES}({RECORD}(?=\r?\n)|{BROKEN_LINE})"
     return F.regexp_extract_all(text, _for_separator(pattern, separator), 1)
 
 
@@ -93,8 +98,7 @@ def is_broken(record: ColumnOrName) -> Column:
 
 def split_fields(record: ColumnOrName, separator: ColumnOrName) -> Column:
     """A record's fields, still quoted, so that only those that are read pay for ``unquote``."""
-    pattern = rf"({_QUOTED}(?=[SEP])|[^SEP]*+)[SEP]"
-    return F.regexp_extract_all(F.concat(record, separator), _for_separator(pattern, separator), 1)
+    return F.regexp_extract_all(F.concat(record, separator), _for_separator(SEPARATED_FIELD, separator), 1)
 
 
 def unquote(field: ColumnOrName) -> Column:

@@ -5,11 +5,12 @@ import re
 from html.entities import html5
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from quarterbook.functions import ColumnOrName
+from quarterbook.functions import ColumnOrName, as_column
 
 _VALUE = r"""(?>"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
@@ -41,11 +42,15 @@ def anchor_hrefs(page: ColumnOrName) -> Column:
 
 def decode_entities(value: ColumnOrName) -> Column:
     """Decode ``&amp;``, ``&#47;`` and the like in an attribute value; ``?a=1&copy=2`` stays as it is."""
-    return F.arrow_udf(_decode_all, StringType())(value)
+    value = as_column(value)
+    # Marked so that the optimizer does not copy the call into the filters that read its result.
+    decode = F.arrow_udf(_decode_all, StringType()).asNondeterministic()
+    return F.coalesce(decode(F.when(value.contains("&"), value)), value)
 
 
 def _decode_all(values: pa.Array) -> pa.Array:
-    return pa.array([value and _ENTITY.sub(_decode, value) for value in values.to_pylist()], pa.string())
+    decoded = [_ENTITY.sub(_decode, value) for value in values.drop_null().to_pylist()]
+    return pc.replace_with_mask(values, values.is_valid(), pa.array(decoded, values.type))
 
 
 def _decode(entity: re.Match) -> str:

@@ -54,10 +54,11 @@ def has_suffix(path: ColumnOrName, *suffixes: str) -> Column:
 def normalize_key(text: ColumnOrName) -> Column:
     """Lower-case, decompose (NFKD) and keep letters and digits: ``Descrição`` gives ``descricao``.
 
-    Null gives empty text. Spark SQL has no function for normal forms, so this calls the ICU library that
-    Spark ships, which keeps the work in the JVM.
+    Null gives empty text. Spark SQL has no function for normal forms, so text beyond ASCII goes through the ICU
+    library that Spark ships, which keeps the work in the JVM.
     """
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.lower(null_to_empty(text)), F.lit(True)
-    )
-    return F.regexp_replace(decomposed, r"[^\p{L}\p{N}]+", "")
+    text = null_to_empty(text)
+    lower = F.lower(text)
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lower, F.lit(True))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.regexp_replace(F.when(is_ascii, lower).otherwise(decomposed), r"[^\p{L}\p{N}]+", "")

@@ -1,6 +1,7 @@
 """Batch jobs: they run plans on DataFrames and publish the outputs as one new version of a folder."""
 
 import logging
+import posixpath
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -8,8 +9,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.storage.versions import VersionedFolder, write_report
-from quarterbook.storage.workspace import run_together, staging
+from quarterbook.storage.versions import VersionedFolder, unfinished_before, write_report
+from quarterbook.storage.workspace import run_together, staging, staging_folders
 
 log = logging.getLogger(__name__)
 
@@ -28,16 +29,26 @@ class JobResult(NamedTuple):
 @contextmanager
 def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
     """The frame of a job: a new version of ``output_dir`` to write to, and no staging tables afterwards."""
-    with staging(spark), VersionedFolder(spark, output_dir).publish() as path:
+    with VersionedFolder(spark, output_dir).publish() as path, staging(spark, posixpath.basename(path)):
         yield path
 
 
+def report_run(spark: SparkSession, path: str, figures: Mapping[str, Any]) -> dict[str, Any]:
+    """Write a job's report. A run may remove only its own files, so what killed runs left is named as ``abandoned``."""
+    versions = unfinished_before(spark, path)
+    abandoned = versions + [folder for it in versions for folder in staging_folders(spark, posixpath.basename(it))]
+    if abandoned:
+        log.warning("earlier runs were killed and left these folders, which nothing reads: %s", ", ".join(abandoned))
+    report = {**figures, "abandoned": abandoned}
+    write_report(spark, path, report)
+    return report
+
+
 def write_outputs(path: str, rows: DataFrame, writers: Mapping[str, Writer]) -> JobResult:
     """Write the named outputs of a job side by side into its version folder and report their row counts."""
     spark = rows.sparkSession
     counts = run_together(spark, *(partial(write, f"{path}/{name}") for name, write in writers.items()))
-    report = dict(zip(writers, counts))
-    write_report(spark, path, report)
+    report = report_run(spark, path, dict(zip(writers, counts)))
     for name, count in report.items():
         if count and name.startswith("skipped"):
             log.warning("%d inputs could not be read; see %s/%s", count, path, name)

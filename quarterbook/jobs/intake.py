@@ -1,6 +1,5 @@
 """Taking in what has landed: unpacking archives and bringing statement files into the ledger table."""
 
-import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,10 @@ from quarterbook.plans import statements
 from quarterbook.sinks.members import write_members
 from quarterbook.sinks.tables import write_by_period, write_counted, write_table
 from quarterbook.sources import rows_read, skipped
+from quarterbook.sources.file_tree import located_under
+from quarterbook.storage.folders import Folder
 from quarterbook.storage.versions import VersionedFolder, read_parquet
 
-log = logging.getLogger(__name__)
-
 
 def extract(archives: DataFrame, output_dir: str) -> DataFrame:
     """Unpack archives into a folder tree and list each member with its size and SHA-256.
@@ -26,22 +25,23 @@ def extract(archives: DataFrame, output_dir: str) -> DataFrame:
     """
     members = write_members(archives, output_dir)
     paths = members.where("status = 'extracted'").groupBy("file_path").agg(
-        F.max("archive_path").alias("archive_path"),
-        F.expr("min(sha256) != max(sha256) AS contested"),
-        F.expr("NOT bool_and(written) AS unwritten"),
+        F.max("archive_path").alias("archive_path"), F.expr("min(sha256) != max(sha256) AS contested")
     )
-    is_hidden = F.col("file_path").rlike("(?:^|/)[_.]")
-    contested, unwritten, hidden = paths.agg(*map(F.count_if, ("contested", "unwritten", is_hidden))).first()
-    if contested:
-        winners = paths.where("contested").groupBy("archive_path").agg(F.collect_list("file_path").alias("won"))
+    contested = paths.where("contested")
+    if not contested.isEmpty():
+        winners = contested.groupBy("archive_path").agg(F.collect_list("file_path").alias("won"))
         write_members(archives.join(winners, "archive_path"), output_dir, only="won")
-    if unwritten:
-        log.warning("%d members have names that %s cannot hold", unwritten, output_dir)
-    if hidden:
-        log.warning("%d members have names starting with _ or ., which readers of a folder tree pass over", hidden)
     return members
 
 
+def extracted_files(members: DataFrame, output_dir: str) -> DataFrame:
+    """The listing of the tree that ``extract`` wrote, from its result instead of a walk."""
+    root = Folder(members.sparkSession, output_dir).path
+    paths = members.where("status = 'extracted'").select("file_path").distinct()
+    written_as = F.regexp_replace("file_path", r"(?<![^/])\.{0,2}/", "")
+    return paths.withColumn("location", located_under(root, written_as))
+
+
 def keep_scan(scan: DataFrame, output_dir: str, *place: str) -> JobResult:
     """Parse files once into a table, and list what was ``skipped`` by its ``place`` columns."""
     with publishing(scan.sparkSession, output_dir) as path:

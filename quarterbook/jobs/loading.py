@@ -7,15 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.jobs import publishing
+from quarterbook.jobs import publishing, report_run
 from quarterbook.operators.latest import DEFAULT_QUARTERS, Period, in_periods
+from quarterbook.operators.sizing import reusable
 from quarterbook.plans import claims, expenses, loading
 from quarterbook.plans.registry import latest_registrations
 from quarterbook.schemas import EXPENSE_COLUMNS, PERIOD, REGISTRY_COLUMNS, SUMMARY_COLUMNS, TOTAL
 from quarterbook.sinks.tables import write_by_period, write_table
-from quarterbook.sources.staging import in_file_order, read_text_csv
+from quarterbook.sources.staging import read_text_csv
 from quarterbook.storage.warehouse import Warehouse
-from quarterbook.storage.workspace import materialize, run_together, staging
+from quarterbook.storage.workspace import materialize, run_together
 
 # Per warehouse table: the name of its input, and the measure that the load report adds up.
 INPUT_NAMES = {"operators": "registry_rows", "expenses": "staged_expenses", "summaries": "staged_summaries"}
@@ -66,17 +67,8 @@ def load(warehouse: Warehouse, staged: Mapping[str, DataFrame], strict: bool = F
     so expenses may belong to operators of the same load. Rejected rows are kept in ``rejected_<table>``;
     with ``strict``, one of the ``VIOLATIONS`` raises instead and nothing changes.
     """
-    spark = warehouse.spark
-    with staging(spark), warehouse.folder.publish() as path:
-        screened = _screen(warehouse.read("operators"), staged)
-        if strict:
-            _refuse_violations(screened)
-        merges = [partial(_write_merged, warehouse, table, rows, path) for table, rows in screened.items()]
-        quarantines = [partial(_write_rejects, table, rows, path) for table, rows in screened.items()]
-        taken_over = [table for table in warehouse.unwritten() if table not in screened]
-        copies = [partial(_write, table, warehouse.read(table), path) for table in taken_over]
-        written = run_together(spark, *merges, *quarantines, *copies)
-        return LoadResult(path, dict(zip(screened, written)), dict(zip(screened, written[len(screened) :])))
+    with publishing(warehouse.spark, warehouse.root) as path:
+        return _load_into(path, warehouse, staged, strict)
 
 
 def load_csv(
@@ -97,11 +89,12 @@ def load_csv(
         "summaries": (summaries_csv, SUMMARY_COLUMNS, ","),
     }
     spark = warehouse.spark
-    given = {table: read_text_csv(spark, *layout) for table, layout in layouts.items() if layout[0]}
-    staged = dict(zip(given, run_together(spark, *(partial(in_file_order, rows) for rows in given.values()))))
-    if sum_repeated and expenses_csv:
-        staged["expenses"] = loading.sum_repeated_keys(staged["expenses"])
-    return load(warehouse, staged, strict)
+    readers = {table: partial(read_text_csv, spark, *it, numbered=True) for table, it in layouts.items() if it[0]}
+    with publishing(spark, warehouse.root) as path:
+        staged = dict(zip(readers, run_together(spark, *readers.values())))
+        if sum_repeated and expenses_csv:
+            staged["expenses"] = loading.sum_repeated_keys(staged["expenses"])
+        return _load_into(path, warehouse, staged, strict)
 
 
 def load_run(warehouse: Warehouse, run_path: str) -> LoadResult:
@@ -126,7 +119,8 @@ def refresh(
     Expenses are the consolidated rows before validation and summaries come from validated ones, so a company
     with wrong check digits has expenses but no summary.
     """
-    with staging(warehouse.spark):
+    with publishing(warehouse.spark, warehouse.root) as path:
+        registry = reusable(registry)
         totals = claims.claims_totals(claims.recent_claims_lines(lines, quarters))
         consolidated = materialize(expenses.consolidate(totals, registry))
         valid = expenses.valid_rows(expenses.validate(consolidated))
@@ -136,7 +130,20 @@ def refresh(
             "expenses": loading.as_staged(consolidated),
             "summaries": loading.as_staged(expenses.printed_summary(summary)),
         }
-        return load(warehouse, staged)
+        return _load_into(path, warehouse, staged)
+
+
+def _load_into(path: str, warehouse: Warehouse, staged: Mapping[str, DataFrame], strict: bool = False) -> LoadResult:
+    screened = _screen(warehouse.read("operators"), staged)
+    if strict:
+        _refuse_violations(screened)
+    merges = [partial(_write_merged, warehouse, table, rows, path) for table, rows in screened.items()]
+    quarantines = [partial(_write_rejects, table, rows, path) for table, rows in screened.items()]
+    taken_over = [table for table in warehouse.unwritten() if table not in screened]
+    copies = [partial(_write, table, warehouse.read(table), path) for table in taken_over]
+    written = run_together(warehouse.spark, *merges, *quarantines, *copies)
+    report_run(warehouse.spark, path, {"loaded": list(screened)})
+    return LoadResult(path, dict(zip(screened, written)), dict(zip(screened, written[len(screened) :])))
 
 
 def _screen(stored_operators: DataFrame, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

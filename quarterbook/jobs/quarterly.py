@@ -1,8 +1,8 @@
 """The quarterly run, as a whole and stage by stage.
 
 Outputs are CSV folders: ``consolidated``, ``validated``, ``invalid``, ``enriched``, ``unmatched`` and
-``aggregated``. A name ending in ``_gz`` is a compressed copy. A single stage also leaves its typed rows as
-Parquet in ``table``, from which its CSV outputs are written without computing the stage again.
+``aggregated``. A name ending in ``_gz`` is a compressed copy. A job also leaves the typed rows of its
+last stage as Parquet in ``table``.
 """
 
 from functools import partial
@@ -16,15 +16,16 @@ from quarterbook.functions.text import digits_only, strip
 from quarterbook.jobs import JobResult, Writer, publishing, write_outputs
 from quarterbook.operators.latest import DEFAULT_QUARTERS
 from quarterbook.operators.lookup import select_files
-from quarterbook.plans import claims, discovery, expenses, statements
+from quarterbook.operators.sizing import reusable
+from quarterbook.plans import claims, discovery, expenses, sourcing, statements
 from quarterbook.plans.registry import latest_registrations
 from quarterbook.schemas import CSV_HEADINGS, EXPENSE_COLUMNS, PERIOD
 from quarterbook.sinks.delivery import write_csv, write_registry_csv
 from quarterbook.sinks.tables import write_counted, write_table
 from quarterbook.sources import rows_read, skipped
-from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.registry import as_one_registry, scan_registry_files
 from quarterbook.sources.staging import read_text_csv
+from quarterbook.storage.versions import read_parquet
 from quarterbook.storage.workspace import materialize, run_together
 
 
@@ -34,34 +35,37 @@ def run_from_portals(
     registry_files: DataFrame,
     output_dir: str,
     quarters: int = DEFAULT_QUARTERS,
+    require_registry: bool = False,
 ) -> JobResult:
     """The whole run, from stored listings, landed archives and registry files to the ranked summary.
 
     Besides the six outputs it publishes the ``registry`` that was used, for the warehouse load, and lists
-    the archives, statements and registry files that were skipped.
+    the archives, statements and registry files that were skipped, and the portals without a registry. With
+    ``require_registry``, a run that finds no registry row at all raises and publishes nothing.
     """
     spark = pages.sparkSession
 
     def read_statements() -> tuple[DataFrame, dict[str, Writer]]:
-        wanted = discovery.latest_archives(discovery.published_archives(pages), quarters)
-        plan = materialize(discovery.download_plan(wanted, archives))
-        unpacked = unpack_archives(select_files(archives, plan, "archive_path"))
-        members = materialize(statements.with_format(unpacked), "file_format")
+        plan, members = sourcing.unpack_wanted(pages, archives, quarters)
         totals, unread = _total_statements(members.drop("archive_path", "status"), quarters)
         absent = plan.where("pending").selectExpr("archive_path", "'not_landed' AS problem")
         broken = members.where("status = 'unreadable'").select("archive_path", "status")
         return totals, _parquet(wanted_archives=plan, skipped_archives=absent.union(broken), skipped_statements=unread)
 
     def read_registry() -> tuple[DataFrame, dict[str, Writer]]:
-        picked = discovery.registry_links(pages).selectExpr("registry_url AS url")
-        scan = materialize(scan_registry_files(select_files(registry_files, picked, "url")))
-        rows, unread = as_one_registry(scan), skipped(scan, "url", "row_no")
+        picks = materialize(discovery.registry_links(pages))
+        picked = select_files(registry_files, picks.selectExpr("registry_url AS url"), "url")
+        scan = materialize(scan_registry_files(picked))
+        rows, missing = as_one_registry(scan), sourcing.missing_registries(pages, picks, registry_files)
+        if require_registry and rows.isEmpty():
+            raise ValueError("no portal has a usable registry; the query registry_readiness tells why")
+        unread = skipped(scan, "url", "row_no").unionByName(missing, allowMissingColumns=True)
         return rows, {"registry": partial(write_registry_csv, rows)} | _parquet(skipped_registry=unread)
 
     with publishing(spark, output_dir) as path:
         (totals, on_statements), (registry, on_registry) = run_together(spark, read_statements, read_registry)
         summary, on_expenses = _all_stages(totals, registry)
-        return write_outputs(path, summary, on_registry | on_statements | on_expenses)
+        return _write_with_summary(path, summary, on_registry | on_statements | on_expenses)
 
 
 def run_from_files(
@@ -72,7 +76,7 @@ def run_from_files(
         totals, unread = _total_statements(files, quarters)
         summary, on_expenses = _all_stages(totals, registry)
         on_inputs = {"registry": partial(write_registry_csv, registry)} | _parquet(skipped_statements=unread)
-        return write_outputs(path, summary, on_inputs | on_expenses)
+        return _write_with_summary(path, summary, on_inputs | on_expenses)
 
 
 def run_from_ledger(
@@ -81,7 +85,7 @@ def run_from_ledger(
     """The run from ledger lines that are already in a table to the six outputs and the ranked summary."""
     with publishing(lines.sparkSession, output_dir) as path:
         totals = claims.claims_totals(claims.recent_claims_lines(lines, quarters))
-        return write_outputs(path, *_all_stages(totals, registry))
+        return _write_with_summary(path, *_all_stages(totals, reusable(registry)))
 
 
 def consolidate_lines(
@@ -128,7 +132,7 @@ def aggregate(enriched: DataFrame, output_dir: str) -> JobResult:
     """Publish the summary of enriched rows in rank order, plain and compressed."""
     with publishing(enriched.sparkSession, output_dir) as path:
         summary = expenses.ranked_summary(enriched)
-        return write_outputs(path, summary, _summary_csv(summary))
+        return _write_with_summary(path, summary, _summary_csv(summary))
 
 
 def export(consolidated: DataFrame, output_dir: str) -> JobResult:
@@ -170,6 +174,12 @@ def _all_stages(totals: DataFrame, registry: DataFrame) -> tuple[DataFrame, dict
     return summary, writers | _summary_csv(summary)
 
 
+def _write_with_summary(path: str, summary: DataFrame, writers: dict[str, Writer]) -> JobResult:
+    """Write the outputs, and the summary as ``table``, so that the result reads nothing from the staging area."""
+    result = write_outputs(path, summary, writers | _parquet(table=summary))
+    return result._replace(rows=read_parquet(summary.sparkSession, summary.schema, f"{path}/table"))
+
+
 def _summary_csv(summary: DataFrame) -> dict[str, Writer]:
     printed = expenses.printed_summary(summary)
     return _csv(aggregated=printed, aggregated_gz=printed)

@@ -21,7 +21,7 @@ _BYTES_PER_ENTRY = 64
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key (or null) may be very frequent, to a ``table`` with few rows per key.
 
-    If either side is small, this is a plain join and Spark picks the strategy from the sizes it finds.
+    If a side is small, this is a plain join and Spark picks the strategy from the sizes it finds.
     Otherwise the hot keys are counted first, their rows are salted over several tasks, and only their rows of
     ``table`` are copied to each. Adaptive execution cannot do this alone: it does not split a join whose
     other side comes straight from an aggregation.
@@ -29,7 +29,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     ``how`` is ``inner``, ``left``, ``right``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if is_small(table) or is_small(rows):
+    # Spark cannot broadcast the side whose unmatched rows are kept, so there a small table spares no shuffle.
+    if is_small(rows) or (how != "right" and is_small(table)):
         return rows.join(table, keys, how)
     if len(source_sizes(rows)) > 1:
         # Counting reads the rows a second time, which must not repeat the joins that made them.

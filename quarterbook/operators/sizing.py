@@ -6,6 +6,8 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.storage.workspace import materialize
+
 # Less compressed input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 256 * 1024
 
@@ -22,6 +24,11 @@ def is_small(rows: DataFrame) -> bool:
     return sum(source_sizes(rows)) <= limit or _size_of(rows._jdf.queryExecution().optimizedPlan()) <= limit
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that several steps will read: materialized, unless they are so few that computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a table; negative if it never does."""
     return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
@@ -39,13 +46,21 @@ def spread(rows: DataFrame) -> DataFrame:
     This shuffles only while the input is smaller than one full split per core, which is when a few large
     rows or row groups can leave most cores idle. A larger input is balanced by its many splits.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, math.ceil(sum(source_sizes(rows)) / MIN_BYTES_PER_TASK))
+    return rows.repartition(tasks) if tasks > 1 and has_few_splits(rows) else rows
+
+
+def has_few_splits(rows: DataFrame) -> bool:
+    """Whether the scans of ``rows`` come to no more than one full split per core."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = sum(source_sizes(rows))
-    tasks = min(cores, math.ceil(size / MIN_BYTES_PER_TASK))
-    if tasks < 2 or size > cores * _size_setting(spark, "spark.sql.files.maxPartitionBytes"):
-        return rows
-    return rows.repartition(tasks)
+    split = _size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return sum(source_sizes(rows)) <= spark.sparkContext.defaultParallelism * split
+
+
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows whose size says nothing of their cost, such as paths; adaptive execution would merge their tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _size_of(plan: JavaObject) -> int:

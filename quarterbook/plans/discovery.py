@@ -65,12 +65,18 @@ def download_plan(wanted: DataFrame, landed: DataFrame) -> DataFrame:
 
 def registry_links(pages: DataFrame) -> DataFrame:
     """Per registry listing, the file with the usual name, else its first CSV file, else null."""
-    links = page_links(pages.where(F.col("url").endswith(REGISTRY_FOLDER)), keep_bare_pages=True)
-    preference = F.when(F.col("href") == REGISTRY_FILE, 0).when(has_suffix("href", "csv"), F.col("link_no"))
-    picked = links.groupBy("url", "portal").agg(F.min_by("href", preference).alias("href"))
+    picked = _registry_page_links(pages).groupBy("url", "portal").agg(F.min_by("href", "preference").alias("href"))
     return picked.select("url", "portal", F.concat("url", "href").alias("registry_url"))
 
 
+def registry_offers(pages: DataFrame) -> DataFrame:
+    """Every ``registry_url`` that a portal's registry listings link, and whether ``registry_links`` has ``picked`` it."""
+    # The window holds the links of one page.
+    is_best = F.col("preference") == F.min("preference").over(Window.partitionBy("url"))
+    offers = _registry_page_links(pages).where("preference IS NOT NULL").withColumn("picked", is_best)
+    return offers.groupBy("portal", F.concat("url", "href").alias("registry_url")).agg(F.max("picked").alias("picked"))
+
+
 def crawl_depths(pages: DataFrame) -> DataFrame:
     """Each page's distance in links from an entry page, and how many folders it links that aren't stored."""
     address = F.expr("IF(href RLIKE '^https?://', href, url || href) AS address")
@@ -89,6 +95,13 @@ def crawl_depths(pages: DataFrame) -> DataFrame:
     )
 
 
+def _registry_page_links(pages: DataFrame) -> DataFrame:
+    """The links of the registry listings. That to a CSV file has a ``preference``, the lowest being the best."""
+    links = page_links(pages.where(F.col("url").endswith(REGISTRY_FOLDER)), keep_bare_pages=True)
+    preference = F.when(F.col("href") == REGISTRY_FILE, 0).when(has_suffix("href", "csv"), F.col("link_no"))
+    return links.withColumn("preference", preference)
+
+
 def _typed_links(pages: DataFrame) -> DataFrame:
     """The links that can lead to an archive, from the only pages that can hold them."""
     candidates = pages.where(F.col("url").rlike(rf"{STATEMENTS_FOLDER}(?:[0-9]+/(?:{TAG}/)?)?\z"))

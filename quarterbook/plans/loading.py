@@ -22,6 +22,7 @@ from quarterbook.functions.text import digits_only, matches, trim_to_null
 from quarterbook.operators.lookup import lookup
 from quarterbook.operators.projection import with_columns_once
 from quarterbook.operators.rules import first_failure
+from quarterbook.operators.sizing import reusable
 from quarterbook.operators.upsert import upsert
 from quarterbook.plans.registry import DATE, recency
 from quarterbook.schemas import (
@@ -104,7 +105,7 @@ def clean_summaries(staged: DataFrame) -> DataFrame:
 
 def screen_operators(registry: DataFrame) -> DataFrame:
     """Accept each company's latest row. If that breaks a constraint, no older row takes its place."""
-    cleaned = clean_operators(registry)
+    cleaned = reusable(clean_operators(registry))
     well_formed = F.expr("reason IS DISTINCT FROM 'format'")
     winner = F.max_by("row_seq", F.struct(*recency(undated_wins=False))).alias("winner")
     contests = cleaned.where(well_formed).groupBy("cnpj").agg(winner, F.count("*").alias("rivals"))
@@ -115,14 +116,14 @@ def screen_operators(registry: DataFrame) -> DataFrame:
 
 def screen_expenses(staged: DataFrame, operators: DataFrame) -> DataFrame:
     """Accept the well-formed rows that are alone with their key and belong to one of ``operators``."""
-    cleaned = clean_expenses(staged)
+    cleaned = reusable(clean_expenses(staged))
     keys = _screen_keys(cleaned, EXPENSE_KEY).join(_known(operators), "cnpj", "left")
     return _inherit_reason(cleaned, _reject(keys, F.isnull("known"), "orphan"), EXPENSE_KEY)
 
 
 def screen_summaries(staged: DataFrame) -> DataFrame:
     """Accept the well-formed rows that are alone with their key."""
-    cleaned = clean_summaries(staged)
+    cleaned = reusable(clean_summaries(staged))
     return _inherit_reason(cleaned, _screen_keys(cleaned, SUMMARY_KEY), SUMMARY_KEY)
 
 
@@ -162,7 +163,7 @@ def sum_repeated_keys(staged: DataFrame) -> DataFrame:
 
     The result is staged text again, under the last row's name and ``row_seq``. Other rows pass unchanged.
     """
-    cleaned = clean_expenses(staged)
+    cleaned = reusable(clean_expenses(staged))
     summed = (
         accepted(cleaned)
         .groupBy("cnpj", *(F.col(name).cast("string").alias(name) for name in ("trimestre", "ano")))

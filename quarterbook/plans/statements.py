@@ -13,6 +13,7 @@ from quarterbook.operators.latest import DEFAULT_QUARTERS, in_periods, latest_pe
 from quarterbook.operators.lookup import lookup
 from quarterbook.schemas import PERIOD
 from quarterbook.sources import rows_read
+from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.delimited import (
     DELIMITED_SUFFIXES,
     role_column,
@@ -20,7 +21,6 @@ from quarterbook.sources.delimited import (
     with_dialect,
     with_text,
 )
-from quarterbook.sources.large_files import scan_large_delimited
 from quarterbook.sources.workbooks import WORKBOOK_SUFFIXES, scan_workbooks
 from quarterbook.storage.workspace import materialize
 
@@ -38,6 +38,11 @@ def of_format(files: DataFrame, file_format: str) -> DataFrame:
     return with_format(files).where(F.col("file_format") == file_format).drop("file_format")
 
 
+def stage_members(archives: DataFrame) -> DataFrame:
+    """Unpack archives once into a table from which each reader takes only its own format."""
+    return materialize(with_format(unpack_archives(archives)), "file_format")
+
+
 def statement_files(files: DataFrame) -> DataFrame:
     """The files of a known format whose path has a quarter tag, with that ``ano`` and ``trimestre``."""
     tagged = with_format(files).withColumns(tag_period(path_tag("file_path")))
@@ -65,15 +70,9 @@ def catalog(files: DataFrame, quarters: int = DEFAULT_QUARTERS) -> DataFrame:
 
 def scan_statements(files: DataFrame, required: Sequence[str] = ROLES, last_match: bool = True) -> DataFrame:
     """One scan of delimited files and workbooks together; see their readers for the arguments."""
-    scans = []
-    if "location" in files.columns:
-        scans += scan_large_delimited(files.where("location IS NOT NULL").drop("file_bytes", "file_format"), required)
-        files = files.where("location IS NULL").drop("location")
-    scans.append(scan_workbooks(of_format(files, "workbook"), required, last_match))
-    scan = scan_delimited(of_format(files, "delimited"), required)
-    for other in scans:
-        scan = scan.unionByName(other, allowMissingColumns=True)
-    return scan.drop("vl_saldo_final", "location")
+    lines = scan_delimited(of_format(files, "delimited"), required).drop("vl_saldo_final")
+    sheets = scan_workbooks(of_format(files, "workbook"), required, last_match)
+    return lines.unionByName(sheets, allowMissingColumns=True)
 
 
 def file_yields(statements: DataFrame, lines: DataFrame) -> DataFrame:

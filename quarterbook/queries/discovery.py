@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators.latest import DEFAULT_QUARTERS
-from quarterbook.plans import discovery
+from quarterbook.plans import discovery, sourcing
 from quarterbook.sources.listings import page_links
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import read_table, read_tables
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,11 @@ def registry_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.registry_links(read_table(spark, data_dir, "listing_pages"))
 
 
+def registry_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which portals lack a usable registry, and which stages each offered registry file can serve."""
+    return sourcing.registry_readiness(*read_tables(spark, data_dir, "listing_pages", "registry_files"))
+
+
 def listing_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each stored page lies, which are unreachable, and which link folders that were not stored."""
     return discovery.crawl_depths(read_table(spark, data_dir, "listing_pages"))

@@ -16,7 +16,7 @@ from quarterbook.storage.workspace import output_folder
 def extract_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack every landed archive into the folder tree that encodes its quarter, and list the members."""
     archives = read_table(spark, data_dir, "ledger_archives")
-    return intake.extract(archives, output_folder(spark, output_dir)).drop("written")
+    return intake.extract(archives, output_folder(spark, output_dir))
 
 
 def file_catalog(spark: SparkSession, data_dir: str, quarters: int = DEFAULT_QUARTERS) -> DataFrame:

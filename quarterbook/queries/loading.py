@@ -65,6 +65,12 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.violations({table: read_table(spark, data_dir, f"stored_{table}") for table in jobs.INPUT_NAMES})
 
 
+def unchecked_copy_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts for a copy of the warehouse that was written to without any check."""
+    copies = {table: read_table(spark, data_dir, f"unchecked_{table}") for table in jobs.INPUT_NAMES}
+    return integrity.violations(copies)
+
+
 def operator_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored names, addresses and contacts that a load of the registry would change or erase."""
     return loading.overwritten_values(*read_tables(spark, data_dir, "stored_operators", "registry_rows"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.jobs import intake, quarterly
 from quarterbook.operators.latest import DEFAULT_QUARTERS
-from quarterbook.plans import claims, expenses
+from quarterbook.plans import claims, expenses, sourcing
 from quarterbook.plans.registry import latest_registrations
-from quarterbook.sources.file_tree import read_statement_tree
+from quarterbook.sources.file_tree import read_archive_tree
 from quarterbook.sources.tables import read_table, read_tables
 from quarterbook.storage.workspace import output_folder
 
@@ -19,6 +19,15 @@ def quarterly_etl_run(
     return quarterly.run_from_portals(*inputs, output_folder(spark, output_dir), quarters).rows
 
 
+def run_source_audit(
+    spark: SparkSession, data_dir: str, quarters: int = DEFAULT_QUARTERS, archives_dir: str | None = None
+) -> DataFrame:
+    """Every archive and unpacked file of the run, with the claims it gave or why it gave none."""
+    pages = read_table(spark, data_dir, "listing_pages")
+    archives = read_archive_tree(spark, archives_dir) if archives_dir else read_table(spark, data_dir, "ledger_archives")
+    return sourcing.source_audit(pages, archives, quarters)
+
+
 def ledger_to_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: int = DEFAULT_QUARTERS
 ) -> DataFrame:
@@ -56,11 +65,10 @@ def consolidate_ledger_files(
 def consolidate_extracted_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, quarters: int = DEFAULT_QUARTERS
 ) -> DataFrame:
-    """Unpack all landed archives into a folder tree and consolidate that, the way for members of any size."""
+    """Unpack all landed archives, listed or not, into a folder tree and consolidate that."""
     archives, registry = read_tables(spark, data_dir, "ledger_archives", "registry_rows")
     output_dir = output_folder(spark, output_dir)
-    intake.extract(archives, f"{output_dir}/extracted")
-    files = read_statement_tree(spark, f"{output_dir}/extracted")
+    files = intake.extracted_files(intake.extract(archives, f"{output_dir}/extracted"), f"{output_dir}/extracted")
     return quarterly.consolidate_files(files, registry, output_dir, quarters).rows
 
 

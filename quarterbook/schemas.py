@@ -60,6 +60,10 @@ def text_schema(*names: str, **typed: DataType) -> StructType:
     return StructType([StructField(name, typed.get(name, StringType())) for name in names])
 
 
+def _numbered(schema: StructType) -> StructType:
+    return StructType([StructField("row_seq", LongType()), *schema.fields])
+
+
 OPERATORS = text_schema(*OPERATOR_COLUMNS, data_registro_ans=DateType())
 EXPENSES = text_schema(*EXPENSE_COLUMNS, trimestre=IntegerType(), ano=IntegerType(), valor_despesas=AMOUNT)
 SUMMARIES = text_schema(*SUMMARY_COLUMNS, **dict.fromkeys(SUMMARY_MEASURES, AMOUNT))
@@ -98,6 +102,9 @@ TABLES = {
     "stored_operators": OPERATORS,
     "stored_expenses": EXPENSES,
     "stored_summaries": SUMMARIES,
+    "unchecked_operators": _numbered(OPERATORS),
+    "unchecked_expenses": _numbered(EXPENSES),
+    "unchecked_summaries": _numbered(SUMMARIES),
     "api_requests": text_schema(
         "request_id",
         "requested_at",

@@ -3,23 +3,22 @@
 import errno
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import IO
-from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.sources.archives import (
-    CHUNK_BYTES,
     archive_folder,
     file_entries,
     open_intact,
+    path_and_content,
     safe_name,
     with_member_paths,
 )
-from quarterbook.sources.containers import expand_files
+from quarterbook.sources.containers import CHUNK_BYTES, expand_files, file_system
 from quarterbook.storage.folders import OwnFolder
 from quarterbook.storage.workspace import materialize
 
@@ -30,47 +29,55 @@ _UNUSABLE_NAME = (errno.ENAMETOOLONG, errno.EEXIST, errno.ENOTDIR, errno.EISDIR)
 def write_members(archives: DataFrame, root: str, only: str | None = None) -> DataFrame:
     """Stream each member to its ``file_path`` under ``root``, from the executors, whatever its size.
 
-    Returns the rows of ``unpack_archives`` with ``size_bytes``, ``sha256`` and ``written`` in place of the
-    bytes; ``written`` is false for a name that the file system cannot hold. ``only`` names a column that
+    Returns ``archive_path``, ``file_path``, ``status``, ``size_bytes`` and ``sha256``. An archive that is corrupt, or
+    has a member that the tree cannot hold, gives one row of status ``unreadable``. ``only`` names a column that
     lists the file paths to write. No path can lead outside ``root``, and a file appears whole or not at all,
     so retried tasks and reruns end with the same tree.
     """
     incoming = OwnFolder(archives.sparkSession, root, "_incoming")
     try:
-        system, partial_dir = fs.FileSystem.from_uri(quote(incoming.path.replace("s3a:", "s3:", 1), safe="/:@"))
+        system, partial_dir = file_system(incoming.path)
         base = partial_dir.rpartition("/")[0]
 
-        def write(content: bytes, folder: str, wanted: list[str] | None) -> Iterator[tuple[int, dict]]:
-            archive = open_intact(content)
-            if archive is None:
-                yield 0, {}
-                return
-            for name, entry in file_entries(archive).items():
+        def write(stream: IO[bytes], folder: str, wanted: list[str] | None) -> Iterator[tuple[int, dict]]:
+            archive, members, moves = open_intact(stream), [], {}
+            for name, entry in file_entries(archive).items() if archive else ():
                 if wanted is None or f"{folder}/{name}" in wanted:
+                    partial = f"{partial_dir}/{uuid.uuid4().hex}"
+                    moves[partial] = f"{base}/{safe_name(f'{folder}/{name}')}"
                     with archive.open(entry) as source:
-                        facts = _put(source, system, partial_dir, f"{base}/{safe_name(folder)}/{name}")
-                    yield len(name), {"member": name, **facts}
+                        members.append((len(name), {"member": name, **_copy(source, system, partial)}))
+            yield from members if archive and _move_all(system, moves) else [(0, {})]
 
         wanted = F.col(only) if only else F.lit(None).cast("array<string>")
-        packed = archives.select("archive_path", "file_bytes", archive_folder().alias("folder"), wanted.alias("only"))
-        columns = "member string, size_bytes bigint, sha256 string, written boolean"
-        return materialize(with_member_paths(expand_files(packed, write, columns, packed.columns[1:])))
+        more = archive_folder().alias("folder"), wanted.alias("only")
+        packed = archives.select(*path_and_content(archives).columns, *more)
+        written = expand_files(packed, write, "member string, size_bytes bigint, sha256 string", ["folder", "only"])
+        return materialize(with_member_paths(written))
     finally:
         incoming.remove()
 
 
-def _put(source: IO[bytes], system: fs.FileSystem, partial_dir: str, path: str) -> dict:
-    partial, digest, size = f"{partial_dir}/{uuid.uuid4().hex}", hashlib.sha256(), 0
-    with system.open_output_stream(partial) as target:
+def _copy(source: IO[bytes], system: fs.FileSystem, path: str) -> dict:
+    digest, size = hashlib.sha256(), 0
+    with system.open_output_stream(path) as target:
         while chunk := source.read(CHUNK_BYTES):
             size += target.write(chunk)
             digest.update(chunk)
-    facts = {"size_bytes": size, "sha256": digest.hexdigest(), "written": True}
+    return {"size_bytes": size, "sha256": digest.hexdigest()}
+
+
+def _move_all(system: fs.FileSystem, moves: Mapping[str, str]) -> bool:
+    """Move files into place and tell whether that worked. None is moved before all places have been found free."""
     try:
-        system.create_dir(path.rpartition("/")[0])
-        system.move(partial, path)
+        for folder in {path.rpartition("/")[0] for path in moves.values()}:
+            system.create_dir(folder)
+        if any(info.type == fs.FileType.Directory for info in system.get_file_info(list(moves.values()))):
+            return False
+        for partial, path in moves.items():
+            system.move(partial, path)
     except OSError as error:
         if error.errno not in _UNUSABLE_NAME:
             raise
-        facts["written"] = False
-    return facts
+        return False
+    return True

@@ -1,25 +1,38 @@
 """ZIP archives."""
 
-import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import accumulate
+from typing import IO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.sources.containers import ZIP_ERRORS, expand_files
+from quarterbook.sources.containers import CHUNK_BYTES, ZIP_ERRORS, expand_files
+from quarterbook.sources.delimited import DELIMITED_SUFFIXES, separator_for
+from quarterbook.sources.pieces import PIECE_BYTES, PIECE_COLUMNS, stream_pieces
+from quarterbook.sources.workbooks import BLOCK_COLUMNS, WORKBOOK_SUFFIXES, stream_blocks
 
-CHUNK_BYTES = 1024 * 1024
+# The longest name of a file or folder that common file systems hold.
+MAX_NAME_BYTES = 255
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
-    """The files inside archives: ``archive_path``, ``file_path``, ``status`` and ``file_bytes``.
+def unpack_archives(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The files inside archives, by ``archive_path``, ``file_path`` and ``status``, in a form that the readers take.
 
-    Inner archives stay closed. An archive that cannot be unpacked completely gives one row of status
-    ``unreadable`` and none of its members, since half a filing would pass for a whole one.
+    No member is held whole: a delimited one is streamed into pieces and a workbook into blocks of rows, a row for
+    each. Any other member, an inner archive too, gives one row without content. An archive that cannot be unpacked
+    completely gives one row of status ``unreadable`` and none of its members, since half a filing would pass for a
+    whole one.
     """
-    packed = archives.select("archive_path", "file_bytes")
-    return with_member_paths(expand_files(packed, _members, "member string, file_bytes binary"))
+    columns = f"member string, {PIECE_COLUMNS}, {BLOCK_COLUMNS}"
+    return with_member_paths(expand_files(path_and_content(archives), partial(_members, piece_bytes), columns))
+
+
+def path_and_content(archives: DataFrame) -> DataFrame:
+    """Of a table or listing of archives, only what it takes to open them."""
+    return archives.select("archive_path", "location" if "location" in archives.columns else "file_bytes")
 
 
 def archive_folder() -> Column:
@@ -42,17 +55,17 @@ def safe_name(name: str) -> str:
     return "/".join(segment for segment in name.split("/") if segment not in ("", ".", ".."))
 
 
-def open_intact(content: bytes) -> zipfile.ZipFile | None:
-    """The archive if all of it unpacks. Checking first lets its members be handled one at a time."""
+def open_intact(stream: IO[bytes]) -> zipfile.ZipFile | None:
+    """The archive if all of it unpacks into a folder tree. Checking first lets its members be handled one at a time."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(stream)
         for entry in archive.infolist():
-            with archive.open(entry) as stream:
-                while stream.read(CHUNK_BYTES):
+            with archive.open(entry) as member:
+                while member.read(CHUNK_BYTES):
                     pass
     except ZIP_ERRORS:
         return None
-    return archive
+    return archive if _form_a_tree(file_entries(archive)) else None
 
 
 def file_entries(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
@@ -60,10 +73,24 @@ def file_entries(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
     return {safe_name(entry.filename): entry for entry in archive.infolist() if not entry.filename.endswith("/")}
 
 
-def _members(content: bytes) -> Iterator[tuple[int, dict]]:
-    archive = open_intact(content)
+def _form_a_tree(names: Iterable[str]) -> bool:
+    """Whether a file system can hold all these files: no name is empty or too long, and none is another's folder."""
+    paths = [name.split("/") for name in names]
+    folders = {folder for path in paths for folder in accumulate(path[:-1], "{}/{}".format)}
+    return folders.isdisjoint(names) and all(0 < len(part.encode()) <= MAX_NAME_BYTES for path in paths for part in path)
+
+
+def _members(piece_bytes: int, stream: IO[bytes]) -> Iterator[tuple[int, dict]]:
+    archive = open_intact(stream)
     if archive is None:
         yield 0, {}
         return
     for name, entry in file_entries(archive).items():
-        yield entry.file_size, {"member": name, "file_bytes": archive.read(entry)}
+        suffix = name.rpartition(".")[2].lower() if "." in name else None
+        with archive.open(entry) as member:
+            parts = [(0, {})]
+            if suffix in DELIMITED_SUFFIXES:
+                parts = stream_pieces(separator_for, member, piece_bytes)
+            elif suffix in WORKBOOK_SUFFIXES:
+                parts = stream_blocks(member)
+            yield from ((size + len(name), {"member": name, **part}) for size, part in parts)

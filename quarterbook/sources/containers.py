@@ -1,17 +1,22 @@
-"""Opening files that Spark has no source for (ZIP archives and workbooks) inside tasks."""
+"""Opening files inside tasks: those that Spark has no source for, and those too large to be one value."""
 
+import io
 import lzma
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
+from typing import IO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterbook.operators.sizing import spread
+from quarterbook.operators.sizing import deal_out, spread
 
 # What the standard library raises on a cut-off, corrupt or encrypted ZIP container.
 ZIP_ERRORS = (
@@ -26,23 +31,39 @@ ZIP_ERRORS = (
     ValueError,
 )
 
+# The columns that hold a file's content or say where it is, in any of its forms. A reader passes all others on.
+CONTENT_COLUMNS = (
+    *("file_bytes", "location", "piece_bytes"),
+    *("header", "first_row"),
+    *("sheet_name", "block_no", "headings", "rows"),
+)
+
 # Output is handed to Spark whenever this much has been unpacked, so memory does not grow with a partition.
 BATCH_BYTES = 32 * 1024 * 1024
 
+CHUNK_BYTES = 1024 * 1024
+
+
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a fully qualified Hadoop path, and that path within it."""
+    return fs.FileSystem.from_uri(quote(location.replace("s3a:", "s3:", 1), safe="/:@"))
+
 
 def expand_files(
     files: DataFrame,
     open_file: Callable[..., Iterable[tuple[int, dict]]],
     added_columns: str,
-    arguments: Sequence[str] = ("file_bytes",),
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace each file by the rows that ``open_file`` makes of the columns named in ``arguments``.
+    """Replace each file by the rows that ``open_file`` makes of it and of the columns named in ``arguments``.
 
-    ``open_file`` gives each row's rough size in bytes and its values for ``added_columns``, a DDL string.
-    The file's other columns are repeated on its rows.
+    A file has either ``file_bytes`` or a ``location``, and ``open_file`` gets it as a stream that can seek. It gives
+    each row's rough size in bytes and its values for ``added_columns``, a DDL string. The file's other columns are
+    repeated on its rows.
     """
+    source = "location" if "location" in files.columns else "file_bytes"
     added = StructType.fromDDL(added_columns)
-    carried = files.drop(*arguments).schema
+    carried = files.drop(source, *arguments).schema
     arrow_schema = to_arrow_schema(added)
 
     def assemble(batch: pa.RecordBatch, origins: list[int], rows: list[dict]) -> pa.RecordBatch:
@@ -51,17 +72,27 @@ def expand_files(
         return pa.record_batch(repeated.columns + made.columns, names=carried.names + added.names)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        systems = cache(file_system)
         for batch in batches:
             origins, rows, pending_bytes = [], [], 0
-            for origin, values in enumerate(zip(*batch.select(arguments).columns)):
-                for size, row in open_file(*(value.as_py() for value in values)):
-                    origins.append(origin)
-                    rows.append(row)
-                    pending_bytes += size
-                    if pending_bytes >= BATCH_BYTES:
-                        yield assemble(batch, origins, rows)
-                        origins, rows, pending_bytes = [], [], 0
+            for origin, (file, *values) in enumerate(zip(*batch.select([source, *arguments]).columns)):
+                with _open(file.as_py(), systems) as stream:
+                    for size, row in open_file(stream, *(value.as_py() for value in values)):
+                        origins.append(origin)
+                        rows.append(row)
+                        pending_bytes += size
+                        if pending_bytes >= BATCH_BYTES:
+                            yield assemble(batch, origins, rows)
+                            origins, rows, pending_bytes = [], [], 0
             if rows:
                 yield assemble(batch, origins, rows)
 
-    return spread(files).mapInArrow(expand, StructType(carried.fields + added.fields))
+    shared = deal_out(files, source) if source == "location" else spread(files)
+    return shared.mapInArrow(expand, StructType(carried.fields + added.fields))
+
+
+def _open(file: bytes | dict | None, systems: Callable[[str], tuple[fs.FileSystem, str]]) -> IO[bytes]:
+    if not isinstance(file, dict):
+        return io.BytesIO(file)
+    system, top = systems(file["root"])
+    return io.BufferedReader(system.open_input_file(f"{top}/{file['path']}".rstrip("/")), CHUNK_BYTES)

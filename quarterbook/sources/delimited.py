@@ -1,16 +1,20 @@
 """CSV and TXT statements of any encoding, separator and column order."""
 
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import ColumnOrName, delimited
-from quarterbook.functions.claims import ROLES, heading_role
+from quarterbook.functions.claims import ROLES, heading_role, role_of
 from quarterbook.functions.money import parse_amount
 from quarterbook.functions.text import normalize_key
 from quarterbook.operators.projection import with_columns_once
 from quarterbook.operators.sizing import spread
+from quarterbook.sources.containers import CONTENT_COLUMNS
+from quarterbook.sources.pieces import in_pieces
 
 DELIMITED_SUFFIXES = ("csv", "txt")
 
@@ -26,12 +30,13 @@ def with_text(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``encoding``, ``text`` and ``header``.
 
     The encoding is settled on the whole file before any of it is read, since a single Latin-1 byte may
-    come in the last line.
+    come in the last line. A piece of a file brings its header with it.
     """
+    brought = ["header"] if "header" in files.columns else []
     return (
         files.withColumn("encoding", delimited.detect_encoding("file_bytes"))
         .withColumn("text", delimited.decode_text("file_bytes", "encoding"))
-        .withColumn("header", delimited.header_record("text"))
+        .withColumn("header", F.coalesce(*brought, delimited.header_record("text")))
         .drop("file_bytes")
     )
 
@@ -66,15 +71,24 @@ def with_dialect(headed: DataFrame, required: Sequence[str] = ROLES) -> DataFram
     return chosen.select(*headed.columns, status.alias("status"), "dialect.*")
 
 
+def separator_for(header: str, required: Sequence[str] = ROLES) -> str:
+    """The separator that ``with_dialect`` will find, for cutting a file beforehand; the first if it will find none."""
+    for separator in delimited.SEPARATORS:
+        headings = re.findall(delimited.SEPARATED_FIELD.replace("SEP", separator), header + separator)
+        if set(required) <= set(map(role_of, headings)):
+            return separator
+    return delimited.SEPARATORS[0]
+
+
 def role_column(role: str) -> Column:
     """The place, counted from 1, of the first column with that role; null without a dialect."""
     return F.array_position("roles", role).cast("int")
 
 
 def explode_records(files: DataFrame) -> DataFrame:
-    """Turn files with ``text``, ``separator`` and ``status`` into a scan of their records.
+    """Turn files or their pieces, with ``first_row``, ``text``, ``separator`` and ``status``, into a scan of records.
 
-    Those three columns give way to ``row_no`` (from 1 after the header), ``fields`` and ``problem``.
+    Those columns give way to ``row_no`` (from 1 after the header), ``record``, its ``fields`` and ``problem``.
     """
     carried = [name for name in files.columns if name != "text"]
     pieces = (
@@ -93,29 +107,28 @@ def explode_records(files: DataFrame) -> DataFrame:
     )
     numbered = records.select(
         *(name for name in carried if name not in ("separator", "status")),
-        F.expr(f"block_no * {BLOCK_RECORDS}L + place AS row_no"),
+        F.expr(f"first_row + block_no * {BLOCK_RECORDS}L + place AS row_no"),
+        "record",
         delimited.split_fields("record", "separator").alias("fields"),
         problem.alias("problem"),
     )
-    return numbered.where("row_no IS DISTINCT FROM 0")
+    # A file that is skipped has no row numbers, and only its first piece reports that.
+    return numbered.where("coalesce(row_no > 0, first_row = 0)").drop("first_row")
 
 
 def scan_delimited(files: DataFrame, required: Sequence[str] = ROLES) -> DataFrame:
     """A scan of the ledger lines in delimited files.
 
-    ``file_bytes`` gives way to ``row_no``, ``reg_ans``, ``descricao``, ``vl_saldo_final``, its value
-    ``valor`` (zero if it is no number) and ``problem``. Short records are padded and extra fields ignored.
+    ``files`` is a table of files, a listing or unpacked archives. Their content gives way to ``row_no``,
+    ``reg_ans``, ``descricao``, ``vl_saldo_final``, its value ``valor`` (zero if it is no number) and ``problem``.
+    Short records are padded and extra fields ignored.
     """
-    carried = [name for name in files.columns if name != "file_bytes"]
+    carried = [name for name in files.columns if name not in CONTENT_COLUMNS]
     places = [(role_column(role) - 1).alias(name) for name, role in zip(LINE_COLUMNS, ROLES)]
-    dialects = with_dialect(with_text(files), required)
-    records = explode_records(dialects.select(*carried, "text", "separator", "status", *places))
+    dialects = with_dialect(with_text(in_pieces(files, partial(separator_for, required=required))), required)
+    records = explode_records(dialects.select(*carried, "first_row", "text", "separator", "status", *places))
     unquoted = {name: delimited.unquote(F.get("fields", name)) for name in LINE_COLUMNS}
-    lines = as_ledger_lines(with_columns_once(records, unquoted))
-    return lines.select(*carried, "row_no", *LINE_COLUMNS, "valor", "problem")
-
-
-def as_ledger_lines(fields: DataFrame) -> DataFrame:
-    """Turn the null tokens in unquoted ``LINE_COLUMNS`` to null, and add the amount's value."""
-    lines = fields.withColumns({name: delimited.token_to_null(name) for name in LINE_COLUMNS})
-    return lines.withColumn("valor", F.coalesce(parse_amount("vl_saldo_final"), F.lit(0)))
+    nulled = {name: delimited.token_to_null(name) for name in LINE_COLUMNS}
+    lines = with_columns_once(records, unquoted).withColumns(nulled)
+    valor = F.coalesce(parse_amount("vl_saldo_final"), F.lit(0)).alias("valor")
+    return lines.select(*carried, "row_no", *LINE_COLUMNS, valor, "problem")

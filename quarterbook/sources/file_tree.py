@@ -1,46 +1,100 @@
-"""A folder tree as a table of files."""
+"""A folder tree as a table of files.
 
+Spark's own listing passes over empty files and names that start with ``_`` or ``.``, and it cannot open a name with
+a colon. Filings have all of these, so tasks list and open the files themselves, through Arrow's file systems.
+"""
+
+from collections.abc import Iterator
+from itertools import batched
+from typing import IO
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.functions.text import has_suffix
-from quarterbook.sources.delimited import DELIMITED_SUFFIXES
-from quarterbook.storage.folders import Folder, escape_glob
+from quarterbook.operators.sizing import deal_out
+from quarterbook.sources.containers import expand_files, file_system
+from quarterbook.sources.pieces import PIECE_BYTES
+from quarterbook.storage.folders import Folder
+from quarterbook.storage.workspace import materialize
 
-# A delimited statement larger than this is not loaded as one value but scanned in splits where it lies.
-LARGE_FILE_BYTES = 64 * 1024 * 1024
+# So many levels of a tree are listed one by one, each dealt out anew; below them a task walks all that it finds.
+SHARED_LEVELS = 2
 
+# What Spark's writers leave beside their output: markers, checksums and unfinished attempts.
+_BOOKKEEPING = r"(?:^|/)(?:_SUCCESS\z|_temporary/|\.[^/]*\.crc\z)"
 
-def read_file_tree(spark: SparkSession, root: str, path_column: str = "file_path") -> DataFrame:
-    """Every file under ``root``: its relative path and ``file_bytes``, which may be up to 2 GB.
+_ENTRIES = pa.schema({"file_path": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()})
+_ENTRIES_PER_BATCH = 10_000
+
+
+def list_files(
+    spark: SparkSession, root: str, path_column: str = "file_path", shared_levels: int = SHARED_LEVELS
+) -> DataFrame:
+    """Every file under ``root``, whatever its name or size: its path, ``landed_at``, ``size_bytes`` and ``location``.
 
-    Paths are relative so that a quarter tag in the root's own name cannot match. Filters on the path are
-    applied to the listing, so files that they exclude are never opened. Like all Spark file sources, this
-    leaves out files of zero bytes and names that start with ``_`` or ``.``.
+    Paths are relative, so that a quarter tag in the root's own name cannot match; if ``root`` is a file, its path
+    is empty. The readers open a file at its ``location``, so one that a filter excludes is never opened. The optimizer
+    cannot know how much they will read, so materialize that before joining it.
     """
-    return _listing(spark, root).select(F.col("file_path").alias(path_column), "file_bytes")
+    root = Folder(spark, root).path
+    system, top = file_system(root)
+    if system.get_file_info(top).type == fs.FileType.NotFound:
+        raise ValueError(f"there is no file or folder {root}")
 
+    def expand(entry: dict, levels: int) -> Iterator[dict]:
+        """A file as it is; a folder, which has no size, as what lies that many levels below it, or all if negative."""
+        if entry["size_bytes"] is not None or levels == 0:
+            yield entry
+            return
+        own = system.get_file_info(f"{top}/{entry['file_path']}".rstrip("/"))
+        for info in [own] if own.is_file else system.get_file_info(fs.FileSelector(own.path)):
+            found = info.path[len(top) + 1 :], info.mtime, info.size if info.is_file else None
+            yield from expand(dict(zip(_ENTRIES.names, found)), levels - 1)
 
-def read_statement_tree(spark: SparkSession, root: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """``read_file_tree`` for statements: a large delimited one has a ``location`` instead of its bytes."""
-    files = _listing(spark, root)
-    is_large = has_suffix("file_path", *DELIMITED_SUFFIXES) & (F.col("size_bytes") > large_bytes)
-    loaded = files.where(~is_large).drop("location")
-    return loaded.unionByName(files.where(is_large).drop("file_bytes"), allowMissingColumns=True)
+    def descend(entries: DataFrame, levels: int) -> DataFrame:
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = (below for batch in batches for entry in batch.to_pylist() for below in expand(entry, levels))
+            for some in batched(found, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(some, _ENTRIES)
 
+        return entries.mapInArrow(in_task, "file_path string, landed_at timestamp, size_bytes long")
 
-def source_location() -> Column:
-    """The full path, without percent-encoding, of the file that a row comes from."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    start = "'' AS file_path", "timestamp(NULL) AS landed_at", "bigint(NULL) AS size_bytes"
+    entries = spark.range(1, numPartitions=1).selectExpr(*start)
+    for _ in range(shared_levels):
+        entries = deal_out(descend(entries, 1), "file_path")
+    files = descend(entries, -1).withColumn("location", located_under(root, F.col("file_path")))
+    return files.withColumnRenamed("file_path", path_column)
 
 
-def _listing(spark: SparkSession, root: str) -> DataFrame:
-    root = Folder(spark, root).path
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(root))
-    return files.select(
-        F.substr(source_location(), F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        source_location().alias("location"),
-    )
+def list_delivered_files(spark: SparkSession, path: str, path_column: str = "file_path") -> DataFrame:
+    """The path and ``location`` of one file, or of those in a folder but for the bookkeeping of Spark's writers."""
+    files = list_files(spark, path, path_column, shared_levels=0)
+    return files.where(~F.col(path_column).rlike(_BOOKKEEPING)).select(path_column, "location")
+
+
+def located_under(root: str, path: Column) -> Column:
+    """The ``location`` of a relative path below a fully qualified ``root``."""
+    return F.struct(F.lit(root).alias("root"), path.alias("path"))
+
+
+def read_statement_tree(spark: SparkSession, root: str, large_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``list_files`` as of now, for the statement readers, which will stream files over ``large_bytes`` in pieces."""
+    return materialize(list_files(spark, root)).withColumn("piece_bytes", F.lit(large_bytes))
+
+
+def read_archive_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``list_files`` as of now, for whatever takes a table of archives."""
+    return materialize(list_files(spark, root, "archive_path"))
+
+
+def read_file_tree(spark: SparkSession, root: str, path_column: str = "file_path") -> DataFrame:
+    """A tree in the form of the input tables, each file's content as one value of ``file_bytes``, so of up to 2 GB."""
+
+    def load(stream: IO[bytes]) -> list[tuple[int, dict]]:
+        content = stream.read()
+        return [(len(content), {"file_bytes": content})]
+
+    return expand_files(list_files(spark, root, path_column), load, "file_bytes binary")

@@ -1,5 +1,7 @@
 """The regulator's registry files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,29 +10,27 @@ from quarterbook.functions.text import normalize_key
 from quarterbook.schemas import REGISTRY_COLUMNS, MissingColumnsError
 from quarterbook.sources import rows_read
 from quarterbook.sources.delimited import explode_records, split_header, with_text
-from quarterbook.sources.file_tree import read_file_tree
+from quarterbook.sources.file_tree import list_delivered_files
+from quarterbook.sources.pieces import in_pieces
 from quarterbook.storage.workspace import materialize
 
-REQUIRED_COLUMNS = ("registro_operadora", "cnpj", "razao_social", "modalidade", "uf")
+SEPARATOR = ";"
+
+# What each stage needs of the registry, and what a whole run does.
+CONSOLIDATION_COLUMNS = ("registro_operadora", "cnpj", "razao_social")
+ENRICHMENT_COLUMNS = ("registro_operadora", "cnpj", "modalidade", "uf")
+REQUIRED_COLUMNS = tuple(dict.fromkeys(CONSOLIDATION_COLUMNS + ENRICHMENT_COLUMNS))
 
 
-def scan_registry_files(files: DataFrame) -> DataFrame:
+def scan_registry_files(files: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """A scan of semicolon-separated registry files: ``url``, ``row_no``, twenty text columns, ``problem``.
 
     Headings match whatever their case, accents and order, the last of equal ones winning. A file without
-    one of the ``REQUIRED_COLUMNS`` is skipped; other absent columns are null.
+    one of the ``required`` columns is skipped; other absent columns are null.
     """
-    headed = with_text(files.select("url", "file_bytes")).withColumn("separator", F.lit(";"))
-    keyed = headed.withColumn("keys", F.transform(split_header("separator"), normalize_key))
-    status = (
-        F.when(F.col("header") == "", "empty")
-        .when(F.size(F.array_except(_keys_of(REQUIRED_COLUMNS), "keys")) > 0, "missing_columns")
-        .otherwise("ok")
-    )
-    places = F.transform(_keys_of(REGISTRY_COLUMNS), _last_place)
-    records = explode_records(
-        keyed.select("url", "text", "separator", status.alias("status"), places.alias("places"))
-    )
+    keyed = _with_keys(in_pieces(files, lambda header: SEPARATOR), required)
+    places = F.transform(_keys_of(REGISTRY_COLUMNS), _last_place).alias("places")
+    records = explode_records(keyed.select("url", "first_row", "text", "separator", "status", places))
     fields = F.transform("places", lambda place: delimited.unquote(F.get("fields", place)))
     return records.withColumn("cells", F.transform(fields, delimited.token_to_null)).selectExpr(
         "url",
@@ -40,6 +40,12 @@ def scan_registry_files(files: DataFrame) -> DataFrame:
     )
 
 
+def registry_headers(files: DataFrame) -> DataFrame:
+    """Each file's ``url``, the ``status`` that a scan would give it, and the columns ``absent`` from its header."""
+    absent = F.filter(F.lit(list(REGISTRY_COLUMNS)), lambda name: ~F.array_contains("keys", F.replace(name, F.lit("_"))))
+    return _with_keys(files, REQUIRED_COLUMNS).select("url", "status", F.when(F.col("header") != "", absent).alias("absent"))
+
+
 def as_one_registry(scan: DataFrame) -> DataFrame:
     """The rows of a scan with a ``row_seq`` that orders them by file and then by row.
 
@@ -48,17 +54,34 @@ def as_one_registry(scan: DataFrame) -> DataFrame:
     return rows_read(scan).select(F.struct("url", "row_no").alias("row_seq"), *REGISTRY_COLUMNS)
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The registry in a file or a folder of files. Raises if one is empty or lacks a required column."""
-    scan = materialize(scan_registry_files(read_file_tree(spark, path, "url")))
+def read_registry(spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """The registry in a file or a folder of files.
+
+    Raises if one of them is empty or lacks a ``required`` column, or if there is no row at all.
+    """
+    files = list_delivered_files(spark, path, "url")
+    scan = materialize(scan_registry_files(files, required))
     unusable = scan.where("problem IN ('empty', 'missing_columns')").first()
     if unusable:
         file = f"{path}/{unusable.url}".rstrip("/")
-        raise MissingColumnsError(f"{file} needs the columns {', '.join(REQUIRED_COLUMNS)}")
+        raise MissingColumnsError(f"{file} needs the columns {', '.join(required)}")
+    if rows_read(scan).isEmpty():
+        raise ValueError(f"{path} holds no registry rows")
     return as_one_registry(scan)
 
 
-def _keys_of(names: tuple[str, ...]) -> Column:
+def _with_keys(files: DataFrame, required: Sequence[str]) -> DataFrame:
+    headed = with_text(files).withColumn("separator", F.lit(SEPARATOR))
+    keyed = headed.withColumn("keys", F.transform(split_header("separator"), normalize_key))
+    status = (
+        F.when(F.col("header") == "", "empty")
+        .when(F.size(F.array_except(_keys_of(required), "keys")) > 0, "missing_columns")
+        .otherwise("ok")
+    )
+    return keyed.withColumn("status", status)
+
+
+def _keys_of(names: Sequence[str]) -> Column:
     return F.split(F.lit(" ".join(names).replace("_", "")), " ")
 
 

@@ -1,38 +1,79 @@
-"""The UTF-8 CSV files that stages hand to each other, read as text so that nothing is lost to a cast."""
+"""The CSV files that stages hand to each other, read as text so that nothing is lost to a cast.
 
-from collections.abc import Sequence
+They are cut and parsed as statements are, so one large file is shared among tasks even if its fields hold line
+breaks. A line with broken quoting is not lost: it comes whole in the first column, where the checks will reject it.
+"""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import bz2
+import gzip
+from collections.abc import Iterator, Sequence
+from typing import IO
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.delimited import unquote
+from quarterbook.functions.text import empty_to_null
+from quarterbook.operators.lookup import lookup
 from quarterbook.operators.ranking import rank_all
-from quarterbook.schemas import CSV_HEADINGS, require_columns, text_schema
-from quarterbook.storage.folders import escape_glob
+from quarterbook.schemas import CSV_HEADINGS, require_columns
+from quarterbook.sources.delimited import explode_records, split_header, with_text
+from quarterbook.sources.file_tree import list_delivered_files
+from quarterbook.sources.pieces import cut_files, stream_pieces
+from quarterbook.storage.workspace import FOR_WHOLE_FILES, materialize
+
+# Compressed files are known by their first bytes.
+_DECOMPRESSORS = {b"\x1f\x8b\x08": gzip.open, b"BZh": bz2.open}
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str], separator: str = ",") -> DataFrame:
-    """Read a CSV file or folder, compressed or not, taking its columns by position."""
-    return _reader(spark).csv(escape_glob(path), schema=text_schema(*columns), sep=separator)
+def read_text_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], separator: str = ",", numbered: bool = False
+) -> DataFrame:
+    """Read a CSV file or folder, compressed or not, taking its columns by position. Empty fields are null.
+
+    If ``numbered``, ``row_seq`` counts the rows from 1 by file name and then by line.
+    """
+    return _rows(_pieces(spark, path, separator), F.sequence(F.lit(0), F.lit(len(columns) - 1)), columns, numbered)
 
 
-def read_csv_by_heading(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read ``columns`` under their delivery headings, in whatever order and case the header has them.
+def read_csv_by_heading(spark: SparkSession, path: str, columns: Sequence[str], numbered: bool = False) -> DataFrame:
+    """Like ``read_text_csv``, but by the delivery headings, in whatever order and case each file has them.
 
-    Raises if one is missing, or when a later file's header turns out to differ from the first's.
+    Raises if a file lacks one.
     """
-    rows = _reader(spark).csv(escape_glob(path), enforceSchema=False)
-    wanted = {CSV_HEADINGS[name].lower(): name for name in columns}
-    found = {heading.lower(): heading for heading in rows.columns}
-    require_columns(list(found), tuple(wanted), path)
-    return rows.select(*(F.col(found[heading]).alias(name) for heading, name in wanted.items()))
+    wanted = [CSV_HEADINGS[name].lower() for name in columns]
+    headings = F.transform(split_header("separator"), lambda heading: F.lower(heading))
+    pieces = materialize(_pieces(spark, path, ",").withColumn("headings", headings), options=FOR_WHOLE_FILES)
+    lacking = pieces.where(F.size(F.array_except(F.lit(wanted), "headings")) > 0).select("file_path", "headings").first()
+    if lacking:
+        require_columns(lacking.headings, tuple(wanted), f"{path}/{lacking.file_path}".rstrip("/"))
+    places = F.transform(F.lit(wanted), lambda heading: F.array_position("headings", heading).cast("int") - 1)
+    return _rows(pieces, places, columns, numbered)
+
+
+def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    def cut(stream: IO[bytes], piece_bytes: int) -> Iterator[tuple[int, dict]]:
+        decompress = _DECOMPRESSORS.get(stream.read(3))
+        stream.seek(0)
+        return stream_pieces(lambda header: separator, decompress(stream) if decompress else stream, piece_bytes)
+
+    return with_text(cut_files(list_delivered_files(spark, path), cut)).withColumn("separator", F.lit(separator))
 
 
-def in_file_order(rows: DataFrame) -> DataFrame:
-    """Number the rows of one of the readers above with ``row_seq``, by file name and then by line."""
-    place = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
-    return rank_all(rows.withColumns(place), list(place), "row_seq").rows.select("row_seq", *rows.columns)
+def _rows(pieces: DataFrame, places: Column, columns: Sequence[str], numbered: bool) -> DataFrame:
+    readable = F.lit("ok").alias("status")
+    records = explode_records(pieces.select("file_path", "first_row", "text", "separator", readable, places.alias("at")))
+    fields = F.transform(F.transform("at", lambda place: unquote(F.get("fields", place))), empty_to_null)
+    cells = F.when(F.col("problem").isNull(), fields).otherwise(F.array("record"))
+    rows = records.withColumn("cells", cells).selectExpr(
+        "file_path", "row_no", *(f"get(cells, {index}) AS {name}" for index, name in enumerate(columns))
+    )
+    return _in_file_order(materialize(rows), columns) if numbered else rows.select(*columns)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    # Left unset, the character that escapes the escape is NUL, which would vanish from quoted fields.
-    return spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True)
+def _in_file_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the rows of all earlier files to each row's number in its own. Only the list of files is sorted."""
+    sizes = rows.groupBy("file_path").agg(F.max("row_no").alias("size"))
+    ranked = rank_all(sizes, ["file_path"], running="size").rows
+    offsets = materialize(ranked.selectExpr("file_path", "bigint(running_total) - size AS rows_before"))
+    return lookup(rows, offsets, ["file_path"], "inner").selectExpr("rows_before + row_no AS row_seq", *columns)

@@ -1,12 +1,12 @@
 """XLSX statements. Python only lifts the cells out of the container; Spark gives them their meaning."""
 
-import io
 import posixpath
 import string
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
-from itertools import batched
+from itertools import batched, chain
+from typing import IO
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
@@ -15,32 +15,38 @@ from pyspark.sql import functions as F
 from quarterbook.functions.claims import ROLES, heading_role
 from quarterbook.functions.money import parse_grouped_amount, parse_number
 from quarterbook.functions.text import normalize_key
-from quarterbook.sources.containers import ZIP_ERRORS, expand_files
+from quarterbook.sources.containers import CONTENT_COLUMNS, ZIP_ERRORS, expand_files
 
 WORKBOOK_SUFFIXES = ("xlsx",)
 
 # A sheet comes to Spark in blocks of this many rows, each with the sheet's headings.
 BLOCK_ROWS = 2_000
 
-_BLOCK_COLUMNS = """
+# A workbook of up to this many cells is held until it has proved sound. A larger one is read twice instead.
+HELD_CELLS = 50_000
+
+BLOCK_COLUMNS = """
     sheet_name string, block_no int, headings array<string>,
     rows array<struct<row_no: int, cells: array<string>, numeric: array<boolean>>>
 """
 _WORKBOOK_ERRORS = (*ZIP_ERRORS, ElementTree.ParseError, LookupError, ArithmeticError)
 _NO_CELL = (None, False)
 _MAX_COLUMNS = 16_384
+_BYTES_PER_CELL = 128
+_XML_BYTES = 64 * 1024
 
 
 def scan_workbooks(files: DataFrame, required: Sequence[str] = ROLES, last_match: bool = True) -> DataFrame:
     """A scan of the ledger lines on every sheet whose first row has a column for each ``required`` role.
 
-    ``file_bytes`` gives way to ``sheet_name``, ``row_no``, ``reg_ans``, ``descricao``, ``valor`` and
+    The content gives way to ``sheet_name``, ``row_no``, ``reg_ans``, ``descricao``, ``valor`` and
     ``problem``. Of several columns with one role the last is read, unless ``last_match`` is off. Rows
     without a description, or without an id where that is required, are headings or totals and are left out.
     """
-    carried = [name for name in files.columns if name != "file_bytes"]
+    carried = [name for name in files.columns if name not in CONTENT_COLUMNS]
     roles = F.transform(F.transform("headings", normalize_key), heading_role)
-    blocks = expand_files(files, _blocks_or_failure, _BLOCK_COLUMNS).withColumn("roles", roles)
+    in_blocks = files if "block_no" in files.columns else expand_files(files, stream_blocks, BLOCK_COLUMNS)
+    blocks = in_blocks.withColumn("roles", roles)
     problem = (
         F.when(F.col("sheet_name").isNull(), "unreadable")
         .when(F.size("headings") == 0, "empty")
@@ -65,6 +71,19 @@ def scan_workbooks(files: DataFrame, required: Sequence[str] = ROLES, last_match
     return lines.where(filled | F.col("problem").isNotNull())
 
 
+def stream_blocks(stream: IO[bytes]) -> Iterator[tuple[int, dict]]:
+    """The size and the ``BLOCK_COLUMNS`` of each block, or one without a sheet name if any part is unreadable."""
+    held, size = [], 0
+    try:
+        book = zipfile.ZipFile(stream)
+        for block in _blocks(book):
+            size += block[0]
+            held = [*held, block] if size <= HELD_CELLS * _BYTES_PER_CELL else None
+    except _WORKBOOK_ERRORS:
+        held = []
+    yield from _blocks(book) if held is None else held or [(0, {"block_no": 0})]
+
+
 def _place(role: str, last_match: bool) -> Column:
     """The index of a role's column; out of range if there is none."""
     if last_match:
@@ -72,14 +91,6 @@ def _place(role: str, last_match: bool) -> Column:
     return (F.array_position("roles", role) - 1).cast("int")
 
 
-def _blocks_or_failure(content: bytes) -> list[tuple[int, dict]]:
-    """All blocks of a workbook, or one without a sheet name if any part of it is unreadable."""
-    try:
-        return list(_blocks(zipfile.ZipFile(io.BytesIO(content))))
-    except _WORKBOOK_ERRORS:
-        return [(0, {"block_no": 0})]
-
-
 def _blocks(book: zipfile.ZipFile) -> Iterator[tuple[int, dict]]:
     sheet_parts, strings = {}, []
     for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
@@ -92,27 +103,30 @@ def _blocks(book: zipfile.ZipFile) -> Iterator[tuple[int, dict]]:
     for sheet in _elements(book, "xl/workbook.xml", "sheet"):
         link_id = next((value for name, value in sheet.items() if name.endswith("}id")), None)
         if link_id in sheet_parts:
-            part = sheet_parts[link_id]
-            headings, rows = _read_sheet(book, part, strings)
-            blocks = list(batched(rows, BLOCK_ROWS)) or [()]
-            for block_no, block in enumerate(blocks):
+            headings, rows = _read_sheet(book, sheet_parts[link_id], strings)
+            blocks = batched(rows, BLOCK_ROWS)
+            for block_no, block in enumerate(chain([next(blocks, ())], blocks)):
                 values = dict(sheet_name=sheet.attrib["name"], block_no=block_no, headings=headings, rows=block)
-                yield book.getinfo(part).file_size // len(blocks), values
+                yield (len(block) + 1) * (len(headings) + 1) * _BYTES_PER_CELL, values
+
 
+def _read_sheet(book: zipfile.ZipFile, part: str, strings: list[str]) -> tuple[list, Iterator[tuple]]:
+    """The headings in row 1, and a stream of the later rows' cells under them."""
+    rows = _numbered_rows(book, part, strings)
+    top = next((cells for row_no, cells in rows if row_no == 1), {})
+    columns = range(max(top, default=-1) + 1)
+    below = ((row_no, *zip(*(cells.get(index, _NO_CELL) for index in columns))) for row_no, cells in rows if columns)
+    return [top.get(index, _NO_CELL)[0] for index in columns], below
 
-def _read_sheet(book: zipfile.ZipFile, part: str, strings: list[str]) -> tuple[list, list]:
-    """The headings in row 1 and the later rows' cells under them. Rows and cells may omit their place."""
-    headings, rows, row_no = [], [], 0
+
+def _numbered_rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict]]:
+    """Each row's number and filled cells. Rows and cells may omit their place."""
+    row_no = 0
     for row in _elements(book, part, "row"):
         row_no = int(row.get("r", row_no + 1))
         if not 0 < row_no < 2**31:
             raise ValueError(f"not a row: {row_no}")
-        cells = _filled_cells(row, strings)
-        if row_no == 1:
-            headings = [cells.get(index, _NO_CELL)[0] for index in range(max(cells, default=-1) + 1)]
-        elif headings:
-            rows.append((row_no, *zip(*(cells.get(index, _NO_CELL) for index in range(len(headings))))))
-    return headings, rows
+        yield row_no, _filled_cells(row, strings)
 
 
 def _filled_cells(row: ElementTree.Element, strings: list[str]) -> dict[int, tuple[str, bool]]:
@@ -127,11 +141,28 @@ def _filled_cells(row: ElementTree.Element, strings: list[str]) -> dict[int, tup
 
 def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     """Stream a part's elements of one name, freeing each after use."""
+    builder = ElementTree.TreeBuilder()
+    top, parser = builder.start("", {}), ElementTree.XMLParser(target=builder)
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
-                yield element
-                element.clear()
+        while chunk := stream.read(_XML_BYTES):
+            # At every level, all children but the last are complete and can be taken out of the tree.
+            parent = top
+            while len(parent) and not _is_named(parent, name):
+                yield from _named(parent[:-1], name)
+                del parent[:-1]
+                parent = parent[-1]
+            parser.feed(chunk)
+    parser.close()
+    yield from _named(top, name)
+
+
+def _named(elements: Iterable[ElementTree.Element], name: str) -> Iterator[ElementTree.Element]:
+    for element in elements:
+        yield from [element] if _is_named(element, name) else _named(element, name)
+
+
+def _is_named(element: ElementTree.Element, name: str) -> bool:
+    return element.tag.rpartition("}")[2] == name
 
 
 def _namespace(element: ElementTree.Element) -> str:

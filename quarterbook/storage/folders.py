@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -40,12 +40,8 @@ class Folder:
             stream.close()
 
 
-class OwnFolder(Folder):
-    """A folder that this run creates, and therefore the only kind that it may remove."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex[:16]}")
-        self._system.mkdirs(self._location)
+class _Removable(Folder):
+    """A folder that this run has created, and therefore the only kind that it may remove."""
 
     def remove(self) -> None:
         """Remove the folder and everything in it."""
@@ -54,3 +50,19 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._system.deleteOnExit(self._location)
+
+
+class OwnFolder(_Removable):
+    """A new folder with a name that no other has."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex[:16]}")
+        self._system.mkdirs(self._location)
+
+
+class OwnCheckpoint(_Removable):
+    """The folder of a new reliable checkpoint, from which ``rows`` reads."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.checkpoint()
+        super().__init__(rows.sparkSession, self.rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())

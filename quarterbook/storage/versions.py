@@ -71,6 +71,12 @@ class VersionedFolder:
         log.info("published %s", folder.path)
 
 
+def unfinished_before(spark: SparkSession, version_path: str) -> list[str]:
+    """The folders of runs that were killed since the last complete version; they took the same number as this one."""
+    root, _, own = version_path.rpartition("/")
+    return [f"{root}/{name}" for name in Folder(spark, root).glob(f"{own.partition('-')[0]}-*") if name != own]
+
+
 def write_report(spark: SparkSession, version_path: str, figures: Mapping[str, Any]) -> None:
     """Log a run's figures and keep them as ``report.json`` beside its outputs."""
     log.info("report: %s", dict(figures))

@@ -29,6 +29,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, initial: Mapping[str, DataFrame] | None = None):
         self.spark = spark
+        self.root = root
         self.folder = VersionedFolder(spark, root)
         self._initial = dict(initial or {})
 

@@ -8,24 +8,30 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterbook.storage.folders import OwnFolder, escape_glob
+from quarterbook.storage.folders import Folder, OwnCheckpoint, OwnFolder, escape_glob
 
 # Parquet checks a row group's size every hundred rows by default, and a hundred whole files may not fit in memory.
-_FOR_WHOLE_FILES = {
+FOR_WHOLE_FILES = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "8",
     "parquet.enable.dictionary": "false",
     "compression": "zstd",
 }
 
-_staging: ContextVar[OwnFolder | None] = ContextVar("staging", default=None)
+
+class _Block(NamedTuple):
+    folder: OwnFolder
+    clean_up: ExitStack
+
+
+_staging: ContextVar[_Block | None] = ContextVar("staging", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,15 +54,19 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes inside the block when the block ends."""
-    folder = OwnFolder(spark, shared_folder(spark), "staging")
-    token = _staging.set(folder)
-    try:
+def staging(spark: SparkSession, owner: str = "job") -> Iterator[None]:
+    """Remove what ``materialize`` and ``checkpoint`` write inside the block when the block ends."""
+    with ExitStack() as clean_up:
+        folder = OwnFolder(spark, shared_folder(spark), f"staging-{owner}")
+        clean_up.callback(folder.remove)
+        clean_up.callback(_staging.reset, _staging.set(_Block(folder, clean_up)))
         yield
-    finally:
-        _staging.reset(token)
-        folder.remove()
+
+
+def staging_folders(spark: SparkSession, owner: str) -> list[str]:
+    """The folders of the ``staging`` blocks of that owner which have not ended."""
+    shared = Folder(spark, shared_folder(spark))
+    return [f"{shared.path}/{name}" for name in shared.glob(f"staging-{escape_glob(owner)}-*")]
 
 
 def materialize(rows: DataFrame, *partition_by: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -67,21 +77,27 @@ def materialize(rows: DataFrame, *partition_by: str, options: Mapping[str, str]
     ``options`` go to the writer; without them, binary columns are taken to hold whole files.
     """
     spark = rows.sparkSession
-    folder = _staging.get()
-    if folder is None:
+    if block := _staging.get():
+        folder = block.folder
+    else:
         folder = OwnFolder(spark, shared_folder(spark), "staging")
         folder.remove_at_exit()
     path = f"{folder.path}/{uuid.uuid4().hex}"
     if options is None:
-        options = _FOR_WHOLE_FILES if any(kind == "binary" for _, kind in rows.dtypes) else {}
+        options = FOR_WHOLE_FILES if any(kind == "binary" for _, kind in rows.dtypes) else {}
     rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keeping its partitions and their order."""
+    """Compute ``rows`` once, keeping its partitions and their order. It lasts as long as a materialized table."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = OwnCheckpoint(rows)
+    if block := _staging.get():
+        block.clean_up.callback(saved.remove)
+    else:
+        saved.remove_at_exit()
+    return saved.rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -12,8 +12,6 @@ from quarterbook.functions.periods import period_index, quarter_end, utc_day
 from quarterbook.plans import accounts, claims, statements
 from quarterbook.schemas import FILING_KEY, PERIOD, TOTAL
 from quarterbook.sources import rows_read
-from quarterbook.sources.archives import unpack_archives
-from quarterbook.storage.workspace import materialize
 from quarterbook.streaming.tables import FoldedTable
 
 
@@ -38,9 +36,6 @@ def archive_totals(archives: DataFrame, root: str) -> FoldedTable:
     An archive is one row of the stream and so lies in one batch, which lets distinct archives be added up.
     """
 
-    def unpack(batch: DataFrame) -> DataFrame:
-        return materialize(statements.with_format(unpack_archives(batch)), "file_format")
-
     def per_archive(members: DataFrame) -> DataFrame:
         files = statements.statement_files(members.drop("status"))
         lines = claims.statement_claims(rows_read(statements.scan_statements(files)))
@@ -53,7 +48,8 @@ def archive_totals(archives: DataFrame, root: str) -> FoldedTable:
         return members.where("status = 'unreadable'").select("archive_path", "status")
 
     fold = partial(_add_up, keys=FILING_KEY, amount="valor_despesas")
-    return FoldedTable(archives, root, unpack, {"changes": per_archive, "quarantine": unreadable}, fold)
+    outputs = {"changes": per_archive, "quarantine": unreadable}
+    return FoldedTable(archives, root, statements.stage_members, outputs, fold)
 
 
 def latest_balances(lines: DataFrame, root: str) -> FoldedTable:

@@ -49,7 +49,7 @@ def results(request, spark, empty_dir):
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_and_plan_shapes(results, name):
     rows = results[name].result()
-    if name == "warehouse_integrity":
+    if name.endswith("_integrity"):
         assert {(row.violations, row.row_count) for row in rows} == {(0, 0)}
     else:
         assert_same_rows(rows, ROWS_OF_NOTHING.get(name, []))

@@ -14,6 +14,7 @@ from quarterbook.queries import analytics
 from quarterbook.schemas import MissingColumnsError
 from quarterbook.storage.versions import VersionedFolder
 from quarterbook.storage.warehouse import Warehouse
+from quarterbook.storage.workspace import shared_folder
 from tests.made_files import sheet_xml, workbook, zipped
 from tests.small_market import AGGREGATED_CSV, LEDGER, REGISTRY, REGISTRY_CSV
 from tests.support import assert_same_rows, delivered, table
@@ -22,6 +23,10 @@ SITE = "https://portal.example"
 COUNTS = {"consolidated": 11, "validated": 7, "invalid": 4, "enriched": 7, "unmatched": 0, "aggregated": 3}
 
 
+def intermediate_files(spark) -> set[Path]:
+    return {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+
+
 @pytest.fixture(scope="module")
 def portal_run(spark, tmp_path_factory):
     lines = defaultdict(lambda: [["REG_ANS", "DESCRICAO", "VL_SALDO_FINAL"]])
@@ -80,6 +85,32 @@ def test_the_whole_run_reports_its_counts(portal_run):
     assert json.loads(Path(portal_run.path.removeprefix("file:"), "report.json").read_text()) == portal_run.report
 
 
+def test_portals_without_a_registry_are_reported_and_can_stop_the_run(spark, tmp_path):
+    listings = {"a/cadastro/": "<a href=x.csv>", "b/cadastro/": "<a href=x.pdf>", "c/demonstracoes/": ""}
+    pages = [{"url": f"{SITE}/{page}", "portal": page[0], "html": html} for page, html in listings.items()]
+    inputs = table(spark, "listing_pages", pages), table(spark, "ledger_archives", []), table(spark, "registry_files", [])
+    before = intermediate_files(spark)
+    with pytest.raises(ValueError, match="no portal has a usable registry"):
+        quarterly.run_from_portals(*inputs, str(tmp_path), require_registry=True)
+    assert not list(tmp_path.iterdir())
+    skipped = spark.read.parquet(quarterly.run_from_portals(*inputs, str(tmp_path)).path + "/skipped_registry")
+    assert_same_rows(skipped.select("portal", "problem"), [("a", "not_landed"), ("b", "no_link"), ("c", "no_link")])
+    assert intermediate_files(spark) <= before
+
+
+def test_a_run_and_its_load_leave_nothing_behind_and_name_what_a_killed_run_left(spark, tmp_path):
+    left = [tmp_path / "run" / "v00000001-killed", Path(shared_folder(spark), "staging-v00000001-killed-0")]
+    for folder in left:
+        folder.mkdir(parents=True)
+    before = intermediate_files(spark)
+    inputs = table(spark, "ledger_lines", LEDGER), table(spark, "registry_rows", REGISTRY)
+    run = quarterly.run_from_ledger(*inputs, str(tmp_path / "run"))
+    loaded = loading.load_csv(Warehouse(spark, str(tmp_path / "warehouse")), summaries_csv=f"{run.path}/aggregated")
+    assert intermediate_files(spark) <= before
+    assert run.rows.count() == loaded.merged["summaries"].count() == 3
+    assert run.report["abandoned"] == [f"file:{folder}" for folder in left]
+
+
 def test_a_second_run_from_the_ledger_replaces_the_first(spark, tmp_path):
     lines, registry = table(spark, "ledger_lines", LEDGER), table(spark, "registry_rows", REGISTRY)
     assert quarterly.run_from_ledger(lines, registry, str(tmp_path), quarters=4).report["consolidated"] == 12

@@ -10,7 +10,7 @@ import pytest
 
 from quarterbook.queries import discovery, files, loading, quarterly, streams
 from quarterbook.queries.loading_sql import WAREHOUSE_LOAD
-from quarterbook.schemas import TABLES
+from quarterbook.schemas import REGISTRY_COLUMNS, TABLES
 from tests import brute_force as plain
 from tests.support import assert_same_rows, run_sql, stored_rows
 
@@ -196,6 +196,51 @@ def test_quarterly_etl_run(spark, sample_dir, whole_run):
     assert_same_rows(quarterly.quarterly_etl_run(spark, sample_dir), whole_run[2])
 
 
+@pytest.mark.parametrize("as_tree", [False, True], ids=["table", "folder tree"])
+def test_run_source_audit(spark, sample_dir, pages, unpacked, tmp_path, as_tree):
+    wanted = {plain.landing_path(*archive[1:]) for archive in plain.latest_archives(pages)}
+    members = [(archive, *member) for archive in wanted for member in (unpacked.get(archive) or {}).items()]
+    latest = sorted({plain.period(path) for _, path, _ in members if plain.is_statement(path)})[-3:]
+
+    def outcome(path: str, content: bytes) -> tuple:
+        period = plain.period(path) or (None, None)
+        if plain.suffix(path) not in ("csv", "txt", "xlsx"):
+            return "other_format", *period, 0, 0, 0
+        if period not in latest:
+            return "old_period" if period[0] else "no_period", *period, 0, 0, 0
+        lines, claims = plain.statement_lines(path, content), [value for _, value in plain.claims(path, content)]
+        return "counted" if claims else "no_claims" if lines else "no_lines", *period, len(lines), len(claims), sum(claims)
+
+    expected = [(archive, path, *outcome(path, content)) for archive, path, content in members]
+    for archive in wanted - {member[0] for member in members}:
+        status = "not_landed" if archive not in unpacked else "unreadable" if unpacked[archive] is None else "no_files"
+        expected.append((archive, None, status, None, None, 0, 0, 0))
+    for path, content in contents(sample_dir, "ledger_archives", "archive_path").items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    audit = quarterly.run_source_audit(spark, sample_dir, archives_dir=str(tmp_path) if as_tree else None)
+    assert_same_rows(audit, expected)
+    assert dict(audit.dtypes)["claims_amount"] == "decimal(38,5)"
+
+
+def test_registry_readiness(spark, sample_dir, pages):
+    fetched = contents(sample_dir, "registry_files", "url")
+
+    def findings(url: str | None) -> tuple:
+        if not (records := plain.records(fetched.get(url, b""), ";")):
+            return "empty" if url in fetched else "not_landed" if url else "no_link", False, False, None
+        absent = [name for name in REGISTRY_COLUMNS if plain.normalized(name) not in map(plain.normalized, records[0])]
+        serves = [{"registro_operadora", "cnpj", *own}.isdisjoint(absent) for own in (["razao_social"], ["modalidade", "uf"])]
+        return "ok" if all(serves) else "missing_columns", *serves, ";".join(absent)
+
+    offers, picks = {page["portal"]: set() for page in pages}, set()
+    for page in (page for page in pages if page["url"].endswith("/cadastro/")):
+        offers[page["portal"]] |= {page["url"] + it for it in plain.links(page["html"]) if plain.suffix(it) == "csv"}
+        picks |= {plain.registry_url(page)} - {None}
+    expected = [(portal, url, url in picks, *findings(url)) for portal, urls in offers.items() for url in urls or [None]]
+    assert_same_rows(discovery.registry_readiness(spark, sample_dir), expected)
+
+
 def test_refresh_warehouse_from_portals(spark, sample_dir, whole_run, tmp_path):
     registry, consolidated, summary = whole_run
     staged = {

@@ -12,6 +12,7 @@ from quarterbook.operators.sizing import broadcast_limit, spread
 from quarterbook.plans import claims, market, serving, statements
 from quarterbook.queries.catalog import QUERIES
 from quarterbook.sources.file_tree import read_statement_tree
+from quarterbook.sources.listings import page_links
 from quarterbook.sources.tables import read_table
 from quarterbook.storage.warehouse import Warehouse
 from quarterbook.storage.workspace import shared_folder
@@ -82,6 +83,30 @@ def test_salting_instead_of_broadcasting_changes_no_result(spark, rough_dir, mon
         assert_same_rows(QUERIES[name](spark, rough_dir), run_sql(rough_dir, sql_of(name))[1])
 
 
+@pytest.mark.parametrize(
+    ("name", "inputs"),
+    [("warehouse_load", loading.INPUT_NAMES.values()), ("refresh_warehouse_from_ledger", ["registry_rows"])],
+)
+def test_a_load_of_large_inputs_scans_each_of_them_once(spark, sample_dir, monkeypatch, name, inputs):
+    frame, plans = type(spark.range(0)), []
+    write, collect = frame.write.fget, frame.collect
+    monkeypatch.setattr(frame, "write", property(lambda rows: plans.append(physical_plan(rows)) or write(rows)))
+    monkeypatch.setattr(frame, "collect", lambda rows: plans.append(physical_plan(rows)) or collect(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}):
+        QUERIES[name](spark, sample_dir)
+    assert {"".join(plans).count(f"/{table}.parquet") for table in inputs} == {1}
+
+
+def test_a_hot_key_is_split_even_if_the_table_whose_rows_are_all_kept_is_small(spark):
+    rows, few = spark.range(2_000_000).selectExpr("id", "0L AS key"), spark.range(3).toDF("key")
+    assert "_salt" in physical_plan(lookup.lookup(rows, few, ["key"], "right"))
+
+
+def test_links_pass_through_python_once(spark, sample_dir):
+    links = page_links(read_table(spark, sample_dir, "listing_pages")).where("href LIKE '%.zip' OR href LIKE '%/'")
+    assert physical_plan(links).count("ArrowEvalPython") == 1
+
+
 def failing_once(rows):
     """The same rows, from tasks whose first attempt dies after handing all of them on."""
 

@@ -1,8 +1,10 @@
 """The readers on files that the tests make up, some of them corrupted on purpose."""
 
 import csv
+import gzip
 import io
 import random
+import tracemalloc
 import zipfile
 from decimal import Decimal
 from itertools import product
@@ -10,17 +12,17 @@ from itertools import product
 import pytest
 
 from quarterbook.functions.delimited import SEPARATORS
-from quarterbook.jobs.intake import LedgerTable, extract
+from quarterbook.jobs.intake import LedgerTable, extract, extracted_files
 from quarterbook.plans import discovery, statements
 from quarterbook.schemas import EXPENSE_COLUMNS, MissingColumnsError, text_schema
 from quarterbook.sinks.delivery import write_csv
-from quarterbook.sources import rows_read, skipped
+from quarterbook.sources import pieces, rows_read, skipped, workbooks
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.delimited import BLOCK_RECORDS, scan_delimited
-from quarterbook.sources.file_tree import read_file_tree, read_statement_tree
-from quarterbook.sources.registry import scan_registry_files
-from quarterbook.sources.staging import in_file_order, read_csv_by_heading, read_text_csv
-from quarterbook.sources.workbooks import BLOCK_ROWS, scan_workbooks
+from quarterbook.sources.file_tree import read_archive_tree, read_file_tree, read_statement_tree
+from quarterbook.sources.registry import CONSOLIDATION_COLUMNS, read_registry, scan_registry_files
+from quarterbook.sources.staging import read_csv_by_heading, read_text_csv
+from quarterbook.sources.workbooks import BLOCK_ROWS, scan_workbooks, stream_blocks
 from tests.made_files import sheet_xml, workbook, zipped
 from tests.support import assert_same_rows, settings, table
 
@@ -32,7 +34,24 @@ def files(spark, contents: dict, path_column: str = "file_path"):
     return spark.createDataFrame(rows, f"{path_column} string, file_bytes binary")
 
 
-def test_every_dialect_gives_the_same_lines(spark):
+def write_tree(root, contents: dict) -> str:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
+@pytest.fixture(params=["table", "streamed tree"])
+def delivered_as(request, spark, tmp_path):
+    """Files by either route: as values of a table, or from a folder in pieces of the given size."""
+    if request.param == "table":
+        return lambda contents, piece_bytes: files(spark, contents)
+    return lambda contents, piece_bytes: read_statement_tree(spark, write_tree(tmp_path, contents), piece_bytes).drop(
+        "landed_at", "size_bytes"
+    )
+
+
+def test_every_dialect_gives_the_same_lines(delivered_as):
     chance = random.Random(5)
     pieces = ["ação", '"', '""', "\n", "\r\n", "\n\n", "\\", " ", "x", *SEPARATORS]
     lines = [(f"0{number}", "".join(chance.choices(pieces, k=5)), "1.000,50") for number in range(40)]
@@ -44,14 +63,14 @@ def test_every_dialect_gives_the_same_lines(spark):
         for line in [("Registro ANS", "Descrição", "Vl. Saldo\nFinal (R$)"), *lines]:
             writer.writerow([(*line, "extra")[place] for place in order])
         contents[repr(form)] = text.getvalue().encode(form[1])
-    scan = scan_delimited(files(spark, contents))
+    scan = scan_delimited(delivered_as(contents, 100))
     expected = [(path, n, *line, Decimal("1000.5"), None) for path in contents for n, line in enumerate(lines, 1)]
     assert_same_rows(scan, expected)
 
 
-def test_ragged_empty_and_broken_lines(spark):
+def test_ragged_empty_and_broken_lines(delivered_as):
     body = '1;short\n\r\n2;long;5;more\n3;"never closed;6\n4;5" pipe;N/A\n"5";"a"b;7\n"";"NULL";abc\n \n6;a\rb;8'
-    scan = scan_delimited(files(spark, {"a.csv": f"\n\r\n{HEADER}{body}"}))
+    scan = scan_delimited(delivered_as({"a.csv": f"\n\r\n{HEADER}{body}"}, 1))
     expected = [
         ("1", "short", 0),
         ("2", "long", 5),
@@ -64,7 +83,7 @@ def test_ragged_empty_and_broken_lines(spark):
     assert_same_rows(skipped(scan, "row_no"), [(3, "broken_quoting"), (5, "broken_quoting")])
 
 
-def test_skipped_files_are_reported_and_the_first_amount_column_wins(spark):
+def test_skipped_files_are_reported_and_the_first_amount_column_wins(delivered_as):
     contents = {
         "empty": "",
         "blank": b"\xef\xbb\xbf\r\n\n",
@@ -73,17 +92,17 @@ def test_skipped_files_are_reported_and_the_first_amount_column_wins(spark):
         "header only": HEADER,
         "two amounts": "vl_saldo_final_a|reg ans|descricao|vl_saldo_final_b\n1|id|x|2\n",
     }
-    scan = scan_delimited(files(spark, contents))
+    scan = scan_delimited(delivered_as(contents, 1))
     problems = {"empty": "empty", "blank": "empty", "no amount": "missing_columns", "binary": "missing_columns"}
     assert dict(skipped(scan, "file_path").collect()) == problems
     assert rows_read(scan).select("file_path", "valor").collect() == [("two amounts", 1)]
 
 
-def test_a_long_file_is_read_once_though_only_its_last_byte_is_latin(spark):
+def test_a_long_file_is_read_once_though_only_its_last_byte_is_latin(delivered_as):
     count, note = BLOCK_RECORDS * 30 + 7, 'n""\n' * 50_000
     body = "".join(f'{number};"two\nlines";1\n' for number in range(1, count - 1))
     content = f'{HEADER}{body}{count - 1};"{note}";1\n{count};é;1'.encode("latin-1")
-    lines = scan_delimited(files(spark, {"a.csv": content}))
+    lines = scan_delimited(delivered_as({"a.csv": content}, 50_000))
     figures = lines.selectExpr(
         "count_if(row_no = int(reg_ans))", "sum(valor)", "max(descricao)", "max(length(descricao))"
     )
@@ -110,7 +129,9 @@ def test_workbook_cells_of_every_kind(spark):
     assert dict(skipped(scan, "sheet_name").collect()) == problems
 
 
-def test_a_workbook_is_read_whole_or_not_at_all(spark):
+@pytest.mark.parametrize("held_cells", [0, workbooks.HELD_CELLS])
+def test_a_workbook_is_read_whole_or_not_at_all(spark, monkeypatch, held_cells):
+    monkeypatch.setattr(workbooks, "HELD_CELLS", held_cells)
     count = BLOCK_ROWS * 2 + 1
     good = sheet_xml([HEADER.strip().split(";"), *(["1", "x", 1] for _ in range(count))])
     contents = {
@@ -125,6 +146,19 @@ def test_a_workbook_is_read_whole_or_not_at_all(spark):
     assert_same_rows(skipped(scan, "file_path"), [(path, "unreadable") for path in contents if path != "good"])
 
 
+def test_neither_a_sheet_nor_a_file_with_an_unclosed_quote_is_held_whole(monkeypatch):
+    monkeypatch.setattr(workbooks, "HELD_CELLS", 1_000)
+    monkeypatch.setattr(workbooks, "BLOCK_ROWS", 100)
+    book = io.BytesIO(workbook({"a": sheet_xml([HEADER.split(";"), *(["1", "x" * 900, 1] for _ in range(6_000))])}))
+    text = io.BytesIO((f'{HEADER}1;"open;1\n' + f"1;{'x' * 900};1\n" * 20_000).encode())
+    for parts in (stream_blocks(book), pieces.stream_pieces(lambda header: ";", text, 50_000)):
+        tracemalloc.start()
+        assert sum(1 for _ in parts) > 50
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < 5_000_000
+
+
 def test_the_claims_search_needs_only_the_first_description_column(spark):
     claim = "Despesas com eventos"
     contents = {
@@ -154,11 +188,21 @@ def test_archives_unpack_whole_or_not_at_all(spark):
     contents = {"p/v1.2.zip": zipped(members), "none.zip": zipped([]), "crc.zip": corrupt}
     expected = [
         ("p/v1.2.zip", "p/v1.2/a.csv", "extracted", b"last"),
-        ("p/v1.2.zip", "p/v1.2/d/empty", "extracted", b""),
-        ("p/v1.2.zip", "p/v1.2/inner.zip", "extracted", inner),
+        ("p/v1.2.zip", "p/v1.2/d/empty", "extracted", None),
+        ("p/v1.2.zip", "p/v1.2/inner.zip", "extracted", None),
         ("crc.zip", None, "unreadable", None),
     ]
-    assert_same_rows(unpack_archives(files(spark, contents, "archive_path")), expected)
+    unpacked = unpack_archives(files(spark, contents, "archive_path"))
+    assert_same_rows(unpacked.select("archive_path", "file_path", "status", "file_bytes"), expected)
+
+
+def test_a_large_member_is_streamed_in_pieces(spark, tmp_path):
+    member = HEADER + "".join(f'{number};"two\nlines";1\n' for number in range(1, 2_001))
+    root = write_tree(tmp_path, {"_a.zip": zipped([("a.csv", member), ("leaflet.pdf", member)]), "empty.zip": b""})
+    unpacked = unpack_archives(read_archive_tree(spark, root), piece_bytes=1_000)
+    assert unpacked.where("length(file_bytes) > 1100").isEmpty()
+    assert unpacked.where("status = 'unreadable'").select("archive_path").collect() == [("empty.zip",)]
+    assert statements.scan_statements(unpacked.drop("status")).where("row_no = int(reg_ans)").count() == 2_000
 
 
 def test_no_corruption_stops_a_reader(spark):
@@ -187,24 +231,26 @@ def test_extraction_stays_inside_its_folder_and_can_be_repeated(spark, tmp_path)
         "../up.zip": zipped([("/../../x.csv.gz", "x")]),
         "twin.ZIP": zipped([("a", "upper")]),
         "twin.zip": zipped([("a", "lower")]),
-        "odd.zip": zipped([("file", "1"), ("file/below", "2"), ("n" * 300, "3")]),
+        "odd.zip": zipped([("file", "1"), ("file/below", "2")]),
+        "long.zip": zipped([("file", "1"), ("n" * 300, "3")]),
     }
     root = tmp_path / "out 100% [a]"
     for _ in range(2):
         members = extract(files(spark, contents, "archive_path"), str(root))
         found = {str(path.relative_to(root)): path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
-        assert found == {"up/x.csv.gz": "x", "twin/a": "lower", "odd/file": "1"}
-        assert sorted(path.name for path in root.iterdir()) == ["odd", "twin", "up"]
-        assert members.where("NOT written").count() == 2
+        assert found == {"up/x.csv.gz": "x", "twin/a": "lower"}
+        assert sorted(path.name for path in root.iterdir()) == ["twin", "up"]
+        unreadable = members.where("status = 'unreadable'").select("archive_path", "file_path")
+        assert_same_rows(unreadable, [("odd.zip", None), ("long.zip", None)])
+    assert {row.location.path for row in extracted_files(members, str(root)).collect()} == set(found)
+    blocked = extract(files(spark, {"twin/a.zip": zipped([("b", "")])}, "archive_path"), str(root))
+    assert blocked.select("status").collect() == [("unreadable",)]
 
 
 def test_a_folder_tree_gives_paths_below_its_root(spark, tmp_path):
     root = tmp_path / "4T2030 a+b [ç]"
-    contents = {"1T2025/envio final/a+b 100%.csv": b"1", "ação.csv": b"2"}
-    for name, content in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-    tree = read_file_tree(spark, str(root))
+    contents = {"1T2025/envio final/a+b 100%.csv": b"1", "ação.csv": b"2", "a/_b/.c/d/e 10:30": b""}
+    tree = read_file_tree(spark, write_tree(root, contents))
     assert dict(tree.select("file_path", "file_bytes").collect()) == contents
     assert statements.catalog(tree).select("ano", "trimestre").collect() == [(2025, 1)]
 
@@ -218,15 +264,49 @@ def test_large_files_are_split_among_tasks_and_read_like_small_ones(spark, tmp_p
         "breaks.csv": (HEADER + '1;"a\nb";2\n' * 3_000).encode(),
         "other.csv": body.encode(),
         "small.csv": f"{HEADER}1;x;2".encode(),
+        "unclosed quote.csv": HEADER + "1;x;1\n" * 5 + '1;"open;1\n' + "1;x;1\n" * 900,
+        "mixed line ends.csv": HEADER + '1;"a\nb";1\n' + "1;x;1\r\n1;x;1\n" * 500,
+        "break in header.csv": 'REG_ANS;DESCRICAO;"VL_SALDO\nFINAL"\n' + "1;x;1\n" * 700,
+        "lone return.csv": HEADER + "1;a\rb;7\n" * 200,
     }
-    for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    loaded = statements.scan_statements(read_statement_tree(spark, str(tmp_path)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
-        in_place = statements.scan_statements(read_statement_tree(spark, str(tmp_path), large_bytes=1_000))
-        assert_same_rows(in_place.drop("row_no"), loaded.drop("row_no"))
-        tasks = in_place.where("file_path = 'latin.txt'").selectExpr("spark_partition_id()").distinct()
-        assert tasks.count() > 4
+    root = write_tree(tmp_path, contents)
+    in_place = statements.scan_statements(read_statement_tree(spark, root, large_bytes=1_000))
+    rows = in_place.drop("landed_at", "size_bytes").selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:-1] for row in rows], statements.scan_statements(files(spark, contents)))
+    assert len({row.task for row in rows if row.file_path == "breaks.csv"}) > 4
+    totals = [sum(row.valor for row in rows if row.file_path == name and not row.problem) for name in list(contents)[-4:]]
+    assert totals == [905, 1_001, 700, 1_400]
+
+
+def test_any_text_gives_the_same_records_however_it_is_cut(spark, monkeypatch):
+    chance = random.Random(13)
+    marks = [*'"""";;,\n\n\n\rxé1', '""', "\r\n", '";', ';"', "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    starts = [HEADER] * 8 + ["", '"', f'"a\n";{HEADER}', "REG_ANS,DESCRICAO,VL_SALDO_FINAL,"]
+    contents = {str(n): chance.choice(starts) + "".join(chance.choices(marks, k=n % 60)) for n in range(1_500)}
+    whole = scan_delimited(files(spark, contents)).collect()
+    for piece_bytes in (1, 9):
+        monkeypatch.setattr(pieces, "PIECE_BYTES", piece_bytes)
+        assert_same_rows(scan_delimited(files(spark, contents)), whole)
+
+
+def test_a_folder_and_a_table_give_the_same_lines_whatever_the_names_and_sizes(spark, tmp_path):
+    names = ("4T2024/a.csv", "1T2025/_b.csv", "2T2025/.c.csv", "_late/2T2025/envio 10:30.csv")
+    contents = {name: f"{HEADER}1;x;{10**place}\n" for place, name in enumerate(names)} | {"3T2025/empty.csv": ""}
+    expected = [(name, 10**place, None) for place, name in enumerate(names)][1:] + [("3T2025/empty.csv", 0, "empty")]
+    for delivery in (files(spark, contents), read_statement_tree(spark, write_tree(tmp_path, contents))):
+        scan = statements.scan_statements(statements.recent_statement_files(delivery))
+        assert_same_rows(scan.select("file_path", "valor", "problem"), expected)
+
+
+def test_a_registry_needs_rows_and_only_the_columns_of_its_stage(spark, tmp_path):
+    header = "registro_operadora;cnpj;razao_social\n"
+    write_tree(tmp_path, {"empty.csv": "", "header.csv": header, "_three.csv": f"{header}1;2;A\n"})
+    assert read_registry(spark, str(tmp_path / "_three.csv"), CONSOLIDATION_COLUMNS).first().razao_social == "A"
+    with pytest.raises(MissingColumnsError):
+        read_registry(spark, str(tmp_path / "_three.csv"))
+    for name, message in {"empty.csv": "needs the columns", "header.csv": "no registry rows", "x": "no file"}.items():
+        with pytest.raises(ValueError, match=message):
+            read_registry(spark, str(tmp_path / name), CONSOLIDATION_COLUMNS)
 
 
 def test_ingesting_again_adds_only_new_files(spark, tmp_path):
@@ -256,12 +336,21 @@ def test_delivered_csv_reads_back_character_for_character(spark, tmp_path, compr
 def test_staged_csv_is_numbered_in_file_order_and_checked_for_headings(spark, tmp_path):
     (tmp_path / "a.csv").write_text("cnpj,ANO\r\n1,2025\r\n")
     (tmp_path / "b.csv").write_text("cnpj,ANO\n2,2025\n3,2025\n4,2025\n")
-    numbered = in_file_order(read_csv_by_heading(spark, str(tmp_path), ["cnpj"]))
+    numbered = read_csv_by_heading(spark, str(tmp_path), ["cnpj"], numbered=True)
     assert_same_rows(numbered, [(1, "1"), (2, "2"), (3, "3"), (4, "4")])
     with pytest.raises(MissingColumnsError, match="razaosocial"):
         read_csv_by_heading(spark, str(tmp_path), EXPENSE_COLUMNS)
 
 
+def test_one_staged_file_is_parsed_by_several_tasks_and_loses_no_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 1_000)
+    body = "".join(f'{number},"two\nlines"\n' for number in range(1, 2_001))
+    root = write_tree(tmp_path, {"a.csv.gz": gzip.compress(f'a,b\n{body}2001,"open\n2002,x'.encode()), "_SUCCESS": "a\nb"})
+    assert read_text_csv(spark, root, ["a", "b"]).selectExpr("spark_partition_id()").distinct().count() > 4
+    expected = [(n, str(n), "two\nlines") for n in range(1, 2_001)] + [(2001, '2001,"open\n', None), (2002, "2002", "x")]
+    assert_same_rows(read_text_csv(spark, root, ["a", "b"], numbered=True), expected)
+
+
 def test_discovery_prefers_newer_folders_and_skips_empty_ones(spark):
     root = "https://portal.example/demonstracoes/"
     links = {
