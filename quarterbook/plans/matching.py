@@ -1,6 +1,6 @@
 """Tracing rows back to an operator when the tax id does not tell."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.tax_id import is_filler, tax_id_digits, tax_id_verdict
@@ -101,7 +101,7 @@ def link_registrations(registry: DataFrame, operators: DataFrame) -> DataFrame:
     )
     clues = materialize(_clues(records))
     asked = clues.where("row_seq IS NOT NULL").drop("candidate")
-    best = _best_candidates(asked, clues.where("candidate IS NOT NULL").drop("row_seq"))
+    best = best_candidates(asked, clues.where("candidate IS NOT NULL").drop("row_seq"))
 
     decision = F.expr(
         f"""CASE WHEN coalesce(score, 0) < {LINK_SCORE} THEN 'unlinked'
@@ -123,6 +123,41 @@ def link_registrations(registry: DataFrame, operators: DataFrame) -> DataFrame:
     )
 
 
+def best_candidates(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Each asked row's best candidate and the score of the next, exactly as if every operator had been scored.
+
+    A row's clues are put in order, the rarest first, and each tail of that list is a *question* for the owners of its
+    first clue. An operator gets its full score from the question that starts at the rarest clue it shares. A common
+    clue is followed only by commoner ones, so the many rows that have it ask the same few questions. Each is answered
+    once, by its two best operators, and rows are never paired with all the owners of a common clue.
+    """
+    clue = ["kind", "value"]
+    counted = lookup(asked, known.groupBy(*clue).agg(F.count("*").alias("owners")), clue, "inner")
+    in_order = counted.groupBy("row_seq").agg(F.sort_array(F.collect_list(F.struct("owners", *clue))).alias("clues"))
+    tails = in_order.selectExpr("row_seq", "explode(transform(clues, (_, i) -> slice(clues, i + 1, size(clues)))) AS tail")
+    tails = materialize(tails.withColumn("question", F.sha2(F.to_json("tail"), 256)))
+
+    questions = tails.selectExpr("question", "tail", "tail[0].kind AS kind", "tail[0].value AS value").distinct()
+    proposed = lookup(known, questions, clue, "inner").select("question", "candidate", F.inline("tail"))
+    agreeing = lookup(proposed, known, ["candidate", *clue], "left_semi")
+    weight = F.expr(f"map({', '.join(f'{kind!r}, {points}' for kind, points in CLUE_WEIGHTS.items())})[kind]")
+    scored = agreeing.groupBy("question", "candidate").agg(
+        (-F.sum(weight)).alias("penalty"), F.array_join(F.sort_array(F.collect_list("kind")), ";").alias("evidence")
+    )
+    place = F.row_number().over(Window.partitionBy("question").orderBy("penalty", "candidate"))
+    answers = scored.withColumn("place", place).where("place <= 2")
+
+    ranked = F.sort_array(F.collect_list(F.struct("penalty", "candidate", "evidence"))).alias("ranked")
+    answered = lookup(tails.select("row_seq", "question"), answers, ["question"], "inner")
+    return answered.groupBy("row_seq").agg(ranked).selectExpr(
+        "row_seq",
+        "ranked[0].candidate AS candidate",
+        "-ranked[0].penalty AS score",
+        "ranked[0].evidence AS evidence",
+        "coalesce(-get(filter(ranked, it -> it.candidate != ranked[0].candidate), 0).penalty, 0) AS runner_up",
+    )
+
+
 def _clues(records: DataFrame) -> DataFrame:
     """A row for each normalised value that may identify a record's company."""
 
@@ -148,28 +183,3 @@ def _clues(records: DataFrame) -> DataFrame:
     by_kind = F.create_map(*(part for kind, value in values.items() for part in (F.lit(kind), value)))
     clues = records.withColumn("name", name).select("row_seq", "candidate", F.explode(by_kind).alias("kind", "value"))
     return clues.where("value != ''").distinct()
-
-
-def _best_candidates(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """Each asked row's best candidate and the score of the next.
-
-    A value proposes a candidate only if it singles out one operator, so a row meets at most one candidate
-    per kind of clue, however many companies share a city or a name. Candidates are then scored on all the
-    values they agree on, shared or not.
-    """
-    clue = ["kind", "value"]
-    owners = known.groupBy(*clue).agg(F.count("*").alias("owners"), F.min("candidate").alias("candidate"))
-    proposed = lookup(asked, owners.where("owners = 1"), clue, "inner").select("row_seq", "candidate").distinct()
-    agreeing = lookup(proposed.join(asked, "row_seq"), known, ["candidate", *clue], "left_semi")
-    weight = F.expr(f"map({', '.join(f'{kind!r}, {points}' for kind, points in CLUE_WEIGHTS.items())})[kind]")
-    scored = agreeing.groupBy("row_seq", "candidate").agg(
-        (-F.sum(weight)).alias("penalty"), F.array_join(F.sort_array(F.collect_list("kind")), ";").alias("evidence")
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("penalty", "candidate", "evidence"))).alias("ranked")
-    return scored.groupBy("row_seq").agg(ranked).selectExpr(
-        "row_seq",
-        "ranked[0].candidate AS candidate",
-        "-ranked[0].penalty AS score",
-        "ranked[0].evidence AS evidence",
-        "coalesce(-get(ranked, 1).penalty, 0) AS runner_up",
-    )

@@ -1,6 +1,7 @@
 """Sketches against exact counts, and models against held-out data."""
 
 import math
+import random
 from decimal import Decimal
 
 import numpy as np
@@ -13,7 +14,7 @@ from quarterbook.functions.text import digits_only
 from quarterbook.models import forecast, segments, wording
 from quarterbook.operators.latest import in_periods, latest_periods
 from quarterbook.plans import claims
-from quarterbook.plans.matching import link_registrations
+from quarterbook.plans.matching import CLUE_WEIGHTS, LINK_MARGIN, LINK_SCORE, best_candidates, link_registrations
 from quarterbook.queries import audits
 from quarterbook.queries.fragments_sql import LEDGER_STEPS, stripped
 from quarterbook.sources.tables import read_table, read_tables
@@ -166,3 +167,46 @@ def test_links_need_more_than_one_clue_and_a_clear_winner(spark):
     links = link_registrations(registry, table(spark, "stored_operators", [first, second]))
     expected = [(0, "linked", first["cnpj"]), (1, "unlinked", None), (2, "ambiguous", None), (3, "unlinked", None)]
     assert_same_rows(links.select("row_seq", "decision", "matched_cnpj"), [*expected, (5, "linked", first["cnpj"])])
+
+
+def test_an_operator_is_found_although_each_of_its_clues_is_shared(spark):
+    # Made-up companies and contacts.
+    clues = [dict(razao_social="A"), dict(telefone="1"), dict(endereco_eletronico="a@a"), dict(logradouro="R", numero="1")]
+    full = {name: value for clue in clues for name, value in clue.items()}
+    known = [row | {"cnpj": f"1234567800010{n}"} for n, row in enumerate([*clues, full, clues[0] | dict(fax="9")])]
+    registry = table(spark, "registry_rows", [full | dict(row_seq=0), full | dict(row_seq=1, fax="9")])
+    links = link_registrations(registry, table(spark, "stored_operators", known))
+    assert links.select("decision", "matched_cnpj", "score").collect() == [("linked", known[4]["cnpj"], 14)] * 2
+
+
+def test_links_are_those_of_scoring_every_operator(spark):
+    chance = random.Random(6)
+    kinds = dict(razao_social="name", telefone="phone", fax="fax", representante="representative", cep="postcode")
+
+    def made_up() -> dict:
+        return {column: str(int(chance.expovariate(0.3))) for column in kinds if chance.random() < 0.8}
+
+    known = [made_up() | {"cnpj": f"12345678{number:06d}"} for number in range(30)]
+    former = [made_up() | {"cnpj": chance.choice(known)["cnpj"], "row_seq": -number} for number in range(1, 15)]
+    asked = [made_up() | {"row_seq": number} for number in range(200)]
+
+    def decide(row: dict) -> tuple:
+        def score(cnpj: str) -> int:
+            records = [record for record in known + former if record["cnpj"] == cnpj]
+            shared = (name for name in kinds if name in row and any(it.get(name) == row[name] for it in records))
+            return sum(CLUE_WEIGHTS[kinds[name]] for name in shared)
+
+        best, second = sorted((operator["cnpj"] for operator in known), key=lambda cnpj: -score(cnpj))[:2]
+        clear = "linked" if score(best) - score(second) >= LINK_MARGIN else "ambiguous"
+        return row["row_seq"], clear if score(best) >= LINK_SCORE else "unlinked", best if score(best) else None, score(best)
+
+    links = link_registrations(table(spark, "registry_rows", former + asked), table(spark, "stored_operators", known))
+    assert_same_rows(links.select("row_seq", "decision", "best_candidate", "score"), map(decide, asked))
+
+
+def test_a_clue_that_a_third_of_all_share_is_asked_about_once(spark):
+    # Pairing the rows with all owners of the shared values would make 400 million pairs for each of the two.
+    kinds = spark.range(60_000).selectExpr("id", "explode(array('phone', 'fax')) AS kind")
+    clues = kinds.selectExpr("*", "IF(id % 3 = 0, 'shared', string(id)) AS value")
+    best = best_candidates(clues.withColumnRenamed("id", "row_seq"), clues.withColumnRenamed("id", "candidate"))
+    assert_same_rows(best.groupBy("score", "runner_up").count(), [(6, 6, 20_000), (6, 0, 40_000)])
