@@ -1,5 +1,7 @@
 """The ledger by account code: what is counted twice, what does not add up, and claims against revenue."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ BALANCE_KEY = (*FILING_KEY, ACCOUNT)
 # Of several lines for one account, the one that sorts last by these stands.
 RESTATEMENT_ORDER = ("landed_at", "file_path", "valor")
 
-# Each account is rounded on its own, so smaller differences mean nothing.
-TOLERANCE = 1
+# Each account is rounded on its own, so by default differences of up to 1.00 are not reported.
+TOLERANCE = Decimal(1)
 
 
 def coded_lines(lines: DataFrame) -> DataFrame:
@@ -79,19 +81,19 @@ def leaf_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def continuity_breaks(lines: DataFrame) -> DataFrame:
-    """The accounts that open a quarter with another balance than they closed the one before in that year."""
+def continuity_breaks(lines: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """The accounts that open a quarter over ``tolerance`` away from where they closed the one before in that year."""
     accounts = standing(coded_lines(lines).withColumn("opening", parse_amount("vl_saldo_inicial")), "opening")
     year = Window.partitionBy("reg_ans", "ano", ACCOUNT).orderBy("trimestre")
     paired = accounts.withColumn("previous_closing", F.max("valor").over(year.rangeBetween(-1, -1)))
     difference = (F.col("opening") - F.col("previous_closing")).cast(TOTAL)
-    return paired.where(F.abs(difference) > TOLERANCE).select(
+    return paired.where(F.abs(difference) > tolerance).select(
         *BALANCE_KEY, "file_path", "previous_closing", "opening", difference.alias("difference")
     )
 
 
-def rollup_differences(lines: DataFrame) -> DataFrame:
-    """The parent accounts whose balance is not the sum of their sub-accounts on the next level listed.
+def rollup_differences(lines: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
+    """The parent accounts over ``tolerance`` away from the sum of their sub-accounts on the next level listed.
 
     Every account reports to each prefix of its code, and the reports are summed by the length of the code
     they come from. The shortest is the account's own, and the next are its children's.
@@ -106,18 +108,21 @@ def rollup_differences(lines: DataFrame) -> DataFrame:
         F.expr("min_by(total, level) FILTER (WHERE level > length(ancestor)) AS children_total"),
     )
     compared = parents.withColumn("difference", F.col("balance") - F.col("children_total"))
-    return compared.where(F.abs("difference") > TOLERANCE)
+    return compared.where(F.abs("difference") > tolerance)
 
 
 def claims_against_revenue(lines: DataFrame) -> DataFrame:
     """Per filer and quarter, the year's claims so far as a share of its revenue; null without revenue.
 
-    Both are read from their top account, which already includes its sub-accounts.
+    An account includes its sub-accounts, so each of the two is the sum of the highest level of its accounts that was
+    filed: the top account alone if it is there.
     """
-    accounts = standing(coded_lines(lines.where(F.col(ACCOUNT).isin(CLAIMS_ACCOUNT, REVENUE_ACCOUNT))))
-    side_by_side = accounts.groupBy(*FILING_KEY).agg(
-        F.max(F.when(F.col(ACCOUNT) == CLAIMS_ACCOUNT, F.col("valor"))).alias("claims"),
-        F.max(F.when(F.col(ACCOUNT) == REVENUE_ACCOUNT, F.col("valor"))).alias("revenue"),
+    is_claims = F.col(ACCOUNT).startswith(CLAIMS_ACCOUNT)
+    accounts = standing(coded_lines(lines.where(is_claims | F.col(ACCOUNT).startswith(REVENUE_ACCOUNT))))
+    levels = accounts.groupBy(*FILING_KEY, is_claims.alias("is_claims"), F.length(ACCOUNT).alias("level"))
+    side_by_side = levels.agg(total_of("valor").alias("total")).groupBy(*FILING_KEY).agg(
+        F.expr("min_by(total, level) FILTER (WHERE is_claims) AS claims"),
+        F.expr("min_by(total, level) FILTER (WHERE NOT is_claims) AS revenue"),
     )
     return side_by_side.selectExpr("*", "IF(revenue > 0, double(claims) / double(revenue), NULL) AS loss_ratio")
 
@@ -134,6 +139,8 @@ def _with_ancestors(rows: DataFrame, lines: DataFrame) -> DataFrame:
     slipped into the code column does not give a row for each of its characters.
     """
     (in_use,) = lines.agg(F.collect_set(F.length(ACCOUNT))).first()
-    length = F.length(ACCOUNT)
-    sized = rows.withColumn("size", F.explode(F.sequence(F.least(length, F.lit(1)), length)))
-    return sized.where(F.col("size").isin(0, *in_use)).withColumn("ancestor", F.left(ACCOUNT, "size"))
+    lengths = F.lit(sorted({0, *in_use}))
+    own = F.array_position(lengths, F.length(ACCOUNT)).cast("int")
+    # The empty code is an ancestor of nothing but itself.
+    sizes = F.when(own == 1, F.array(F.lit(0))).when(own > 1, F.slice(lengths, 2, own - 1))
+    return rows.withColumn("size", F.explode(sizes)).withColumn("ancestor", F.left(ACCOUNT, "size"))

@@ -1,5 +1,7 @@
 """Audits and profiles of the raw ledger."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.plans import accounts, audits, claims, profiling
@@ -32,14 +34,14 @@ def leaf_account_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.leaf_totals(_lines(spark, data_dir))
 
 
-def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that do not open where they closed, which betrays a misread amount or an unfiled restatement."""
-    return accounts.continuity_breaks(_lines(spark, data_dir))
+def balance_breaks(spark: SparkSession, data_dir: str, tolerance: Decimal = accounts.TOLERANCE) -> DataFrame:
+    """Accounts that open over a tolerance (1.00) away from where they closed: a misread or unfiled amount."""
+    return accounts.continuity_breaks(_lines(spark, data_dir), tolerance)
 
 
-def account_rollup_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parent accounts that are not the sum of their sub-accounts, which betrays lost or misread lines."""
-    return accounts.rollup_differences(_lines(spark, data_dir))
+def account_rollup_mismatches(spark: SparkSession, data_dir: str, tolerance: Decimal = accounts.TOLERANCE) -> DataFrame:
+    """Parent accounts over a tolerance (1.00) away from the sum of their sub-accounts: lost or misread lines."""
+    return accounts.rollup_differences(_lines(spark, data_dir), tolerance)
 
 
 def loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,9 +112,15 @@ FROM children GROUP BY reg_ans, ano, trimestre, cd_conta_contabil, balance HAVIN
 """
 
 LOSS_RATIOS = f"""
-WITH {_STANDING}
+WITH {_STANDING},
+highest AS (
+    SELECT reg_ans, ano, trimestre, cd_conta_contabil[1] AS side, sum(valor) AS valor
+    FROM standing WHERE cd_conta_contabil LIKE '41%' OR cd_conta_contabil LIKE '3%'
+    GROUP BY reg_ans, ano, trimestre, side, length(cd_conta_contabil)
+    QUALIFY rank() OVER (PARTITION BY reg_ans, ano, trimestre, side ORDER BY length(cd_conta_contabil)) = 1
+)
 SELECT reg_ans, ano, trimestre, spent.valor AS claims, earned.valor AS revenue,
     CASE WHEN earned.valor > 0 THEN spent.valor::DOUBLE / earned.valor END AS loss_ratio
-FROM (SELECT * FROM standing WHERE cd_conta_contabil = '41') spent
-FULL JOIN (SELECT * FROM standing WHERE cd_conta_contabil = '3') earned USING (reg_ans, ano, trimestre)
+FROM (SELECT * FROM highest WHERE side = '4') spent
+FULL JOIN (SELECT * FROM highest WHERE side = '3') earned USING (reg_ans, ano, trimestre)
 """
