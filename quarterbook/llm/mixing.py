@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.corpus import WORD, attach, attach_skewed, document_key, one_per_key, packed, store, whole_text
 from quarterbook.operators.ranking import rank_all
-from quarterbook.operators.sizing import shuffle_partitions
+from quarterbook.operators.sizing import deal_out
 
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 8192
@@ -120,7 +120,8 @@ def plan_mix(
     block_start = F.col("block") * block_words
     first = F.greatest("start", block_start)
     last = F.least(F.col("start") + F.col("size"), block_start + F.col("length"))
-    passages = slots.join(pieces, ["source_no", "block"]).select(
+    # The optimizer takes the slots to be as few as the sources they are made from, and would broadcast them.
+    passages = slots.hint("merge").join(pieces, ["source_no", "block"]).select(
         *("shard", "slot", "epoch", "key", "row_no", "size"),
         (first - block_start).cast("int").alias("offset"),
         (first - F.col("start")).cast("int").alias("first_word"),
@@ -197,8 +198,7 @@ def _draw_counts(sources: DataFrame, tickets: int, shard_blocks: int, seed: int)
     last = (F.col("first_ticket") + F.col("tickets") - 1).alias("last")
     firsts = F.explode(F.sequence("first_ticket", last, F.lit(_TICKETS_PER_ROW))).alias("first")
     # Tickets are made in two steps with a shuffle between them, so that one task does not make all of a hot source's.
-    runs = sources.where("tickets > 0").select(quota, last, firsts)
-    runs = runs.repartition(shuffle_partitions(sources.sparkSession), "first")
+    runs = deal_out(sources.where("tickets > 0").select(quota, last, firsts), "first")
     made = runs.selectExpr("quota", f"explode(sequence(first, least(last, first + {_TICKETS_PER_ROW - 1}))) AS ticket")
     dealt = made.withColumn("place", permute(F.col("ticket"), F.lit(tickets), F.lit(seed)))
     return dealt.groupBy("quota", F.expr(f"place DIV {shard_blocks}").alias("shard")).count()
@@ -207,7 +207,7 @@ def _draw_counts(sources: DataFrame, tickets: int, shard_blocks: int, seed: int)
 def _fill_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     """For each ``shard`` and ``slot``, the source's ``block`` and the ``length`` in words that is taken of it."""
     so_far = F.sum("count").over(Window.partitionBy("quota").orderBy("shard"))
-    draws = counts.withColumn("so_far", so_far).selectExpr(
+    draws = deal_out(counts.withColumn("so_far", so_far), "shard").selectExpr(
         "shard", "quota.*", "explode(sequence(so_far - count, so_far - 1)) AS draw"
     )
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "draw"), "source_no", "draw")
