@@ -22,8 +22,8 @@ from quarterbook.llm.corpus import store
 # The first pass compares at most this many bytes directly.
 MAX_FIRST_BYTES = 32
 
-# A rank is the number of a sorted partition followed by this many bits that count its runs of equal keys.
-_RUN_BITS = 40
+# Each sorted partition has this many ranks to give to its runs of equal keys.
+_RUNS = 1 << 40
 
 
 def repeated_starts(stretches: DataFrame, length: int) -> DataFrame:
@@ -58,7 +58,7 @@ def rank_ties(rows: DataFrame, key: Sequence[str], keep_unique: bool = False) ->
     are collected to give such a run one rank.
     """
     order = [*key, "stretch", "offset"]
-    schema = StructType(rows.drop(*key).schema.fields + StructType.fromDDL("rank long, first boolean, edge string").fields)
+    schema = StructType([*rows.drop(*key).schema, *StructType.fromDDL("rank long, first boolean, edge string")])
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranked = store(in_order.mapInArrow(lambda batches: _rank_partition(batches, key, keep_unique), schema))
 
@@ -68,9 +68,9 @@ def rank_ties(rows: DataFrame, key: Sequence[str], keep_unique: bool = False) ->
         if own_key == key_before and rank != rank_before:
             continued[rank] = continued.get(rank_before, rank_before)
     if continued:
-        partitions = range((edges[-1]["rank"] >> _RUN_BITS) + 1)
-        begun = ",".join(f"{continued.get(partition << _RUN_BITS, partition << _RUN_BITS)}L" for partition in partitions)
-        rank = F.expr(f"IF(rank % {1 << _RUN_BITS} = 0, array({begun})[int(rank >> {_RUN_BITS})], rank)")
+        openings = range(0, edges[-1]["rank"] + 1, _RUNS)
+        begun = ",".join(f"{continued.get(opening, opening)}L" for opening in openings)
+        rank = F.expr(f"IF(rank % {_RUNS} = 0, array({begun})[int(rank DIV {_RUNS})], rank)")
         ranked = ranked.withColumns({"rank": rank, "first": F.col("first") & (rank == F.col("rank"))})
     return ranked.drop("edge")
 
@@ -107,7 +107,7 @@ def _rank_partition(
         return pa.record_batch([*rest.columns, ranks, firsts, edges], [*rest.column_names, "rank", "first", "edge"])
 
     held, at_start = [], True
-    firsts, ranks = np.array([True]), np.array([TaskContext.get().partitionId() << _RUN_BITS])
+    firsts, ranks = np.array([True]), np.array([TaskContext.get().partitionId() * _RUNS])
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
         differs = np.any([flags(pc.not_equal(rows[name][1:], rows[name][:-1])) for name in key], axis=0)
