@@ -55,8 +55,8 @@ def best_class(bigrams: np.ndarray, following: np.ndarray, preceding: np.ndarray
 
     ``following`` and ``preceding`` count its neighbours by class, and ``own`` how often it follows itself.
     """
-    rows, columns, diagonal = bigrams.sum(axis=1), bigrams.sum(axis=0), bigrams.diagonal()
-    plain = _x_log_x(bigrams)
+    rows, columns = bigrams.sum(axis=1) + preceding, bigrams.sum(axis=0) + following
+    diagonal, plain = bigrams.diagonal(), _x_log_x(bigrams)
     gains = (_x_log_x(bigrams + following) - plain).sum(axis=1)
     gains += (_x_log_x(bigrams + preceding[:, None]) - plain).sum(axis=0)
     # Both sums have changed the class's own cell, each as if the other had not.

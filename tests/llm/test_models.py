@@ -52,7 +52,7 @@ def test_no_class_mixes_parts_of_speech(model):
 
 
 def test_scores_are_those_of_a_proper_distribution(spark, model, training_texts):
-    counts = Counter(word for text in training_texts for word in plain.words(text))
+    counts = Counter(token for text in training_texts for token in plain.tokens(text))
 
     def class_of(token: str | None) -> int:
         return model.classes[-1 if token is None else model.lexicon.units(pa.array([token]))[0]]
@@ -61,7 +61,7 @@ def test_scores_are_those_of_a_proper_distribution(spark, model, training_texts)
         return model.transitions[class_of(before), class_of(token)] * (counts[token] + 1) / model.masses[class_of(token)]
 
     unseen = (model.transitions[class_of("cat")] / model.masses)[:-1].sum()
-    assert unseen + sum(probability("cat", token) for token in [*counts, None]) == pytest.approx(1)
+    assert unseen + sum(probability("cat", token) for token in counts) == pytest.approx(1)
 
     texts = [sentence(1_000), " ".join(reversed(sentence(1_000).split())), "The YAK zzz", ""]
     rows = sorted(class_model.score(documents(spark, texts, score=texts, row=texts), model).collect())
