@@ -12,7 +12,6 @@ Decoding joins the ids to the broadcast table of each token's bytes. It shuffles
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np

@@ -8,7 +8,6 @@ by adding one, each class having one more word for all unseen ones, and transiti
 frequencies. Texts are lower-cased from A to Z and split at ASCII white space; an end token closes each.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np

@@ -76,7 +76,8 @@ def scan_licenses(
     match = F.struct((F.col("block") * stride).alias("first_word"), "label", "template", "containment")
     matches = pairs.groupBy("row_no").agg(F.sort_array(F.collect_list(match)).alias("matches"))
 
-    joined = scanned.drop("hits").join(matches, "row_no", "left").withColumn("matches", F.coalesce("matches", F.array()))
+    joined = scanned.drop("hits").join(matches, "row_no", "left")
+    joined = joined.withColumn("matches", F.coalesce("matches", F.array()))
     results = {name: F.col(name) for name in ("n_words", "places", "matches")}
     results["labels"] = F.sort_array(F.array_union("places.label", "matches.label"))
     results["score"] = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
@@ -115,7 +116,8 @@ def containment_join(blocks: DataFrame, templates: DataFrame, min_containment: f
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(LICENSE_WORD), 0)
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lower, F.lit(LICENSE_WORD), 0)
 
 
 def _tokens(words: str) -> Column:

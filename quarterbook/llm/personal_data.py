@@ -78,7 +78,8 @@ def train(docs: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> SpanMo
         proposed = docs.select(whole_text()).mapInArrow(_describe_candidates, schema)
         distinct = store(proposed.groupBy("kind", "votes", "features").count())
         # The labelers bound this table: three to the power of their number, for each kind.
-        patterns = store(distinct.groupBy("kind", "votes").agg(F.sum("count").alias("spans"), F.count("*").alias("forms")))
+        totals = F.sum("count").alias("spans"), F.count("*").alias("forms")
+        patterns = store(distinct.groupBy("kind", "votes").agg(*totals))
         counted = patterns.collect()
         labelers = {
             name: fit_label_model([(row.votes, row.spans) for row in counted if row.kind == name], kind.beliefs())
@@ -152,7 +153,7 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, int, int, list[int]
 
 def _describe_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in text_slices(batches):
-        rows = [{"kind": kind, "votes": votes, "features": features} for _, kind, _, _, votes, features in _candidates(texts)]
+        rows = [dict(kind=kind, votes=votes, features=hashed) for _, kind, _, _, votes, hashed in _candidates(texts)]
         yield pa.RecordBatch.from_pylist(rows, _CANDIDATES)
 
 

@@ -105,8 +105,11 @@ def train(
     """
     words = learn_word_vectors(docs, seed=seed)
     by_hash = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
-    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    chosen = usable.where("label IN (0, 1)").orderBy(*by_hash).limit(max_training_rows)
+    usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    # Thinned first, or every task would offer its own full sample to the one that picks.
+    thinned = agreed.where(F.pmod(by_hash[0], max(agreed.count(), 1)) < 2 * max_training_rows + 100)
+    chosen = thinned.orderBy(*by_hash).limit(max_training_rows)
 
     def pool(texts: pa.Array) -> pa.Array:
         return pa.array(list(words.pool(texts).astype(np.float32)), pa.list_(pa.float32()))

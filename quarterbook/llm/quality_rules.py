@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.batches import Words, flags, per_text, raw_bytes, split_words
+from quarterbook.llm.batches import flags, per_text, raw_bytes, split_words
 from quarterbook.llm.corpus import WHITE_SPACE
 from quarterbook.llm.label_model import ABSTAIN, NO, YES, LabelModel, fit_label_model
 

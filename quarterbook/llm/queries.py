@@ -89,7 +89,9 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", _in_fold(7, 2).alias("held_out"))
     model = class_model.train(docs.where("NOT held_out"))
     scored = class_model.score(docs, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ Labeler = Callable[[Candidate], int]
 
 
 class Finder(NamedTuple):
-    """Finds the leftmost non-overlapping matches of ``pattern``, or of its group, and drops those that are not ``valid``.
+    """Finds the leftmost non-overlapping matches of ``pattern``, or of its group, and keeps the ``valid`` ones.
 
     Any text with a match also matches ``hint``, a far cheaper pattern with which whole batches are screened.
     """
@@ -138,6 +138,10 @@ CERTAIN = {
 _NUMBERED_THINGS = "order|invoice|isbn|issn|doi|serial|tracking|reference|ref|sku|item|version|build|timestamp|total"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r" ?[\[(]dot[\])] ?"
 _SECRET_NAMES = "password|passwd|passwort|pwd|passphrase|secret|token|key"
+_SECRET_CUES = r"\w*(?:pass\w+|pwd|secret|token|(?:api|access)\W?_?key)"
+_BIRTH_CUES = r"\b(?:born|birth\w*|dob|geboren|née?|nacid[oa])\b"
+_AMERICAN_PHONE = r"\(?[0-9]{3}[ ).-]+[0-9]{3}[ .-][0-9]{4}"
+_EUROPEAN_PHONE = r"\(?0[0-9]{1,4}\)?(?:[ .-][0-9]{2,8})+"
 _TOKEN_STARTS = "|".join(gazetteers.TOKEN_PREFIXES)
 _NAME = r"\p{Lu}\p{Ll}{1,20}"
 
@@ -165,7 +169,7 @@ KINDS = {
         },
     ),
     "card": Kind(
-        (_finder("[0-9]{4}", r"(?<![\w.])[0-9](?:[ .-]?[0-9]){12,18}(?![ .-]?[0-9]|\w)"),),
+        (_finder(CERTAIN["card"].hint, r"(?<![\w.])(?<![0-9][ -])[0-9](?:[ .-]?[0-9]){12,18}(?![ .-]?[0-9]|\w)"),),
         {
             "pattern": _by_pattern(r"[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})", ABSTAIN),
             "checksum": _by_test(is_card_number),
@@ -176,13 +180,13 @@ KINDS = {
     "phone": Kind(
         (
             _finder(
-                "[0-9]{2}",
+                "[0-9][ ().-]{0,2}[0-9]",
                 r"(?<![\w.+-])(?<![0-9] )[+(]?[0-9](?:[ ().-]{0,2}[0-9]){9,14}(?![ .-]?[0-9]|\w)",
                 lambda value: value.count(".") != 3,
             ),
         ),
         {
-            "pattern": _by_pattern(r"\+.*|\(?[0-9]{3}[ ).-]+[0-9]{3}[ .-][0-9]{4}|\(?0[0-9]{1,4}\)?(?:[ .-][0-9]{2,8})+"),
+            "pattern": _by_pattern(rf"\+.*|{_AMERICAN_PHONE}|{_EUROPEAN_PHONE}"),
             "gazetteer": _by_test(lambda value: value.startswith(gazetteers.DIALLING_CODES), ABSTAIN),
             "context": _by_context(r"phone|t[eé]l\w*|call|mobile|cell|fax|dial|whatsapp", _NUMBERED_THINGS),
         },
@@ -208,7 +212,7 @@ KINDS = {
         (_finder("[0-9][./-][0-9]{1,2}[./-][0-9]", r"\b(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})\b"),),
         {
             "pattern": lambda span: _vote(False, not re.search("19[0-9]{2}|20[0-2][0-9]", span.value)),
-            "context": lambda span: YES if re.search(r"\b(?:born|birth\w*|dob|geboren|née?|nacid[oa])\b", span.before) else NO,
+            "context": lambda span: YES if re.search(_BIRTH_CUES, span.before) else NO,
         },
     ),
     "secret": Kind(
@@ -222,7 +226,7 @@ KINDS = {
             "gazetteer": lambda span: _vote(
                 span.value.lower().startswith(gazetteers.TOKEN_PREFIXES), span.value.lower() in gazetteers.PLACEHOLDERS
             ),
-            "context": _by_context(r"\w*(?:pass\w+|pwd|secret|token|(?:api|access)\W?_?key)", "public|primary|sort|cache"),
+            "context": _by_context(_SECRET_CUES, "public|primary|sort|cache"),
         },
     ),
     "person": Kind(

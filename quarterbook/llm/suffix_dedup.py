@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.batches import byte_ranges, raw_bytes
-from quarterbook.llm.corpus import attach, document_key, one_per_key, packed, scratch, store, unpacked, whole_text
+from quarterbook.llm.corpus import attach, one_per_key, packed, scratch, store, unpacked, whole_text
 from quarterbook.llm.suffix_ranks import rank_ties, repeated_starts
 from quarterbook.operators.ranking import rank_all
 
@@ -106,7 +106,7 @@ def _reduce(stretches: DataFrame, length: int, anchor_bytes: int) -> tuple[DataF
 
 
 def _segments(stretches: DataFrame, length: int, anchor_bytes: int, with_bytes: bool = False) -> DataFrame:
-    """The ``anchor``, ``stretch``, ``offset`` and number of ``windows`` of every segment, and if asked its ``bytes``."""
+    """Every segment's ``anchor``, ``stretch``, ``offset`` and number of ``windows``, and if asked its ``bytes``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +128,8 @@ def _segments(stretches: DataFrame, length: int, anchor_bytes: int, with_bytes:
             columns["bytes"] = pa.array([text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
         return pa.record_batch(columns)
 
-    return stretches.mapInArrow(split, "anchor long, stretch long, offset int, windows int" + ", bytes binary" * with_bytes)
+    schema = "anchor long, stretch long, offset int, windows int"
+    return stretches.mapInArrow(split, f"{schema}, bytes binary" if with_bytes else schema)
 
 
 def _find_segments(

@@ -44,7 +44,8 @@ def odd_documents() -> list[dict]:
     texts += [junk(seed) for seed in range(8)]
     texts += [texts[1], texts[1], texts[2].replace(" ", "\t "), texts[38] + " kaka", texts[37].replace("the", "The")]
     texts += [f"{prose(seed, 30)} {passage} {prose(seed + 1, 30)}" for seed in (200, 300, 400)]
-    texts += [None, None, "", " \t\r\n\x0b\x0c", "one", "two words", "a\n\na\n \n \na \n", "x\x00y\x1f\x85\xa0 İK 🙂🙂 中文"]
+    texts += [None, None, "", " \t\r\n\x0b\x0c", "one", "two words", "a\n\na\n \n \na \n"]
+    texts += ["x\x00y\x1f\x85\xa0 İ\N{KELVIN SIGN} 🙂🙂 中文"]
     texts += [long_text, long_text[60_000:70_000], "a" * 70_000, "7" * 20_000, "é" * 49 + "ü" + "é" * 80]
     texts += [
         "🙂 Write to a.b@mail.example.org_c@d.example, call +1 (555) 010-0199 or see 10.0.0.256 and 1.2.3.4.5.6.7.008",
@@ -77,4 +78,5 @@ def write_tables(folder: Path, rows: list[dict], labels: list[tuple]) -> str:
 
 def documents(spark: SparkSession, texts: list[str | None], **columns: list) -> DataFrame:
     """Texts numbered from 0."""
-    return spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string()), **columns}))
+    numbered = {"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())}
+    return spark.createDataFrame(pa.table(numbered | columns))

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 
 from quarterbook.llm import queries
+from quarterbook.llm.__main__ import main
 from quarterbook.llm.license_templates import PHRASES
 from quarterbook.llm.queries_sql import EXACT_COPIES
 from tests.llm import brute_force as plain
@@ -81,7 +82,8 @@ def test_personal_data_spans(result, odd_rows):
 
 def test_quality_votes(result, odd_rows):
     rows = result(queries.quality_votes)
-    assert_same_rows([row[:6] for row in rows], [(row["doc_id"], *plain.quality_signals(row["text"])) for row in odd_rows])
+    expected = [(row["doc_id"], *plain.quality_signals(row["text"])) for row in odd_rows]
+    assert_same_rows([row[:6] for row in rows], expected)
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
     assert not any(row.kept for row in rows if row.base_failed)
     assert {row.doc_id for row in rows if row.kept} & set(range(48)) == set(range(40))
@@ -184,6 +186,11 @@ def test_exact_copies(result, odd_dir):
     assert_same_rows(result(queries.exact_copies), connection.sql(EXACT_COPIES).fetchall())
 
 
+def test_the_command_line_publishes_a_result(spark, result, odd_dir, tmp_path, capsys):
+    main(["quality_votes", odd_dir, str(tmp_path)], spark)
+    assert_same_rows(spark.read.parquet(capsys.readouterr().out.split()[-1]), result(queries.quality_votes))
+
+
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
 def test_no_documents_give_no_rows_under_the_same_columns(started, odd_dir, no_documents_dir, query):
     schema, rows = started[query, no_documents_dir].result()

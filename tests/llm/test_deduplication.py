@@ -54,7 +54,8 @@ def test_a_hot_key_is_ranked_alike_in_all_the_tasks_it_is_split_over(spark):
     rows = spark.range(1_000).selectExpr("IF(id % 4 > 0, 500, id DIV 6 * 6) AS value", "id AS stretch", "0 AS offset")
     with settings(spark, MANY_TASKS):
         ranked = suffix_ranks.rank_ties(rows.withColumn("copy", F.col("value")), ["value"], keep_unique=True).collect()
-    runs = [list(run) for _, run in groupby(sorted(ranked, key=lambda row: (row.copy, row.stretch)), lambda row: row.copy)]
+    ranked.sort(key=lambda row: (row.copy, row.stretch))
+    runs = [list(run) for _, run in groupby(ranked, lambda row: row.copy)]
     assert len(ranked) == 1_000
     assert all(len({row.rank for row in run}) == 1 for run in runs)
     assert all([row.first for row in run] == [True] + [False] * (len(run) - 1) for run in runs)

@@ -35,7 +35,8 @@ def test_blocks_and_documents_hold_the_same_words_and_every_shard_is_mixed(mix):
     blocks, texts, taken = mix.blocks().collect(), mix.texts().collect(), mix.taken().collect()
     words = Counter(word for block in blocks for word in block.words)
     assert words == Counter(word for row in texts for word in row.text.split())
-    assert Counter(int(word.partition(":")[0]) for word in words.elements()) == +Counter({r.doc_id: r.taken for r in taken})
+    by_document = Counter(int(word.partition(":")[0]) for word in words.elements())
+    assert by_document == Counter({row.doc_id: row.taken for row in taken})
 
     times = {source: set() for source in SOURCES}
     for source, text in zip(SOURCES, TEXTS):

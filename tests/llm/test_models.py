@@ -58,7 +58,8 @@ def test_scores_are_those_of_a_proper_distribution(spark, model, training_texts)
         return model.classes[-1 if token is None else model.lexicon.units(pa.array([token]))[0]]
 
     def probability(before: str | None, token: str | None) -> float:
-        return model.transitions[class_of(before), class_of(token)] * (counts[token] + 1) / model.masses[class_of(token)]
+        emission = (counts[token] + 1) / model.masses[class_of(token)]
+        return model.transitions[class_of(before), class_of(token)] * emission
 
     unseen = (model.transitions[class_of("cat")] / model.masses)[:-1].sum()
     assert unseen + sum(probability("cat", token) for token in counts) == pytest.approx(1)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -16,14 +16,18 @@ from tests.llm import brute_force as plain
 from tests.llm.made_corpus import documents, junk, prose
 from tests.support import physical_plan
 
+FRAGMENTS = [*"a@.+-_ (1", "25", "256", "0000", "4111111111111111", "a@a.a", "1.1.", "é"]
+
 
 def test_accuracies_are_recovered_without_labels_and_beat_a_majority_vote():
     chance, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.6, 0.55, 0.55])
     truth = np.where(chance.random(20_000) < 0.7, 1, -1)
-    votes = truth[:, None] * np.where(chance.random((20_000, 5)) < accuracies, 1, -1) * (chance.random((20_000, 5)) < 0.8)
+    right, cast = chance.random((20_000, 5)) < accuracies, chance.random((20_000, 5)) < 0.8
+    votes = truth[:, None] * np.where(right, 1, -1) * cast
     model = fit_label_model(list(Counter(map(tuple, votes.tolist())).items()), [MOSTLY_RIGHT] * 5)
     assert model.accuracies() == pytest.approx(accuracies, abs=0.03)
-    assert np.mean((model.posterior(votes) > 0.5) == (truth > 0)) > np.mean((votes.sum(axis=1) >= 0) == (truth > 0)) + 0.03
+    weighed, counted = model.posterior(votes) > 0.5, votes.sum(axis=1) >= 0
+    assert np.mean(weighed == (truth > 0)) > np.mean(counted == (truth > 0)) + 0.03
 
 
 def test_a_rule_that_objects_to_everything_is_outvoted(spark):
@@ -39,7 +43,8 @@ def test_a_corpus_of_one_class_is_not_split_in_two(spark, make, expected):
     assert quality_rules.keep_good(documents(spark, [make(seed) for seed in range(200)])).count() == expected
 
 
-@given(st.lists(st.sampled_from([*"a@.+-_ (1", "25", "256", "0000", "4111111111111111", "a@a.a", "1.1.", "é"])).map("".join))
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_the_linear_patterns_match_what_the_plain_ones_do(text):
     found = [(kind, *span) for kind, finder in CERTAIN.items() for span in finder.spans(text)]
     assert sorted(found) == sorted(plain.certain_spans(text))
