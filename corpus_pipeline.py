@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns they were given. An empty table passes through every stage, ids may be null or repeated, and
-further columns are carried along whatever their names.
+further columns are carried along whatever their names, unless the last stage has a result of the same name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     mixed = production_mix(docs).texts()
     if "n_chars" in docs.columns:
-        return mixed.withColumn("n_chars", F.length("text").cast("long"))
+        return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed
 
 
