@@ -70,7 +70,7 @@ def registry_links(pages: DataFrame) -> DataFrame:
 
 
 def registry_offers(pages: DataFrame) -> DataFrame:
-    """Every ``registry_url`` that a portal's registry listings link, and whether ``registry_links`` has ``picked`` it."""
+    """Every ``registry_url`` that a portal's listings link, and whether ``registry_links`` has ``picked`` it."""
     # The window holds the links of one page.
     is_best = F.col("preference") == F.min("preference").over(Window.partitionBy("url"))
     offers = _registry_page_links(pages).where("preference IS NOT NULL").withColumn("picked", is_best)

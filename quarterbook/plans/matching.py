@@ -134,7 +134,8 @@ def best_candidates(asked: DataFrame, known: DataFrame) -> DataFrame:
     clue = ["kind", "value"]
     counted = lookup(asked, known.groupBy(*clue).agg(F.count("*").alias("owners")), clue, "inner")
     in_order = counted.groupBy("row_seq").agg(F.sort_array(F.collect_list(F.struct("owners", *clue))).alias("clues"))
-    tails = in_order.selectExpr("row_seq", "explode(transform(clues, (_, i) -> slice(clues, i + 1, size(clues)))) AS tail")
+    every_tail = "transform(clues, (_, i) -> slice(clues, i + 1, size(clues)))"
+    tails = in_order.selectExpr("row_seq", f"explode({every_tail}) AS tail")
     tails = materialize(tails.withColumn("question", F.sha2(F.to_json("tail"), 256)))
 
     questions = tails.selectExpr("question", "tail", "tail[0].kind AS kind", "tail[0].value AS value").distinct()

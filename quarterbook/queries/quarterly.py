@@ -24,8 +24,8 @@ def run_source_audit(
 ) -> DataFrame:
     """Every archive and unpacked file of the run, with the claims it gave or why it gave none."""
     pages = read_table(spark, data_dir, "listing_pages")
-    archives = read_archive_tree(spark, archives_dir) if archives_dir else read_table(spark, data_dir, "ledger_archives")
-    return sourcing.source_audit(pages, archives, quarters)
+    landed = read_archive_tree(spark, archives_dir) if archives_dir else read_table(spark, data_dir, "ledger_archives")
+    return sourcing.source_audit(pages, landed, quarters)
 
 
 def ledger_to_summary(

@@ -1,7 +1,7 @@
 """ZIP archives."""
 
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import accumulate
 from typing import IO
@@ -73,11 +73,12 @@ def file_entries(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
     return {safe_name(entry.filename): entry for entry in archive.infolist() if not entry.filename.endswith("/")}
 
 
-def _form_a_tree(names: Iterable[str]) -> bool:
+def _form_a_tree(names: Collection[str]) -> bool:
     """Whether a file system can hold all these files: no name is empty or too long, and none is another's folder."""
     paths = [name.split("/") for name in names]
     folders = {folder for path in paths for folder in accumulate(path[:-1], "{}/{}".format)}
-    return folders.isdisjoint(names) and all(0 < len(part.encode()) <= MAX_NAME_BYTES for path in paths for part in path)
+    lengths = (len(part.encode()) for path in paths for part in path)
+    return folders.isdisjoint(names) and all(0 < length <= MAX_NAME_BYTES for length in lengths)
 
 
 def _members(piece_bytes: int, stream: IO[bytes]) -> Iterator[tuple[int, dict]]:

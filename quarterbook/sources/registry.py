@@ -42,8 +42,10 @@ def scan_registry_files(files: DataFrame, required: Sequence[str] = REQUIRED_COL
 
 def registry_headers(files: DataFrame) -> DataFrame:
     """Each file's ``url``, the ``status`` that a scan would give it, and the columns ``absent`` from its header."""
-    absent = F.filter(F.lit(list(REGISTRY_COLUMNS)), lambda name: ~F.array_contains("keys", F.replace(name, F.lit("_"))))
-    return _with_keys(files, REQUIRED_COLUMNS).select("url", "status", F.when(F.col("header") != "", absent).alias("absent"))
+    names = F.lit(list(REGISTRY_COLUMNS))
+    absent = F.filter(names, lambda name: ~F.array_contains("keys", F.replace(name, F.lit("_"))))
+    keyed = _with_keys(files, REQUIRED_COLUMNS)
+    return keyed.select("url", "status", F.when(F.col("header") != "", absent).alias("absent"))
 
 
 def as_one_registry(scan: DataFrame) -> DataFrame:

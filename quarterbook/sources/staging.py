@@ -44,7 +44,8 @@ def read_csv_by_heading(spark: SparkSession, path: str, columns: Sequence[str],
     wanted = [CSV_HEADINGS[name].lower() for name in columns]
     headings = F.transform(split_header("separator"), lambda heading: F.lower(heading))
     pieces = materialize(_pieces(spark, path, ",").withColumn("headings", headings), options=FOR_WHOLE_FILES)
-    lacking = pieces.where(F.size(F.array_except(F.lit(wanted), "headings")) > 0).select("file_path", "headings").first()
+    lacks_one = F.size(F.array_except(F.lit(wanted), "headings")) > 0
+    lacking = pieces.where(lacks_one).select("file_path", "headings").first()
     if lacking:
         require_columns(lacking.headings, tuple(wanted), f"{path}/{lacking.file_path}".rstrip("/"))
     places = F.transform(F.lit(wanted), lambda heading: F.array_position("headings", heading).cast("int") - 1)
@@ -62,7 +63,8 @@ def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
 
 def _rows(pieces: DataFrame, places: Column, columns: Sequence[str], numbered: bool) -> DataFrame:
     readable = F.lit("ok").alias("status")
-    records = explode_records(pieces.select("file_path", "first_row", "text", "separator", readable, places.alias("at")))
+    placed = pieces.select("file_path", "first_row", "text", "separator", readable, places.alias("at"))
+    records = explode_records(placed)
     fields = F.transform(F.transform("at", lambda place: unquote(F.get("fields", place))), empty_to_null)
     cells = F.when(F.col("problem").isNull(), fields).otherwise(F.array("record"))
     rows = records.withColumn("cells", cells).selectExpr(

@@ -35,14 +35,16 @@ _staging: ContextVar[_Block | None] = ContextVar("staging", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. A local session that names none gets one until it ends."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="quarterbook-")
+        own = OwnFolder(spark, tempfile.gettempdir(), "quarterbook")
+        own.remove_at_exit()
+        folder = own.path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder

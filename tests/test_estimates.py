@@ -171,7 +171,8 @@ def test_links_need_more_than_one_clue_and_a_clear_winner(spark):
 
 def test_an_operator_is_found_although_each_of_its_clues_is_shared(spark):
     # Made-up companies and contacts.
-    clues = [dict(razao_social="A"), dict(telefone="1"), dict(endereco_eletronico="a@a"), dict(logradouro="R", numero="1")]
+    clues = [dict(razao_social="A"), dict(telefone="1")]
+    clues += [dict(endereco_eletronico="a@a"), dict(logradouro="R", numero="1")]
     full = {name: value for clue in clues for name, value in clue.items()}
     known = [row | {"cnpj": f"1234567800010{n}"} for n, row in enumerate([*clues, full, clues[0] | dict(fax="9")])]
     registry = table(spark, "registry_rows", [full | dict(row_seq=0), full | dict(row_seq=1, fax="9")])
@@ -198,7 +199,8 @@ def test_links_are_those_of_scoring_every_operator(spark):
 
         best, second = sorted((operator["cnpj"] for operator in known), key=lambda cnpj: -score(cnpj))[:2]
         clear = "linked" if score(best) - score(second) >= LINK_MARGIN else "ambiguous"
-        return row["row_seq"], clear if score(best) >= LINK_SCORE else "unlinked", best if score(best) else None, score(best)
+        decision = clear if score(best) >= LINK_SCORE else "unlinked"
+        return row["row_seq"], decision, best if score(best) else None, score(best)
 
     links = link_registrations(table(spark, "registry_rows", former + asked), table(spark, "stored_operators", known))
     assert_same_rows(links.select("row_seq", "decision", "best_candidate", "score"), map(decide, asked))

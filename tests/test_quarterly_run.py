@@ -88,7 +88,8 @@ def test_the_whole_run_reports_its_counts(portal_run):
 def test_portals_without_a_registry_are_reported_and_can_stop_the_run(spark, tmp_path):
     listings = {"a/cadastro/": "<a href=x.csv>", "b/cadastro/": "<a href=x.pdf>", "c/demonstracoes/": ""}
     pages = [{"url": f"{SITE}/{page}", "portal": page[0], "html": html} for page, html in listings.items()]
-    inputs = table(spark, "listing_pages", pages), table(spark, "ledger_archives", []), table(spark, "registry_files", [])
+    landed = table(spark, "ledger_archives", []), table(spark, "registry_files", [])
+    inputs = table(spark, "listing_pages", pages), *landed
     before = intermediate_files(spark)
     with pytest.raises(ValueError, match="no portal has a usable registry"):
         quarterly.run_from_portals(*inputs, str(tmp_path), require_registry=True)

@@ -209,7 +209,8 @@ def test_run_source_audit(spark, sample_dir, pages, unpacked, tmp_path, as_tree)
         if period not in latest:
             return "old_period" if period[0] else "no_period", *period, 0, 0, 0
         lines, claims = plain.statement_lines(path, content), [value for _, value in plain.claims(path, content)]
-        return "counted" if claims else "no_claims" if lines else "no_lines", *period, len(lines), len(claims), sum(claims)
+        status = "counted" if claims else "no_claims" if lines else "no_lines"
+        return status, *period, len(lines), len(claims), sum(claims)
 
     expected = [(archive, path, *outcome(path, content)) for archive, path, content in members]
     for archive in wanted - {member[0] for member in members}:
@@ -230,14 +231,16 @@ def test_registry_readiness(spark, sample_dir, pages):
         if not (records := plain.records(fetched.get(url, b""), ";")):
             return "empty" if url in fetched else "not_landed" if url else "no_link", False, False, None
         absent = [name for name in REGISTRY_COLUMNS if plain.normalized(name) not in map(plain.normalized, records[0])]
-        serves = [{"registro_operadora", "cnpj", *own}.isdisjoint(absent) for own in (["razao_social"], ["modalidade", "uf"])]
+        needs = ["razao_social"], ["modalidade", "uf"]
+        serves = [{"registro_operadora", "cnpj", *own}.isdisjoint(absent) for own in needs]
         return "ok" if all(serves) else "missing_columns", *serves, ";".join(absent)
 
     offers, picks = {page["portal"]: set() for page in pages}, set()
     for page in (page for page in pages if page["url"].endswith("/cadastro/")):
         offers[page["portal"]] |= {page["url"] + it for it in plain.links(page["html"]) if plain.suffix(it) == "csv"}
         picks |= {plain.registry_url(page)} - {None}
-    expected = [(portal, url, url in picks, *findings(url)) for portal, urls in offers.items() for url in urls or [None]]
+    offered = [(portal, url) for portal, urls in offers.items() for url in urls or [None]]
+    expected = [(portal, url, url in picks, *findings(url)) for portal, url in offered]
     assert_same_rows(discovery.registry_readiness(spark, sample_dir), expected)
 
 

@@ -24,7 +24,7 @@ from quarterbook.sources.registry import CONSOLIDATION_COLUMNS, read_registry, s
 from quarterbook.sources.staging import read_csv_by_heading, read_text_csv
 from quarterbook.sources.workbooks import BLOCK_ROWS, scan_workbooks, stream_blocks
 from tests.made_files import sheet_xml, workbook, zipped
-from tests.support import assert_same_rows, settings, table
+from tests.support import assert_same_rows, table
 
 HEADER = "REG_ANS;DESCRICAO;VL_SALDO_FINAL\n"
 
@@ -274,7 +274,8 @@ def test_large_files_are_split_among_tasks_and_read_like_small_ones(spark, tmp_p
     rows = in_place.drop("landed_at", "size_bytes").selectExpr("*", "spark_partition_id() AS task").collect()
     assert_same_rows([row[:-1] for row in rows], statements.scan_statements(files(spark, contents)))
     assert len({row.task for row in rows if row.file_path == "breaks.csv"}) > 4
-    totals = [sum(row.valor for row in rows if row.file_path == name and not row.problem) for name in list(contents)[-4:]]
+    read = [row for row in rows if not row.problem]
+    totals = [sum(row.valor for row in read if row.file_path == name) for name in list(contents)[-4:]]
     assert totals == [905, 1_001, 700, 1_400]
 
 
@@ -345,9 +346,11 @@ def test_staged_csv_is_numbered_in_file_order_and_checked_for_headings(spark, tm
 def test_one_staged_file_is_parsed_by_several_tasks_and_loses_no_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(pieces, "PIECE_BYTES", 1_000)
     body = "".join(f'{number},"two\nlines"\n' for number in range(1, 2_001))
-    root = write_tree(tmp_path, {"a.csv.gz": gzip.compress(f'a,b\n{body}2001,"open\n2002,x'.encode()), "_SUCCESS": "a\nb"})
+    content = gzip.compress(f'a,b\n{body}2001,"open\n2002,x'.encode())
+    root = write_tree(tmp_path, {"a.csv.gz": content, "_SUCCESS": "a\nb"})
     assert read_text_csv(spark, root, ["a", "b"]).selectExpr("spark_partition_id()").distinct().count() > 4
-    expected = [(n, str(n), "two\nlines") for n in range(1, 2_001)] + [(2001, '2001,"open\n', None), (2002, "2002", "x")]
+    expected = [(n, str(n), "two\nlines") for n in range(1, 2_001)]
+    expected += [(2001, '2001,"open\n', None), (2002, "2002", "x")]
     assert_same_rows(read_text_csv(spark, root, ["a", "b"], numbered=True), expected)
 
 

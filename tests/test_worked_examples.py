@@ -153,7 +153,8 @@ EXAMPLES = {
             (*category, *group)
             for category in (("m", False), (None, True))
             for group in (
-                *(("SP", False, "1T2025", 1, 1, 1.0), ("SP", False, "2T2025", 2, 1, 2.0), ("SP", False, None, 3, 1, 3.0)),
+                *(("SP", False, "1T2025", 1, 1, 1.0), ("SP", False, "2T2025", 2, 1, 2.0)),
+                ("SP", False, None, 3, 1, 3.0),
                 *((None, False, "1T2025", 4, 1, 4.0), (None, False, None, 4, 1, 4.0)),
                 *((None, True, "1T2025", 5, 2, 2.5), (None, True, "2T2025", 2, 1, 2.0), (None, True, None, 7, 2, 3.5)),
             )
@@ -162,10 +163,10 @@ EXAMPLES = {
     "state_market_leaders": (
         {
             "stored_operators": rows("cnpj uf", *((cnpj, "SP") for cnpj in "abcdef"), ("g", None)),
-            "stored_expenses": expenses(*((cnpj, 2025, 1, 1) for cnpj in "abcde"), ("f", 2025, 1, 5), ("g", 2025, 1, 9)),
+            "stored_expenses": expenses(*((cnpj, 2025, 1, {"f": 5, "g": 9}.get(cnpj, 1)) for cnpj in "abcdefg")),
         },
         "rank_no cnpj share concentration operator_count",
-        [(1, "f", 0.5, 0.3, 6), (2, "a", 0.1, 0.3, 6), (3, "b", 0.1, 0.3, 6), (4, "c", 0.1, 0.3, 6), (5, "d", 0.1, 0.3, 6)],
+        [(1, "f", 0.5, 0.3, 6), *((rank_no, cnpj, 0.1, 0.3, 6) for rank_no, cnpj in enumerate("abcd", 2))],
     ),
     "operator_growth_series": (
         {"stored_expenses": expenses((A, 2024, 1, 900), (A, 2024, 4, 800), (A, 2025, 1, 801), (B, 2025, 2, 5))},
@@ -222,7 +223,7 @@ EXAMPLES = {
         {
             "stored_operators": OPERATORS,
             "stored_expenses": expenses((A, 2024, 1, 1), (A, 2024, 2, 1), (B, 2024, 2, 1)),
-            "stored_summaries": rows("razao_social", ("Alfa",), ("alfa",), ("Gama",), ("1T2024",), ("2T2024",), uf="SP"),
+            "stored_summaries": rows("razao_social", *zip(["Alfa", "alfa", "Gama", "1T2024", "2T2024"]), uf="SP"),
         },
         "razao_social candidate_count cnpj current_name current_uf",
         [
@@ -269,7 +270,8 @@ EXAMPLES = {
     "loss_ratios": (
         {
             "ledger_lines": accounts(
-                *(("1T2025", code, None, amount) for code, amount in [("41", "5"), ("411", "4"), ("3", "10"), ("4", "9")]),
+                *(("1T2025", code, None, amount) for code, amount in [("41", "5"), ("411", "4"), ("3", "10")]),
+                ("1T2025", "4", None, "9"),
                 *(("2T2025", code, None, amount) for code, amount in [("411", "1"), ("412", "2"), ("4121", "2")]),
                 *(("2T2025", "31", None, "4"), ("3T2025", "41", None, "1"), ("3T2025", "3", None, "0")),
                 ("4T2025", "3", None, "7"),
@@ -334,7 +336,8 @@ EXAMPLES = {
         {
             "registry_rows": rows("cnpj registro_operadora uf", (A, "1", "RJ"), (A, "2", "SP"), (B, "", "MG")),
             "staged_expenses": rows(
-                "cnpj razao_social valor_despesas", (A, "n", "1"), (B, "n", "1"), (C, "n", "1"), (A, "n", "0"), (None, "", "1")
+                "cnpj razao_social valor_despesas",
+                *((A, "n", "1"), (B, "n", "1"), (C, "n", "1"), (A, "n", "0"), (None, "", "1")),
             ),
         },
         "row_seq outcome motivo registro_ans uf",
@@ -406,6 +409,7 @@ def test_the_tolerance_can_be_lowered(spark, folder_of):
 
 def test_an_unchecked_copy_is_held_against_the_rules_of_the_warehouse(spark, folder_of):
     copies = {"operators": [*OPERATORS, OPERATORS[0]], "expenses": expenses((D, 2025, 5, 1)), "summaries": []}
-    found = QUERIES["unchecked_copy_integrity"](spark, folder_of({f"unchecked_{name}": copies[name] for name in copies}))
+    folder = folder_of({f"unchecked_{name}": made for name, made in copies.items()})
+    found = QUERIES["unchecked_copy_integrity"](spark, folder)
     broken = found.where("violations > 0").select("rule", "violations")
     assert_same_rows(broken, [("key_is_unique", 2), ("quarter_is_1_to_4", 1), ("operator_exists", 1)])
