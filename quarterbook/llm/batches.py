@@ -74,6 +74,11 @@ def ranges_within(bounds: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. It would stay with the worker, and an executor keeps several idle ones."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
     """The first column of a task's batches in slices of bounded size."""
     for batch in batches:
@@ -84,7 +89,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
     """A column of what ``compute`` makes of the documents' texts, which it gets slice by slice and without nulls."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in byte_ranges(texts)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in byte_ranges(texts)])
+        release_memory()
+        return results
 
     # Marked so that the optimizer does not copy the call into every filter that reads the result.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(whole_text())

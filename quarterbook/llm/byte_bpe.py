@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
-from quarterbook.llm.batches import byte_ranges, flags, ranges_within, raw_bytes
+from quarterbook.llm.batches import byte_ranges, flags, ranges_within, raw_bytes, release_memory
 from quarterbook.llm.corpus import scratch, store, unpacked, whole_text
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other marks and white space.
@@ -108,6 +108,7 @@ def encode(
         return pa.array([np.array(merge_word(word, ranks), id_type).tobytes() for word in words.to_pylist()])
 
     def reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         layout, bounds = (_unpack(block[name][0].as_py()) for name in ("layout", "bounds"))
         data, byte_bounds = raw_bytes(answers.sort_by("slot")["ids"].combine_chunks())
         by_slot = _lists(byte_bounds // id_type.itemsize, data.view(id_type).astype(np.int32))
@@ -141,6 +142,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
             matched = tokens["token"].take(pc.index_in(part.flatten(), tokens["id"])).fill_null(_REPLACEMENT)
             bounds = part.offsets.to_numpy()
             decoded.append(pc.binary_join(_lists(bounds - bounds[0], matched.combine_chunks()), b""))
+        release_memory()
         return pa.concat_arrays(decoded)
 
     ids = F.coalesce("ids", F.array()).cast("array<int>")
@@ -163,12 +165,13 @@ def _replayable(rows: DataFrame) -> DataFrame:
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[_Block]:
     """A task's rows in blocks. A block's name depends on its words, so a layout never meets the ids of others."""
     for number, parts in enumerate(_gather(batches, block_bytes)):
-        whole = pa.concat_batches(parts)
-        words, slots = _split(whole["text"], pattern)
+        words, slots = _split(pa.concat_arrays([part["text"] for part in parts]), pattern)
+        release_memory()
+        rows = pa.concat_arrays([part["row"] for part in parts])
         name = xxhash.xxh64(seed=TaskContext.get().partitionId() << 32 | number)
         for part in raw_bytes(words):
             name.update(part)
-        yield _Block(name.intdigest() >> 1, whole["row"], words, slots.values.to_numpy(), slots.offsets.to_numpy())
+        yield _Block(name.intdigest() >> 1, rows, words, slots.values.to_numpy(), slots.offsets.to_numpy())
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
