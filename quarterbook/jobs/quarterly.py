@@ -20,11 +20,10 @@ from quarterbook.operators.sizing import reusable
 from quarterbook.plans import claims, discovery, expenses, sourcing, statements
 from quarterbook.plans.registry import latest_registrations
 from quarterbook.schemas import CSV_HEADINGS, EXPENSE_COLUMNS, PERIOD
-from quarterbook.sinks.delivery import write_csv, write_registry_csv
+from quarterbook.sinks.delivery import read_back, write_csv, write_registry_csv
 from quarterbook.sinks.tables import write_counted, write_table
 from quarterbook.sources import rows_read, skipped
 from quarterbook.sources.registry import as_one_registry, scan_registry_files
-from quarterbook.sources.staging import read_text_csv
 from quarterbook.storage.versions import read_parquet
 from quarterbook.storage.workspace import materialize, run_together
 
@@ -140,7 +139,7 @@ def export(consolidated: DataFrame, output_dir: str) -> JobResult:
     spark = consolidated.sparkSession
     with publishing(spark, output_dir) as path:
         result = write_outputs(path, consolidated, _csv(consolidated_gz=consolidated.select(*EXPENSE_COLUMNS)))
-    return result._replace(rows=read_text_csv(spark, f"{path}/consolidated_gz", EXPENSE_COLUMNS))
+    return result._replace(rows=read_back(spark, f"{path}/consolidated_gz", EXPENSE_COLUMNS))
 
 
 def _total_statements(files: DataFrame, quarters: int) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,12 @@
 """CSV for the people and programs downstream."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.schemas import CSV_HEADINGS, REGISTRY_COLUMNS
+from quarterbook.schemas import CSV_HEADINGS, REGISTRY_COLUMNS, text_schema
+from quarterbook.storage.folders import escape_glob
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -17,6 +20,13 @@ def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> int:
     return _write(rows, [CSV_HEADINGS[name] for name in rows.columns], path, ",", compressed)
 
 
+def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """What ``write_csv`` wrote, as text. Its files are well-formed and of a task's size, so none needs cutting."""
+    # Left unset, the character that escapes the escape is NUL, which would vanish from quoted fields.
+    reader = spark.read.options(header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=True)
+    return reader.csv(escape_glob(path), schema=text_schema(*columns))
+
+
 def write_registry_csv(registry: DataFrame, path: str) -> int:
     """Write the registry in ``row_seq`` order, semicolon-separated, as the warehouse load reads it."""
     in_order = registry.orderBy("row_seq").select(*REGISTRY_COLUMNS)

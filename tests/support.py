@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,11 +16,15 @@ from typing import Any
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.queries.catalog import QUERIES
 from quarterbook.schemas import TABLES
 
+# Pairing all rows, Python row by row, and sorting a whole table in one task, as a window without a partition does.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition")
+
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """One of the input tables from dictionaries; columns that a row leaves out are null."""
@@ -90,6 +95,17 @@ def settings(spark: SparkSession, values: dict[str, Any]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after handing all of them on."""
+
+    def pass_on(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of a task")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Compare two bags of rows: floats to nine significant digits, everything else exactly."""
     got, wanted = (

@@ -1,13 +1,11 @@
 """What must hold for every query: it copes with empty tables, and none of its plans is one that cannot scale."""
 
-import re
-
 import pyarrow.parquet as pq
 import pytest
 
 from quarterbook.queries.catalog import QUERIES
 from quarterbook.schemas import TABLES
-from tests.support import assert_same_rows, physical_plan, started_together
+from tests.support import UNSCALABLE, assert_same_rows, physical_plan, started_together
 
 STAGES = ("claims_lines", "totals", "consolidated", "invalid", "valid", "unmatched", "no_state", "aggregated")
 ROWS_OF_NOTHING = {
@@ -17,10 +15,6 @@ ROWS_OF_NOTHING = {
 }
 
 
-# Pairing all rows, Python row by row, and sorting a whole table in one task, as a window without a partition does.
-UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition")
-
-
 @pytest.fixture(scope="module")
 def empty_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -4,7 +4,6 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
 
 from quarterbook.jobs import intake, loading, quarterly
 from quarterbook.operators import lookup
@@ -17,7 +16,7 @@ from quarterbook.sources.tables import read_table
 from quarterbook.storage.warehouse import Warehouse
 from quarterbook.storage.workspace import shared_folder
 from tests.small_market import AGGREGATED_CSV, LEDGER, REGISTRY
-from tests.support import assert_same_rows, delivered, physical_plan, run_sql, settings, sql_of, table
+from tests.support import assert_same_rows, delivered, failing_once, physical_plan, run_sql, settings, sql_of, table
 
 
 def scan_details(rows, label: str) -> list[str]:
@@ -107,17 +106,6 @@ def test_links_pass_through_python_once(spark, sample_dir):
     assert physical_plan(links).count("ArrowEvalPython") == 1
 
 
-def failing_once(rows):
-    """The same rows, from tasks whose first attempt dies after handing all of them on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("made-up loss of a task")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_retried_tasks_neither_lose_nor_repeat_rows(spark, sample_dir, tmp_path):
     inputs = table(spark, "ledger_lines", LEDGER), table(spark, "registry_rows", REGISTRY)
     result = quarterly.run_from_ledger(*(failing_once(rows.coalesce(2)) for rows in inputs), str(tmp_path / "run"))

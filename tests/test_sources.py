@@ -15,7 +15,7 @@ from quarterbook.functions.delimited import SEPARATORS
 from quarterbook.jobs.intake import LedgerTable, extract, extracted_files
 from quarterbook.plans import discovery, statements
 from quarterbook.schemas import EXPENSE_COLUMNS, MissingColumnsError, text_schema
-from quarterbook.sinks.delivery import write_csv
+from quarterbook.sinks.delivery import read_back, write_csv
 from quarterbook.sources import pieces, rows_read, skipped, workbooks
 from quarterbook.sources.archives import unpack_archives
 from quarterbook.sources.delimited import BLOCK_RECORDS, scan_delimited
@@ -331,6 +331,7 @@ def test_delivered_csv_reads_back_character_for_character(spark, tmp_path, compr
     assert write_csv(spark.createDataFrame(rows, text_schema(*EXPENSE_COLUMNS)), path, compressed) == len(rows)
     expected = [tuple(value or None for value in row) for row in rows]
     assert_same_rows(read_text_csv(spark, path, EXPENSE_COLUMNS), expected)
+    assert_same_rows(read_back(spark, path, EXPENSE_COLUMNS), expected)
     assert_same_rows(read_csv_by_heading(spark, path, ["ano", "cnpj"]), [(row[3], row[0]) for row in expected])
 
 
