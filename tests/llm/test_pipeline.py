@@ -8,8 +8,7 @@ import pytest
 import corpus_pipeline
 from quarterbook.llm import queries
 from tests.llm import brute_force as plain
-from tests.support import physical_plan
-from tests.test_every_query import UNSCALABLE
+from tests.support import UNSCALABLE, physical_plan
 
 IN_PYTHON = re.compile("Python|Pandas|Arrow")
 
