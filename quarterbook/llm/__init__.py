@@ -14,6 +14,7 @@
 All take a DataFrame of documents with ``doc_id`` and ``text``, and share these conventions:
 
 * A null text is the empty text, and an empty table gives an empty result with the usual columns.
+* Texts are taken whole, however long. Tasks work through a bounded number of bytes at a time, or one text if longer.
 * Ids may be null or repeated. Where documents are ordered, a null id comes last, and texts that share an id are
   ordered by their hash.
 * Other columns never influence a result, whatever their names. Where an operator returns them, a result column

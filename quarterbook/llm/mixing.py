@@ -25,7 +25,7 @@ BLOCK_WORDS = 1024
 SHARD_BLOCKS = 8192
 
 _TICKETS_PER_ROW = 256
-_SHUFFLE_ROUNDS = 64
+_SHUFFLE_STEPS = 64
 
 
 class Mix(NamedTuple):
@@ -141,7 +141,7 @@ def permute(index: Column, size: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, number), size) - place, size)
         return F.when(F.xxhash64(key, number, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), step)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), step)
 
 
 def _key() -> Column:
