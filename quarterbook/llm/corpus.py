@@ -17,7 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A table of decisions up to this measured size goes to every executor, which spares the texts a shuffle.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-_BYTES_PER_ROW = 32
+# What a hash table adds to each of its rows: pointers, free slots and a second copy of the key.
+_BYTES_PER_ROW = 64
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -107,12 +108,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 def _size_in_memory(value: Column, kind: DataType) -> Column:
     """Roughly the bytes that a value takes in a Spark row."""
-    slot = F.lit(8).cast("long")
+    slot, header = F.lit(8).cast("long"), F.lit(16).cast("long")
     if isinstance(kind, StructType):
-        return sum((_size_in_memory(value[field.name], field.dataType) for field in kind), slot)
+        return sum((_size_in_memory(value[field.name], field.dataType) for field in kind), header)
     if isinstance(kind, ArrayType):
-        total = F.aggregate(value, slot, lambda so_far, item: so_far + _size_in_memory(item, kind.elementType))
-        return F.coalesce(total, slot)
+        total = F.aggregate(value, header, lambda so_far, item: so_far + _size_in_memory(item, kind.elementType))
+        return F.coalesce(slot + total, slot)
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(slot + F.octet_length(value), slot)
     return slot
