@@ -25,6 +25,9 @@ FOR_WHOLE_FILES = {
     "compression": "zstd",
 }
 
+# Only the process that wrote an intermediate table reads it, and that one knows when it is complete.
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class _Block(NamedTuple):
     folder: OwnFolder
@@ -87,7 +90,7 @@ def materialize(rows: DataFrame, *partition_by: str, options: Mapping[str, str]
     path = f"{folder.path}/{uuid.uuid4().hex}"
     if options is None:
         options = FOR_WHOLE_FILES if any(kind == "binary" for _, kind in rows.dtypes) else {}
-    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**options, **_WITHOUT_MARKER).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
