@@ -11,6 +11,8 @@ from quarterbook.storage.workspace import materialize
 # Less compressed input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 256 * 1024
 
+TASKS_PER_CORE = 3
+
 
 def source_sizes(rows: DataFrame) -> list[int]:
     """The size in bytes of each table scan that ``rows`` is computed from. No job is run."""
@@ -60,7 +62,11 @@ def has_few_splits(rows: DataFrame) -> bool:
 
 def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows whose size says nothing of their cost, such as paths; adaptive execution would merge their tasks."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    context, tasks = rows.sparkSession.sparkContext, shuffle_partitions(rows.sparkSession)
+    if context.master.startswith("local"):
+        # A cluster may still gain executors, but here further tasks would only be further start-ups.
+        tasks = min(tasks, TASKS_PER_CORE * context.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 def _size_of(plan: JavaObject) -> int:
