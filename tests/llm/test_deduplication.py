@@ -12,7 +12,7 @@ from quarterbook.llm import corpus, exact_dedup, simhash, suffix_dedup, suffix_r
 from quarterbook.operators import lookup
 from tests.llm import brute_force as plain
 from tests.llm.made_corpus import documents
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, failing_once, settings
 
 # Several sorted partitions and several batches in each, even for a few rows.
 MANY_TASKS = {
@@ -28,12 +28,12 @@ def test_equality_never_rests_on_the_digest(spark):
     assert_same_rows(found, [(0, 1, 2), (1, 1, 2), (2, 3, 3), (3, 3, 3), (4, 4, 1), (5, 5, 1), (6, 3, 3)])
 
 
-def test_a_hot_group_of_copies_is_combined_without_any_broadcast(spark, monkeypatch):
+def test_a_hot_group_of_copies_is_combined_without_any_broadcast_and_despite_lost_tasks(spark, monkeypatch):
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 100)
     docs = spark.range(0, 9_000, 1, 6).selectExpr("id AS doc_id", "IF(id % 3 = 1, 'same', string(id)) AS text")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        kept = exact_dedup.drop_copies(docs).collect()
+        kept = exact_dedup.drop_copies(failing_once(docs)).collect()
     assert sorted(row.doc_id for row in kept) == [number for number in range(9_000) if number % 3 != 1 or number == 1]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm import mixing
 from tests.llm.made_corpus import documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, failing_once
 
 SOURCES = ["hot"] * 120 + ["small"] * 10 + ["middle"] * 40 + ["unwanted"] * 10
 TEXTS = [" \n".join(f"{number}:{place}" for place in range(number % 23)) for number in range(len(SOURCES))]
@@ -49,5 +49,5 @@ def test_blocks_and_documents_hold_the_same_words_and_every_shard_is_mixed(mix):
     assert all(len({block.source for block in blocks if block.shard == shard}) == 3 for shard in full_shards)
 
 
-def test_a_rerun_on_other_partitions_agrees(spark, mix):
-    assert_same_rows(planned(mix.docs.repartition(3)).taken(), mix.taken())
+def test_a_rerun_on_other_partitions_with_lost_tasks_agrees(spark, mix):
+    assert_same_rows(planned(failing_once(mix.docs.repartition(3))).taken(), mix.taken())
