@@ -86,10 +86,13 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column of what ``compute`` makes of the documents' texts, which it gets slice by slice and without nulls."""
+    """A column of what ``compute`` makes of the documents' texts, which it gets slice by slice and without nulls.
+
+    Nothing is combined across these texts, so smaller slices lose nothing.
+    """
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        results = pa.concat_arrays([compute(texts[rows]) for rows in byte_ranges(texts)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in byte_ranges(texts, SLICE_BYTES // 2)])
         release_memory()
         return results
 

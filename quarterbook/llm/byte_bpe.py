@@ -37,7 +37,7 @@ BLOCK_BYTES = 16 * 1024 * 1024
 _WORD_LISTS = pa.list_(pa.string())
 _MATCH_BYTES = 16 * 1024
 _ROW_BYTES = 64
-_JOINED_IDS = 256 * 1024
+_ITEMS_AT_ONCE = 256 * 1024
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -136,14 +136,14 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
     shared = encoded.sparkSession.sparkContext.broadcast(table)
 
-    def join_tokens(ids: pa.Array) -> pa.Array:
-        tokens, decoded = shared.value, []
-        for part in (ids[rows] for rows in ranges_within(ids.offsets.to_numpy(), _JOINED_IDS)):
-            matched = tokens["token"].take(pc.index_in(part.flatten(), tokens["id"])).fill_null(_REPLACEMENT)
-            bounds = part.offsets.to_numpy()
-            decoded.append(pc.binary_join(_lists(bounds - bounds[0], matched.combine_chunks()), b""))
-        release_memory()
-        return pa.concat_arrays(decoded)
+    def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = shared.value
+        for ids in batches:
+            for part in (ids[rows] for rows in ranges_within(ids.offsets.to_numpy(), _ITEMS_AT_ONCE)):
+                matched = tokens["token"].take(pc.index_in(part.flatten(), tokens["id"])).fill_null(_REPLACEMENT)
+                bounds = part.offsets.to_numpy()
+                yield pc.binary_join(_lists(bounds - bounds[0], matched.combine_chunks()), b"")
+            release_memory()
 
     ids = F.coalesce("ids", F.array()).cast("array<int>")
     return encoded.withColumn("decoded", F.arrow_udf(join_tokens, "binary")(ids))
@@ -165,7 +165,7 @@ def _replayable(rows: DataFrame) -> DataFrame:
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[_Block]:
     """A task's rows in blocks. A block's name depends on its words, so a layout never meets the ids of others."""
     for number, parts in enumerate(_gather(batches, block_bytes)):
-        words, slots = _split(pa.concat_arrays([part["text"] for part in parts]), pattern)
+        words, slots = _split([part["text"] for part in parts], pattern)
         release_memory()
         rows = pa.concat_arrays([part["row"] for part in parts])
         name = xxhash.xxh64(seed=TaskContext.get().partitionId() << 32 | number)
@@ -191,28 +191,36 @@ def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
         yield parts
 
 
-def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+def _split(texts: list[pa.Array], pattern: str) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as a list of their slots.
 
     Under the usual pattern, texts are first cut where a word is sure to end. Only distinct pieces are then
     matched, and of those only the few that are more than a run of letters.
     """
     if pattern != SPLIT_PATTERN:
-        return _number_words(_match(texts, pattern))
+        return _number_words(_match(pa.concat_arrays(texts), pattern))
+    cut = [_cut_at_word_ends(part[rows]) for part in texts for rows in byte_ranges(part, _ITEMS_AT_ONCE)]
+    bounds = np.cumsum(np.concatenate([[0], *(np.diff(part.offsets) for part in cut)]))
+    pieces = pa.chunked_array([part.values for part in cut]).dictionary_encode().combine_chunks()
+
+    is_word = flags(pc.match_substring_regex(pieces.dictionary, r"^ ?\pL+$"))
+    whole = _lists(np.arange(is_word.sum() + 1), pieces.dictionary.filter(is_word))
+    words, by_piece = _number_words(pa.concat_arrays([whole, _match(pieces.dictionary.filter(~is_word), pattern)]))
+    places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
+    return words, _substitute(by_piece.take(places), pieces.indices, bounds).combine_chunks()
+
+
+def _cut_at_word_ends(texts: pa.Array) -> pa.ListArray:
+    """Each text in pieces, without a copy: a space ends any visible ASCII, and a digit or mark ends a letter."""
     data, bounds = raw_bytes(texts)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_visible[:-1] & (data[1:] == ord(" ")) | is_letter[:-1] & (data[1:] < ord("A"))
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-
-    is_word = flags(pc.match_substring_regex(pieces.dictionary, r"^ ?\pL+$"))
-    whole = _lists(np.arange(is_word.sum() + 1), pieces.dictionary.filter(is_word))
-    words, by_piece = _number_words(pa.concat_arrays([whole, _match(pieces.dictionary.filter(~is_word), pattern)]))
-    places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
-    return words, _substitute(by_piece.take(places), pieces.indices, np.searchsorted(cuts, bounds.astype(np.int32)))
+    cuts = np.flatnonzero(is_cut)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.array(cuts, pa.int32()).buffers()[1], pa.py_buffer(data))
+    return _lists(np.searchsorted(cuts, bounds), pieces)
 
 
 def _match(texts: pa.Array, pattern: str) -> pa.ListArray:
@@ -229,10 +237,14 @@ def _number_words(matches: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
     return words.dictionary, _lists(matches.offsets.to_numpy(), words.indices)
 
 
-def _substitute(lists: pa.ListArray, indexes: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+def _substitute(lists: pa.ListArray, indexes: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ChunkedArray:
     """Put a list in the place of each index, and join the lists that lie between two bounds."""
-    placed = lists.take(indexes)
-    return _lists(placed.offsets.to_numpy()[bounds], placed.values)
+    joined = []
+    for rows in ranges_within(bounds, _ITEMS_AT_ONCE):
+        own = bounds[rows.start : rows.stop + 1]
+        placed = lists.take(indexes[own[0] : own[-1]])
+        joined.append(_lists(placed.offsets.to_numpy()[own - own[0]], placed.values))
+    return pa.chunked_array(joined)
 
 
 def _lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
