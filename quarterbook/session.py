@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # ICU's case tables take seconds to load, and the JVM's own are faster as well.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Every adaptive step describes its whole plan to the listeners, and the parsers' plans are long.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
