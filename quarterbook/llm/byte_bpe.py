@@ -11,6 +11,8 @@ Decoding joins the ids to the broadcast table of each token's bytes. It shuffles
 
 import base64
 import heapq
+import re
+import sys
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -21,7 +23,7 @@ import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
@@ -31,6 +33,9 @@ from quarterbook.llm.corpus import scratch, store, unpacked, whole_text
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Split patterns know the letters and digits of this version, as tiktoken's do, however new the installed tables are.
+UNICODE_VERSION = "16.0"
+
 # A task holds one block at a time. Larger blocks repeat fewer words in the shuffle.
 BLOCK_BYTES = 16 * 1024 * 1024
 
@@ -39,6 +44,27 @@ _MATCH_BYTES = 16 * 1024
 _ROW_BYTES = 64
 _ITEMS_AT_ONCE = 256 * 1024
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_NEVER_ASSIGNED = "\uffff"
+
+
+class _Splitter(NamedTuple):
+    """A split ``pattern``, to which the ``unknown`` characters are neither letters nor digits."""
+
+    pattern: str
+    unknown: str
+
+    def match(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text."""
+        word, unknown = regex.compile(self.pattern), re.compile(self.unknown)
+
+        def words_of(text: str) -> list[str]:
+            if text.isascii() or not unknown.search(text):
+                return word.findall(text, concurrent=False)
+            return [text[found.start() : found.end()] for found in word.finditer(unknown.sub(_NEVER_ASSIGNED, text))]
+
+        slices = (texts[rows].to_pylist() for rows in byte_ranges(texts, _MATCH_BYTES))
+        matches = [pa.array(list(map(words_of, part)), _WORD_LISTS) for part in slices]
+        return pa.chunked_array(matches, _WORD_LISTS).combine_chunks()
 
 
 class _Block(NamedTuple):
@@ -92,14 +118,15 @@ def encode(
     rows = _replayable(docs.select(whole_text().alias("text"), others.alias("row")))
     row_type = rows.schema["row"].dataType
     id_type = np.min_scalar_type(max(ranks.values()))
+    splitter = _Splitter(pattern, _unknown_characters(docs.sparkSession))
 
     def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, pattern, block_bytes):
+        for block in _blocks(batches, splitter, block_bytes):
             slots = np.arange(len(block.words), dtype=np.int32)
             yield pa.record_batch({"block": np.full(len(slots), block.name), "slot": slots, "word": block.words})
 
     def pack_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, pattern, block_bytes):
+        for block in _blocks(batches, splitter, block_bytes):
             listed = pa.ListArray.from_arrays([0, len(block.rows)], block.rows)
             packs = {"layout": [_pack(block.layout)], "bounds": [_pack(block.bounds)]}
             yield pa.record_batch({"block": [block.name], "rows": listed, **packs})
@@ -149,6 +176,12 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(join_tokens, "binary")(ids))
 
 
+def _unknown_characters(spark: SparkSession) -> str:
+    """A pattern for any character that ``UNICODE_VERSION`` had not assigned, by the tables of the ICU that Spark has."""
+    known = spark._jvm.com.ibm.icu.text.UnicodeSet(f"[:age={UNICODE_VERSION}:]").remove(sys.maxunicode)
+    return "[^" + known.toPattern(True).removeprefix("[")
+
+
 def _replayable(rows: DataFrame) -> DataFrame:
     """``rows`` in a form that gives the same partitions in the same order whenever it is read.
 
@@ -162,10 +195,10 @@ def _replayable(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(planned, frame.schema().asNullable()), spark)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[_Block]:
+def _blocks(batches: Iterator[pa.RecordBatch], splitter: _Splitter, block_bytes: int) -> Iterator[_Block]:
     """A task's rows in blocks. A block's name depends on its words, so a layout never meets the ids of others."""
     for number, parts in enumerate(_gather(batches, block_bytes)):
-        words, slots = _split([part["text"] for part in parts], pattern)
+        words, slots = _split([part["text"] for part in parts], splitter)
         release_memory()
         rows = pa.concat_arrays([part["row"] for part in parts])
         name = xxhash.xxh64(seed=TaskContext.get().partitionId() << 32 | number)
@@ -191,21 +224,21 @@ def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[lis
         yield parts
 
 
-def _split(texts: list[pa.Array], pattern: str) -> tuple[pa.Array, pa.ListArray]:
+def _split(texts: list[pa.Array], splitter: _Splitter) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as a list of their slots.
 
     Under the usual pattern, texts are first cut where a word is sure to end. Only distinct pieces are then
     matched, and of those only the few that are more than a run of letters.
     """
-    if pattern != SPLIT_PATTERN:
-        return _number_words(_match(pa.concat_arrays(texts), pattern))
+    if splitter.pattern != SPLIT_PATTERN:
+        return _number_words(splitter.match(pa.concat_arrays(texts)))
     cut = [_cut_at_word_ends(part[rows]) for part in texts for rows in byte_ranges(part, _ITEMS_AT_ONCE)]
     bounds = np.cumsum(np.concatenate([[0], *(np.diff(part.offsets) for part in cut)]))
     pieces = pa.chunked_array([part.values for part in cut]).dictionary_encode().combine_chunks()
 
     is_word = flags(pc.match_substring_regex(pieces.dictionary, r"^ ?\pL+$"))
     whole = _lists(np.arange(is_word.sum() + 1), pieces.dictionary.filter(is_word))
-    words, by_piece = _number_words(pa.concat_arrays([whole, _match(pieces.dictionary.filter(~is_word), pattern)]))
+    words, by_piece = _number_words(pa.concat_arrays([whole, splitter.match(pieces.dictionary.filter(~is_word))]))
     places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
     return words, _substitute(by_piece.take(places), pieces.indices, bounds).combine_chunks()
 
@@ -223,15 +256,6 @@ def _cut_at_word_ends(texts: pa.Array) -> pa.ListArray:
     return _lists(np.searchsorted(cuts, bounds), pieces)
 
 
-def _match(texts: pa.Array, pattern: str) -> pa.ListArray:
-    find_words = regex.compile(pattern).findall
-    matches = [
-        pa.array([find_words(text, concurrent=False) for text in texts[rows].to_pylist()], _WORD_LISTS)
-        for rows in byte_ranges(texts, _MATCH_BYTES)
-    ]
-    return pa.chunked_array(matches, _WORD_LISTS).combine_chunks()
-
-
 def _number_words(matches: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
     words = matches.flatten().cast(pa.binary()).dictionary_encode()
     return words.dictionary, _lists(matches.offsets.to_numpy(), words.indices)
