@@ -21,6 +21,9 @@ from quarterbook.llm.corpus import whole_text
 MAX_LISTED_BYTES = 48
 ENDING_BYTES = 3
 
+# A task hands its 32-bit table on once a cell is half way to overflowing. One slice of texts adds far less.
+_FULL_CELL = 1 << 30
+
 
 class Lexicon(NamedTuple):
     """The frequent ``words``, which are the first units, and the number of ``pools`` for all others."""
@@ -71,12 +74,18 @@ def sum_cells(docs: DataFrame, cells: int, add: Callable[[np.ndarray, pa.Array],
     Every task fills a table of its own, and Spark adds these up.
     """
 
+    def used_cells(table: np.ndarray) -> list[pa.RecordBatch]:
+        used = np.flatnonzero(table)
+        return pa.table({"cell": used, "total": table[used]}).to_batches(100_000)
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(cells, np.int32)
         for texts in text_slices(batches):
             add(table, texts)
-        used = np.flatnonzero(table)
-        yield from pa.table({"cell": used, "total": table[used]}).to_batches(100_000)
+            if table.max() >= _FULL_CELL or table.min() <= -_FULL_CELL:
+                yield from used_cells(table)
+                table.fill(0)
+        yield from used_cells(table)
 
     filled = docs.select(whole_text()).mapInArrow(fill, "cell long, total int")
     return filled.groupBy("cell").agg(F.sum("total").alias("total"))

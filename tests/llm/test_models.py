@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarterbook.llm import class_model, exchange, network, quality_classifier, queries
+from quarterbook.llm import class_model, exchange, lexicon, network, quality_classifier, queries
 from tests.llm import brute_force as plain
 from tests.llm.made_corpus import documents, junk, prose
-from tests.support import stored_rows
+from tests.support import assert_same_rows, settings, stored_rows
 
 PARTS_OF_SPEECH = ("the a one", "red big old wet", "cat dog fox hen owl", "sees eats bites")
 
@@ -46,6 +46,15 @@ def test_exchange_picks_the_class_that_a_full_recount_would():
         assert with_first_in(best) == pytest.approx(max(map(with_first_in, range(3))))
 
 
+def test_one_task_can_count_beyond_32_bits(spark):
+    def add(table: np.ndarray, texts: pa.Array) -> None:
+        table += np.array([1, 10**9, 0, -(10**9)], table.dtype)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        totals = lexicon.sum_cells(documents(spark, ["word"] * 7).coalesce(1), 4, add).collect()
+    assert_same_rows(totals, [(0, 7), (1, 7 * 10**9), (3, -7 * 10**9)])
+
+
 def test_no_class_mixes_parts_of_speech(model):
     found = [set(model.classes[model.lexicon.units(pa.array(part.split()))]) for part in PARTS_OF_SPEECH]
     assert sum(map(len, found)) == len(set.union(*found))
