@@ -1,6 +1,6 @@
 """Taking in what has landed: unpacking archives and bringing statement files into the ledger table."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +74,7 @@ class LedgerTable:
 
     def lines(self) -> DataFrame:
         """All lines. A filter on ``ano`` and ``trimestre`` reads only those periods' folders."""
-        parts = [read_parquet(self._spark, schemas.LEDGER, path) for path in self._paths("lines")]
-        return reduce(DataFrame.unionByName, parts, read_parquet(self._spark, schemas.LEDGER))
+        return read_parquet(self._spark, schemas.LEDGER, *self._paths("lines"))
 
     def files(self) -> DataFrame:
         """One row per ingested file, with its period, its number of lines and their sum."""

@@ -84,7 +84,9 @@ def write_report(spark: SparkSession, version_path: str, figures: Mapping[str, A
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
-    """Scan written Parquet folders by a known schema; no folders give an empty table."""
+    """Scan written Parquet folders, partitioned or not, as one by a known schema; none give an empty table."""
     if paths:
-        return spark.read.schema(schema).parquet(*map(escape_glob, paths)).select(*schema.names)
+        # Without the option, Spark refuses partition folders that lie under different roots.
+        reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*map(escape_glob, paths)).select(*schema.names)
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

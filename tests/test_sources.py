@@ -24,7 +24,7 @@ from quarterbook.sources.registry import CONSOLIDATION_COLUMNS, read_registry, s
 from quarterbook.sources.staging import read_csv_by_heading, read_text_csv
 from quarterbook.sources.workbooks import BLOCK_ROWS, scan_workbooks, stream_blocks
 from tests.made_files import sheet_xml, workbook, zipped
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, physical_plan, table
 
 HEADER = "REG_ANS;DESCRICAO;VL_SALDO_FINAL\n"
 
@@ -319,6 +319,10 @@ def test_ingesting_again_adds_only_new_files(spark, tmp_path):
     assert_same_rows(ledger.files().select("file_path", "amount"), expected.items())
     assert_same_rows(ledger.lines().select("trimestre", "valor"), [(1, 2), (1, 2), (2, 5)])
     assert len(list(tmp_path.iterdir())) == 3
+    second_quarter = ledger.lines().where("trimestre = 2").select("valor")
+    (scan,) = (line for line in physical_plan(second_quarter, "formatted").splitlines() if "PartitionFilters" in line)
+    assert "trimestre" in scan
+    assert_same_rows(second_quarter, [(5,)])
 
 
 @pytest.mark.parametrize("compressed", [False, True])
