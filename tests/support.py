@@ -106,6 +106,11 @@ def failing_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pass_on, rows.schema)
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget all that its shuffles have written, as it does when their executor is lost."""
+    spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnExecutor("driver")
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Compare two bags of rows: floats to nine significant digits, everything else exactly."""
     got, wanted = (
