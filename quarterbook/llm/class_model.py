@@ -2,48 +2,50 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-``exchange`` finds the classes. Frequent words move between them one by one, rare and unseen words together with
-those that end alike. Every word keeps its own count, in a table that stays on the cluster. Emissions are smoothed
-by adding one, each class having one more word for all unseen ones, and transitions are drawn towards the classes'
-frequencies. Texts are lower-cased from A to Z and split at ASCII white space; an end token closes each.
+``exchange`` finds the classes. Every word seen ``MIN_SINGLE_COUNT`` times moves between them by its own bigrams,
+however many such words there are; rarer and unseen words move together with those that end alike. Every word keeps
+its own count and class, in a table that stays on the cluster. Emissions are smoothed by adding one, each class having
+one more word for all unseen ones, and transitions are drawn towards the classes' frequencies. Texts are lower-cased
+from A to Z and split at ASCII white space; an end token closes each.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.llm.batches import Words, per_text, split_words
+from quarterbook.llm.batches import SLICE_BYTES, Words, byte_ranges, per_text, release_memory, split_words
 from quarterbook.llm.corpus import scratch, store, unpacked
-from quarterbook.llm.exchange import SWEEPS, cluster
-from quarterbook.llm.lexicon import Lexicon, count_words, frequent_words, sum_cells
+from quarterbook.llm.exchange import PIECES, SWEEPS, Layout, cluster, merge_pieces
+from quarterbook.llm.lexicon import Codes, Lexicon, count_words, frequent_words, look_up
 
 CLASSES = 48
 
-# So many of the words seen at least so often are clustered singly; the others are clustered in pools.
-SINGLE_WORDS = 3071
+# All words seen at least so often are clustered singly; the others are clustered in pools.
 MIN_SINGLE_COUNT = 5
 POOLS = 1024
 
-# The counts of so many frequent words travel with the tasks. All others are looked up by a join, in which no
-# known word can then be hot.
+# The counts and units of so many frequent words travel with the tasks. All others are looked up by a join, in which
+# no known word can then be hot.
 LISTED_WORDS = 200_000
 
 # How many pseudo-transitions from each class follow the classes' overall frequencies.
 TRANSITION_PRIOR = 50.0
 
-_LOCAL_SCORE = """struct<n_tokens: long, n_known: long, log_counts: double, log_classes: double,
-    unlisted: array<string>>"""
+_WORDS_PER_BUCKET = 1024
+_LOCAL_SCORE = "struct<n_tokens: long, n_known: long, log_counts: double, codes: binary, unlisted: array<string>>"
 
 
 class ClassModel(NamedTuple):
     """A trained model.
 
-    ``counts`` is the stored table of all words and ``listed`` its frequent part. ``classes`` gives the class of each
-    unit of ``lexicon``, and ``transitions[before, after]`` is a probability. A word of class ``c`` has the probability
+    ``counts`` is the stored table of every ``word`` with its ``count`` and ``word_class``, and ``listed`` has the
+    counts of the frequent ones. ``classes`` gives the class of each unit of ``lexicon``, then that of the end token,
+    and ``transitions[before, after]`` is a probability. A word of class ``c`` has the probability
     ``(count + 1) / masses[c]``. ``n_tokens`` and ``n_types`` count the training tokens, the end token included.
     """
 
@@ -59,26 +61,37 @@ class ClassModel(NamedTuple):
 
 
 def train(
-    docs: DataFrame, classes: int = CLASSES, sweeps: int = SWEEPS, listed_words: int = LISTED_WORDS
+    docs: DataFrame,
+    classes: int = CLASSES,
+    sweeps: int = SWEEPS,
+    listed_words: int = LISTED_WORDS,
+    lexicon_words: int = LISTED_WORDS,
 ) -> ClassModel:
-    """Learn from all words of all rows; repeated rows all count. Without rows, every class is equally likely."""
-    counts = store(count_words(docs, _split))
-    frequent = frequent_words(counts, max(listed_words, SINGLE_WORDS))
-    single = frequent[:SINGLE_WORDS].filter(pc.field("count") >= MIN_SINGLE_COUNT)
-    lexicon = Lexicon(single["word"].combine_chunks(), POOLS)
-    with scratch(docs.sparkSession):
-        clustering = cluster(_count_bigrams(docs, lexicon), lexicon.size() + 1, classes, sweeps)
+    """Learn from all words of all rows; repeated rows all count. Without rows, every class is equally likely.
+
+    ``listed_words`` and ``lexicon_words`` say only how many counts and units are sent to the tasks instead of joined.
+    """
+    with scratch(docs.sparkSession) as keep:
+        counted = store(count_words(docs, _split))
+        frequent = frequent_words(counted, max(listed_words, lexicon_words))
+        lexicon = Lexicon(frequent.filter(pc.field("count") >= MIN_SINGLE_COUNT)["word"].combine_chunks(), POOLS)
+        vocabulary = store(_with_units(counted, lexicon))
+        last_unit, n_words = vocabulary.agg(F.max("unit"), F.sum("count")).first()
+        layout = Layout.fitting(max(lexicon.size(), (last_unit or 0) + 1) + 1, n_words or 0)
+        further = vocabulary.where(F.col("unit") >= lexicon.size()).select("word", "unit")
+        clustering = cluster(_count_bigrams(docs, lexicon, further, layout), layout, classes, sweeps)
+        counts = keep(_with_classes(vocabulary, clustering.classes))
 
     tokens = clustering.bigrams.sum(axis=0)
     frequencies = (tokens + 1) / (tokens + 1).sum()
     transitions = (clustering.bigrams + TRANSITION_PRIOR * frequencies) / (tokens[:, None] + TRANSITION_PRIOR)
-    types = _count_types(counts, lexicon, clustering.classes)
+    types = _count_types(counts, classes)
     n_texts = int(tokens[-1])
     return ClassModel(
         counts=counts,
         listed=frequent[:listed_words],
         lexicon=lexicon,
-        classes=clustering.classes,
+        classes=np.append(clustering.classes[: lexicon.size()].astype(np.int64), classes),
         transitions=transitions,
         masses=tokens + types + 1,
         n_texts=n_texts,
@@ -97,28 +110,38 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     listed_words = model.listed["word"].combine_chunks()
     log_listed = np.log10(np.append(model.listed["count"].to_numpy(), 0) + 1)
     log_steps = np.log10(model.transitions / model.masses)
+    code_type = np.min_scalar_type(~classes[-1])
 
     def score_locally(texts: pa.Array) -> pa.Array:
-        """All of a text's score but for the counts of its unlisted words."""
+        """What the listed words say of a text. An unlisted word has the class that it keeps if it is unseen."""
         words = _split(texts)
         places = pc.index_in(words.flat, listed_words.cast(texts.type)).fill_null(-1).to_numpy()
-        before, after = _bigrams(classes[lexicon.units(words.flat)], words.bounds, classes[-1])
-        n_unlisted = words.sums(places < 0)
-        unlisted_bounds = np.append(0, np.cumsum(n_unlisted)).astype(np.int32)
+        own = classes[lexicon.units(words.flat)]
+        codes = Codes(np.where(places < 0, ~own, own).astype(code_type), words.bounds)
         parts = {
             "n_tokens": words.sizes() + 1,
-            "n_known": words.sizes() - n_unlisted + (n_texts > 0),
+            "n_known": words.sums(places >= 0) + (n_texts > 0),
             "log_counts": words.sums(log_listed[places]) + np.log10(n_texts + 1),
-            "log_classes": np.add.reduceat(log_steps[before, after], words.bounds[:-1] + np.arange(len(texts))),
-            "unlisted": pa.ListArray.from_arrays(unlisted_bounds, words.flat.filter(places < 0)),
+            "codes": codes.pack(),
+            "unlisted": codes.unlisted(words),
         }
         return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
+    def score_classes(packed: pa.Array, found: pa.Array) -> pa.Array:
+        sums = []
+        for own, bounds in _completed(packed, code_type, found, "word_class"):
+            steps = log_steps[_bigrams(own, bounds, len(log_steps) - 1)]
+            sums.append(np.add.reduceat(steps, bounds[:-1] + np.arange(len(bounds) - 1)))
+        return pa.array(np.concatenate(sums))
+
     row = F.struct("*").dropFields("text").alias("row")
     local = docs.select(row, per_text(score_locally, _LOCAL_SCORE).alias("local")).select("row", "local.*")
-    local = store(local.withColumn("row_no", F.monotonically_increasing_id()))
-    found = local.select("row_no", F.explode("unlisted").alias("word")).join(model.counts, "word")
-    rest = found.groupBy("row_no").agg(F.count("*").alias("more_known"), F.expr("sum(log10(count + 1)) AS more_counts"))
+    sums = {
+        "more_known": F.array_size("found"),
+        "more_counts": F.expr("aggregate(found.count, 0D, (total, count) -> total + log10(count + 1))"),
+        "log_classes": F.arrow_udf(score_classes, "double").asNondeterministic()("codes", "found"),
+    }
+    scored = look_up(local, model.counts).withColumns(sums)
 
     log_counts = F.col("log_counts") + F.coalesce("more_counts", F.lit(0.0))
     total = log_counts + F.col("log_classes")
@@ -129,7 +152,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         "perplexity": F.pow(10.0, -total / F.col("n_tokens")),
         "base_score": log_counts - F.col("n_tokens") * float(np.log10(model.n_tokens + model.n_types + 1)),
     }
-    return unpacked(local.drop("unlisted").join(rest, "row_no", "left"), results)
+    return unpacked(scored, results)
 
 
 def _split(texts: pa.Array) -> Words:
@@ -141,25 +164,64 @@ def _bigrams(items: np.ndarray, bounds: np.ndarray, boundary: int) -> tuple[np.n
     return np.insert(items, bounds[:-1], boundary), np.insert(items, bounds[1:], boundary)
 
 
-def _count_bigrams(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    units = lexicon.size() + 1
+def _with_units(counts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add each word's ``unit``. Words that are clustered singly but not in the lexicon get units beyond its own.
 
-    def add(table: np.ndarray, texts: pa.Array) -> None:
-        words = _split(texts)
-        before, after = _bigrams(lexicon.units(words.flat), words.bounds, units - 1)
-        np.add.at(table, before * units + after, table.dtype.type(1))
+    These are numbered within buckets, so the numbers depend on the words alone; a few stay unused.
+    """
 
-    cells = sum_cells(docs, units * units, add)
-    return cells.selectExpr(f"cell DIV {units} AS before", f"cell % {units} AS after", "total")
+    def units(words: pa.Array) -> pa.Array:
+        return pa.array(lexicon.units(words))
 
+    known = store(counts.withColumn("unit", F.arrow_udf(units, "long")("word")))
+    further = (F.col("count") >= MIN_SINGLE_COUNT) & (F.col("unit") >= len(lexicon.words))
+    buckets = known.where(further).count() // _WORDS_PER_BUCKET + 1
+    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(F.desc("count"), "word")).cast("long") - 1
+    numbered = known.where(further).withColumn("unit", lexicon.size() + rank * buckets + bucket)
+    return known.where(~further).unionByName(numbered)
 
-def _count_types(counts: DataFrame, lexicon: Lexicon, classes: np.ndarray) -> np.ndarray:
-    """The number of distinct words in each class."""
 
-    def classify(words: pa.Array) -> pa.Array:
-        return pa.array(classes[lexicon.units(words)])
+def _with_classes(vocabulary: DataFrame, classes: np.ndarray) -> DataFrame:
+    def classify(units: pa.Array) -> pa.Array:
+        return pa.array(classes[units.to_numpy()].astype(np.int32))
+
+    return vocabulary.select("word", "count", F.arrow_udf(classify, "int")("unit").alias("word_class"))
+
 
-    types = np.zeros(classes[-1] + 1)
-    for number, count in counts.groupBy(F.arrow_udf(classify, "long")("word")).count().collect():
+def _completed(packed: pa.Array, kind: np.dtype, found: pa.Array, column: str) -> Iterator[Codes]:
+    """Codes, slice by slice. An unlisted word has its ``column`` if it was found, and else its code's complement."""
+    for rows in byte_ranges(packed, SLICE_BYTES * kind.itemsize // 8):
+        codes = Codes.unpack(packed[rows], kind)
+        places, entries = codes.locate(found[rows])
+        flat = np.maximum(codes.flat, ~codes.flat).astype(np.int64)
+        flat[places] = entries.field(column).to_numpy()
+        yield Codes(flat, codes.bounds)
+    release_memory()
+
+
+def _count_bigrams(docs: DataFrame, lexicon: Lexicon, further: DataFrame, layout: Layout) -> DataFrame:
+    """The stored shards of all bigrams of units; ``further`` has the units that lie beyond the lexicon."""
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words = _split(texts)
+        units = lexicon.units(words.flat)
+        codes = Codes(np.where(units < len(lexicon.words), units, ~units).astype(np.int32), words.bounds)
+        return pa.StructArray.from_arrays([codes.pack(), codes.unlisted(words)], ["codes", "unlisted"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for units, bounds in _completed(batch["codes"], np.dtype(np.int32), batch["found"], "unit"):
+                yield layout.pieces(*_bigrams(units, bounds, layout.units - 1))
+
+    local = docs.select(per_text(encode, "struct<codes: binary, unlisted: array<string>>").alias("local"))
+    with scratch(docs.sparkSession) as keep:
+        return keep(merge_pieces(store(look_up(local.select("local.*"), further).mapInArrow(count, PIECES))))
+
+
+def _count_types(counts: DataFrame, classes: int) -> np.ndarray:
+    """The number of distinct words in each class."""
+    types = np.zeros(classes + 1)
+    for number, count in counts.groupBy("word_class").count().collect():
         types[number] = count
     return types

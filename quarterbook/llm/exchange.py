@@ -1,8 +1,9 @@
 """Word classes by distributed exchange clustering (Kneser and Ney, 1993; Uszkoreit and Brants, 2008).
 
 The aim is the likelihood of the corpus under a class bigram model. The bigram counts stay on the cluster, in shards
-by word. In each sweep every shard takes half of its words in turn and moves each to the class that raises the
-likelihood most; then the moves are pooled and the class bigrams counted again.
+by word, whose number grows with the vocabulary and the corpus. In each sweep half of the shards take their words in
+turn and move each to the class that raises the likelihood most; then the moves are pooled and the class bigrams
+counted again. Only the classes, a byte for each word, go to the tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,14 +11,56 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.corpus import store
+from quarterbook.llm.batches import ranges_within
 
-SHARDS = 16
 SWEEPS = 8
 
+# At least so many shards move their words in a sweep; more once the average shard would exceed one of the sizes.
+SHARDS = 16
+UNITS_PER_SHARD = 20_000
+TOKENS_PER_SHARD = 500_000
+
+PIECES = "shard long, pairs binary"
+
+# Rare units take their turn together while they have at most this share of all bigrams, and at most so many.
+_TURN_SHARE = 0.001
+_TURN_BIGRAMS = 50_000
+
+_PAIRS_AT_ONCE = 1_000_000
+
+
+class Layout(NamedTuple):
+    """How bigrams are dealt out. Each is held for both of its units, as one key: the unit, its side, the other unit."""
+
+    units: int
+    shards: int
+
+    @classmethod
+    def fitting(cls, units: int, tokens: int) -> "Layout":
+        """The layout for a corpus of that size."""
+        return cls(units, max(2 * SHARDS, units // UNITS_PER_SHARD + 1, tokens // TOKENS_PER_SHARD + 1))
+
+    def pieces(self, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
+        """The counts of some bigrams as ``PIECES``: a row for each shard that they touch."""
+        span = (self.units // self.shards + 1) * 2 * self.units
+        sides = [
+            own % self.shards * span + (own // self.shards * 2 + side) * self.units + other
+            for side, (own, other) in enumerate([(before, after), (after, before)])
+        ]
+        keys, totals = np.unique(np.concatenate(sides), return_counts=True)
+        starts = _run_starts(keys // span)
+        pairs = map(_pack, np.split(keys % span, starts[1:]), np.split(totals, starts[1:]))
+        return pa.record_batch({"shard": keys[starts] // span, "pairs": pa.array(pairs, pa.binary())})
+
+    def read(self, shard: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each key of a shard, its own unit, whether that is the first of the bigram, and the other unit."""
+        rows, other = np.divmod(keys, self.units)
+        return (rows >> 1) * self.shards + shard, rows & 1 == 0, other
+
 
 class Clustering(NamedTuple):
     """The class of each unit, and how often each class follows each other, as ``bigrams[before, after]``."""
@@ -31,102 +74,153 @@ class Clustering(NamedTuple):
         return float(_x_log_x(self.bigrams).sum() - sizes.sum())
 
 
-def cluster(bigrams: DataFrame, units: int, classes: int, sweeps: int = SWEEPS) -> Clustering:
-    """Cluster by the ``total`` of each pair of units ``before`` and ``after``, and give the best clustering found.
+def cluster(shards: DataFrame, layout: Layout, classes: int, sweeps: int = SWEEPS) -> Clustering:
+    """Cluster by the stored result of ``merge_pieces``, and give the best clustering found.
 
-    The last unit stands for the boundary between texts and is alone in an extra last class. A shard holds at most
-    two rows of the units-by-units table for each of its units, whatever the corpus.
+    The last unit stands for the boundary between texts and is alone in an extra last class.
     """
-    both_ends = F.explode(F.array_distinct(F.array(F.col("before") % SHARDS, F.col("after") % SHARDS)))
-    schema = "shard long, before array<int>, after array<int>, total array<long>"
-    shards = store(bigrams.withColumn("shard", both_ends).groupBy("shard").applyInArrow(_pack_shard, schema))
-
-    first = np.append(np.arange(units - 1) % classes, classes)
-    best = current = Clustering(first, _count_classes(shards, first))
+    first = np.append(np.arange(layout.units - 1) % classes, classes).astype(np.min_scalar_type(classes))
+    best = current = Clustering(first, _count_classes(shards, layout, first))
     for sweep in range(sweeps):
-        moved = _sweep(shards, current, sweep)
-        current = Clustering(moved, _count_classes(shards, moved))
+        moved = _sweep(shards, layout, current, sweep)
+        current = Clustering(moved, _count_classes(shards, layout, moved))
         best = max(best, current, key=Clustering.log_likelihood)
     return best
 
 
-def best_class(bigrams: np.ndarray, following: np.ndarray, preceding: np.ndarray, own: float) -> int:
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """Add ``PIECES`` up to a row per shard, which has each distinct bigram of the shard's units with its total."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, waiting = [], 0
+        for batch in batches:
+            shard = batch["shard"][0].as_py()
+            for pairs in batch["pairs"]:
+                parts.append(_unpack(pairs.as_py()))
+                waiting += len(parts[-1][0])
+                if waiting > max(_PAIRS_AT_ONCE, len(parts[0][0])):
+                    parts, waiting = [_add_up(parts)], 0
+        yield pa.record_batch({"shard": [shard], "pairs": [_pack(*_add_up(parts))]})
+
+    return pieces.groupBy("shard").applyInArrow(merge, PIECES)
+
+
+def best_class(bigrams: np.ndarray, following: np.ndarray, preceding: np.ndarray, own: np.ndarray) -> np.ndarray:
     """The class that gains most from a unit which has been taken out of the class ``bigrams``.
 
-    ``following`` and ``preceding`` count its neighbours by class, and ``own`` how often it follows itself.
+    ``following`` and ``preceding`` count its neighbours by class, and ``own`` how often it follows itself. Given a
+    row of each for several units, it gives the class of each.
     """
     rows, columns = bigrams.sum(axis=1) + preceding, bigrams.sum(axis=0) + following
-    diagonal, plain = bigrams.diagonal(), _x_log_x(bigrams)
-    gains = (_x_log_x(bigrams + following) - plain).sum(axis=1)
-    gains += (_x_log_x(bigrams + preceding[:, None]) - plain).sum(axis=0)
+    diagonal, own = bigrams.diagonal(), np.expand_dims(own, -1)
+    gains = _row_gains(bigrams, following) + _row_gains(bigrams.T, preceding)
     # Both sums have changed the class's own cell, each as if the other had not.
-    gains += _x_log_x(diagonal + following + preceding + own) + plain.diagonal()
+    gains += _x_log_x(diagonal + following + preceding + own) + _x_log_x(diagonal)
     gains -= _x_log_x(diagonal + following) + _x_log_x(diagonal + preceding)
-    gains -= _x_log_x(rows + following.sum() + own) - _x_log_x(rows)
-    gains -= _x_log_x(columns + preceding.sum() + own) - _x_log_x(columns)
-    return int(np.argmax(gains[:-1]))
+    gains -= _x_log_x(rows + following.sum(axis=-1, keepdims=True) + own) - _x_log_x(rows)
+    gains -= _x_log_x(columns + preceding.sum(axis=-1, keepdims=True) + own) - _x_log_x(columns)
+    return np.argmax(gains[..., :-1], axis=-1)
+
+
+def _row_gains(bigrams: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """What each row of ``bigrams`` gains from each row of counts. Most counts are small, so equal ones share work."""
+    size = len(bigrams)
+    counts = added.reshape(-1, size)
+    units, columns = np.nonzero(counts)
+    cases, case = np.unique(counts[units, columns].astype(np.int64) * size + columns, return_inverse=True)
+    cells = bigrams[:, cases % size]
+    by_case = _x_log_x(cells + cases // size) - _x_log_x(cells)
+    gains, starts = np.zeros(counts.shape), _run_starts(units)
+    gains[units[starts]] = np.add.reduceat(by_case.take(case, axis=1), starts, axis=1).T
+    return gains.reshape(added.shape)
+
+
+def _pack(keys: np.ndarray, totals: np.ndarray) -> bytes:
+    """Sorted keys as steps, and bytes of equal weight side by side, which compresses to a few bytes a pair."""
+    numbers = np.concatenate([np.diff(keys, prepend=0), totals], dtype=np.int64)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _pack_shard(rows: pa.Table) -> pa.Table:
-    kinds = {"before": pa.int32(), "after": pa.int32(), "total": pa.int64()}
-    lists = {
-        name: pa.ListArray.from_arrays([0, len(rows)], rows[name].combine_chunks().cast(kind))
-        for name, kind in kinds.items()
-    }
-    return pa.table({"shard": rows["shard"][:1], **lists})
+def _unpack(pairs: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(pairs), np.uint8).reshape(8, -1)
+    steps, totals = np.stack(list(planes), axis=1).view(np.int64).reshape(2, -1)
+    return np.cumsum(steps), totals
 
 
-def _per_shard(shards: DataFrame, work: Callable[..., np.ndarray]) -> list[np.ndarray]:
-    """Collect the integers that ``work`` makes of each shard's number and its three arrays."""
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, totals = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    starts = _run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(totals[order], starts)
+
+
+def _run_starts(ascending: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ascending, prepend=-1))
+
+
+def _per_shard(shards: DataFrame, layout: Layout, work: Callable[..., np.ndarray]) -> DataFrame:
+    """Each ``shard`` with the bytes of the ``result`` that ``work`` makes of its number, read keys and totals."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, *lists in zip(*batch.columns):
-                result = work(shard.as_py(), *(values.values.to_numpy() for values in lists))
-                yield pa.record_batch({"result": pa.array([result.astype(np.int64)], pa.list_(pa.int64()))})
+            for shard, pairs in zip(batch["shard"].to_pylist(), batch["pairs"]):
+                keys, totals = _unpack(pairs.as_py())
+                result = work(shard, *layout.read(shard, keys), totals)
+                yield pa.record_batch({"shard": [shard], "result": [result.tobytes()]})
+
+    return shards.mapInArrow(run, "shard long, result binary")
+
+
+def _tally(rows: np.ndarray, columns: np.ndarray, totals: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return np.bincount(rows.astype(np.int64) * shape[1] + columns, totals, shape[0] * shape[1]).reshape(shape)
 
-    return [np.array(row.result, np.int64) for row in shards.mapInArrow(run, "result array<long>").collect()]
 
+def _count_classes(shards: DataFrame, layout: Layout, classes: np.ndarray) -> np.ndarray:
+    shape = (int(classes[-1]) + 1,) * 2
 
-def _count_classes(shards: DataFrame, classes: np.ndarray) -> np.ndarray:
-    size = classes[-1] + 1
+    def count(_: int, own: np.ndarray, first: np.ndarray, other: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return _tally(classes[own], classes[other], total * first, shape)
 
-    def count(shard: int, before: np.ndarray, after: np.ndarray, total: np.ndarray) -> np.ndarray:
-        own = before % SHARDS == shard
-        return np.bincount(classes[before[own]] * size + classes[after[own]], total[own], size * size)
+    counted = _per_shard(shards, layout, count).collect()
+    return sum((np.frombuffer(row.result).reshape(shape) for row in counted), np.zeros(shape))
 
-    return sum(_per_shard(shards, count), np.zeros(size * size)).reshape(size, size)
 
+def _sweep(shards: DataFrame, layout: Layout, start: Clustering, number: int) -> np.ndarray:
+    """The classes after half of the shards have moved their units; which half alternates."""
 
-def _sweep(shards: DataFrame, start: Clustering, number: int) -> np.ndarray:
-    """The classes after every shard has moved half of its units; which half alternates."""
-    size, units = len(start.bigrams), len(start.classes)
+    def exchange(shard: int, own: np.ndarray, first: np.ndarray, other: np.ndarray, total: np.ndarray) -> np.ndarray:
+        state = Clustering(start.classes.copy(), start.bigrams.copy())
+        movable = np.searchsorted(own, layout.units - 1)
+        bounds = np.append(_run_starts(own[:movable]), movable)
+        limit = min(int(_TURN_SHARE * start.bigrams.sum()), _TURN_BIGRAMS)
+        for turn in ranges_within(np.append(0, np.cumsum(total))[bounds], limit):
+            held = slice(bounds[turn.start], bounds[turn.stop])
+            _move(state, own[held], first[held], other[held], total[held])
+        return state.classes[shard :: layout.shards]
 
-    def exchange(shard: int, before: np.ndarray, after: np.ndarray, total: np.ndarray) -> np.ndarray:
-        classes, bigrams = start.classes.copy(), start.bigrams.copy()
-        neighbours = np.zeros((2, units // SHARDS + 1, units))
-        for side, (own, other) in enumerate([(before, after), (after, before)]):
-            held = own % SHARDS == shard
-            neighbours[side, own[held] // SHARDS, other[held]] = total[held]
+    half = shards.where((F.col("shard") >= layout.shards // 2) == bool(number % 2))
+    moved = start.classes.copy()
+    for shard, classes in _per_shard(half, layout, exchange).collect():
+        moved[shard :: layout.shards] = np.frombuffer(classes, moved.dtype)
+    return moved
 
-        for unit in range(shard + number % 2 * SHARDS, units - 1, 2 * SHARDS):
-            counts = neighbours[:, unit // SHARDS]
-            if not counts.any():
-                continue
-            itself, counts[:, unit] = counts[0, unit], 0
-            following, preceding = (np.bincount(classes, side, size) for side in counts)
-            _add_unit(bigrams, classes[unit], -following, -preceding, -itself)
-            classes[unit] = best_class(bigrams, following, preceding, itself)
-            _add_unit(bigrams, classes[unit], following, preceding, itself)
-        return classes - start.classes
 
-    return sum(_per_shard(shards, exchange), start.classes)
+def _move(state: Clustering, own: np.ndarray, first: np.ndarray, other: np.ndarray, total: np.ndarray) -> None:
+    """Take the ``own`` units out of their classes, with all their bigrams, and put each into its best one."""
+    classes, bigrams = state
+    starts = _run_starts(own)
+    units, rows = own[starts], np.repeat(np.arange(len(starts)), np.diff(starts, append=len(own)))
+    # A bigram of two of these units is held for both of them, and counts once.
+    leading, trailing = total * first, total * (~first & ~np.isin(other, units, kind="table"))
 
+    def held() -> np.ndarray:
+        mine, theirs = classes[own], classes[other]
+        return _tally(mine, theirs, leading, bigrams.shape) + _tally(theirs, mine, trailing, bigrams.shape)
 
-def _add_unit(bigrams: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, own: float) -> None:
-    bigrams[target] += following
-    bigrams[:, target] += preceding
-    bigrams[target, target] += own
+    neighbours = _tally(2 * rows + first, classes[other], total * (own != other), (2 * len(units), len(bigrams)))
+    bigrams -= held()
+    classes[units] = best_class(bigrams, neighbours[1::2], neighbours[::2], np.bincount(rows, leading * (own == other)))
+    bigrams += held()
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 A vocabulary grows with its corpus, so it cannot be sent to the tasks. The frequent words can. Each of them is a
 unit of its own, and every other word, seen or not, shares a unit with the words that end as it does.
+What is known of such an unlisted word itself stays in a table, and ``look_up`` brings it to the texts by a join.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.batches import Words, raw_bytes, split_words, text_slices
-from quarterbook.llm.corpus import whole_text
+from quarterbook.llm.corpus import attach, store, whole_text
 
 # Longer words are never listed as frequent, which bounds a list in bytes as well as in words.
 MAX_LISTED_BYTES = 48
@@ -48,6 +49,47 @@ class Lexicon(NamedTuple):
         return units
 
 
+class Codes(NamedTuple):
+    """A number for each word of several texts, laid out as in ``Words``. That of an unlisted word is negative."""
+
+    flat: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def unpack(cls, packed: pa.Array, kind: type | np.dtype) -> "Codes":
+        """The reverse of ``pack``."""
+        data, bounds = raw_bytes(packed)
+        return cls(data.copy().view(kind), bounds // np.dtype(kind).itemsize)
+
+    def pack(self) -> pa.Array:
+        """A binary value per text, which Spark moves far faster than an array."""
+        offsets = pa.array(self.bounds * self.flat.itemsize, pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(self.bounds) - 1, [None, offsets, pa.py_buffer(self.flat)])
+
+    def unlisted(self, words: Words) -> pa.Array:
+        """Per text, its unlisted words in order."""
+        gaps = np.flatnonzero(self.flat < 0)
+        return pa.ListArray.from_arrays(np.searchsorted(gaps, self.bounds).astype(np.int32), words.flat.take(gaps))
+
+    def locate(self, found: pa.Array) -> tuple[np.ndarray, pa.StructArray]:
+        """Where in ``flat`` each entry that ``look_up`` has ``found`` belongs, and those entries."""
+        gaps, entries = np.flatnonzero(self.flat < 0), found.flatten()
+        firsts = np.repeat(np.searchsorted(gaps, self.bounds[:-1]), pc.list_value_length(found).fill_null(0).to_numpy())
+        return gaps[firsts + entries.field("place").to_numpy()], entries
+
+
+def look_up(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Replace each row's ``unlisted`` words by what is ``found`` on them in a stored table with a row per ``word``.
+
+    That is an unordered array of the table's other columns and the word's ``place`` in the list, or null if empty.
+    """
+    rows = store(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    wanted = rows.select("row_no", F.posexplode("unlisted").alias("place", "word"))
+    entries = attach(wanted, table, "word", "inner").drop("word").repartition("row_no")
+    found = entries.groupBy("row_no").agg(F.collect_list(F.struct(*entries.drop("row_no").columns)).alias("found"))
+    return rows.drop("unlisted").join(found.hint("merge"), "row_no", "left").drop("row_no")
+
+
 def count_words(docs: DataFrame, split: Callable[[pa.Array], Words] = split_words) -> DataFrame:
     """Every distinct ``word`` of the texts with its ``count``. A task sends each word once, however common it is."""
 

@@ -81,6 +81,39 @@ def test_scores_are_those_of_a_proper_distribution(spark, model, training_texts)
     assert rows[1].perplexity > 5 * rows[0].perplexity
 
 
+def test_thousands_of_words_that_end_alike_are_clustered_by_their_own_contexts(spark):
+    texts = [f"the {number}nouning ends we {number}verbing it" for number in range(2_000)]
+    trained = class_model.train(documents(spark, texts * class_model.MIN_SINGLE_COUNT), classes=12, sweeps=4)
+    swapped = [f"the {number}verbing ends we {number}nouning it" for number in range(2_000)]
+    rows = sorted(class_model.score(documents(spark, texts + swapped), trained).collect())
+    assert all(right.score > wrong.score + 2 for right, wrong in zip(rows[:2_000], rows[2_000:], strict=True))
+
+
+def test_joined_words_are_clustered_counted_and_scored_like_listed_ones(spark, training_texts, monkeypatch):
+    monkeypatch.setattr(exchange, "UNITS_PER_SHARD", 20)
+    assert exchange.Layout.fitting(2_000, 0).shards > exchange.Layout.fitting(1_000, 0).shards > 2 * exchange.SHARDS
+    trained = class_model.train(documents(spark, training_texts), classes=6, sweeps=4, listed_words=4, lexicon_words=4)
+    classes = {row.word: row.word_class for row in trained.counts.collect()} | {None: 6}
+    classes["zzz"] = trained.classes[trained.lexicon.units(pa.array(["zzz"]))[0]]
+    found = [{classes[word] for word in part.split()} for part in PARTS_OF_SPEECH]
+    assert sum(map(len, found)) == len(set.union(*found))
+
+    counts, bigrams = Counter(), np.zeros((7, 7))
+    for tokens in map(plain.tokens, training_texts):
+        counts.update(tokens)
+        for before, after in zip([None, *tokens], tokens):
+            bigrams[classes[before], classes[after]] += 1
+    smoothed = bigrams + class_model.TRANSITION_PRIOR * (bigrams.sum(axis=0) + 1) / (bigrams.sum() + 7)
+    assert trained.transitions == pytest.approx(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+    steps, texts = trained.transitions / trained.masses, [sentence(1_000), "zzz owl The YAK zzz wet hen", ""]
+    rows = sorted(class_model.score(documents(spark, texts), trained).collect())
+    for row, tokens in zip(rows, map(plain.tokens, texts), strict=True):
+        pairs = zip([None, *tokens], tokens)
+        chances = [steps[classes[before], classes[after]] * (counts[after] + 1) for before, after in pairs]
+        assert row.score == pytest.approx(np.log10(chances).sum())
+
+
 def test_the_network_learns_what_one_layer_cannot():
     features = np.random.default_rng(2).normal(size=(1_500, 2))
     labels = (features.prod(axis=1) > 0).astype(float)
