@@ -1,98 +1,126 @@
 """A quality classifier over random-indexing word vectors (Kanerva et al., 2000; Sahlgren, 2005).
 
-Every word has a fixed sparse random *index vector*. Its *word vector* is the sum of the index vectors of its
-neighbours over the whole corpus, which needs no labels and no table of word pairs. A document is the pooled vectors
-of all its words, and ``network`` turns that into a calibrated probability. Only the text goes into a score.
+Every word has a fixed sparse *index vector*, drawn from a hash of the whole word. Its *word vector* is the sum of the
+index vectors of its neighbours over the whole corpus, which needs no labels and no table of word pairs. A document is
+the pooled vectors of all its words, and ``network`` turns that into a calibrated probability. Only the text goes into
+a score.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.batches import per_text, split_words
-from quarterbook.llm.corpus import scratch, store
-from quarterbook.llm.lexicon import Lexicon, count_words, frequent_words, sum_cells
+from quarterbook.llm.batches import byte_ranges, flags, per_text, release_memory, split_words, text_slices
+from quarterbook.llm.corpus import attach, document_key, packed, scratch, store, unpacked, whole_text
+from quarterbook.llm.lexicon import Codes, frequent_words, look_up
 from quarterbook.llm.network import Network, fit_network
 
 DIMENSIONS = 48
 NONZEROS = 4
 
-# So many frequent words have a vector of their own; the others share one with the words that end alike.
-SINGLE_WORDS = 4096
-POOLS = 2048
+# The vectors of so many frequent words travel with the tasks. All others are looked up by a join.
+LISTED_WORDS = 100_000
 
 # The network is fitted in one process, on at most this many labelled documents, chosen by a hash of their ids.
 MAX_TRAINING_ROWS = 20_000
 
 _WORDS_AT_ONCE = 2048
+_CODE_BYTES_AT_ONCE = 512 * 1024
+_CONTEXTS = "word string, count long, sums binary"
+_INTEGERS = (np.int8, np.int16, np.int32, np.int64)
 
 
 class WordVectors(NamedTuple):
-    """A vector for each unit of a lexicon."""
+    """A vector for each word of a corpus.
 
-    lexicon: Lexicon
+    ``contexts`` is the stored table of every ``word`` with the packed ``sums`` of its neighbours' index vectors, and
+    ``common`` their total. ``vectors`` are ready-made for the frequent, ``listed`` words.
+    """
+
+    contexts: DataFrame
+    common: np.ndarray
+    listed: pa.Array
     vectors: np.ndarray
 
     def width(self) -> int:
-        """The number of features that ``pool`` gives."""
+        """The number of features of a text."""
         return self.vectors.shape[1] + 4
 
-    def pool(self, texts: pa.Array) -> np.ndarray:
-        """A row per text: the mean of its word vectors, and how they lie around it. Zeros if it has no words.
-
-        A mean is blind to repetition, so it comes with its own length, that length in units of sampling error,
-        the vectors' spread, and the mean step from one vector to the next.
-        """
-        words = split_words(texts)
-        features = np.zeros((len(texts), self.width()))
-        for row, units in zip(features, np.split(self.lexicon.units(words.flat), words.bounds[1:-1])):
-            total, squares, steps = np.zeros(self.vectors.shape[1]), 0.0, 0.0
-            for start in range(0, len(units), _WORDS_AT_ONCE):
-                with_next = self.vectors[units[start : start + _WORDS_AT_ONCE + 1]]
-                own, moves = with_next[:_WORDS_AT_ONCE], with_next[1:] - with_next[:-1]
-                total += own.sum(axis=0)
-                squares += float(np.einsum("ij,ij", own, own))
-                steps += float(np.einsum("ij,ij", moves, moves))
-            count = max(len(units), 1)
-            mean = total / count
-            length = mean @ mean
-            row[:] = *mean, np.sqrt(length), np.log1p(length * count), squares / count - length, steps / count
-        return features
+    def pool(self, docs: DataFrame, read: Callable[[np.ndarray], pa.Array], result_type: str) -> DataFrame:
+        """Replace ``text`` by ``pooled``, which ``read`` makes of its features. An unseen word's vector is zero."""
+        contexts, common, listed, vectors = self
+
+        def encode(texts: pa.Array) -> pa.Array:
+            words = split_words(texts)
+            codes = Codes(pc.index_in(words.flat, listed.cast(texts.type)).fill_null(-1).to_numpy(), words.bounds)
+            return pa.StructArray.from_arrays([codes.pack(), codes.unlisted(words)], ["codes", "unlisted"])
+
+        def pool(encoded: pa.Array, found: pa.Array) -> pa.Array:
+            results = []
+            for rows in byte_ranges(encoded, _CODE_BYTES_AT_ONCE):
+                codes = Codes.unpack(encoded[rows], np.int32)
+                places, entries = codes.locate(found[rows])
+                codes.flat[places] = len(vectors) + np.arange(len(places))
+                joined = _to_vectors(entries.field("sums"), common)
+                unseen = np.zeros((1, len(common)), np.float32)
+                results.append(read(_features(np.concatenate([vectors, joined, unseen]), codes)))
+            release_memory()
+            return pa.concat_arrays(results)
+
+        local = docs.withColumn("text", per_text(encode, "struct<codes: binary, unlisted: array<string>>"))
+        others = local.drop("text").columns
+        looked_up = look_up(local.select(*others, "text.*"), contexts.select("word", "sums"))
+        pooled = F.arrow_udf(pool, result_type).asNondeterministic()("codes", "found")
+        return looked_up.select(*others, pooled.alias("pooled"))
 
 
 class QualityClassifier(NamedTuple):
-    """Word vectors and the network that reads them; a few megabytes, whatever the corpus."""
+    """Word vectors and the network that reads them."""
 
     words: WordVectors
     network: Network
 
 
-def learn_word_vectors(docs: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0) -> WordVectors:
-    """Add up, over all texts, the index vectors of the word before and the word after each word. Case is kept."""
-    with scratch(docs.sparkSession):
-        frequent = frequent_words(store(count_words(docs)), SINGLE_WORDS)
-    lexicon = Lexicon(frequent["word"].combine_chunks(), POOLS)
-    places = np.random.default_rng(seed).integers(dimensions, size=(NONZEROS, lexicon.size()))
-
-    def add(table: np.ndarray, texts: pa.Array) -> None:
-        words = split_words(texts)
-        units, owners = lexicon.units(words.flat), words.owners()
-        together = owners[1:] == owners[:-1]
-        before, after = units[:-1][together], units[1:][together]
-        for first_cells, neighbours in ((before * dimensions, after), (after * dimensions, before)):
-            for number, place in enumerate(places):
-                np.add.at(table, first_cells + place[neighbours], table.dtype.type((-1) ** number))
-
-    cells = sum_cells(docs, lexicon.size() * dimensions, add).toArrow()
-    sums = np.zeros((lexicon.size(), dimensions))
-    sums.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    # All words have the commonest ones for neighbours. What tells them apart is left when that part is taken out.
-    seen = sums.any(axis=1, keepdims=True)
-    distinctive = (_unit_length(sums) - _unit_length(sums.sum(axis=0, keepdims=True))) * seen
-    return WordVectors(lexicon, _unit_length(distinctive).astype(np.float32))
+def learn_word_vectors(
+    docs: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0, listed_words: int = LISTED_WORDS
+) -> WordVectors:
+    """Add up, over all texts, the index vectors of the word before and the word after each word. Case is kept.
+
+    ``listed_words`` says only how many vectors are sent to the tasks instead of joined.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(batches):
+            yield _contexts_of(texts, dimensions, seed)
+        release_memory()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last word of a batch may go on in the next.
+        last = []
+        for batch in batches:
+            merged = _add_up(pa.concat_batches([*last, batch]), dimensions)
+            last = [merged[-1:]]
+            yield merged[:-1]
+        yield from last
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum((_unpack(batch[0], dimensions).sum(axis=0) for batch in batches), np.zeros(dimensions, np.int64))
+        yield pa.record_batch({"sums": [sums]})
+
+    partial = docs.select(whole_text()).mapInArrow(gather, _CONTEXTS)
+    contexts = store(partial.repartition("word").sortWithinPartitions("word").mapInArrow(merge, _CONTEXTS))
+    totals = contexts.select("sums").mapInArrow(total, "sums array<long>").collect()
+    common = sum((np.array(row.sums) for row in totals), np.zeros(dimensions))
+    frequent = frequent_words(contexts, listed_words)
+    listed, sums = (frequent[name].combine_chunks() for name in ("word", "sums"))
+    return WordVectors(contexts, common, listed, _to_vectors(sums, common))
 
 
 def train(
@@ -111,24 +139,101 @@ def train(
     thinned = agreed.where(F.pmod(by_hash[0], max(agreed.count(), 1)) < 2 * max_training_rows + 100)
     chosen = thinned.orderBy(*by_hash).limit(max_training_rows)
 
-    def pool(texts: pa.Array) -> pa.Array:
-        return pa.array(list(words.pool(texts).astype(np.float32)), pa.list_(pa.float32()))
+    def as_lists(features: np.ndarray) -> pa.Array:
+        return pa.array(list(features.astype(np.float32)), pa.list_(pa.float32()))
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    pooled = labelled.select("doc_id", "label", per_text(pool, "array<float>").alias("features")).distinct()
-    sample = pooled.orderBy(*by_hash, "features").limit(max_training_rows).toArrow()
+    with scratch(docs.sparkSession):
+        pooled = store(words.pool(labelled, as_lists, "array<float>").withColumnRenamed("pooled", "features"))
+        sample = pooled.distinct().orderBy(*by_hash, "features").limit(max_training_rows).toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, words.width())
     return QualityClassifier(words, fit_network(features.astype(np.float64), sample["label"].to_numpy(), seed))
 
 
 def score(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     """Add to every row its ``score``, the probability of label 1. Texts without words all get the same one."""
+    words, network = classifier
 
-    def of_texts(texts: pa.Array) -> pa.Array:
+    def probabilities(features: np.ndarray) -> pa.Array:
         # Rounded, since the last digits of a matrix product depend on which rows share a batch.
-        return pa.array(classifier.network.probabilities(classifier.words.pool(texts)).round(10))
+        return pa.array(network.probabilities(features).round(10))
+
+    with scratch(docs.sparkSession) as keep:
+        pooled = words.pool(docs.select(document_key(), "text"), probabilities, "double")
+        scores = keep(pooled.groupBy("key").agg(F.min("pooled").alias("score")))
+    return unpacked(attach(packed(docs), scores, "key"), {"score": F.col("score")})
+
+
+def _contexts_of(texts: pa.Array, dimensions: int, seed: int) -> pa.RecordBatch:
+    """Each distinct word of some texts with its count and the sums of its neighbours' index vectors."""
+    words = split_words(texts)
+    encoded, owners = words.flat.dictionary_encode(), words.owners()
+    distinct, numbers = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+    spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(seed)), np.uint64, len(distinct))
+    together = owners[1:] == owners[:-1]
+    before, after = numbers[:-1][together], numbers[1:][together]
+    sums = np.zeros(len(distinct) * dimensions, np.min_scalar_type(-NONZEROS * len(numbers) - 1))
+    for number in range(NONZEROS):
+        place = (hashes // dimensions**number % dimensions).astype(np.int64)
+        for own, neighbours in ((before, after), (after, before)):
+            np.add.at(sums, own * dimensions + place[neighbours], sums.dtype.type((-1) ** number))
+    columns = distinct, np.bincount(numbers), _pack(sums.reshape(-1, dimensions))
+    return pa.record_batch(list(columns), ["word", "count", "sums"])
+
+
+def _add_up(contexts: pa.RecordBatch, dimensions: int) -> pa.RecordBatch:
+    """One row for each word of rows that are sorted by word."""
+    words, counts, sums = contexts.columns
+    starts = np.flatnonzero(np.append(True, flags(pc.not_equal(words[1:], words[:-1]))))
+    sums = _pack(np.add.reduceat(_unpack(sums, dimensions), starts))
+    columns = words.take(starts), np.add.reduceat(counts.to_numpy(), starts), sums
+    return pa.record_batch(list(columns), schema=contexts.schema)
+
+
+def _pack(sums: np.ndarray) -> pa.Array:
+    """Each row as the bytes of the narrowest integers that hold it exactly."""
+    widths = np.searchsorted([np.iinfo(kind).max for kind in _INTEGERS], np.abs(sums).max(axis=1))
+    groups = (sums[widths == width].astype(kind) for width, kind in enumerate(_INTEGERS))
+    parts = [Codes(rows.ravel(), np.arange(len(rows) + 1) * sums.shape[1]).pack() for rows in groups]
+    return pa.concat_arrays(parts).take(np.argsort(np.argsort(widths, kind="stable"), kind="stable"))
+
+
+def _unpack(values: pa.Array, dimensions: int) -> np.ndarray:
+    sums, lengths = np.zeros((len(values), dimensions), np.int64), pc.binary_length(values).to_numpy()
+    for kind in _INTEGERS:
+        rows = np.flatnonzero(lengths == dimensions * np.dtype(kind).itemsize)
+        sums[rows] = Codes.unpack(values.take(rows), kind).flat.reshape(-1, dimensions)
+    return sums
+
+
+def _to_vectors(values: pa.Array, common: np.ndarray) -> np.ndarray:
+    sums = _unpack(values, len(common)).astype(np.float32)
+    # All words have the commonest ones for neighbours. What tells them apart is left when that part is taken out.
+    seen = sums.any(axis=1, keepdims=True)
+    return _unit_length((_unit_length(sums) - _unit_length(common[None]).astype(np.float32)) * seen)
 
-    return docs.withColumn("score", per_text(of_texts, "double"))
+
+def _features(vectors: np.ndarray, codes: Codes) -> np.ndarray:
+    """A row per text: the mean of its word vectors, and how they lie around it. Zeros if it has no words.
+
+    A mean is blind to repetition, so it comes with its own length, that length in units of sampling error,
+    the vectors' spread, and the mean step from one vector to the next.
+    """
+    features = np.zeros((len(codes.bounds) - 1, vectors.shape[1] + 4))
+    for row, units in zip(features, np.split(codes.flat, codes.bounds[1:-1])):
+        total, squares, steps = np.zeros(vectors.shape[1]), 0.0, 0.0
+        for start in range(0, len(units), _WORDS_AT_ONCE):
+            with_next = vectors[units[start : start + _WORDS_AT_ONCE + 1]]
+            own, moves = with_next[:_WORDS_AT_ONCE], with_next[1:] - with_next[:-1]
+            total += own.sum(axis=0)
+            squares += float(np.einsum("ij,ij", own, own))
+            steps += float(np.einsum("ij,ij", moves, moves))
+        count = max(len(units), 1)
+        mean = total / count
+        length = mean @ mean
+        row[:] = *mean, np.sqrt(length), np.log1p(length * count), squares / count - length, steps / count
+    return features
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:

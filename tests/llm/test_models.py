@@ -2,11 +2,14 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise, product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from quarterbook.llm import class_model, exchange, lexicon, network, quality_classifier, queries
 from tests.llm import brute_force as plain
@@ -141,3 +144,35 @@ def test_no_more_rows_than_the_bound_are_collected(spark, monkeypatch):
     docs = documents(spark, [(junk, prose)[seed % 2](seed) for seed in range(60)])
     quality_classifier.train(docs, docs.selectExpr("doc_id", "doc_id % 2 AS label"), max_training_rows=25)
     assert seen == [25]
+
+
+def test_rare_words_that_end_alike_get_different_scores(spark):
+    commoner = " ".join(f"word{number}" for number in range(5_000))
+    texts = [(junk, prose)[seed % 2](seed) for seed in range(40)]
+    docs = documents(spark, [*texts, commoner, commoner, "we were walking home", "buy blinking pills"])
+    classifier = quality_classifier.train(docs, docs.where("doc_id < 40").selectExpr("doc_id", "doc_id % 2 AS label"))
+    reader = SimpleNamespace(probabilities=lambda features: features[:, :-4] @ np.arange(features.shape[1] - 4))
+    scored = quality_classifier.score(documents(spark, ["walking", "blinking"]), classifier._replace(network=reader))
+    assert len({row.score for row in scored.collect()}) == 2
+
+
+def test_joined_and_listed_vectors_are_the_sums_over_all_neighbours(spark):
+    texts = [sentence(seed) for seed in range(20)] + ["to and fro " * 40_000, "up down " * 200, f"a {'x' * 60} é"]
+    sums = defaultdict(lambda: np.zeros(48))
+    for (before, after), count in Counter(pair for text in texts for pair in pairwise(text.split())).items():
+        for (own, other), number in product([(before, after), (after, before)], range(4)):
+            sums[own][xxhash.xxh64_intdigest(other.encode()) // 48**number % 48] += count * (-1) ** number
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    vectors = {word: unit(unit(own) - unit(sum(sums.values()))) for word, own in sums.items()} | {"zzz": np.zeros(48)}
+    probes = [*vectors, "owl to zzz up é and owl the"]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        words = quality_classifier.learn_word_vectors(documents(spark, texts), listed_words=3)
+        pooled = words.pool(documents(spark, probes), lambda features: pa.array(list(features)), "array<double>")
+        rows = sorted(pooled.collect())
+    for row, probe in zip(rows, probes, strict=True):
+        own = np.array([vectors[word] for word in probe.split()])
+        assert row.pooled[:48] == pytest.approx(own.mean(axis=0), abs=1e-5)
+        assert row.pooled[-1] == pytest.approx((np.diff(own, axis=0) ** 2).sum() / len(own), abs=1e-5)
