@@ -217,8 +217,8 @@ KINDS = {
     ),
     "secret": Kind(
         (
-            _finder("[=:]", rf"""(?i)(?:{_SECRET_NAMES})["']? ?[=:] ?["']?([^\s"',;]{{5,200}}[^\s"',;.])"""),
-            _finder(rf"(?i)(?:{_TOKEN_STARTS})[\w-]{{12}}", rf"(?i)\b(?:{_TOKEN_STARTS})[\w-]{{16,200}}"),
+            _finder("[=:]", rf"""(?i)(?:{_SECRET_NAMES})["']? ?[=:] ?["']?([^\s"',;]{{5,}}[^\s"',;.])"""),
+            _finder(rf"(?i)(?:{_TOKEN_STARTS})[\w-]{{12}}", rf"(?i)\b(?:{_TOKEN_STARTS})[\w-]{{16,}}"),
         ),
         {
             "pattern": _by_pattern(r"(?=.*[0-9])(?=.*\p{L}).{8,}"),

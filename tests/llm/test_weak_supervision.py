@@ -76,3 +76,17 @@ def test_the_classifier_adds_what_the_certain_patterns_miss_and_leaves_lookalike
     found = personal_data.find_spans(documents(spark, list(expected)), model)
     assert dict(found.select("text", personal_data.redacted(F.col("text"), F.col("spans"))).collect()) == expected
     assert model.accuracies()["card", "checksum"] > model.accuracies()["card", "gazetteer"]
+
+
+def test_long_secrets_are_redacted_to_their_end(spark):
+    # These credentials are made up for the test.
+    part = "9f8A7c6D5e" * 20
+    expected = {
+        f"set token={part}.{part}.{part}. Then go": "set token=[secret]. Then go",
+        f"use ghp_{part * 3} here": "use [secret] here",
+        f'the secret: "{part * 5_000}==" ends': 'the secret: "[secret]" ends',
+        "token=" + "." * 200_000: "token=" + "." * 200_000,
+    }
+    docs = documents(spark, list(expected))
+    found = personal_data.find_spans(docs, personal_data.train(docs))
+    assert dict(found.select("text", personal_data.redacted(F.col("text"), F.col("spans"))).collect()) == expected
