@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.llm.corpus import whole_text
@@ -14,6 +14,8 @@ from quarterbook.llm.corpus import whole_text
 # Spark cuts batches by rows. They are cut again by bytes, so working memory does not depend on the texts' lengths.
 SLICE_BYTES = 4 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of several texts in one array; those of text ``i`` lie from ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -79,6 +81,16 @@ def release_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the session has a bound of its own.
+
+    Ten thousand texts make a batch of tens of megabytes, which a task holds several times over outside the heap.
+    Spark reads the bound only when a result is computed, so it stays set. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
     """The first column of a task's batches in slices of bounded size."""
     for batch in batches:

@@ -11,9 +11,10 @@ Decoding joins the ids to the broadcast table of each token's bytes. It shuffles
 
 import base64
 import heapq
+import itertools
 import re
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
-from quarterbook.llm.batches import byte_ranges, flags, ranges_within, raw_bytes, release_memory
+from quarterbook.llm.batches import bound_batches, byte_ranges, flags, ranges_within, raw_bytes, release_memory
 from quarterbook.llm.corpus import scratch, store, unpacked, whole_text
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other marks and white space.
@@ -114,22 +115,30 @@ def encode(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+    bound_batches(docs.sparkSession)
     others = F.struct("*").dropFields("text", "ids")
     rows = _replayable(docs.select(whole_text().alias("text"), others.alias("row")))
     row_type = rows.schema["row"].dataType
     id_type = np.min_scalar_type(max(ranks.values()))
     splitter = _Splitter(pattern, _unknown_characters(docs.sparkSession))
 
-    def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, splitter, block_bytes):
-            slots = np.arange(len(block.words), dtype=np.int32)
-            yield pa.record_batch({"block": np.full(len(slots), block.name), "slot": slots, "word": block.words})
+    def explode_words(block: _Block) -> pa.RecordBatch:
+        slots = np.arange(len(block.words), dtype=np.int32)
+        return pa.record_batch({"block": np.full(len(slots), block.name), "slot": slots, "word": block.words})
 
-    def pack_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, splitter, block_bytes):
-            listed = pa.ListArray.from_arrays([0, len(block.rows)], block.rows)
-            packs = {"layout": [_pack(block.layout)], "bounds": [_pack(block.bounds)]}
-            yield pa.record_batch({"block": [block.name], "rows": listed, **packs})
+    def pack_layout(block: _Block) -> pa.RecordBatch:
+        listed = pa.ListArray.from_arrays([0, len(block.rows)], block.rows)
+        packs = {"layout": [_pack(block.layout)], "bounds": [_pack(block.bounds)]}
+        return pa.record_batch({"block": [block.name], "rows": listed, **packs})
+
+    def per_block(convert: Callable[[_Block], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Mapped, since the variable of a loop would keep one block alive while the next is made.
+            blocks = map(_block, itertools.count(), _gather(batches, block_bytes), itertools.repeat(splitter))
+            yield from map(convert, blocks)
+            release_memory()
+
+        return rows.mapInArrow(in_task, schema)
 
     def merge_words(words: pa.Array) -> pa.Array:
         return pa.array([np.array(merge_word(word, ranks), id_type).tobytes() for word in words.to_pylist()])
@@ -142,12 +151,12 @@ def encode(
         return pa.table({"row": block["rows"][0].values, "ids": _substitute(by_slot, layout, bounds)})
 
     with scratch(docs.sparkSession) as keep:
-        words = store(rows.mapInArrow(explode_words, "block long, slot int, word binary"))
+        words = store(per_block(explode_words, "block long, slot int, word binary"))
         vocabulary = words.select("word").distinct().withColumn("ids", F.arrow_udf(merge_words, "binary")("word"))
         answers = keep(words.join(store(vocabulary), "word").drop("word"))
 
     layout_schema = StructType().add("block", LongType()).add("rows", ArrayType(row_type))
-    layouts = rows.mapInArrow(pack_layouts, layout_schema.add("layout", BinaryType()).add("bounds", BinaryType()))
+    layouts = per_block(pack_layout, layout_schema.add("layout", BinaryType()).add("bounds", BinaryType()))
     encoded = StructType().add("row", row_type).add("ids", ArrayType(IntegerType()))
     assembled = layouts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reassemble, encoded)
     return unpacked(assembled, {"ids": F.col("ids")})
@@ -160,6 +169,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     broadcast: its size is that of the vocabulary, whatever the corpus. Tasks join whole columns of ids to it, since
     a Spark row for every token costs more than all the rest of a round trip.
     """
+    bound_batches(encoded.sparkSession)
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
     shared = encoded.sparkSession.sparkContext.broadcast(table)
 
@@ -195,16 +205,15 @@ def _replayable(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(planned, frame.schema().asNullable()), spark)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], splitter: _Splitter, block_bytes: int) -> Iterator[_Block]:
-    """A task's rows in blocks. A block's name depends on its words, so a layout never meets the ids of others."""
-    for number, parts in enumerate(_gather(batches, block_bytes)):
-        words, slots = _split([part["text"] for part in parts], splitter)
-        release_memory()
-        rows = pa.concat_arrays([part["row"] for part in parts])
-        name = xxhash.xxh64(seed=TaskContext.get().partitionId() << 32 | number)
-        for part in raw_bytes(words):
-            name.update(part)
-        yield _Block(name.intdigest() >> 1, rows, words, slots.values.to_numpy(), slots.offsets.to_numpy())
+def _block(number: int, parts: list[pa.RecordBatch], splitter: _Splitter) -> _Block:
+    """A task's block of that number. Its name depends on its words, so a layout never meets the ids of others."""
+    words, slots = _split([part["text"] for part in parts], splitter)
+    release_memory()
+    rows = pa.concat_arrays([part["row"] for part in parts])
+    name = xxhash.xxh64(seed=TaskContext.get().partitionId() << 32 | number)
+    for part in raw_bytes(words):
+        name.update(part)
+    return _Block(name.intdigest() >> 1, rows, words, slots.values.to_numpy(), slots.offsets.to_numpy())
 
 
 def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
