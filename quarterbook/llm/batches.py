@@ -15,6 +15,7 @@ from quarterbook.llm.corpus import whole_text
 SLICE_BYTES = 4 * 1024 * 1024
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ROW_BYTES = 64
 
 
 class Words(NamedTuple):
@@ -97,6 +98,23 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
         yield from (batch[0][rows] for rows in byte_ranges(batch[0]))
 
 
+def gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Regroup rows into runs of about ``block_bytes``, which do not depend on where Spark cut the batches."""
+    parts, room = [], block_bytes
+    for batch in batches:
+        while batch.num_rows:
+            _, bounds = raw_bytes(batch["text"])
+            filled = bounds[1:] + _ROW_BYTES * np.arange(1, batch.num_rows + 1)
+            count = min(int(np.searchsorted(filled, room)) + 1, batch.num_rows)
+            parts.append(batch[:count])
+            batch, room = batch[count:], room - filled[count - 1]
+            if room <= 0:
+                yield parts
+                parts, room = [], block_bytes
+    if parts:
+        yield parts
+
+
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column of what ``compute`` makes of the documents' texts, which it gets slice by slice and without nulls.
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
-from quarterbook.llm.batches import bound_batches, byte_ranges, flags, ranges_within, raw_bytes, release_memory
+from quarterbook.llm.batches import bound_batches, byte_ranges, flags, gather, ranges_within, raw_bytes, release_memory
 from quarterbook.llm.corpus import scratch, store, unpacked, whole_text
 
 # The usual split pattern of byte-level vocabularies: contractions, letters, digits, other marks and white space.
@@ -42,7 +42,6 @@ BLOCK_BYTES = 16 * 1024 * 1024
 
 _WORD_LISTS = pa.list_(pa.string())
 _MATCH_BYTES = 16 * 1024
-_ROW_BYTES = 64
 _ITEMS_AT_ONCE = 256 * 1024
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _NEVER_ASSIGNED = "\uffff"
@@ -134,7 +133,7 @@ def encode(
     def per_block(convert: Callable[[_Block], pa.RecordBatch], schema: StructType | str) -> DataFrame:
         def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Mapped, since the variable of a loop would keep one block alive while the next is made.
-            blocks = map(_block, itertools.count(), _gather(batches, block_bytes), itertools.repeat(splitter))
+            blocks = map(_block, itertools.count(), gather(batches, block_bytes), itertools.repeat(splitter))
             yield from map(convert, blocks)
             release_memory()
 
@@ -216,23 +215,6 @@ def _block(number: int, parts: list[pa.RecordBatch], splitter: _Splitter) -> _Bl
     return _Block(name.intdigest() >> 1, rows, words, slots.values.to_numpy(), slots.offsets.to_numpy())
 
 
-def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[list[pa.RecordBatch]]:
-    """Regroup rows into runs of about ``block_bytes``, which do not depend on where Spark cut the batches."""
-    parts, room = [], block_bytes
-    for batch in batches:
-        while batch.num_rows:
-            _, bounds = raw_bytes(batch["text"])
-            filled = bounds[1:] + _ROW_BYTES * np.arange(1, batch.num_rows + 1)
-            count = min(int(np.searchsorted(filled, room)) + 1, batch.num_rows)
-            parts.append(batch[:count])
-            batch, room = batch[count:], room - filled[count - 1]
-            if room <= 0:
-                yield parts
-                parts, room = [], block_bytes
-    if parts:
-        yield parts
-
-
 def _split(texts: list[pa.Array], splitter: _Splitter) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of some texts, and each text as a list of their slots.
 

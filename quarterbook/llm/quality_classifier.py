@@ -4,9 +4,15 @@ Every word has a fixed sparse *index vector*, drawn from a hash of the whole wor
 index vectors of its neighbours over the whole corpus, which needs no labels and no table of word pairs. A document is
 the pooled vectors of all its words, and ``network`` turns that into a calibrated probability. Only the text goes into
 a score.
+
+Texts are read in *blocks*, and the vocabulary is dealt into *shards* by hash; the numbers of both grow with the corpus.
+All that a block has for a shard, or a shard for a block, crosses the shuffle as one compressed row. A word leaves a
+block once however often it stands in it, so the commonest word is no hot key.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
@@ -16,11 +22,13 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from quarterbook.llm.batches import byte_ranges, flags, per_text, release_memory, split_words, text_slices
+from quarterbook.llm.batches import flags, gather, ranges_within, release_memory, split_words, text_slices
 from quarterbook.llm.corpus import attach, document_key, packed, scratch, store, unpacked, whole_text
-from quarterbook.llm.lexicon import Codes, frequent_words, look_up
+from quarterbook.llm.lexicon import Codes, frequent_words
 from quarterbook.llm.network import Network, fit_network
+from quarterbook.llm.packing import pack_integers, pack_words, unpack_integers, unpack_words
 
 DIMENSIONS = 48
 NONZEROS = 4
@@ -31,20 +39,33 @@ LISTED_WORDS = 100_000
 # The network is fitted in one process, on at most this many labelled documents, chosen by a hash of their ids.
 MAX_TRAINING_ROWS = 20_000
 
+# A task holds one block of texts at a time, and the vocabulary has a shard for every so many bytes of texts.
+BLOCK_BYTES = 8 * 1024 * 1024
+SHARD_BYTES = 16 * 1024 * 1024
+
+# The vectors of a text's rare words outweigh the text. So large inputs are pooled in up to this many passes, each
+# over a share of the rows, whose shuffle files are freed before the next.
+PASSES = 4
+
+_MIN_SHARDS_PER_PASS = 4
 _WORDS_AT_ONCE = 2048
-_CODE_BYTES_AT_ONCE = 512 * 1024
-_CONTEXTS = "word string, count long, sums binary"
-_INTEGERS = (np.int8, np.int16, np.int32, np.int64)
+_CODES_AT_ONCE = 128 * 1024
+_CONTEXTS = "shard long, words binary, counts binary, sums binary"
+_BLOCKS = "codes binary, sizes binary, wanted array<struct<shard: long, words: binary>>"
+_WANTED = pa.list_(pa.struct({"shard": pa.int64(), "words": pa.binary()}))
+_ANSWERS = pa.schema({"block": pa.int64(), "shard": pa.int64(), "sums": pa.binary()})
 
 
 class WordVectors(NamedTuple):
     """A vector for each word of a corpus.
 
-    ``contexts`` is the stored table of every ``word`` with the packed ``sums`` of its neighbours' index vectors, and
-    ``common`` their total. ``vectors`` are ready-made for the frequent, ``listed`` words.
+    ``contexts`` is a stored table with a row for each of the ``shards`` that has any ``words``. These are packed, like
+    their ``counts`` and the ``sums`` of their neighbours' index vectors, of which ``common`` is the total. ``vectors``
+    are ready-made for the frequent, ``listed`` words.
     """
 
     contexts: DataFrame
+    shards: int
     common: np.ndarray
     listed: pa.Array
     vectors: np.ndarray
@@ -54,31 +75,86 @@ class WordVectors(NamedTuple):
         return self.vectors.shape[1] + 4
 
     def pool(self, docs: DataFrame, read: Callable[[np.ndarray], pa.Array], result_type: str) -> DataFrame:
-        """Replace ``text`` by ``pooled``, which ``read`` makes of its features. An unseen word's vector is zero."""
-        contexts, common, listed, vectors = self
-
-        def encode(texts: pa.Array) -> pa.Array:
-            words = split_words(texts)
-            codes = Codes(pc.index_in(words.flat, listed.cast(texts.type)).fill_null(-1).to_numpy(), words.bounds)
-            return pa.StructArray.from_arrays([codes.pack(), codes.unlisted(words)], ["codes", "unlisted"])
-
-        def pool(encoded: pa.Array, found: pa.Array) -> pa.Array:
-            results = []
-            for rows in byte_ranges(encoded, _CODE_BYTES_AT_ONCE):
-                codes = Codes.unpack(encoded[rows], np.int32)
-                places, entries = codes.locate(found[rows])
-                codes.flat[places] = len(vectors) + np.arange(len(places))
-                joined = _to_vectors(entries.field("sums"), common)
-                unseen = np.zeros((1, len(common)), np.float32)
-                results.append(read(_features(np.concatenate([vectors, joined, unseen]), codes)))
+        """Replace ``text`` by ``pooled``, which ``read`` makes of its features. An unseen word's vector is zero.
+
+        The result is stored. ``docs`` is read once for each pass, and must give the same rows each time.
+        """
+        rows = docs.select(whole_text().alias("text"), F.struct("*").withField("text", F.lit("")).alias("row"))
+        needed = _shards_for(docs)
+        passes = min(PASSES, math.ceil(needed / _MIN_SHARDS_PER_PASS))
+        parts = []
+        for number in range(passes):
+            with scratch(docs.sparkSession) as keep:
+                blocks = store(self._blocks(rows.where(F.pmod(F.xxhash64("text"), passes) == number)))
+                answers = self._answers(blocks, copies=math.ceil(needed / self.shards))
+                parts.append(keep(self._pooled(blocks, answers, read, result_type)))
+        return unpacked(reduce(DataFrame.union, parts), {"pooled": F.col("pooled")}).drop("text")
+
+    def _blocks(self, rows: DataFrame) -> DataFrame:
+        """Each ``block`` of ``rows`` with the ``codes`` of its words, and the unlisted ones ``wanted`` of each shard.
+
+        Codes number the listed words first, and then the wanted ones in their order.
+        """
+        listed, shards = self.listed, self.shards
+
+        def encode(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            distinct, numbers = _number_words(parts)
+            codes = pc.index_in(distinct, listed).fill_null(-1).to_numpy().copy()
+            rare = np.flatnonzero(codes < 0)
+            spellings = distinct.take(rare).to_numpy(zero_copy_only=False)
+            wanted, first = [], len(listed)
+            for shard, own in _deal(spellings, shards):
+                wanted.append({"shard": shard, "words": pack_words(spellings[own])})
+                codes[rare[own]] = first + np.arange(len(own))
+                first += len(own)
+            members = pa.concat_arrays([part["row"] for part in parts])
+            packs = {"codes": [pack_integers(codes[numbers.flat])], "sizes": [pack_integers(np.diff(numbers.bounds))]}
+            in_one = pa.ListArray.from_arrays([0, len(members)], members)
+            return pa.record_batch({**packs, "wanted": pa.array([wanted], _WANTED), "rows": in_one})
+
+        schema = StructType.fromDDL(_BLOCKS).add("rows", ArrayType(rows.schema["row"].dataType))
+        return _per_block(rows, encode, schema).withColumn("block", F.monotonically_increasing_id())
+
+    def _answers(self, blocks: DataFrame, copies: int) -> DataFrame:
+        """The ``sums`` of the words that each ``block`` wants of each ``shard``, in the order asked.
+
+        The blocks are shared among ``copies`` of a shard, so that a group stays small however many texts ask.
+        """
+        dimensions = len(self.common)
+
+        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            wanted, sums = unpack_words(asked["words"]), _unpack_sums(shard["sums"], dimensions)
+            places = pc.index_in(wanted.flatten(), unpack_words(shard["words"]).flatten()).fill_null(len(sums))
+            with_unseen = np.pad(sums, ((0, 1), (0, 0)))
+            found = [pack_integers(with_unseen[own]) for own in _by_list(places, wanted)]
             release_memory()
-            return pa.concat_arrays(results)
+            return pa.table([asked["block"], asked["shard"], found], schema=_ANSWERS)
+
+        wanted = blocks.select("block", F.pmod(F.hash("block"), copies).alias("copy"), F.inline("wanted"))
+        known = self.contexts.select("shard", "words", "sums", F.expr(f"explode(sequence(0, {copies - 1})) AS copy"))
+        paired = wanted.groupBy("shard", "copy").cogroup(known.groupBy("shard", "copy"))
+        return paired.applyInArrow(answer, "block long, shard long, sums binary")
+
+    def _pooled(
+        self, blocks: DataFrame, answers: DataFrame, read: Callable[[np.ndarray], pa.Array], result_type: str
+    ) -> DataFrame:
+        """Each ``row`` of the blocks with what ``read`` makes of its features."""
+        common, vectors = self.common, self.vectors
+
+        def pool(block: pa.Table, found: pa.Table) -> pa.Table:
+            codes, sizes = (unpack_integers(block[name][0].as_py()) for name in ("codes", "sizes"))
+            bounds = np.append(0, np.cumsum(sizes))
+            sums = _unpack_sums(found.sort_by("shard")["sums"], len(common))
+            joined = (_to_vectors(sums[at : at + _WORDS_AT_ONCE], common) for at in range(0, len(sums), _WORDS_AT_ONCE))
+            table, results = np.concatenate([vectors, *joined]), []
+            for rows in ranges_within(bounds, _CODES_AT_ONCE):
+                own = bounds[rows.start : rows.stop + 1]
+                results.append(read(_features(table, Codes(codes[own[0] : own[-1]], own - own[0]))))
+            release_memory()
+            return pa.table({"pooled": pa.concat_arrays(results), "row": block["rows"][0].values})
 
-        local = docs.withColumn("text", per_text(encode, "struct<codes: binary, unlisted: array<string>>"))
-        others = local.drop("text").columns
-        looked_up = look_up(local.select(*others, "text.*"), contexts.select("word", "sums"))
-        pooled = F.arrow_udf(pool, result_type).asNondeterministic()("codes", "found")
-        return looked_up.select(*others, pooled.alias("pooled"))
+        schema = StructType.fromDDL(f"pooled {result_type}").add("row", blocks.schema["rows"].dataType.elementType)
+        return blocks.drop("wanted").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(pool, schema)
 
 
 class QualityClassifier(NamedTuple):
@@ -95,32 +171,36 @@ def learn_word_vectors(
 
     ``listed_words`` says only how many vectors are sent to the tasks instead of joined.
     """
+    shards = _shards_for(docs)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices(batches):
-            yield _contexts_of(texts, dimensions, seed)
+    def merge(parts: pa.Table) -> pa.Table:
         release_memory()
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last word of a batch may go on in the next.
-        last = []
-        for batch in batches:
-            merged = _add_up(pa.concat_batches([*last, batch]), dimensions)
-            last = [merged[-1:]]
-            yield merged[:-1]
-        yield from last
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum((_unpack(batch[0], dimensions).sum(axis=0) for batch in batches), np.zeros(dimensions, np.int64))
-        yield pa.record_batch({"sums": [sums]})
-
-    partial = docs.select(whole_text()).mapInArrow(gather, _CONTEXTS)
-    contexts = store(partial.repartition("word").sortWithinPartitions("word").mapInArrow(merge, _CONTEXTS))
-    totals = contexts.select("sums").mapInArrow(total, "sums array<long>").collect()
-    common = sum((np.array(row.sums) for row in totals), np.zeros(dimensions))
-    frequent = frequent_words(contexts, listed_words)
-    listed, sums = (frequent[name].combine_chunks() for name in ("word", "sums"))
-    return WordVectors(contexts, common, listed, _to_vectors(sums, common))
+        return _add_up(parts, dimensions)
+
+    def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _single_rows(batches):
+            counts = unpack_integers(shard["counts"][0].as_py()).astype(np.int64)
+            yield pa.record_batch({"word": unpack_words(shard["words"]).flatten().cast(pa.binary()), "count": counts})
+
+    partial = _per_block(
+        docs.select(whole_text().alias("text")), lambda parts: _contexts_of(parts, shards, dimensions, seed), _CONTEXTS
+    )
+    contexts = store(partial.groupBy("shard").applyInArrow(merge, _CONTEXTS))
+    counted = contexts.select("words", "counts").mapInArrow(word_counts, "word binary, count long")
+    frequent = frequent_words(counted, listed_words)["word"].combine_chunks().cast(pa.large_binary())
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _single_rows(batches):
+            words, sums = unpack_words(shard["words"]).flatten(), _unpack_sums(shard["sums"], dimensions)
+            chosen = flags(pc.is_in(words, frequent))
+            own = pa.ListArray.from_arrays([0, chosen.sum()], words.filter(chosen).cast(pa.binary()))
+            yield pa.record_batch({"listed": own, "sums": [pack_integers(sums[chosen])], "total": [sums.sum(axis=0)]})
+
+    summary = contexts.mapInArrow(summarize, "listed array<binary>, sums binary, total array<long>").toArrow()
+    listed, totals = (summary[name].combine_chunks().flatten() for name in ("listed", "total"))
+    common = totals.to_numpy().reshape(-1, dimensions).sum(axis=0).astype(np.float64)
+    vectors = _to_vectors(_unpack_sums(summary["sums"], dimensions), common)
+    return WordVectors(contexts, shards, common, listed.cast(pa.large_binary()), vectors)
 
 
 def train(
@@ -142,9 +222,9 @@ def train(
     def as_lists(features: np.ndarray) -> pa.Array:
         return pa.array(list(features.astype(np.float32)), pa.list_(pa.float32()))
 
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with scratch(docs.sparkSession):
-        pooled = store(words.pool(labelled, as_lists, "array<float>").withColumnRenamed("pooled", "features"))
+        labelled = docs.select("doc_id", "text").join(F.broadcast(store(chosen)), "doc_id")
+        pooled = words.pool(labelled, as_lists, "array<float>").withColumnRenamed("pooled", "features")
         sample = pooled.distinct().orderBy(*by_hash, "features").limit(max_training_rows).toArrow()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, words.width())
     return QualityClassifier(words, fit_network(features.astype(np.float64), sample["label"].to_numpy(), seed))
@@ -164,51 +244,92 @@ def score(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     return unpacked(attach(packed(docs), scores, "key"), {"score": F.col("score")})
 
 
-def _contexts_of(texts: pa.Array, dimensions: int, seed: int) -> pa.RecordBatch:
-    """Each distinct word of some texts with its count and the sums of its neighbours' index vectors."""
-    words = split_words(texts)
-    encoded, owners = words.flat.dictionary_encode(), words.owners()
-    distinct, numbers = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-    spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(seed)), np.uint64, len(distinct))
-    together = owners[1:] == owners[:-1]
-    before, after = numbers[:-1][together], numbers[1:][together]
-    sums = np.zeros(len(distinct) * dimensions, np.min_scalar_type(-NONZEROS * len(numbers) - 1))
-    for number in range(NONZEROS):
-        place = (hashes // dimensions**number % dimensions).astype(np.int64)
-        for own, neighbours in ((before, after), (after, before)):
-            np.add.at(sums, own * dimensions + place[neighbours], sums.dtype.type((-1) ** number))
-    columns = distinct, np.bincount(numbers), _pack(sums.reshape(-1, dimensions))
-    return pa.record_batch(list(columns), ["word", "count", "sums"])
+def _shards_for(docs: DataFrame) -> int:
+    (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
+    return math.ceil((size or 1) / SHARD_BYTES)
 
 
-def _add_up(contexts: pa.RecordBatch, dimensions: int) -> pa.RecordBatch:
-    """One row for each word of rows that are sorted by word."""
-    words, counts, sums = contexts.columns
-    starts = np.flatnonzero(np.append(True, flags(pc.not_equal(words[1:], words[:-1]))))
-    sums = _pack(np.add.reduceat(_unpack(sums, dimensions), starts))
-    columns = words.take(starts), np.add.reduceat(counts.to_numpy(), starts), sums
-    return pa.record_batch(list(columns), schema=contexts.schema)
+def _per_block(
+    rows: DataFrame, convert: Callable[[list[pa.RecordBatch]], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for converted in map(convert, gather(batches, BLOCK_BYTES)):
+            release_memory()
+            yield converted
 
+    return rows.mapInArrow(in_task, schema)
 
-def _pack(sums: np.ndarray) -> pa.Array:
-    """Each row as the bytes of the narrowest integers that hold it exactly."""
-    widths = np.searchsorted([np.iinfo(kind).max for kind in _INTEGERS], np.abs(sums).max(axis=1))
-    groups = (sums[widths == width].astype(kind) for width, kind in enumerate(_INTEGERS))
-    parts = [Codes(rows.ravel(), np.arange(len(rows) + 1) * sums.shape[1]).pack() for rows in groups]
-    return pa.concat_arrays(parts).take(np.argsort(np.argsort(widths, kind="stable"), kind="stable"))
 
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(batch.num_rows))
 
-def _unpack(values: pa.Array, dimensions: int) -> np.ndarray:
-    sums, lengths = np.zeros((len(values), dimensions), np.int64), pc.binary_length(values).to_numpy()
-    for kind in _INTEGERS:
-        rows = np.flatnonzero(lengths == dimensions * np.dtype(kind).itemsize)
-        sums[rows] = Codes.unpack(values.take(rows), kind).flat.reshape(-1, dimensions)
-    return sums
 
+def _number_words(parts: list[pa.RecordBatch]) -> tuple[pa.Array, Codes]:
+    """The distinct words of a block, and its texts as places among them."""
+    split = [split_words(texts) for texts in text_slices(parts)]
+    encoded = pa.chunked_array([words.flat for words in split]).dictionary_encode().combine_chunks()
+    bounds = np.cumsum(np.concatenate([[0], *(words.sizes() for words in split)]))
+    return encoded.dictionary.cast(pa.large_binary()), Codes(encoded.indices.to_numpy(), bounds)
 
-def _to_vectors(values: pa.Array, common: np.ndarray) -> np.ndarray:
-    sums = _unpack(values, len(common)).astype(np.float32)
+
+def _hashes(spellings: np.ndarray, seed: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(seed)), np.uint64, len(spellings))
+
+
+def _deal(spellings: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that has any of the words, in order, with the places of its own."""
+    homes = (_hashes(spellings, 0) >> 32) % shards
+    order = np.argsort(homes, kind="stable")
+    present, starts = np.unique(homes[order], return_index=True)
+    return zip(present.tolist(), np.split(order, starts[1:]))
+
+
+def _by_list(values: pa.Array, lists: pa.ListArray) -> list[np.ndarray]:
+    """Cut one value per item into the lists that the items come from."""
+    return np.split(values.to_numpy(), lists.offsets.to_numpy())[1:-1]
+
+
+def _contexts_of(parts: list[pa.RecordBatch], shards: int, dimensions: int, seed: int) -> pa.RecordBatch:
+    """By shard, the distinct words of a block with their counts and the sums of their neighbours' index vectors."""
+    distinct, (numbers, bounds) = _number_words(parts)
+    spellings, counts = distinct.to_numpy(zero_copy_only=False), np.bincount(numbers)
+    hashes, follows = _hashes(spellings, seed), np.ones(len(numbers) + 1, bool)
+    follows[bounds] = False
+    before, after = numbers[:-1][follows[1:-1]], numbers[1:][follows[1:-1]]
+    sums = np.zeros(len(distinct) * dimensions, np.min_scalar_type(-NONZEROS * len(numbers) - 1))
+    for number in range(NONZEROS):
+        place = (hashes // dimensions**number % dimensions).astype(np.int64)
+        for own, neighbours in ((before, after), (after, before)):
+            np.add.at(sums, own * np.int64(dimensions) + place[neighbours], sums.dtype.type((-1) ** number))
+    sums, dealt = sums.reshape(-1, dimensions), dict(_deal(spellings, shards))
+    columns = {"words": (pack_words, spellings), "counts": (pack_integers, counts), "sums": (pack_integers, sums)}
+    packs = {
+        name: pa.array([pack(values[own]) for own in dealt.values()], pa.binary())
+        for name, (pack, values) in columns.items()
+    }
+    return pa.record_batch({"shard": pa.array(dealt.keys(), pa.int64()), **packs})
+
+
+def _add_up(parts: pa.Table, dimensions: int) -> pa.Table:
+    """One row for all that the blocks have sent to a shard."""
+    words = unpack_words(parts["words"])
+    encoded = words.flatten().dictionary_encode()
+    counts = np.zeros(len(encoded.dictionary), np.int64)
+    sums = np.zeros((len(counts), dimensions), np.int64)
+    for own, part in zip(_by_list(encoded.indices, words), parts.select(["counts", "sums"]).to_pylist()):
+        counts[own] += unpack_integers(part["counts"])
+        sums[own] += unpack_integers(part["sums"]).reshape(-1, dimensions)
+    packs = pack_words(encoded.dictionary.to_numpy(zero_copy_only=False)), pack_integers(counts), pack_integers(sums)
+    return pa.table([parts["shard"][:1], *([pack] for pack in packs)], schema=parts.schema)
+
+
+def _unpack_sums(packs: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """The rows of all packs, one after the other."""
+    return np.concatenate([np.zeros(0, np.int8), *map(unpack_integers, packs.to_pylist())]).reshape(-1, dimensions)
+
+
+def _to_vectors(sums: np.ndarray, common: np.ndarray) -> np.ndarray:
+    sums = sums.astype(np.float32)
     # All words have the commonest ones for neighbours. What tells them apart is left when that part is taken out.
     seen = sums.any(axis=1, keepdims=True)
     return _unit_length((_unit_length(sums) - _unit_length(common[None]).astype(np.float32)) * seen)

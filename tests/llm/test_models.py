@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise, product
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,10 +12,10 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from quarterbook.llm import class_model, exchange, lexicon, network, quality_classifier, queries
+from quarterbook.llm import class_model, corpus, exchange, lexicon, network, packing, quality_classifier, queries
 from tests.llm import brute_force as plain
 from tests.llm.made_corpus import documents, junk, prose
-from tests.support import assert_same_rows, settings, stored_rows
+from tests.support import assert_same_rows, failing_once, settings, stored_rows
 
 PARTS_OF_SPEECH = ("the a one", "red big old wet", "cat dog fox hen owl", "sees eats bites")
 
@@ -176,3 +177,49 @@ def test_joined_and_listed_vectors_are_the_sums_over_all_neighbours(spark):
         own = np.array([vectors[word] for word in probe.split()])
         assert row.pooled[:48] == pytest.approx(own.mean(axis=0), abs=1e-5)
         assert row.pooled[-1] == pytest.approx((np.diff(own, axis=0) ** 2).sum() / len(own), abs=1e-5)
+
+
+def test_rare_words_take_few_bytes_in_the_shuffles(spark, monkeypatch):
+    disk, materialize, written = spark._jvm.org.apache.spark.SparkEnv.get().blockManager(), corpus.materialize, []
+    folders = [Path(folder) for folder in disk.getLocalDiskDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    def measured(rows, **options):
+        before = shuffle_files()
+        with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}):
+            # A frame takes that setting when it is made.
+            rows.select("*").collect()
+        written.append(sum(path.stat().st_size for path in shuffle_files() - before))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(corpus, "materialize", measured)
+    chance = random.Random(5)
+    docs = documents(spark, [" ".join(chance.randbytes(4).hex() for _ in range(500)) for _ in range(100)]).coalesce(2)
+    words = quality_classifier.learn_word_vectors(docs, listed_words=10)
+    pooled = corpus.store(words.pool(docs, lambda features: pa.array(features[:, -1]), "double"))
+    assert pooled.where("pooled > 0").count() == 100
+    learning, *pooling = (size / 50_000 for size in written)
+    assert 0 < learning < 15
+    assert 0 < max(pooling) < 25
+
+
+def test_features_do_not_depend_on_blocks_shards_and_passes(spark, monkeypatch):
+    texts = [(junk, prose)[seed % 2](seed) for seed in range(30)] + [None, "", " \n"]
+    docs, probes = documents(spark, texts), documents(spark, [*texts, *texts, *texts, "zzz", "the zzz of"])
+
+    def features(listed_words: int) -> list:
+        words = quality_classifier.learn_word_vectors(failing_once(docs), listed_words=listed_words)
+        return sorted(words.pool(probes, lambda rows: pa.array(list(rows)), "array<double>").collect())
+
+    at_once = features(quality_classifier.LISTED_WORDS)
+    monkeypatch.setattr(quality_classifier, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(quality_classifier, "SHARD_BYTES", 2_000)
+    assert len(at_once) == probes.count()
+    assert features(3) == at_once
+
+
+@pytest.mark.parametrize("numbers", [[], [0] * 9, [-128, 0, 127], [128, -129], [2**31, 0, -(2**63), 2**63 - 1]])
+def test_packed_integers_come_back_exactly(numbers):
+    assert packing.unpack_integers(packing.pack_integers(np.array(numbers, np.int64))).tolist() == numbers
